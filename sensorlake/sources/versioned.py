@@ -1,0 +1,309 @@
+"""Parquet tables that can be rewritten safely, for clusters without a table format.
+
+This is the write-then-publish pattern on plain Spark SQL objects. `<table>_versions` is a Parquet
+table partitioned by `version` and `day`, and `<table>` is a view of its current partitions.
+A write goes to a staging folder and is committed by renaming that folder to `version=<next>`;
+then its partitions are added and the view is replaced. Files never change afterwards, so a failed
+write harms nothing, and earlier versions stay readable.
+
+The storage must rename folders atomically, as for Spark's own streaming checkpoints.
+"""
+
+import json
+import uuid
+from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass, field, replace
+from datetime import UTC, date, datetime
+from typing import Self
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from sensorlake.schema import READING, Schema, bind, ddl, quoted
+from sensorlake.sources.checkpoints import BatchId, Checkpoint
+from sensorlake.sources.files import Folder
+from sensorlake.sources.tables import Namespace, sql_text
+
+Days = Collection[date | None]
+"""Day partitions. `None` is the partition of the rows without a time."""
+
+_COMMIT_FILE = "commit.json"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_DAY_TEXT = f"coalesce(CAST(day AS STRING), '{_NULL_PARTITION}')"
+
+
+class ConcurrentRewriteError(RuntimeError):
+    """Another job replaced rows while this one was working from them. Run it again."""
+
+
+@dataclass(frozen=True)
+class Commit:
+    """One version of a table, as recorded in its folder."""
+
+    columns: dict[str, str]
+    version: int = 0
+    operation: str = "create"
+    committed_at: str | None = None
+    # Ranges of versions, ends included, whose rows no longer count.
+    retired: list[list[int]] = field(default_factory=list)
+    # For each rewritten day, the last version whose rows of that day no longer count.
+    retired_days: dict[str, int] = field(default_factory=dict)
+    last_rewrite: int = 0
+    last_batches: dict[str, int] = field(default_factory=dict)
+    # A few values that a job wants committed together with its rows.
+    notes: dict[str, object] = field(default_factory=dict)
+
+    def includes(self, batch: BatchId | None) -> bool:
+        """Whether this batch has been committed already."""
+        return batch is not None and batch.number <= self.last_batches.get(batch.writer, -1)
+
+    def condition(self) -> str:
+        """The SQL filter on the partition columns that selects this version's rows."""
+        tests = [f"version <= {self.version}"]
+        tests += [f"(version < {first} OR version > {last})" for first, last in self.retired]
+        if self.retired_days:
+            pairs = ", ".join(f"'{day}', {last}" for day, last in self.retired_days.items())
+            tests.append(f"version > coalesce(try_element_at(map({pairs}), {_DAY_TEXT}), 0)")
+        return " AND ".join(tests)
+
+
+class VersionedTable:
+    """A table with atomic, repeatable writes, partitioned by the day of the column `day_of`.
+
+    Any number of jobs may append at once, also during a rewrite. Of two overlapping rewrites
+    the second fails without changing anything.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        namespace: Namespace,
+        table: str,
+        schema: Schema = READING,
+        day_of: str | None = "event_ts",
+    ):
+        self.spark = spark
+        self.name = namespace.qualified(table)
+        self.location = namespace.location_of(table)
+        self._namespace = namespace
+        self._store = namespace.qualified(f"{table}_versions")
+        self._folder = Folder(spark, self.location)
+        self._day_of = day_of
+        self._published = Commit(dict(schema))
+
+    @property
+    def schema(self) -> Schema:
+        """The table's columns, added ones included."""
+        return self._published.columns
+
+    def create(self) -> Self:
+        """Create the table unless it exists, attaching to any versions at its location."""
+        prefix = "version="
+        names = self._folder.names()
+        versions = [int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
+        newest = self._load(max(versions, default=0))
+        self._namespace.create(self.spark)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self._store} ({ddl(newest.columns)}) USING parquet"
+            f" PARTITIONED BY (version INT, day DATE) LOCATION {sql_text(self.location)}"
+        )
+        if versions:
+            self.spark.catalog.recoverPartitions(self._store)
+            self._add_missing_columns(newest)
+        self._point_view_at(newest)
+        return self
+
+    def require_partitioning(self, day_of: str | None) -> None:
+        """Fail unless the table is partitioned as a job expects."""
+        if self._day_of != day_of:
+            raise ValueError(f"{self.name} must have day_of={day_of!r}, not {self._day_of!r}")
+
+    def head(self) -> Commit:
+        """The newest commit. Brings the catalog up to it if its writer has not done so yet."""
+        while self._folder.exists(f"version={self._published.version + 1}"):
+            commit = self._load(self._published.version + 1)
+            if commit.columns != self.schema:
+                self._add_missing_columns(commit)
+            self._add_partitions(commit.version)
+            self._point_view_at(commit)
+        return self._published
+
+    def read(self, version: int | None = None, days: Days | None = None) -> DataFrame:
+        """The rows of the newest or an earlier version. Given days, it opens no other files."""
+        return self.scan(version, days).select(*map(quoted, self.schema))
+
+    def scan(self, version: int | None = None, days: Days | None = None) -> DataFrame:
+        """Like `read`, with the partition columns and Spark's file `_metadata`."""
+        rows = self.spark.table(self._store).where(self._commit_at(version).condition())
+        return rows if days is None else rows.where(_is_one_of(days))
+
+    def days_in(self, rows: DataFrame) -> Days:
+        """The partitions that these rows belong to: at most one value per calendar day."""
+        return [row.day for row in rows.select(self._day()).distinct().collect()]
+
+    def append(self, rows: DataFrame, batch: BatchId | None = None) -> None:
+        """Add rows as one commit, unless this batch is in the table already."""
+        if not self.head().includes(batch):
+            self._commit(self._stage(rows), "append", batch)
+
+    def append_stream(self, rows: DataFrame, checkpoint: Checkpoint) -> StreamingQuery:
+        """Start appending a stream, each row once and each batch all or nothing."""
+        return checkpoint.for_each_batch(bind(rows, self.schema), self.append)
+
+    def replace(
+        self,
+        rows: DataFrame | None,
+        version: int,
+        days: Days | None = None,
+        *,
+        operation: str = "replace",
+        batch: BatchId | None = None,
+        notes: dict[str, object] | None = None,
+    ) -> None:
+        """In one commit, retire the rows that `read(version, days)` gives and add `rows`.
+
+        Rows appended since `version` stay.
+        """
+
+        def retire(commit: Commit) -> Commit:
+            if commit.last_rewrite > version:
+                raise ConcurrentRewriteError(f"{self.name} was rewritten after version {version}")
+            commit = replace(commit, last_rewrite=commit.version, notes=commit.notes | (notes or {}))
+            if days is None:
+                return replace(commit, retired=[[1, version]], retired_days={})
+            retired_days = {_day_text(day): version for day in days}
+            return replace(commit, retired_days=commit.retired_days | retired_days)
+
+        if not self.head().includes(batch):
+            self._commit(self._stage(rows), operation, batch, retire)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make these rows the table's whole content, in one commit."""
+        self.replace(rows, self.head().version, operation="overwrite")
+
+    def rollback(self, version: int) -> None:
+        """Make an earlier version's rows current again, as a new commit. No data is copied."""
+        target = self._commit_at(version)
+
+        def restore(commit: Commit) -> Commit:
+            return replace(
+                commit,
+                retired=[*target.retired, [version + 1, commit.version]],
+                retired_days=target.retired_days,
+                last_rewrite=commit.version,
+                notes=target.notes,
+            )
+
+        self._commit(self._stage(None), "rollback", None, restore)
+
+    def add_column(self, name: str, data_type: str) -> None:
+        """Add a nullable column unless it exists. Files stay as they are; their rows read null."""
+
+        def widen(commit: Commit) -> Commit:
+            return replace(commit, columns=commit.columns | {name: data_type})
+
+        if name not in self.head().columns:
+            self._commit(self._stage(None), "add column", None, widen)
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Gather each day's rows before a write, to get few files. Spark splits large days."""
+        return rows.select("*", self._day()).hint("rebalance", "day").drop("day")
+
+    def history(self) -> DataFrame:
+        """One row per commit: what it did, when (UTC), and the rows, files and bytes it wrote."""
+        columns = "version INT, operation STRING, committed_at TIMESTAMP_NTZ"
+        if self.head().version == 0:
+            commits = self.spark.createDataFrame([], columns)
+        else:
+            commits = self.spark.read.json(self._folder.child(f"version=*/{_COMMIT_FILE}"), columns)
+        written = file_totals(self.spark.table(self._store), "version")
+        return commits.join(written, "version", "left").fillna(0)
+
+    def _day(self) -> Column:
+        time = F.col(self._day_of) if self._day_of else F.lit(None)
+        return time.cast("date").alias("day")
+
+    def _commit_at(self, version: int | None) -> Commit:
+        head = self.head()
+        if version is None or version == head.version:
+            return head
+        if not 0 <= version < head.version:
+            raise ValueError(f"{self.name} has no version {version}; its last is {head.version}")
+        return self._load(version)
+
+    def _load(self, version: int) -> Commit:
+        if version == 0:
+            return Commit(dict(self.schema))
+        return Commit(**json.loads(self._folder.read_text(f"version={version}/{_COMMIT_FILE}")))
+
+    def _stage(self, rows: DataFrame | None) -> str:
+        """Write rows to a new folder that no reader looks at, and return its name."""
+        staged = f"_staging/{uuid.uuid4().hex}"
+        if rows is not None:
+            dated = bind(rows, self.schema).select("*", self._day())
+            dated.write.partitionBy("day").parquet(self._folder.child(staged))
+        return staged
+
+    def _commit(
+        self,
+        staged: str,
+        operation: str,
+        batch: BatchId | None,
+        change: Callable[[Commit], Commit] = lambda commit: commit,
+    ) -> None:
+        """Make a staged folder the next version; try the one after if another job is faster."""
+        while not (head := self.head()).includes(batch):
+            commit = replace(
+                head,
+                version=head.version + 1,
+                operation=operation,
+                committed_at=datetime.now(UTC).replace(tzinfo=None).isoformat(),
+                last_batches=head.last_batches | ({batch.writer: batch.number} if batch else {}),
+            )
+            self._folder.write_text(f"{staged}/{_COMMIT_FILE}", json.dumps(asdict(change(commit))))
+            if self._folder.rename_if_absent(staged, f"version={commit.version}"):
+                self.head()
+                return
+
+    def _add_partitions(self, version: int) -> None:
+        names = self._folder.names(f"version={version}")
+        days = [name.removeprefix("day=") for name in names if name.startswith("day=")]
+        values = ["NULL" if day == _NULL_PARTITION else sql_text(day) for day in days]
+        if values:
+            specs = " ".join(f"PARTITION (version = {version}, day = {day})" for day in values)
+            self.spark.sql(f"ALTER TABLE {self._store} ADD IF NOT EXISTS {specs}")
+
+    def _add_missing_columns(self, commit: Commit) -> None:
+        self.spark.catalog.refreshTable(self._store)
+        known = self.spark.table(self._store).columns
+        missing = {name: kind for name, kind in commit.columns.items() if name not in known}
+        if missing:
+            self.spark.sql(f"ALTER TABLE {self._store} ADD COLUMNS ({ddl(missing)})")
+
+    def _point_view_at(self, commit: Commit) -> None:
+        """The view also shows `day`, so that SQL readers can prune partitions."""
+        names = [*commit.columns, "day"] if self._day_of else commit.columns
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.name} AS SELECT {', '.join(map(quoted, names))}"
+            f" FROM {self._store} WHERE {commit.condition()}"
+        )
+        self._published = commit
+
+
+def file_totals(scan: DataFrame, group: str) -> DataFrame:
+    """The `rows`, `files` and `bytes` behind a file scan, for each value of a partition column."""
+    files = scan.groupBy(group, "_metadata.file_path", "_metadata.file_size").count()
+    return files.groupBy(group).agg(
+        F.sum("count").alias("rows"), F.count("*").alias("files"), F.sum("file_size").alias("bytes")
+    )
+
+
+def _day_text(day: date | None) -> str:
+    return day.isoformat() if day else _NULL_PARTITION
+
+
+def _is_one_of(days: Days) -> str:
+    dates = ", ".join(f"DATE '{day}'" for day in days if day)
+    tests = [f"day IN ({dates})" if dates else "false", "day IS NULL" if None in days else "false"]
+    return " OR ".join(tests)
