@@ -115,9 +115,12 @@ def _hourly_figures(readings: DataFrame) -> DataFrame:
 
 
 def _distances(figures: pd.DataFrame, hour: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fit one device's hours; give each hour's distance and the figure that adds most to it."""
+    """Fit one device's hours; give each hour's distance and the figure that adds most to it.
+
+    The Cholesky factor judges each figure given those before it: humidity given temperature.
+    """
     resolution = np.array(list(RESOLUTION.values()))
-    bounded = figures.astype(float).clip(-1e9, 1e9)
+    bounded = figures.astype(float).clip(-1e5, 1e5)
     known = bounded.notna().to_numpy()
     values = (bounded - bounded.median()).fillna(0.0).to_numpy()
     angles = np.outer(hour, np.arange(1, _HARMONICS + 1)) * math.tau / 24
@@ -130,6 +133,6 @@ def _distances(figures: pd.DataFrame, hour: np.ndarray) -> tuple[np.ndarray, np.
         usual = cycle @ np.linalg.lstsq(cycle[normal], values[normal], rcond=1e-3)[0]
         residuals = np.where(known, values - usual, 0.0)
         covariance = residuals[normal].T @ residuals[normal] / normal.sum() + np.diag(resolution**2)
-        parts = residuals * np.linalg.solve(covariance, residuals.T).T
-        distance = np.sqrt(np.maximum(parts.sum(axis=1), 0.0))
-    return distance, figures.columns.to_numpy()[parts.argmax(axis=1)]
+        surprises = np.linalg.solve(np.linalg.cholesky(covariance), residuals.T)
+        distance = np.linalg.norm(surprises, axis=0)
+    return distance, figures.columns.to_numpy()[np.abs(surprises).argmax(axis=0)]

@@ -3,7 +3,7 @@
 This is the write-then-publish pattern on plain Spark SQL objects. `<table>_versions` is a Parquet
 table partitioned by `version` and `day`, and `<table>` is a view of its current partitions.
 A write goes to a staging folder and is committed by renaming that folder to `version=<next>`;
-then its partitions are added and the view is replaced. Files never change afterwards, so a failed
+then its partitions are added and the view is altered. Files never change afterwards, so a failed
 write harms nothing, and earlier versions stay readable.
 
 The storage must rename folders atomically, as for Spark's own streaming checkpoints.
@@ -111,7 +111,9 @@ class VersionedTable:
         if versions:
             self.spark.catalog.recoverPartitions(self._store)
             self._add_missing_columns(newest)
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name} AS {self._view_query(newest)}")
         self._point_view_at(newest)
+        self.head()
         return self
 
     def require_partitioning(self, day_of: str | None) -> None:
@@ -282,13 +284,15 @@ class VersionedTable:
             self.spark.sql(f"ALTER TABLE {self._store} ADD COLUMNS ({ddl(missing)})")
 
     def _point_view_at(self, commit: Commit) -> None:
+        """`CREATE OR REPLACE VIEW` would drop the view first, and readers could miss it."""
+        self.spark.sql(f"ALTER VIEW {self.name} AS {self._view_query(commit)}")
+        self._published = commit
+
+    def _view_query(self, commit: Commit) -> str:
         """The view also shows `day`, so that SQL readers can prune partitions."""
         names = [*commit.columns, "day"] if self._day_of else commit.columns
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.name} AS SELECT {', '.join(map(quoted, names))}"
-            f" FROM {self._store} WHERE {commit.condition()}"
-        )
-        self._published = commit
+        columns = ", ".join(map(quoted, names))
+        return f"SELECT {columns} FROM {self._store} WHERE {commit.condition()}"
 
 
 def file_totals(scan: DataFrame, group: str) -> DataFrame:
