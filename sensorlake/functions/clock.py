@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HOUR = timedelta(hours=1)
+DAY = timedelta(days=1)
 EPOCH = datetime(1970, 1, 1)
 
 
@@ -28,9 +29,14 @@ def wall_clock(moment: date | datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def periods_between(start: Column, end: Column, length: timedelta) -> Column:
+    """How many whole periods of a length lie between two times; negative if `end` is earlier."""
+    return F.call_function("div", end - start, interval(length))
+
+
 def micros_between(start: Column, end: Column) -> Column:
     """Microseconds from `start` to `end`, exactly."""
-    return ((end - start).cast("decimal(19, 6)") * 1_000_000).cast("bigint")
+    return periods_between(start, end, timedelta(microseconds=1))
 
 
 def epoch_micros(time: Column) -> Column:
@@ -45,3 +51,8 @@ def period_start(time: Column | str, length: timedelta) -> Column:
     can hold only one.
     """
     return F.window(time, f"{micros(length)} microseconds").start
+
+
+def event_day() -> Column:
+    """The calendar day of `event_ts`, as `event_day`."""
+    return F.col("event_ts").cast("date").alias("event_day")

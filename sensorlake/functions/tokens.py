@@ -11,6 +11,8 @@ The space comes for free: one is put behind every double quote before parsing. B
 quote it is insignificant white space; behind an opening quote it starts the string.
 """
 
+from itertools import chain
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -92,8 +94,6 @@ def number_text(token: Column) -> Column:
 
 def kind(token: Column) -> Column:
     """One of absent, null, string, number, boolean, object and array."""
-    first = F.substring(token, 1, 1)
-    result = F.when(token.isNull(), "absent")
-    for character, name in _KIND_BY_FIRST_CHARACTER.items():
-        result = result.when(first == character, name)
-    return result.otherwise("number")
+    kinds = F.create_map(*map(F.lit, chain.from_iterable(_KIND_BY_FIRST_CHARACTER.items())))
+    unlisted = F.when(token.isNull(), "absent").otherwise("number")
+    return F.coalesce(F.try_element_at(kinds, F.substring(token, 1, 1)), unlisted)

@@ -7,9 +7,9 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.functions.clock import event_day
 from sensorlake.functions.measures import fails, humidity_in_range, temperature_in_range
 from sensorlake.operators.selection import attributable
-from sensorlake.operators.summaries import event_day
 from sensorlake.sources.scratch import cached, materialize
 
 # Each symptom lies between 0 and 1 and rises with a kind of fault.

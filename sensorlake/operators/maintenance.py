@@ -10,9 +10,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.measures import finite
+from sensorlake.functions.clock import event_day
+from sensorlake.functions.measures import finite, merged_mean
 from sensorlake.operators.joins import join_on
-from sensorlake.operators.summaries import event_day, merged_mean
 from sensorlake.schema import IDENTITY, READING
 from sensorlake.sources.scratch import cached
 from sensorlake.sources.versioned import Days, VersionedTable, file_totals
@@ -72,11 +72,41 @@ def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> Non
     days = [day for day, _, _ in layout]
     one_row_per_day = table.spark.createDataFrame(layout, "day DATE, first_task INT, tasks INT")
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("place")
-    rows = join_on(table.scan(version, days).select("*", place), F.broadcast(one_row_per_day), ["day"])
+    placed = table.scan(version, days).select("*", place)
+    rows = join_on(placed, F.broadcast(one_row_per_day), ["day"])
     task = (F.col("first_task") + F.pmod("place", "tasks")).cast("int")
     table.replace(rows.repartitionById(tasks, task), version, days, operation="compact")
 
 
+def layout_report(table: VersionedTable, earlier_version: int) -> DataFrame:
+    """Each day's rows, devices and time span, and its files at an earlier version and now."""
+    in_files = (
+        table.scan()
+        .groupBy("day", "device_id", "_metadata.file_path")
+        .agg(
+            F.count("*").alias("readings"),
+            F.min("event_ts").alias("first_ts"),
+            F.max("event_ts").alias("last_ts"),
+        )
+    )
+    now = in_files.groupBy("day").agg(
+        F.sum("readings").alias("readings"),
+        F.count_distinct("device_id").alias("devices"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.count_distinct("file_path").alias("files_after"),
+    )
+    return join_on(now, file_totals(table.scan(earlier_version), "day"), ["day"], "left").select(
+        F.col("day").alias("event_day"),
+        "readings",
+        "devices",
+        "first_ts",
+        "last_ts",
+        F.zeroifnull("files").alias("files_before"),
+        "files_after",
+    )
+
+
 def roll_back(table: VersionedTable, version: int) -> DataFrame:
     """Undo all commits after `version`; return each device's `rows_before` and `rows_after`."""
     before = table.read().selectExpr("device_id", "true AS before")

@@ -1,39 +1,34 @@
-"""Running aggregates within groups, when one group may hold a large share of all rows.
+"""Windows over ordered groups, when one group may hold a large share of all rows.
 
 `Window.partitionBy(device)` sends a flooding device's whole history to one task. `OrderedGroups`
-cuts such groups into slices of consecutive rows, runs the window on each slice, and completes it
-with a small table of what the group's other slices hold. The cuts come from a sample and decide
-only how the work is spread, never the result. Ordinary groups stay whole and cost nothing extra.
+runs the window on each slice of such a group (see `slicing`), and completes it with a small table
+of what the group's other slices hold. Ordinary groups stay whole, and rows are shuffled once.
 """
 
-import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum, auto
-from itertools import groupby
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from sensorlake.operators.joins import join_on
+from sensorlake.operators.slicing import Slicing, find_slicing
 
 SLICE = "slice"
 
-MIN_SLICE_ROWS = 5_000
-SLICES_PER_TASK = 4
-# These two bound the sample that is collected and the slice summaries that are broadcast.
-MAX_SLICES = 32_768
-SAMPLES_PER_SLICE = 8
-
-_WITH_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-
 
 class Scope(Enum):
-    """Which rows of its group a row's aggregate covers. BEFORE and AFTER leave the row out."""
+    """Which rows of its group a row's aggregate covers.
+
+    BEFORE leaves the row out, and takes rows that tie with it in any order. SO_FAR and FROM_HERE
+    include the row and all its ties.
+    """
 
     BEFORE = auto()
-    AFTER = auto()
+    SO_FAR = auto()
+    FROM_HERE = auto()
     WHOLE = auto()
 
     def window(self, key: Sequence[str], order: Sequence[str]) -> WindowSpec:
@@ -41,8 +36,8 @@ class Scope(Enum):
         group = Window.partitionBy(*key)
         if self is Scope.WHOLE:
             return group
-        direction = F.asc if self is Scope.BEFORE else F.desc
-        return group.orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
+        ordered = group.orderBy(*map(F.desc if self is Scope.FROM_HERE else F.asc, order))
+        return _without_own_row(ordered) if self is Scope.BEFORE else ordered
 
 
 @dataclass(frozen=True)
@@ -54,6 +49,29 @@ class Running:
     value: Column | str
     scope: Scope
 
+    def within(self, key: Sequence[str], order: Sequence[str]) -> Column:
+        """The aggregate for each row, going by the rows with the same `key` alone."""
+        return self.aggregate(self.value).over(self.scope.window(key, order))
+
+    def across_slices(self, key: Sequence[str], per_slice: str) -> Column:
+        """For each row of a table of slices, what the slices in scope contribute."""
+        window = self.scope.window(key, [SLICE])
+        others = window if self.scope is Scope.WHOLE else _without_own_row(window)
+        return self.aggregate(per_slice).over(others)
+
+    def completed(self, within_slice: Column, across_slices: Column) -> Column:
+        """The aggregate for the whole group, from its two parts."""
+        merge = F.coalesce if self.scope is Scope.WHOLE else self.merge
+        return merge(across_slices, within_slice)
+
+
+class _Neighbour(Running):
+    """Within a slice no aggregate is needed to find the row before or after."""
+
+    def within(self, key: Sequence[str], order: Sequence[str]) -> Column:
+        step = F.lag if self.scope is Scope.BEFORE else F.lead
+        return step(self.value).over(Window.partitionBy(*key).orderBy(*order))
+
 
 def total(value: Column | str, scope: Scope = Scope.BEFORE) -> Running:
     """The sum of a value."""
@@ -61,69 +79,89 @@ def total(value: Column | str, scope: Scope = Scope.BEFORE) -> Running:
 
 
 def highest(value: Column | str, scope: Scope = Scope.BEFORE) -> Running:
-    """The greatest value. For a struct that starts with the order, that is the previous row."""
+    """The greatest value."""
     return Running(F.max, F.greatest, value, scope)
 
 
-def lowest(value: Column | str, scope: Scope = Scope.BEFORE) -> Running:
-    """The least value."""
-    return Running(F.min, F.least, value, scope)
+def previous(value: Column | str) -> Running:
+    """The value of the row before. It must rise with the order, like a struct that starts so."""
+    return _Neighbour(F.max, F.greatest, value, Scope.BEFORE)
 
 
+def following(value: Column | str) -> Running:
+    """The value of the row after. It must rise with the order."""
+    return _Neighbour(F.min, F.least, value, Scope.FROM_HERE)
+
+
+@dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by `key` and ordered by `order`, whose columns must not be null.
+    """A grouping by `key` with an `order` of non-null columns, and where to cut large groups."""
 
-    Creating one runs a Spark job that samples `rows`. It then serves any DataFrame with these
-    columns, so the sample can be drawn from a cheap scan instead of a costly aggregate of it.
-    """
+    key: Sequence[str]
+    order: Sequence[str]
+    slicing: Slicing | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Self:
+        """Run a Spark job that samples the rows. The result serves any rows with these columns."""
+        return cls(key, order, find_slicing(rows, key, order))
 
-    def __init__(self, rows: DataFrame, key: Sequence[str], order: Sequence[str]):
-        self.key = list(key)
-        self.order = list(order)
-        self._slice = _slice_number(rows, self.key, self.order)
+    def reordered(self, rows: DataFrame, order: Sequence[str]) -> Self:
+        """The same groups in another order. They are sampled again only if one is large."""
+        return self.of(rows, self.key, order) if self.slicing else replace(self, order=order)
+
+    @property
+    def crowded(self) -> bool:
+        """Whether so many rows tie in order that they must be aggregated before a window."""
+        return bool(self.slicing and self.slicing.crowded)
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add `slice`, which never falls along a group's order and is null in uncut groups."""
         if SLICE in rows.columns:
             return rows
-        return rows.withColumn(SLICE, F.lit(self._slice).cast("int"))
+        number = self.slicing.number if self.slicing else F.lit(None)
+        return rows.withColumn(SLICE, number.cast("int"))
 
-    def slice_window(self) -> WindowSpec:
+    def in_slice(self, *tie_breakers: Column | str) -> WindowSpec:
         """The ordered window over one slice of `sliced` rows."""
-        return Window.partitionBy(*self.key, SLICE).orderBy(*self.order)
-
-    def with_running(self, rows: DataFrame, **wanted: Running) -> DataFrame:
-        """Add `slice` and one column per aggregate. No two rows of a group may tie in order."""
-        rows = self.sliced(rows)
-        in_slice = {
-            name: each.aggregate(each.value).over(each.scope.window([*self.key, SLICE], self.order))
-            for name, each in wanted.items()
-        }
-        if self._slice is None:
-            return rows.withColumns(in_slice)
-
-        elsewhere = {name: f"{name}_elsewhere" for name in wanted}
-        summaries = self._other_slices(rows, wanted).withColumnsRenamed(elsewhere)
-        both = join_on(rows.withColumns(in_slice), F.broadcast(summaries), [*self.key, SLICE], "left")
-        complete = {}
-        for name, each in wanted.items():
-            merge = F.coalesce if each.scope is Scope.WHOLE else each.merge
-            complete[name] = merge(F.col(elsewhere[name]), F.col(name))
-        return both.withColumns(complete).drop(*elsewhere.values())
-
-    def _other_slices(self, rows: DataFrame, wanted: dict[str, Running]) -> DataFrame:
-        """For each slice, the aggregates over the slices in scope: under 2 * MAX_SLICES rows."""
+        return Window.partitionBy(*self.key, SLICE).orderBy(*self.order, *tie_breakers)
+
+    def first_of_ties(self, rows: DataFrame, *tie_breakers: Column | str) -> DataFrame:
+        """One `sliced` row for each place in a group's order. Later windows reuse its shuffle."""
+        is_new = F.lit(False)
+        for name in self.order:
+            is_new |= ~F.lag(name).over(self.in_slice(*tie_breakers)).eqNullSafe(F.col(name))
+        return self.sliced(rows).withColumn("is_new", is_new).where("is_new").drop("is_new")
+
+    def with_running(
+        self, rows: DataFrame, source: DataFrame | None = None, **wanted: Running
+    ) -> DataFrame:
+        """Add `slice` and one column per aggregate.
+
+        The slices of large groups are summed up in a second pass, which needs no shuffle of its
+        own. It reads `source` if given: rows that yield the same aggregates at less cost.
+        """
+        within = {name: each.within([*self.key, SLICE], self.order) for name, each in wanted.items()}
+        windowed = self.sliced(rows).withColumns(within)
+        if not self.slicing:
+            return windowed
+
+        outside = {f"{name}_outside": each for name, each in wanted.items()}
         summaries = (
-            rows.where(F.isnotnull(SLICE))
+            self.sliced((rows if source is None else source).where(self.slicing.is_cut))
             .groupBy(*self.key, SLICE)
-            .agg(*(each.aggregate(each.value).alias(name) for name, each in wanted.items()))
-        )
-        return summaries.withColumns(
-            {
-                name: each.aggregate(name).over(each.scope.window(self.key, [SLICE]))
-                for name, each in wanted.items()
-            }
+            .agg(*(each.aggregate(each.value).alias(name) for name, each in outside.items()))
+            .withColumns({name: each.across_slices(self.key, name) for name, each in outside.items()})
         )
+        completed = {
+            name: each.completed(F.col(name), F.col(other))
+            for name, (other, each) in zip(wanted, outside.items())
+        }
+        return self.with_slice_facts(windowed, summaries).withColumns(completed).drop(*outside)
+
+    def with_slice_facts(self, rows: DataFrame, facts: DataFrame) -> DataFrame:
+        """Join one row per slice of the large groups, so under 2 * `MAX_SLICES` rows, to `rows`."""
+        return join_on(rows, F.broadcast(facts), [*self.key, SLICE], "left")
 
 
 def run_number(continues: Column, window: WindowSpec) -> Column:
@@ -132,52 +170,5 @@ def run_number(continues: Column, window: WindowSpec) -> Column:
     return F.sum(F.when(continues, 0).otherwise(1)).over(so_far)
 
 
-def _slice_number(rows: DataFrame, key: list[str], order: list[str]) -> Column | None:
-    """The number of cuts at or before a row of a large group; None if there is no such group."""
-    group = F.xxhash64(*key)
-    position = F.struct(group.alias("group"), *order)
-    positions = rows.select(position.alias("position")).select("position.*")
-    cuts = _choose_cuts(positions)
-    if not cuts:
-        return None
-
-    listed = "[" + ",".join(cut for group_cuts in cuts.values() for cut in group_cuts) + "]"
-    sorted_cuts = F.from_json(F.lit(listed), ArrayType(positions.schema), _WITH_MICROSECONDS)
-    depth = sum(map(len, cuts.values())).bit_length()
-
-    def search(passed: Column, step: Column) -> Column:
-        reached = F.get(sorted_cuts, passed + step - 1) <= position
-        return F.when(reached, passed + step).otherwise(passed)
-
-    steps = F.lit([2**level for level in reversed(range(depth))])
-    return F.when(group.isin(*cuts), F.aggregate(steps, F.lit(0), search))
-
-
-def _choose_cuts(positions: DataFrame) -> dict[int, list[str]]:
-    """Evenly spaced positions, as JSON, in each group that fills two slices. All are sorted."""
-    spark = positions.sparkSession
-    tasks = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-    )
-    size = min(SLICES_PER_TASK * tasks, MAX_SLICES) * SAMPLES_PER_SLICE
-    names = positions.columns
-    sample = (
-        positions.withColumn("draw", F.rand(seed=0))
-        .groupBy(F.floor(F.col("draw") * size))
-        .agg(F.count("*").alias("rows"), *(F.min_by(name, "draw").alias(name) for name in names))
-        .orderBy(*names)
-        .limit(size)
-        .select("rows", "group", F.to_json(F.struct(*names), _WITH_MICROSECONDS).alias("json"))
-        .collect()
-    )
-    if not sample:
-        return {}
-
-    rows_per_sample = sum(row.rows for row in sample) / len(sample)
-    step = max(SAMPLES_PER_SLICE, math.ceil(MIN_SLICE_ROWS / rows_per_sample))
-    cuts = {}
-    for group, members in groupby(sample, key=lambda row: row.group):
-        distinct = list(dict.fromkeys(row.json for row in members))
-        if len(distinct) >= 2 * step:
-            cuts[group] = distinct[step::step]
-    return cuts
+def _without_own_row(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)

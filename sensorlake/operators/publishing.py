@@ -15,7 +15,7 @@ def shape_samples(samples: DataFrame) -> DataFrame:
     Each run of a producer numbers its readings from 0 in time order, across its devices.
     """
     usable = samples.where(is_finite("temperature") & is_finite("humidity"))
-    runs = OrderedGroups(usable, ["run_id"], ["sampled_at", "sample_id"])
+    runs = OrderedGroups.of(usable, ["run_id"], ["sampled_at", "sample_id"])
     return runs.with_running(usable, sent_before=total(F.lit(1))).select(
         F.concat(F.lit("sensor_"), F.col("sensor_no").cast("string")).alias("device_id"),
         F.col("sampled_at").alias("event_ts"),

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.measures import fails, humidity_in_range, is_finite, temperature_in_range
-from sensorlake.operators.ordered import SLICE, OrderedGroups, highest, run_number
-from sensorlake.operators.selection import points, with_finite_temperature
+from sensorlake.operators.ordered import SLICE, OrderedGroups, previous, run_number
+from sensorlake.operators.timeline import Timeline
 from sensorlake.schema import IDENTITY, READING
 from sensorlake.sources.versioned import VersionedTable
 
@@ -50,9 +50,11 @@ def split_by_validity(readings: DataFrame, clean: VersionedTable, suspect: Versi
 def counter_restarts(readings: DataFrame) -> DataFrame:
     """The readings at which a device's `record_id` falls back, each with the reading before."""
     entries = readings.select(*IDENTITY).dropna()
-    groups = OrderedGroups(entries, ["device_id"], ["event_ts", "record_id"])
+    groups = OrderedGroups.of(entries, ["device_id"], ["event_ts", "record_id"])
+    if groups.crowded:
+        entries = entries.distinct()
     return (
-        groups.with_running(entries.distinct(), previous=highest(F.struct(*groups.order)))
+        groups.with_running(entries, previous=previous(F.struct(*groups.order)))
         .where("record_id < previous.record_id")
         .selectExpr(
             *IDENTITY,
@@ -68,16 +70,16 @@ def stuck_runs(readings: DataFrame, min_points: int = 5) -> DataFrame:
     Runs are found within each slice of a device's history. Only a slice's first and last run
     can go on in its neighbours, so only those are brought together and joined up.
     """
-    usable = with_finite_temperature(readings)
-    groups = OrderedGroups(usable, ["device_id"], ["event_ts"])
-    in_slice = groups.slice_window()
-    temperature = F.col("temperature")
-    at_cut = F.isnotnull(SLICE) & (F.col("opens_slice") | F.col("closes_slice"))
-    pieces = (
-        groups.sliced(points(usable))
+    timeline, temperature = Timeline(readings), F.col("temperature")
+    in_slice = timeline.groups.in_slice()
+    at_cut = F.isnotnull(SLICE) & (F.isnull("previous") | F.isnull("next"))
+    repeats = temperature == F.col("previous")
+    runs = (
+        timeline.points()
         .withColumn("previous", F.lag(temperature).over(in_slice))
         .withColumn("next", F.lead(temperature).over(in_slice))
-        .withColumn("run", run_number(temperature == F.col("previous"), in_slice))
+        .where(repeats | (temperature == F.col("next")) | at_cut | F.lit(min_points <= 1))
+        .withColumn("run", run_number(repeats, in_slice))
         .groupBy("device_id", SLICE, "run")
         .agg(
             F.min("event_ts").alias("start_ts"),
@@ -85,15 +87,23 @@ def stuck_runs(readings: DataFrame, min_points: int = 5) -> DataFrame:
             F.max(temperature).alias("temperature"),
             F.count("*").alias("points"),
             F.bool_or(F.isnull("previous")).alias("opens_slice"),
-            F.bool_or(F.isnull("next")).alias("closes_slice"),
+            F.bool_or(at_cut).alias("at_cut"),
         )
-        .where(at_cut | (F.col("points") >= min_points))
-        .withColumn("stands_alone", F.when(~at_cut, F.col("start_ts")))
     )
+    is_long = F.col("points") >= min_points
+    if timeline.groups.slicing:
+        runs = _joined_across_cuts(runs.where(is_long | F.col("at_cut")))
+    return runs.where(is_long).select("device_id", "start_ts", "end_ts", "temperature", "points")
+
+
+def _joined_across_cuts(runs: DataFrame) -> DataFrame:
+    """Merge each slice's first run with the one before it if their temperatures are equal."""
+    temperature = F.col("temperature")
     across_cuts = Window.partitionBy("device_id", "stands_alone").orderBy("start_ts")
     goes_on = F.col("opens_slice") & (temperature == F.lag(temperature).over(across_cuts))
     return (
-        pieces.withColumn("run", run_number(goes_on, across_cuts))
+        runs.withColumn("stands_alone", F.when(~F.col("at_cut"), F.col("start_ts")))
+        .withColumn("run", run_number(goes_on, across_cuts))
         .groupBy("device_id", "stands_alone", "run")
         .agg(
             F.min("start_ts").alias("start_ts"),
@@ -101,8 +111,6 @@ def stuck_runs(readings: DataFrame, min_points: int = 5) -> DataFrame:
             F.max(temperature).alias("temperature"),
             F.sum("points").alias("points"),
         )
-        .where(F.col("points") >= min_points)
-        .drop("stands_alone", "run")
     )
 
 

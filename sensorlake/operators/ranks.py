@@ -1,22 +1,29 @@
-"""Exact order statistics per group. Unlike `percentile`, no task holds a group's values."""
+"""Exact order statistics per group. Unlike with `percentile`, no task holds a group's values.
+
+Ranks are worked out on rows in which `copies` says how many equal values each stands for.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.operators.ordered import SLICE, OrderedGroups, Scope, total
+from sensorlake.operators.ordered import OrderedGroups, Scope, total
+
 
+def with_copies(values: DataFrame, groups: OrderedGroups) -> DataFrame:
+    """Add `copies`. Equal rows are merged only if there is a flood of them, to save a shuffle."""
+    if groups.crowded:
+        return values.groupBy(*values.columns).agg(F.count("*").alias("copies"))
+    return values.withColumn("copies", F.lit(1))
 
-def ranked_values(rows: DataFrame, key: str, value: str, weight: str | None = None) -> DataFrame:
-    """One row per key and distinct value, placed among the group's values in ascending order.
 
-    `copies` counts the value's rows, or sums their `weight`. `below` does the same for all
-    smaller values and `group_size` for the whole group.
-    """
-    return _ranked(OrderedGroups(rows, [key], [value]), rows, weight).drop(SLICE)
+def with_ranks(rows: DataFrame, groups: OrderedGroups) -> DataFrame:
+    """Add the number of values that come before each row, as `below`, and the `group_size`."""
+    counted = {"below": total("copies"), "group_size": total("copies", Scope.WHOLE)}
+    return groups.with_running(rows, **counted).fillna(0, "below")
 
 
 def holds_rank(rank: Column) -> Column:
-    """Whether a row of `ranked_values` is the group's value number `rank`, counted from 1."""
+    """Whether a row of `with_ranks` holds the group's value number `rank`, counted from 1."""
     return (F.col("below") < rank) & (rank <= F.col("below") + F.col("copies"))
 
 
@@ -25,25 +32,15 @@ def percentile_rank(percent: int) -> Column:
     return F.expr(f"(group_size * {percent} + 99) DIV 100")
 
 
-def values_with_median(
-    rows: DataFrame, key: str, value: str, weight: str | None = None
-) -> DataFrame:
-    """One row per key and distinct value, with its `copies` and the group's `median`.
-
-    An even count takes the mean of the middle two.
-    """
-    groups = OrderedGroups(rows, [key], [value])
+def median_share(value: str) -> Column:
+    """What a row of `with_ranks` adds to the median. An even count takes half of two values."""
     lower = holds_rank(F.expr("(group_size + 1) DIV 2"))
     upper = holds_rank(F.expr("group_size DIV 2 + 1"))
-    share = F.when(lower & upper, F.col(value)).when(lower | upper, F.col(value) / 2)
-    ranked = groups.with_running(_ranked(groups, rows, weight), median=total(share, Scope.WHOLE))
-    return ranked.select(key, value, "copies", "median")
-
-
-def _ranked(groups: OrderedGroups, rows: DataFrame, weight: str | None) -> DataFrame:
-    copies = F.sum(weight) if weight else F.count("*")
-    histogram = rows.groupBy(*groups.key, *groups.order).agg(copies.alias("copies"))
-    ranked = groups.with_running(
-        histogram, below=total("copies"), group_size=total("copies", Scope.WHOLE)
-    )
-    return ranked.fillna(0, "below")
+    return F.when(lower & upper, F.col(value)).when(lower | upper, F.col(value) / 2)
+
+
+def with_median(rows: DataFrame, groups: OrderedGroups) -> DataFrame:
+    """Add the `median` of the column that the groups are ordered by."""
+    [value] = groups.order
+    median = total(median_share(value), Scope.WHOLE)
+    return groups.with_running(with_ranks(rows, groups), median=median)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.measures import is_finite
 from sensorlake.operators.joins import join_on
-from sensorlake.operators.ranks import values_with_median
+from sensorlake.operators.ordered import OrderedGroups
+from sensorlake.operators.ranks import median_share, with_median, with_ranks
 from sensorlake.operators.selection import with_finite_temperature
 from sensorlake.schema import bind, ddl
 from sensorlake.sources.scratch import materialize
@@ -30,27 +31,28 @@ _CLIPPED_MEAN = {
 
 
 def temperature_outliers(readings: DataFrame, threshold: float = 3.5) -> DataFrame:
-    """Readings whose modified z-score, from the exact median and MAD, is beyond `threshold`.
-
-    Scores are worked out on each device's distinct temperatures. Only the outlying ones are
-    joined back to the readings.
-    """
+    """Readings whose modified z-score, from the exact median and MAD, is beyond `threshold`."""
     usable = with_finite_temperature(readings)
-    offset = F.col("temperature") - F.col("median")
-    values = materialize(values_with_median(usable, "device_id", "temperature"))
-    distances = values.select("device_id", F.abs(offset).alias("distance"), "copies")
-    spreads = (
-        values_with_median(distances, "device_id", "distance", weight="copies")
-        .groupBy("device_id")
-        .agg(F.max("median").alias("spread"))
-    )
-    outlying = (
-        join_on(values, spreads, ["device_id"])
-        .withColumn("score", F.try_divide(_NORMAL_MAD * offset, "spread"))
+    score = F.try_divide(_NORMAL_MAD * (F.col("temperature") - F.col("median")), "spread")
+    return (
+        join_on(usable, materialize(medians_and_spreads(usable)), ["device_id"])
+        .select("device_id", "event_ts", "temperature", "record_id", score.alias("score"))
         .where(F.abs("score") > threshold)
     )
-    return join_on(usable, outlying, ["device_id", "temperature"]).select(
-        "device_id", "event_ts", "temperature", "record_id", "score"
+
+
+def medians_and_spreads(readings: DataFrame) -> DataFrame:
+    """Each device's exact `median` temperature, and as `spread` the median distance from it."""
+    counts = _temperature_counts(readings)
+    by_temperature = OrderedGroups.of(counts, ["device_id"], ["temperature"])
+    distance = F.abs(F.col("temperature") - F.col("median"))
+    distances = with_median(counts, by_temperature).withColumn("distance", distance)
+    if by_temperature.slicing:
+        distances = materialize(distances.select("device_id", "median", "distance", "copies"))
+    return (
+        with_ranks(distances, by_temperature.reordered(distances, ["distance"]))
+        .groupBy("device_id")
+        .agg(F.max("median").alias("median"), F.sum(median_share("distance")).alias("spread"))
     )
 
 
@@ -60,11 +62,7 @@ def clipped_means(readings: DataFrame, deviations: float = 3.0) -> DataFrame:
     Clipping works on the counts of a device's distinct temperatures. Sensors have few of these,
     so nearly every device is finished within one task. Any others are clipped by Spark jobs.
     """
-    counts = materialize(
-        readings.where(F.isnotnull("device_id") & is_finite("temperature"))
-        .groupBy("device_id", "temperature")
-        .agg(F.count("*").alias("copies"))
-    )
+    counts = _temperature_counts(readings)
     varied = (
         counts.groupBy("device_id")
         .agg(F.count("*").alias("values"), F.sum("copies").alias("readings"))
@@ -77,6 +75,15 @@ def clipped_means(readings: DataFrame, deviations: float = 3.0) -> DataFrame:
     return in_tasks.unionByName(_clip_in_jobs(of_varied, varied, deviations))
 
 
+def _temperature_counts(readings: DataFrame) -> DataFrame:
+    """The `copies` of each device's finite temperatures: a few thousand rows even for a flood."""
+    return materialize(
+        readings.where(F.isnotnull("device_id") & is_finite("temperature"))
+        .groupBy("device_id", "temperature")
+        .agg(F.count("*").alias("copies"))
+    )
+
+
 def _clip_in_tasks(counts: DataFrame, deviations: float) -> DataFrame:
     """Sort each device's counts together and clip them with NumPy, one Arrow batch at a time."""
 
@@ -125,8 +132,9 @@ def _clip_in_jobs(counts: DataFrame, devices: DataFrame, deviations: float) -> D
     reach = deviations * F.sqrt(F.col("squares") / F.greatest(F.col("kept") - 1, F.lit(1)))
     low, high = F.greatest("least", mean - reach), F.least("greatest", mean + reach)
     drops_some = (F.col("low") > F.col("least")) | (F.col("high") < F.col("greatest"))
+    is_kept = value.between(F.col("low"), F.col("high"))
     while True:
-        remaining = join_on(counts, ranges, ["device_id"]).where(value.between(F.col("low"), F.col("high")))
+        remaining = join_on(counts, ranges, ["device_id"]).where(is_kept)
         means = remaining.groupBy("device_id").agg(
             (F.sum(value * copies) / F.sum(copies)).alias("clipped_mean")
         )

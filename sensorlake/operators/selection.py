@@ -1,7 +1,6 @@
 """The readings that an analysis can use. The stored table promises nothing about its values."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sensorlake.functions.measures import is_finite, temperature_in_range
 
@@ -19,8 +18,3 @@ def with_finite_temperature(readings: DataFrame) -> DataFrame:
 def with_plausible_temperature(readings: DataFrame) -> DataFrame:
     """Attributable readings whose temperature a working sensor could report."""
     return attributable(readings).where(temperature_in_range())
-
-
-def points(readings: DataFrame) -> DataFrame:
-    """One row per device and time, with its highest temperature, so repeats don't matter."""
-    return readings.groupBy("device_id", "event_ts").agg(F.max("temperature").alias("temperature"))

@@ -1,25 +1,25 @@
-"""Each device's temperatures as a time series: rolling, smoothed, weighted and resampled."""
+"""Each device's temperatures as a time series: rolling, weighted, resampled and thinned out."""
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.clock import (
+    DAY,
     HOUR,
-    epoch_micros,
     interval,
     micros,
     micros_between,
     period_start,
+    periods_between,
 )
-from sensorlake.operators.ordered import SLICE, OrderedGroups, Scope, highest, lowest, total
-from sensorlake.operators.selection import points, with_finite_temperature
+from sensorlake.functions.measures import earliest_peak
+from sensorlake.operators.ordered import SLICE, OrderedGroups, Scope, highest, total
+from sensorlake.operators.selection import with_finite_temperature
+from sensorlake.operators.timeline import Timeline
 
-# Smoothing works in eras of this many half-lives, within which weights fit a double.
-_HALF_LIVES_PER_ERA = 256
-# A weight that has decayed for this many eras is exactly zero as a double.
-_ERAS_UNTIL_ZERO = 5
+_INSTANT = timedelta(microseconds=1)
 
 
 def rolling_temperature(readings: DataFrame, length: timedelta = HOUR) -> DataFrame:
@@ -29,78 +29,31 @@ def rolling_temperature(readings: DataFrame, length: timedelta = HOUR) -> DataFr
     Instead, time is cut into periods of that length. A window is then the start of its own
     period plus the end of the one before, and each of these is a running aggregate.
     """
-    usable = with_finite_temperature(readings)
-    groups = OrderedGroups(_with_echoes(usable, length), ["device_id", "period"], ["at", "echo"])
-    moments = usable.groupBy("device_id", "event_ts").agg(
-        F.count("*").alias("count"),
-        F.sum("temperature").alias("sum"),
-        F.max("temperature").alias("max"),
-    )
-    echo = F.col("echo")
-    parts = {}
-    for name, aggregate in (("count", total), ("sum", total), ("max", highest)):
-        parts[f"{name}_since_start"] = aggregate(F.when(~echo, F.col(name)), Scope.BEFORE)
-        parts[f"{name}_before_start"] = aggregate(F.when(echo, F.col(name)), Scope.AFTER)
-
-    def added(name: str) -> Column:
-        return F.col(name) + F.zeroifnull(f"{name}_since_start") + F.zeroifnull(f"{name}_before_start")
-
-    return (
-        groups.with_running(_with_echoes(moments, length), **parts)
-        .where(~echo)
-        .select(
-            "device_id",
-            "event_ts",
-            added("count").alias("readings"),
-            (added("sum") / added("count")).alias("avg_temperature"),
-            F.greatest("max", "max_since_start", "max_before_start").alias("max_temperature"),
-        )
-    )
-
-
-def smooth_temperature(readings: DataFrame, half_life: timedelta = HOUR) -> DataFrame:
-    """Exponential smoothing of unevenly spaced points over each device's whole history.
+    rows = with_finite_temperature(readings).select("device_id", "event_ts", "temperature")
+    groups = OrderedGroups.of(_with_echoes(rows, length), ["device_id", "period"], ["event_ts"])
+    figures = {"count": F.lit(1), "sum": F.col("temperature"), "max": F.col("temperature")}
+    if groups.crowded:
+        aggregates = (F.expr(f"{name}(temperature) AS {name}") for name in figures)
+        rows = rows.groupBy("device_id", "event_ts").agg(*aggregates)
+        figures = {name: F.col(name) for name in figures}
 
-    The recurrence unrolls into a sum: each point adds `(1 - w) * temperature`, which then halves
-    every half-life. Decayed to the end of their era, these terms form a plain running sum, to
-    which the earlier eras and slices add one carried number.
-    """
-    usable = with_finite_temperature(readings)
-    groups = OrderedGroups(usable, ["device_id"], ["event_ts"])
-    time, temperature = F.col("time"), F.col("temperature")
-    era_length = _HALF_LIVES_PER_ERA * micros(half_life)
-    into_era = F.pmod(time, F.lit(era_length))
-
-    def decay(elapsed: Column) -> Column:
-        return F.pow(0.5, elapsed / micros(half_life))
-
-    terms = (
-        groups.with_running(
-            points(usable).withColumn("time", epoch_micros(F.col("event_ts"))),
-            previous_time=highest(time),
-            coldest=lowest(temperature),
-            warmest=highest(temperature),
-        )
-        .withColumns(
-            {
-                "era": ((time - into_era) / era_length).cast("bigint"),
-                "to_era_end": decay(era_length - into_era),
-                "added": (1 - F.zeroifnull(decay(time - F.col("previous_time")))) * temperature,
-            }
-        )
-        .withColumn("term", F.col("added") * F.col("to_era_end"))
-        .fillna(0, SLICE)
-    )
-    piece = ["device_id", "era", SLICE]
-    so_far = F.sum("term").over(Window.partitionBy(*piece).orderBy("event_ts"))
-    smoothed = (F.col("carried") + so_far) / F.col("to_era_end")
-    # Rounding must not take the result outside the temperatures seen so far.
-    floor, ceiling = F.least("coldest", temperature), F.greatest("warmest", temperature)
-    return terms.join(_carried_sums(terms), piece).select(
+    echo = F.col("echo")
+    parts = {
+        f"{name}_{period}": (highest if name == "max" else total)(F.when(counts, value), scope)
+        for period, counts, scope in (("before", echo, Scope.FROM_HERE), ("own", ~echo, Scope.SO_FAR))
+        for name, value in figures.items()
+    }
+    echoed = _with_echoes(rows, length)
+    # Shuffling first keeps the six parts, which Spark would compute beforehand, off the network.
+    gathered = groups.sliced(echoed).repartition(*groups.key, SLICE)
+    moments = groups.with_running(gathered, echoed, **parts).where(~echo)
+    count = F.zeroifnull("count_before") + F.col("count_own")
+    return groups.first_of_ties(moments).select(
         "device_id",
         "event_ts",
-        "temperature",
-        F.least(F.greatest(smoothed, floor), ceiling).alias("smoothed"),
+        count.alias("readings"),
+        ((F.zeroifnull("sum_before") + F.col("sum_own")) / count).alias("avg_temperature"),
+        F.greatest("max_before", "max_own").alias("max_temperature"),
     )
 
 
@@ -109,25 +62,22 @@ def time_weighted_daily_mean(readings: DataFrame, max_hold: timedelta = HOUR) ->
 
     A point holds until the next one, for `max_hold` at most, and may reach into later days.
     """
-    usable = with_finite_temperature(readings)
-    groups = OrderedGroups(usable, ["device_id"], ["event_ts"])
-    end = F.least("next_ts", F.col("event_ts") + interval(max_hold))
-    midnight = F.col("event_day").cast("timestamp_ntz")
-    held = micros_between(
-        F.greatest("event_ts", midnight), F.least("end", midnight + interval(timedelta(days=1)))
-    )
+    start, end, midnight = F.col("event_ts"), F.col("end"), F.col("midnight")
+    later_days = periods_between(midnight, end - interval(_INSTANT), DAY)
+    held = micros_between(F.greatest(start, midnight), F.least(end, midnight + interval(DAY)))
     return (
-        groups.with_running(points(usable), next_ts=lowest("event_ts", Scope.AFTER))
-        .withColumns({"end": end, "first_day": F.col("event_ts").cast("date")})
-        .withColumn("later", F.expr("explode(sequence(0, datediff(CAST(end AS DATE), first_day)))"))
-        .withColumn("event_day", F.date_add("first_day", "later"))
+        Timeline(readings)
+        .segments()
+        .withColumn("end", F.least("next_ts", start + interval(max_hold)))
+        .withColumn("midnight", period_start(start, DAY))
+        .withColumn("later", F.explode(F.sequence(F.lit(0), later_days)))
+        .withColumn("midnight", midnight + F.col("later") * interval(DAY))
         .withColumn("held", held)
-        .groupBy("device_id", "event_day")
+        .groupBy("device_id", midnight.cast("date").alias("event_day"))
         .agg(
             F.sum("held").alias("covered_us"),
-            F.expr("try_divide(sum(held * temperature), sum(held))").alias("avg_temperature"),
+            (F.sum(F.col("held") * F.col("temperature")) / F.sum("held")).alias("avg_temperature"),
         )
-        .where("covered_us > 0")
     )
 
 
@@ -136,37 +86,26 @@ def resample_to_grid(
 ) -> DataFrame:
     """A regular series, interpolated linearly between points at most `max_gap` apart.
 
-    Only the first and last point of each step can border on a grid time. So the window over
-    a device sees one row per step, however many readings the device sends.
+    Each point answers for the grid times from itself up to, not including, the next point.
     """
-    steps = (
-        with_finite_temperature(readings)
-        .groupBy("device_id", period_start("event_ts", step).alias("step_start"))
-        .agg(
-            _earliest_highest().alias("after"),
-            F.max(F.struct("event_ts", "temperature")).alias("last"),
-        )
-    )
-    in_order = Window.partitionBy("device_id").orderBy("step_start")
-    before, after, step_start = F.col("before"), F.col("after"), F.col("step_start")
-    steps_bridged = micros_between(F.col("previous_start"), step_start) / micros(step)
-    steps_back = F.when(
-        F.col("gap") <= micros(max_gap), F.sequence(F.lit(0), steps_bridged.cast("int") - 1)
-    ).when(after.event_ts == step_start, F.array(F.lit(0)))
-    progress = micros_between(before.event_ts, F.col("grid_ts")) / F.col("gap")
-    on_line = before.temperature + (after.temperature - before.temperature) * progress
-    interpolated = F.col("grid_ts") != after.event_ts
+    start, grid_ts, temperature = F.col("event_ts"), F.col("grid_ts"), F.col("temperature")
+    steps_bridged = periods_between(grid_ts, F.col("next_ts") - interval(_INSTANT), step)
+    steps = F.when(F.col("gap") <= micros(max_gap), steps_bridged).otherwise(0)
+    progress = micros_between(start, grid_ts) / F.col("gap")
+    on_line = temperature + (F.col("next_temperature") - temperature) * progress
     return (
-        steps.withColumn("before", F.lag("last").over(in_order))
-        .withColumn("previous_start", F.lag(step_start).over(in_order))
-        .withColumn("gap", micros_between(before.event_ts, after.event_ts))
-        .withColumn("steps_back", F.explode(steps_back))
-        .withColumn("grid_ts", step_start - F.col("steps_back") * interval(step))
+        Timeline(readings)
+        .segments()
+        .withColumn("gap", micros_between(start, F.col("next_ts")))
+        .withColumn("grid_ts", period_start(start, step))
+        .withColumn("later", F.explode(F.sequence(F.lit(0), steps)))
+        .withColumn("grid_ts", grid_ts + F.col("later") * interval(step))
+        .where(grid_ts >= start)
         .select(
             "device_id",
-            "grid_ts",
-            F.when(interpolated, on_line).otherwise(after.temperature).alias("temperature"),
-            interpolated.alias("interpolated"),
+            grid_ts,
+            F.when(grid_ts > start, on_line).otherwise(temperature).alias("temperature"),
+            (grid_ts > start).alias("interpolated"),
         )
     )
 
@@ -191,32 +130,11 @@ def downsample(readings: DataFrame, bucket: timedelta = 6 * HOUR) -> DataFrame:
     )
 
 
-def earliest_peak() -> Column:
-    """Aggregate: the highest `temperature` with the first `event_ts` at which it was reached."""
-    return F.min(F.struct((-F.col("temperature")).alias("rank"), "event_ts", "temperature"))
-
-
-def _earliest_highest() -> Column:
-    """Aggregate: the first `event_ts` with its highest `temperature`."""
-    return F.min(F.struct("event_ts", (-F.col("temperature")).alias("rank"), "temperature"))
-
-
 def _with_echoes(rows: DataFrame, length: timedelta) -> DataFrame:
-    """Each row at its own time, and its echo at the last moment at which a window holds it."""
+    """Each row at its own time, and its `echo` at the last moment at which a window holds it."""
     time = F.col("event_ts")
     return (
         rows.withColumn("echo", F.explode(F.lit([False, True])))
-        .withColumn("at", F.when(F.col("echo"), time + interval(length)).otherwise(time))
-        .withColumn("period", period_start("at", length))
+        .withColumn("event_ts", F.when(F.col("echo"), time + interval(length)).otherwise(time))
+        .withColumn("period", period_start(time, length))
     )
-
-
-def _carried_sums(terms: DataFrame) -> DataFrame:
-    """For each device, era and slice, the sum of all earlier terms at the end of that era."""
-    pieces = terms.groupBy("device_id", "era", SLICE).agg(F.sum("term").alias("sum"))
-    carried = F.zeroifnull(F.sum("sum").over(Scope.BEFORE.window(["device_id", "era"], [SLICE])))
-    by_era = Window.partitionBy("device_id").orderBy("era")
-    for back in range(1, _ERAS_UNTIL_ZERO):
-        era_sum = F.zeroifnull(F.sum("sum").over(by_era.rangeBetween(-back, -back)))
-        carried += era_sum * 0.5 ** (back * _HALF_LIVES_PER_ERA)
-    return pieces.select("device_id", "era", SLICE, carried.alias("carried"))

@@ -68,20 +68,18 @@ def sample_per_device(readings: DataFrame, size: int = 20, seed: int = 0) -> Dat
     """
     columns = list(READING)
 
-    def add_wait(waited: Column, copy: Column) -> Column:
+    def wait_for(copy: Column) -> Column:
         bits = F.shiftrightunsigned(F.xxhash64(*columns, copy, F.lit(seed)), 12)
-        return waited - F.log((bits + 0.5) / 2.0**52) / (F.col("copies") - copy)
+        return -F.log((bits + 0.5) / 2.0**52) / (F.col("copies") - copy)
 
+    def earliest(rows: DataFrame, wait: Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("device_id").orderBy("wait", *columns))
+        return rows.withColumn("wait", wait).withColumn("place", place).where(f"place <= {size:d}")
+
+    distinct = readings.groupBy(*columns).agg(F.count("*").alias("copies"))
     contenders = F.sequence(F.lit(0), F.least("copies", F.lit(size)).cast("int") - 1)
-    earliest = Window.partitionBy("device_id").orderBy("wait", *columns)
-    drawn = (
-        readings.groupBy(*columns)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("copy", F.explode(contenders))
-        .withColumn("wait", F.aggregate(F.sequence(F.lit(0), "copy"), F.lit(0.0), add_wait))
-        .withColumn("place", F.row_number().over(earliest))
-        .where(F.col("place") <= size)
-        .select(*columns)
-    )
+    copies = earliest(distinct, wait_for(F.lit(0))).withColumn("copy", F.explode(contenders))
+    waits = F.transform(F.sequence(F.lit(0), "copy"), wait_for)
+    drawn = earliest(copies, F.aggregate(waits, F.lit(0.0), lambda a, b: a + b)).select(*columns)
     sizes = readings.groupBy("device_id").agg(F.count("*").alias("device_rows"))
     return join_on(drawn, sizes, ["device_id"])

@@ -3,9 +3,16 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.functions.measures import HUMIDITY_RANGE, TEMPERATURE_RANGE, finite, is_finite
+from sensorlake.functions.clock import event_day
+from sensorlake.functions.measures import (
+    HUMIDITY_RANGE,
+    TEMPERATURE_RANGE,
+    earliest_peak,
+    finite,
+    is_finite,
+    merged_mean,
+)
 from sensorlake.operators.selection import with_finite_temperature
-from sensorlake.operators.series import earliest_peak
 
 DAILY_ROLLUP = {
     "grain": "string",
@@ -19,16 +26,6 @@ DAILY_ROLLUP = {
 }
 
 
-def event_day() -> Column:
-    """The calendar day of `event_ts`, as `event_day`."""
-    return F.col("event_ts").cast("date").alias("event_day")
-
-
-def merged_mean(mean: str, weight: str) -> Column:
-    """Aggregate: the mean of means, each weighted by the values behind it; null if none."""
-    return F.try_divide(F.sum(F.col(mean) * F.col(weight)), F.sum(weight)).alias(mean)
-
-
 def count_readings(readings: DataFrame) -> DataFrame:
     """One row with the number of `readings`."""
     return readings.agg(F.count("*").alias("readings"))

@@ -1,6 +1,7 @@
 """Ready-made jobs over a data folder. Each takes `(spark, data_dir)` and returns a DataFrame.
 
-A job that stores anything does so in a new `Workspace`, and returns what it reads back from there.
+A job that stores anything does so in a `Workspace`, and returns what it reads back from there.
+If it takes a `store`, it can be run again on that folder and goes on from where it stopped.
 `sql/<job>.sql` states the same result in DuckDB's SQL, which the tests compare the job with.
 """
 

@@ -8,16 +8,16 @@ from sensorlake.sources.datasets import READINGS
 
 def create_table_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and fill the table, create it again as every launch does, and scan it by name."""
-    table = Workspace(spark, "create").table()
+    table = Workspace(spark).table()
     if not table.read().isEmpty():
         raise RuntimeError(f"the new table {table.name} already holds rows")
     table.append(READINGS.read(spark, data_dir))
     return table.create().read()
 
 
-def append_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_stream(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Append a stream of typed readings to a table as they are, repeats and nulls included."""
-    workspace = Workspace(spark, "append")
+    workspace = Workspace(spark, store)
     table = workspace.table()
     table.append_stream(READINGS.stream(spark, data_dir), workspace.checkpoint()).awaitTermination()
     return table.read()
@@ -25,13 +25,13 @@ def append_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def show_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the readings in a new namespace, and list its tables."""
-    workspace = Workspace(spark, "show")
+    workspace = Workspace(spark)
     workspace.table().append(READINGS.read(spark, data_dir))
     return workspace.namespace.tables(spark)
 
 
 def describe_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the readings, and list the columns and types that the catalog has for them."""
-    table = Workspace(spark, "describe").table()
+    table = Workspace(spark).table()
     table.append(READINGS.read(spark, data_dir))
     return table.describe()

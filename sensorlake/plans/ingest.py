@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from sensorlake.functions import formatting, tokens
 from sensorlake.functions.clock import HOUR, period_start
 from sensorlake.operators import parsing, publishing
-from sensorlake.operators.summaries import event_day
 from sensorlake.plans.workspace import Workspace
 from sensorlake.schema import MESSAGE, READING, REJECTED_MESSAGE
 from sensorlake.sources.datasets import ARCHIVES, MESSAGES, READINGS, SAMPLES
@@ -19,21 +18,23 @@ from sensorlake.streaming.ingest import (
 )
 
 
-def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_readings(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Stream the message log into a new table: one row per accepted message."""
-    workspace = Workspace(spark, "ingest")
+    workspace = Workspace(spark, store)
     table = workspace.table()
     start_ingest(MESSAGES.stream(spark, data_dir), table, workspace.checkpoint()).awaitTermination()
     return table.read()
 
 
-def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_with_quarantine(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Ingest the log, and return the quarantine of rejected messages with their reasons."""
-    workspace = Workspace(spark, "quarantine")
-    quarantine = workspace.versioned_table("quarantine", REJECTED_MESSAGE, "logged_at")
+    workspace = Workspace(spark, store)
+    quarantine = workspace.versioned_table("quarantine", REJECTED_MESSAGE, day_of=None)
     start_ingest_with_quarantine(
         MESSAGES.stream(spark, data_dir),
-        workspace.versioned_table(),
+        workspace.versioned_table(day_of=None),
         quarantine,
         workspace.checkpoint(),
     ).awaitTermination()
@@ -41,37 +42,18 @@ def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read().select("log_offset", payload_text, "reject_reason")
 
 
-def ingest_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the log, newest part first, to the stored readings; count each day before and after."""
-    workspace = Workspace(spark, "late")
+def merge_new_readings(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Merge the log into the stored readings, adding only what they lack."""
+    workspace = Workspace(spark, store)
     table = workspace.table_holding(READINGS.read(spark, data_dir))
-    before = table.head().version
-    messages = MESSAGES.read(spark, data_dir)
-    for log in workspace.deliver(messages, "logged_at", portions=3, newest_first=True):
-        start_ingest(log, table, workspace.checkpoint()).awaitTermination()
-    return (
-        table.scan()
-        .groupBy(event_day())
-        .agg(
-            F.count_if(F.col("version") <= before).alias("rows_before"),
-            F.count("*").alias("rows_after"),
-        )
-    )
-
-
-def merge_new_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the log into the stored readings, adding only what they lack; then merge it again."""
-    workspace = Workspace(spark, "merge")
-    table = workspace.table_holding(READINGS.read(spark, data_dir))
-    for launch in ("launch", "relaunch"):
-        log = MESSAGES.stream(spark, data_dir)
-        start_merge(log, table, workspace.checkpoint(launch)).awaitTermination()
+    log = MESSAGES.stream_in_order(spark, data_dir)
+    start_merge(log, table, workspace.checkpoint()).awaitTermination()
     return table.read()
 
 
-def land_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_raw_messages(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Keep every message unparsed, for replays after the log has expired; report each hour."""
-    workspace = Workspace(spark, "landing")
+    workspace = Workspace(spark, store)
     raw = workspace.table("raw_messages", MESSAGE)
     raw.append_stream(MESSAGES.stream(spark, data_dir), workspace.checkpoint()).awaitTermination()
     return (
@@ -87,19 +69,23 @@ def land_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def backfill_from_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the archives, as JSON-lines files, with the live ingest. A second run adds nothing."""
-    workspace = Workspace(spark, "backfill")
+def backfill_from_archives(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
+    """Lay the archives out as JSON-lines files, and load those with the live ingest.
+
+    A store takes one backfill: a second run finishes the first, or else adds nothing.
+    """
+    workspace = Workspace(spark, store)
     folder, table = workspace.topic(), workspace.table()
-    folder.publish(publishing.archived_lines(ARCHIVES.read(spark, data_dir)))
-    for _ in range(2):
-        start_ingest(folder.stream(spark), table, workspace.checkpoint()).awaitTermination()
+    folder.create_with(publishing.archived_lines(ARCHIVES.read(spark, data_dir)))
+    start_ingest(folder.stream(spark), table, workspace.checkpoint()).awaitTermination()
     return table.read()
 
 
-def format_debug_line(spark: SparkSession, data_dir: str) -> DataFrame:
+def format_debug_line(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Stream the stored readings to a table of the lines that operators watch."""
-    workspace = Workspace(spark, "debug")
+    workspace = Workspace(spark, store)
     lines = workspace.table("debug_lines", DEBUG_LINE)
     readings = READINGS.stream(spark, data_dir)
     start_debug_lines(readings, lines, workspace.checkpoint()).awaitTermination()
@@ -124,14 +110,14 @@ def encode_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the samples as producers do, and return the messages that arrived in the topic."""
-    topic = Workspace(spark, "publish").topic()
+    topic = Workspace(spark).topic()
     topic.publish(publishing.sample_messages(SAMPLES.read(spark, data_dir)))
     return topic.read(spark).select(tokens.utf8_text(F.col("payload")).alias("message"))
 
 
 def republish_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored readings again; return each message with what an ingest makes of it."""
-    topic = Workspace(spark, "republish").topic()
+    topic = Workspace(spark).topic()
     topic.publish(publishing.reading_messages(READINGS.read(spark, data_dir)))
     message = tokens.utf8_text(F.col("payload"))
     return parsing.parse_messages(topic.read(spark)).select(
@@ -143,7 +129,7 @@ def republish_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def end_to_end_device_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole path: publish the samples, ingest them, and ask the table for device averages."""
-    workspace = Workspace(spark, "end_to_end")
+    workspace = Workspace(spark)
     topic, table = workspace.topic(), workspace.table()
     topic.publish(publishing.sample_messages(SAMPLES.read(spark, data_dir)))
     start_ingest(topic.stream(spark), table, workspace.checkpoint()).awaitTermination()

@@ -4,26 +4,21 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.functions.clock import event_day
+from sensorlake.operators.parsing import readings_of
 from sensorlake.plans.workspace import Workspace
 from sensorlake.schema import READING
-from sensorlake.sources.datasets import MESSAGES
+from sensorlake.sources.checkpoints import BatchId, Checkpoint
+from sensorlake.sources.datasets import MESSAGES, READINGS
 from sensorlake.sources.versioned import VersionedTable
 from sensorlake.streaming.ingest import start_ingest
 
 _PLANNED_FAILURE = "planned failure between write and commit"
 
 
-class _TableThatDiesBeforeCommit(VersionedTable):
-    """Writes a batch's data files and then fails, as a job that is killed at that moment."""
-
-    def _stage(self, rows: DataFrame | None) -> str:
-        super()._stage(rows)
-        raise RuntimeError(_PLANNED_FAILURE)
-
-
 def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest half of the log and stop, resume for the rest, and resume once more for nothing."""
-    workspace = Workspace(spark, "resume")
+    workspace = Workspace(spark)
     table = workspace.table()
     for log in workspace.deliver(MESSAGES.read(spark, data_dir), "log_offset"):
         start_ingest(log, table, workspace.checkpoint()).awaitTermination()
@@ -33,19 +28,14 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_recover_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kill the ingest before its second commit and restart it; sum up the table per device."""
-    workspace = Workspace(spark, "crash")
-    table, checkpoint = workspace.versioned_table("readings"), workspace.checkpoint()
+    workspace = Workspace(spark)
+    table, checkpoint = workspace.versioned_table(day_of=None), workspace.checkpoint()
     portions = workspace.deliver(MESSAGES.read(spark, data_dir), "log_offset")
     start_ingest(next(portions), table, checkpoint).awaitTermination()
 
     log = next(portions)
     committed = spark.table(table.name).count()
-    doomed = _TableThatDiesBeforeCommit(spark, workspace.namespace, "readings")
-    try:
-        start_ingest(log, doomed, checkpoint).awaitTermination()
-    except StreamingQueryException as failure:
-        if _PLANNED_FAILURE not in str(failure):
-            raise
+    _die_before_commit(log, table, checkpoint)
     if spark.table(table.name).count() != committed:
         raise RuntimeError(f"readers of {table.name} see rows that were never committed")
 
@@ -63,9 +53,41 @@ def ingest_recover_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_replay_from_earliest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the log, replay it under a new checkpoint, and count each reading's copies."""
-    workspace = Workspace(spark, "replay")
-    table = workspace.versioned_table()
+    workspace = Workspace(spark)
+    table = workspace.versioned_table(day_of=None)
     for launch in ("launch", "replay"):
         log = MESSAGES.stream(spark, data_dir)
         start_ingest(log, table, workspace.checkpoint(launch)).awaitTermination()
     return table.read().groupBy(*READING).agg(F.count("*").alias("copies"))
+
+
+def ingest_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the log, newest part first, to the stored readings; count the rows of each day."""
+    workspace = Workspace(spark)
+    table = workspace.table_holding(READINGS.read(spark, data_dir), day_of=None)
+    before = table.head().version
+    messages = MESSAGES.read(spark, data_dir)
+    for log in workspace.deliver(messages, "logged_at", portions=3, newest_first=True):
+        start_ingest(log, table, workspace.checkpoint()).awaitTermination()
+    return (
+        table.scan()
+        .groupBy(event_day())
+        .agg(
+            F.count_if(F.col("version") <= before).alias("rows_before"),
+            F.count("*").alias("rows_after"),
+        )
+    )
+
+
+def _die_before_commit(log: DataFrame, table: VersionedTable, checkpoint: Checkpoint) -> None:
+    """Write the next batch's data files and then fail, as an ingest that is killed just then."""
+
+    def write_and_die(readings: DataFrame, _: BatchId) -> None:
+        table.stage(readings)
+        raise RuntimeError(_PLANNED_FAILURE)
+
+    try:
+        checkpoint.for_each_batch(readings_of(log), write_and_die).awaitTermination()
+    except StreamingQueryException as failure:
+        if _PLANNED_FAILURE not in str(failure):
+            raise

@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.operators import correlation, quality, robust, series, sketches, summaries, trends
+from sensorlake.operators import (
+    correlation,
+    quality,
+    robust,
+    series,
+    sketches,
+    smoothing,
+    summaries,
+    trends,
+)
 from sensorlake.plans.workspace import Workspace
 from sensorlake.sources.datasets import READINGS
 
@@ -24,7 +33,7 @@ def avg_temperature_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_rollup_with_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dashboard table of figures per device and day, with their totals."""
-    table = Workspace(spark, "dashboard").table("daily_rollup", summaries.DAILY_ROLLUP)
+    table = Workspace(spark).table("daily_rollup", summaries.DAILY_ROLLUP)
     table.append(summaries.daily_rollup(READINGS.read(spark, data_dir)))
     return table.read()
 
@@ -61,7 +70,7 @@ def rolling_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smooth_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's temperatures, smoothed with a half-life of one hour."""
-    return series.smooth_temperature(READINGS.read(spark, data_dir))
+    return smoothing.smooth_temperature(READINGS.read(spark, data_dir))
 
 
 def time_weighted_daily_mean(spark: SparkSession, data_dir: str) -> DataFrame:

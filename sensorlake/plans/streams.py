@@ -1,126 +1,134 @@
 """Tables that are kept current from a stream.
 
-Where a job has state, its input arrives in two portions with a stop and a restart between them.
+Each job works off what has arrived and stops. Scheduled with the same `store`, it reads only the
+files that were added to its dataset since the last run.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.operators.parsing import readings_of
-from sensorlake.plans.workspace import Workspace
+from sensorlake.plans.workspace import FIRST_LOAD, Workspace
 from sensorlake.sources.datasets import MESSAGES, READINGS
+from sensorlake.sources.versioned import VersionedTable
 from sensorlake.streaming import alerts, devices, ingest, metrics, sessions, silence, windows
+from sensorlake.streaming.folding import Fold
 
 
-def stream_running_average(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_running_average(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Each device's row count and mean temperature, straight from the log."""
-    workspace = Workspace(spark, "running_average")
+    workspace = Workspace(spark, store)
     table = workspace.versioned_table("averages", devices.RUNNING_AVERAGE, day_of=None)
-    for log in workspace.deliver(MESSAGES.read(spark, data_dir), "log_offset"):
-        query = devices.start_running_average(readings_of(log), table, workspace.checkpoint())
-        query.awaitTermination()
+    readings = readings_of(MESSAGES.stream(spark, data_dir))
+    devices.start_running_average(readings, table, workspace.checkpoint()).awaitTermination()
     return table.read()
 
 
-def stream_latest_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_by_device(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Each device's newest reading in the log."""
-    workspace, latest = Workspace(spark, "latest"), devices.latest_readings()
-    table = workspace.table_for(latest, "latest_readings")
-    for log in workspace.deliver(MESSAGES.read(spark, data_dir), "log_offset"):
-        latest.start(readings_of(log), table, workspace.checkpoint()).awaitTermination()
-    return table.read()
+    readings = readings_of(MESSAGES.stream(spark, data_dir))
+    return _folded(devices.latest_readings(), readings, "latest_readings", store).read()
 
 
-def approx_busiest_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_busiest_devices(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """The devices that send at least 0.25% of the readings, from a sketch of fixed size."""
-    workspace = Workspace(spark, "busiest")
+    workspace = Workspace(spark, store)
     table = workspace.versioned_table("busiest_devices", devices.BUSY_DEVICE, day_of=None)
-    readings = READINGS.read(spark, data_dir).select("device_id", "event_ts")
-    for stream in workspace.deliver(readings, "event_ts"):
-        devices.start_busiest_devices(stream, table, workspace.checkpoint()).awaitTermination()
+    readings = READINGS.only("device_id").stream(spark, data_dir)
+    devices.start_busiest_devices(readings, table, workspace.checkpoint()).awaitTermination()
     return table.read()
 
 
-def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_deduplicate(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The first delivery of each reading in the log."""
-    workspace = Workspace(spark, "first_deliveries")
+    workspace = Workspace(spark, store)
     table = workspace.versioned_table("first_deliveries", ingest.DELIVERY)
-    for log in workspace.deliver(MESSAGES.read(spark, data_dir), "log_offset"):
-        ingest.start_merge(log, table, workspace.checkpoint()).awaitTermination()
+    log = MESSAGES.stream_in_order(spark, data_dir)
+    ingest.start_merge(log, table, workspace.checkpoint()).awaitTermination()
     return table.read()
 
 
-def stream_tumbling_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_tumbling_windows(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Hourly temperature and humidity figures per device, from the log."""
-    workspace, hourly = Workspace(spark, "tumbling"), windows.tumbling_windows()
-    table = workspace.table_for(hourly, "hourly_windows")
-    for log in workspace.deliver(MESSAGES.read(spark, data_dir), "log_offset"):
-        hourly.start(readings_of(log), table, workspace.checkpoint()).awaitTermination()
-    return table.read()
+    readings = readings_of(MESSAGES.stream(spark, data_dir))
+    return _folded(windows.tumbling_windows(), readings, "hourly_windows", store).read()
 
 
-def stream_sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three-hour temperature figures per device, every hour, from readings out of time order."""
-    workspace, sliding = Workspace(spark, "sliding"), windows.sliding_windows()
-    table = workspace.table_for(sliding, "sliding_windows")
-    for stream in workspace.deliver(READINGS.read(spark, data_dir).drop("humidity"), "record_id"):
-        sliding.start(stream, table, workspace.checkpoint()).awaitTermination()
+def stream_sliding_windows(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
+    """Three-hour temperature figures per device, advancing every hour."""
+    readings = READINGS.only("device_id", "event_ts", "temperature").stream(spark, data_dir)
+    table = _folded(windows.sliding_windows(), readings, "sliding_windows", store)
     return table.read().drop("min_temperature")
 
 
-def stream_session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's periods of unbroken activity, from readings out of time order."""
-    workspace, daily = Workspace(spark, "sessions"), sessions.daily_sessions()
-    table = workspace.table_for(daily, "sessions")
-    for stream in workspace.deliver(READINGS.read(spark, data_dir).drop("humidity"), "record_id"):
-        daily.start(stream, table, workspace.checkpoint()).awaitTermination()
-    return sessions.read_sessions(table)
+def stream_session_windows(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
+    """Each device's periods of unbroken activity."""
+    readings = READINGS.only("device_id", "event_ts", "temperature").stream(spark, data_dir)
+    return sessions.read_sessions(_folded(sessions.daily_sessions(), readings, "sessions", store))
 
 
-def stream_windows_with_late_output(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_windows_with_late_output(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Fleet-wide five-minute figures; readings over ten minutes late go to a side table."""
-    workspace = Workspace(spark, "grace")
+    workspace = Workspace(spark, store)
     table = workspace.table_for(windows.fleet_windows(), "fleet_windows")
-    late = workspace.versioned_table("late_readings", windows.LATE_READING, "logged_at")
+    late = workspace.versioned_table("late_readings", windows.LATE_READING, day_of=None)
     log = MESSAGES.stream(spark, data_dir)
     windows.start_windows_with_grace(log, table, late, workspace.checkpoint()).awaitTermination()
     return table.read().drop("temperatures")
 
 
-def refresh_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the hourly rollup from the stored readings, then refresh it from the log, twice."""
-    workspace, rollup = Workspace(spark, "rollup"), windows.hourly_rollup()
+def refresh_hourly_rollup(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
+    """Build the hourly rollup from the stored readings once, and refresh it from the log."""
+    workspace, rollup = Workspace(spark, store), windows.hourly_rollup()
     table = workspace.table_for(rollup, "hourly_rollup")
-    windows.build_hourly_rollup(READINGS.read(spark, data_dir), table)
+    windows.build_hourly_rollup(READINGS.read(spark, data_dir), table, FIRST_LOAD)
     new_readings = readings_of(MESSAGES.stream(spark, data_dir))
-    for _ in range(2):
-        rollup.start(new_readings, table, workspace.checkpoint()).awaitTermination()
+    rollup.start(new_readings, table, workspace.checkpoint()).awaitTermination()
     return table.read()
 
 
-def stream_heat_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_heat_episodes(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """One alert from each temperature above 30 until the device's next one below 28."""
-    workspace = Workspace(spark, "heat")
+    workspace = Workspace(spark, store)
     table = workspace.versioned_table("heat_episodes", alerts.HEAT_EPISODE, "closed_ts")
-    for log in workspace.deliver(MESSAGES.read(spark, data_dir), "log_offset"):
-        query = alerts.start_heat_episodes(readings_of(log), table, workspace.checkpoint())
-        query.awaitTermination()
+    readings = readings_of(MESSAGES.stream_in_order(spark, data_dir))
+    alerts.start_heat_episodes(readings, table, workspace.checkpoint()).awaitTermination()
     return table.read()
 
 
-def stream_silent_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silent_devices(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Every stretch of over two hours in which a device sent nothing acceptable."""
-    workspace = Workspace(spark, "silence")
+    workspace = Workspace(spark, store)
     gaps = workspace.versioned_table("gaps", silence.GAP, "back_at")
-    for log in workspace.deliver(MESSAGES.read(spark, data_dir), "log_offset"):
-        silence.start_silence_watch(log, gaps, workspace.checkpoint()).awaitTermination()
+    log = MESSAGES.stream(spark, data_dir)
+    silence.start_silence_watch(log, gaps, workspace.checkpoint()).awaitTermination()
     return silence.read_silences(gaps)
 
 
-def stream_baseline_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_baseline_alerts(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """The log's readings that lie over three deviations from their device's stored history."""
-    workspace = Workspace(spark, "baseline")
-    baselines = workspace.table("baselines", alerts.BASELINE)
-    baselines.append(alerts.baselines(READINGS.read(spark, data_dir)))
+    workspace = Workspace(spark, store)
+    baselines = workspace.versioned_table("baselines", alerts.BASELINE, day_of=None)
+    baselines.append(alerts.baselines(READINGS.read(spark, data_dir)), FIRST_LOAD)
     table = workspace.table("alerts", alerts.BASELINE_ALERT)
     readings = readings_of(MESSAGES.stream(spark, data_dir))
     query = alerts.start_baseline_alerts(readings, baselines, table, workspace.checkpoint())
@@ -128,11 +136,22 @@ def stream_baseline_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def stream_ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_metrics(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Ingest the log while counting its messages and bytes by outcome, every five minutes."""
-    workspace = Workspace(spark, "metrics")
+    workspace = Workspace(spark, store)
     table = workspace.table_for(metrics.ingest_metrics(), "ingest_metrics")
-    metrics.start_ingest_with_metrics(
-        MESSAGES.stream(spark, data_dir), workspace.versioned_table(), table, workspace.checkpoint()
-    ).awaitTermination()
+    readings = workspace.versioned_table(day_of=None)
+    log = MESSAGES.stream(spark, data_dir)
+    query = metrics.start_ingest_with_metrics(log, readings, table, workspace.checkpoint())
+    query.awaitTermination()
     return table.read()
+
+
+def _folded(fold: Fold, stream: DataFrame, name: str, store: str | None) -> VersionedTable:
+    """The table of an aggregate, once it has caught up with the stream."""
+    workspace = Workspace(stream.sparkSession, store)
+    table = workspace.table_for(fold, name)
+    fold.start(stream, table, workspace.checkpoint()).awaitTermination()
+    return table

@@ -8,24 +8,22 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.measures import finite
 from sensorlake.operators import maintenance, parsing, quality, quarantine
-from sensorlake.operators.joins import join_on
 from sensorlake.plans.workspace import Workspace, split_by
 from sensorlake.schema import REJECTED_MESSAGE
 from sensorlake.sources.datasets import CORRECTIONS, MESSAGES, READINGS
-from sensorlake.sources.versioned import file_totals
 from sensorlake.streaming.ingest import start_ingest, start_ingest_with_quarantine
 
 
-def deduplicate_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def deduplicate_table(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Store the readings, and rewrite the table with each of them once."""
-    table = Workspace(spark, "deduplicate").table_holding(READINGS.read(spark, data_dir))
+    table = Workspace(spark, store).table_holding(READINGS.read(spark, data_dir), day_of=None)
     maintenance.deduplicate(table)
     return table.read()
 
 
-def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_corrections(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Store the readings, and apply the feed of upserts and deletes to them."""
-    table = Workspace(spark, "correct").table_holding(READINGS.read(spark, data_dir))
+    table = Workspace(spark, store).table_holding(READINGS.read(spark, data_dir))
     maintenance.apply_corrections(table, CORRECTIONS.read(spark, data_dir))
     return table.read()
 
@@ -37,41 +35,31 @@ def compact_table(
     appends: int = 6,
 ) -> DataFrame:
     """Store the readings by several appends and compact them; report each day's rows and files."""
-    table = Workspace(spark, "compact").versioned_table()
+    table = Workspace(spark).versioned_table()
     for portion in split_by(READINGS.read(spark, data_dir), "record_id", appends):
         table.append(portion)
-    before = file_totals(table.scan(), "day").selectExpr("day", "files AS files_before")
+    before = table.head().version
     maintenance.compact(table, target_bytes)
-    after = file_totals(table.scan(), "day").selectExpr("day", "files AS files_after")
-    content = (
-        table.scan()
-        .groupBy("day")
-        .agg(
-            F.count("*").alias("readings"),
-            F.count_distinct("device_id").alias("devices"),
-            F.min("event_ts").alias("first_ts"),
-            F.max("event_ts").alias("last_ts"),
-        )
-    )
-    report = join_on(join_on(content, before, ["day"]), after, ["day"])
-    return report.withColumnRenamed("day", "event_day")
+    return maintenance.layout_report(table, before)
 
 
 def expire_old_readings(
-    spark: SparkSession, data_dir: str, before: date = date(2025, 3, 8)
+    spark: SparkSession, data_dir: str, store: str | None = None, before: date = date(2025, 3, 8)
 ) -> DataFrame:
     """Replace old readings by daily summaries, and report every device and day from both tiers."""
-    workspace = Workspace(spark, "expire")
+    workspace = Workspace(spark, store)
     table = workspace.table_holding(READINGS.read(spark, data_dir))
     summaries = workspace.versioned_table("summaries", maintenance.DAILY_SUMMARY, "event_day")
     maintenance.expire(table, summaries, before)
     return maintenance.daily_figures_across_tiers(table, summaries)
 
 
-def evolve_schema_add_battery(spark: SparkSession, data_dir: str) -> DataFrame:
+def evolve_schema_add_battery(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Add a `battery` column to the stored readings, and go on ingesting into the wider table."""
-    workspace = Workspace(spark, "evolve")
-    table = workspace.table_holding(READINGS.read(spark, data_dir))
+    workspace = Workspace(spark, store)
+    table = workspace.table_holding(READINGS.read(spark, data_dir), day_of=None)
     table.add_column("battery", "double")
     start_ingest(MESSAGES.stream(spark, data_dir), table, workspace.checkpoint()).awaitTermination()
     return table.read()
@@ -79,7 +67,7 @@ def evolve_schema_add_battery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_table_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the readings, append the log and deduplicate; then sum up each version per device."""
-    table = Workspace(spark, "versions").table_holding(READINGS.read(spark, data_dir))
+    table = Workspace(spark).table_holding(READINGS.read(spark, data_dir), day_of=None)
     table.append(parsing.readings_of(MESSAGES.read(spark, data_dir)))
     maintenance.deduplicate(table)
     versions = [
@@ -94,19 +82,19 @@ def read_table_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the log in three portions; list the commits with their times, rows, files and bytes."""
-    workspace = Workspace(spark, "history")
-    table = workspace.versioned_table()
+    """Ingest the log in three portions; list each commit's time, rows, files and bytes."""
+    workspace = Workspace(spark)
+    table = workspace.versioned_table(day_of=None)
     for log in workspace.deliver(MESSAGES.read(spark, data_dir), "log_offset", portions=3):
         start_ingest(log, table, workspace.checkpoint()).awaitTermination()
     return table.history().orderBy("version")
 
 
-def reprocess_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def reprocess_quarantine(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Ingest the log with a quarantine, and return the readings that are then won back from it."""
-    workspace = Workspace(spark, "reprocess")
-    table = workspace.versioned_table()
-    rejected = workspace.versioned_table("quarantine", REJECTED_MESSAGE, "logged_at")
+    workspace = Workspace(spark, store)
+    table = workspace.versioned_table(day_of=None)
+    rejected = workspace.versioned_table("quarantine", REJECTED_MESSAGE, day_of=None)
     log = MESSAGES.stream(spark, data_dir)
     start_ingest_with_quarantine(log, table, rejected, workspace.checkpoint()).awaitTermination()
     return quarantine.reprocess(rejected, table)
@@ -114,8 +102,8 @@ def reprocess_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the readings into a clean and a suspect table, and return the suspect one."""
-    workspace = Workspace(spark, "validate")
-    clean = workspace.versioned_table("clean")
+    workspace = Workspace(spark)
+    clean = workspace.versioned_table("clean", day_of=None)
     suspect = workspace.versioned_table("suspect", quality.SUSPECT_READING, day_of=None)
     quality.split_by_validity(READINGS.read(spark, data_dir), clean, suspect)
     return suspect.read()

@@ -1,5 +1,6 @@
-"""A new namespace, with its tables, topics and checkpoints, in the cluster's shared folder."""
+"""The folder in which a job keeps its tables, topics and checkpoints."""
 
+import uuid
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -8,22 +9,29 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.measures import fails
 from sensorlake.schema import READING, Schema
-from sensorlake.sources.checkpoints import Checkpoint
-from sensorlake.sources.scratch import shared_folder, unique_name
+from sensorlake.sources.checkpoints import BatchId, Checkpoint
+from sensorlake.sources.scratch import new_shared_path
 from sensorlake.sources.tables import CatalogTable, Namespace
 from sensorlake.sources.topics import LineFolder, ParquetLog
 from sensorlake.sources.versioned import VersionedTable
 from sensorlake.streaming.folding import Fold
 
+# What a table starts with is written under this id, so a later run doesn't write it again.
+FIRST_LOAD = BatchId("first load", 0)
+
 
 class Workspace:
-    """Everything that one run of a job stores. No two runs share anything."""
+    """A namespace whose files lie in the folder `store`.
+
+    A job that is given the same store again goes on from where it stopped. Without a store it
+    starts afresh, in a new folder inside the cluster's shared one.
+    """
 
-    def __init__(self, spark: SparkSession, purpose: str):
+    def __init__(self, spark: SparkSession, store: str | None = None):
         self.spark = spark
-        name = unique_name(purpose)
-        self._folder = f"{shared_folder(spark)}/{name}"
-        self.namespace = Namespace(name, f"{self._folder}/tables")
+        self.store = store.rstrip("/") if store else new_shared_path(spark, "job")
+        name = f"job_{uuid.uuid5(uuid.NAMESPACE_URL, self.store).hex}"
+        self.namespace = Namespace(name, f"{self.store}/tables")
 
     def table(self, name: str = "readings", schema: Schema = READING) -> CatalogTable:
         """An append-only table."""
@@ -35,29 +43,29 @@ class Workspace:
         """A table that can also be rewritten."""
         return VersionedTable(self.spark, self.namespace, name, schema, day_of).create()
 
-    def table_holding(self, readings: DataFrame) -> VersionedTable:
+    def table_holding(self, readings: DataFrame, day_of: str | None = "event_ts") -> VersionedTable:
         """A versioned readings table whose first commit is these rows."""
-        table = self.versioned_table()
-        table.append(readings)
+        table = self.versioned_table(day_of=day_of)
+        table.append(readings, FIRST_LOAD)
         return table
 
     def table_for(self, fold: Fold, name: str) -> VersionedTable:
         """The table of an aggregate."""
-        return fold.create_table(self.spark, self.namespace, name)
+        return self.versioned_table(name, fold.schema, fold.day_of)
 
     def topic(self) -> LineFolder:
         """A folder to publish messages to."""
-        return LineFolder(f"{self._folder}/topic")
+        return LineFolder(f"{self.store}/topic")
 
     def checkpoint(self, name: str = "job") -> Checkpoint:
         """Saved progress for a job that stops once it has caught up. The same name resumes it."""
-        return Checkpoint(f"{self._folder}/checkpoints/{name}", until_caught_up=True)
+        return Checkpoint(f"{self.store}/checkpoints/{name}", until_caught_up=True)
 
     def deliver(
         self, rows: DataFrame, order: str, portions: int = 2, newest_first: bool = False
     ) -> Iterator[DataFrame]:
         """Add all rows to a log in portions (see `split_by`); yield a stream of it after each."""
-        log = ParquetLog(f"{self._folder}/log", dict(rows.dtypes))
+        log = ParquetLog(f"{self.store}/log", dict(rows.dtypes))
         in_order = split_by(rows, order, portions)
         for portion in reversed(in_order) if newest_first else in_order:
             log.append(portion)
@@ -69,5 +77,6 @@ def split_by(rows: DataFrame, order: str, portions: int) -> list[DataFrame]:
     value, data_type = F.col(order), dict(rows.dtypes)[order]
     quantiles = F.percentile_approx(order, [number / portions for number in range(1, portions)])
     bounds = rows.agg(quantiles.cast("array<string>")).first()[0] or [None] * (portions - 1)
-    beyond = [F.lit(True), *(value > F.lit(bound).cast(data_type) for bound in bounds), F.lit(False)]
+    inner = [value > F.lit(bound).cast(data_type) for bound in bounds]
+    beyond = [F.lit(True), *inner, F.lit(False)]
     return [rows.where(lower & fails(upper)) for lower, upper in pairwise(beyond)]

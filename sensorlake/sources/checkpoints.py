@@ -2,8 +2,8 @@
 
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
-from typing import NamedTuple
+from dataclasses import dataclass, replace
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -32,6 +32,10 @@ class Checkpoint:
     interval: str = "5 seconds"
     until_caught_up: bool = False
 
+    def beside(self, name: str) -> Self:
+        """A separate checkpoint with the same pace, in a folder next to this one."""
+        return replace(self, path=f"{self.path.rstrip('/')}-{name}")
+
     def writer_id(self, spark: SparkSession) -> str:
         """An id that lasts exactly as long as the saved progress does."""
         folder = Folder(spark, self.path)

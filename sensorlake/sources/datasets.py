@@ -1,6 +1,7 @@
 """The input datasets of a data folder, each stored there as `<name>.parquet`."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,14 +16,25 @@ class Dataset:
     name: str
     columns: schema.Schema
 
+    def only(self, *names: str) -> Self:
+        """The dataset with fewer columns. Spark doesn't prune a stream's scan for a later batch."""
+        return replace(self, columns={name: self.columns[name] for name in names})
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """All rows, as a batch."""
         return self._log(data_dir).read(spark)
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """All rows, as a stream."""
+        """All rows, as a stream. A large backlog comes in several batches."""
         return self._log(data_dir).stream(spark)
 
+    def stream_in_order(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """All rows, as a stream in which no batch holds rows from before an earlier batch's.
+
+        The times of a backlog's files say nothing about their content, so it comes as one batch.
+        """
+        return self._log(data_dir).stream(spark, bytes_per_batch=None)
+
     def _log(self, data_dir: str) -> ParquetLog:
         return ParquetLog(f"{data_dir}/{self.name}.parquet", self.columns)
 

@@ -25,9 +25,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def unique_name(purpose: str) -> str:
-    """A name that no other run uses."""
-    return f"{purpose}_{uuid.uuid4().hex[:16]}"
+def new_shared_path(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that no other run uses."""
+    return f"{shared_folder(spark)}/{purpose}_{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     pruning and true sizes to plan joins with.
     """
     spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/{unique_name('intermediate')}"
+    path = new_shared_path(spark, "intermediate")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -1,5 +1,7 @@
 """Message topics. Each streams `schema.MESSAGE` rows from its earliest message on."""
 
+import posixpath
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -80,6 +82,15 @@ class LineFolder:
         """Add the text column `message` as new files. Returns once all are in place."""
         messages.select("message").write.mode("append").text(self.path)
 
+    def create_with(self, messages: DataFrame) -> None:
+        """Unless the folder exists, make it appear with all of these messages at once."""
+        parent_path, name = posixpath.split(self.path.rstrip("/"))
+        parent = Folder(messages.sparkSession, parent_path)
+        if not parent.exists(name):
+            staged = f"_{name}_{uuid.uuid4().hex}"
+            LineFolder(parent.child(staged)).publish(messages)
+            parent.rename_if_absent(staged, name)
+
     @staticmethod
     def _messages_of(lines: DataFrame) -> DataFrame:
         columns = ("NULL AS log_offset", "NULL AS logged_at", "value AS payload")
@@ -96,13 +107,14 @@ class ParquetLog:
     path: str
     schema: Schema = field(default_factory=lambda: MESSAGE)
 
-    def stream(self, spark: SparkSession) -> DataFrame:
+    def stream(
+        self, spark: SparkSession, bytes_per_batch: int | None = BYTES_PER_BATCH
+    ) -> DataFrame:
         """Read every file once, whenever it appears."""
-        return (
-            spark.readStream.schema(ddl(self.schema))
-            .options(recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_BATCH)
-            .parquet(self.path)
-        )
+        reader = spark.readStream.schema(ddl(self.schema)).option("recursiveFileLookup", True)
+        if bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+        return reader.parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows that are there now."""

@@ -42,6 +42,7 @@ class Commit:
     """One version of a table, as recorded in its folder."""
 
     columns: dict[str, str]
+    day_of: str | None
     version: int = 0
     operation: str = "create"
     committed_at: str | None = None
@@ -71,6 +72,9 @@ class Commit:
 class VersionedTable:
     """A table with atomic, repeatable writes, partitioned by the day of the column `day_of`.
 
+    `schema` and `day_of` describe a new table; an existing one keeps its own. Without `day_of`
+    writes are cheaper, but every rewrite takes in the whole table.
+
     Any number of jobs may append at once, also during a rewrite. Of two overlapping rewrites
     the second fails without changing anything.
     """
@@ -89,14 +93,18 @@ class VersionedTable:
         self._namespace = namespace
         self._store = namespace.qualified(f"{table}_versions")
         self._folder = Folder(spark, self.location)
-        self._day_of = day_of
-        self._published = Commit(dict(schema))
+        self._published = Commit(dict(schema), day_of)
 
     @property
     def schema(self) -> Schema:
         """The table's columns, added ones included."""
         return self._published.columns
 
+    @property
+    def day_of(self) -> str | None:
+        """The column by whose day the table is partitioned, if any."""
+        return self._published.day_of
+
     def create(self) -> Self:
         """Create the table unless it exists, attaching to any versions at its location."""
         prefix = "version="
@@ -118,8 +126,8 @@ class VersionedTable:
 
     def require_partitioning(self, day_of: str | None) -> None:
         """Fail unless the table is partitioned as a job expects."""
-        if self._day_of != day_of:
-            raise ValueError(f"{self.name} must have day_of={day_of!r}, not {self._day_of!r}")
+        if self.day_of != day_of:
+            raise ValueError(f"{self.name} must have day_of={day_of!r}, not {self.day_of!r}")
 
     def head(self) -> Commit:
         """The newest commit. Brings the catalog up to it if its writer has not done so yet."""
@@ -144,10 +152,18 @@ class VersionedTable:
         """The partitions that these rows belong to: at most one value per calendar day."""
         return [row.day for row in rows.select(self._day()).distinct().collect()]
 
+    def stage(self, rows: DataFrame | None) -> str:
+        """The first half of every write: put rows in a new folder that no reader looks at."""
+        staged = f"_staging/{uuid.uuid4().hex}"
+        if rows is not None:
+            dated = bind(rows, self.schema).select("*", self._day())
+            dated.write.partitionBy("day").parquet(self._folder.child(staged))
+        return staged
+
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Add rows as one commit, unless this batch is in the table already."""
         if not self.head().includes(batch):
-            self._commit(self._stage(rows), "append", batch)
+            self._commit(self.stage(rows), "append", batch)
 
     def append_stream(self, rows: DataFrame, checkpoint: Checkpoint) -> StreamingQuery:
         """Start appending a stream, each row once and each batch all or nothing."""
@@ -171,14 +187,15 @@ class VersionedTable:
         def retire(commit: Commit) -> Commit:
             if commit.last_rewrite > version:
                 raise ConcurrentRewriteError(f"{self.name} was rewritten after version {version}")
-            commit = replace(commit, last_rewrite=commit.version, notes=commit.notes | (notes or {}))
+            all_notes = commit.notes | (notes or {})
+            commit = replace(commit, last_rewrite=commit.version, notes=all_notes)
             if days is None:
                 return replace(commit, retired=[[1, version]], retired_days={})
             retired_days = {_day_text(day): version for day in days}
             return replace(commit, retired_days=commit.retired_days | retired_days)
 
         if not self.head().includes(batch):
-            self._commit(self._stage(rows), operation, batch, retire)
+            self._commit(self.stage(rows), operation, batch, retire)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make these rows the table's whole content, in one commit."""
@@ -197,7 +214,7 @@ class VersionedTable:
                 notes=target.notes,
             )
 
-        self._commit(self._stage(None), "rollback", None, restore)
+        self._commit(self.stage(None), "rollback", None, restore)
 
     def add_column(self, name: str, data_type: str) -> None:
         """Add a nullable column unless it exists. Files stay as they are; their rows read null."""
@@ -206,10 +223,12 @@ class VersionedTable:
             return replace(commit, columns=commit.columns | {name: data_type})
 
         if name not in self.head().columns:
-            self._commit(self._stage(None), "add column", None, widen)
+            self._commit(self.stage(None), "add column", None, widen)
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Gather each day's rows before a write, to get few files. Spark splits large days."""
+        if not self.day_of:
+            return rows
         return rows.select("*", self._day()).hint("rebalance", "day").drop("day")
 
     def history(self) -> DataFrame:
@@ -223,7 +242,7 @@ class VersionedTable:
         return commits.join(written, "version", "left").fillna(0)
 
     def _day(self) -> Column:
-        time = F.col(self._day_of) if self._day_of else F.lit(None)
+        time = F.col(self.day_of) if self.day_of else F.lit(None)
         return time.cast("date").alias("day")
 
     def _commit_at(self, version: int | None) -> Commit:
@@ -236,17 +255,9 @@ class VersionedTable:
 
     def _load(self, version: int) -> Commit:
         if version == 0:
-            return Commit(dict(self.schema))
+            return Commit(dict(self.schema), self.day_of)
         return Commit(**json.loads(self._folder.read_text(f"version={version}/{_COMMIT_FILE}")))
 
-    def _stage(self, rows: DataFrame | None) -> str:
-        """Write rows to a new folder that no reader looks at, and return its name."""
-        staged = f"_staging/{uuid.uuid4().hex}"
-        if rows is not None:
-            dated = bind(rows, self.schema).select("*", self._day())
-            dated.write.partitionBy("day").parquet(self._folder.child(staged))
-        return staged
-
     def _commit(
         self,
         staged: str,
@@ -290,7 +301,7 @@ class VersionedTable:
 
     def _view_query(self, commit: Commit) -> str:
         """The view also shows `day`, so that SQL readers can prune partitions."""
-        names = [*commit.columns, "day"] if self._day_of else commit.columns
+        names = [*commit.columns, "day"] if self.day_of else commit.columns
         columns = ", ".join(map(quoted, names))
         return f"SELECT {columns} FROM {self._store} WHERE {commit.condition()}"
 

@@ -102,7 +102,7 @@ def heat_episodes(events: DataFrame, open_above: float, close_below: float) -> D
     The alert is a latch, which needs no sequential pass: it is open exactly if the last hot
     reading is more recent than the last cool one, and that cool one identifies the episode.
     """
-    groups = OrderedGroups(events, ["device_id"], ["log_offset"])
+    groups = OrderedGroups.of(events, ["device_id"], ["log_offset"])
     hot, cool = F.col("temperature") > open_above, F.col("temperature") < close_below
     offset, last_hot = F.col("log_offset"), F.col("last_hot")
     was_open = last_hot == F.greatest(last_hot, "last_cool")

@@ -31,6 +31,11 @@ def start_ingest(messages: DataFrame, table: Table, checkpoint: Checkpoint) -> S
     return table.append_stream(parsing.accepted(parsed), checkpoint)
 
 
+def start_quarantine(messages: DataFrame, table: Table, checkpoint: Checkpoint) -> StreamingQuery:
+    """Append only the rejected messages, with their reasons: the counterpart of `start_ingest`."""
+    return table.append_stream(parsing.rejected(parsing.parse_messages(messages)), checkpoint)
+
+
 def start_ingest_with_quarantine(
     messages: DataFrame, table: VersionedTable, quarantine: VersionedTable, checkpoint: Checkpoint
 ) -> StreamingQuery:
@@ -50,7 +55,9 @@ def start_ingest_with_quarantine(
     return checkpoint.for_each_batch(parsed, store)
 
 
-def start_merge(messages: DataFrame, table: VersionedTable, checkpoint: Checkpoint) -> StreamingQuery:
+def start_merge(
+    messages: DataFrame, table: VersionedTable, checkpoint: Checkpoint
+) -> StreamingQuery:
     """Append the first delivery of each reading that the table lacks. Stored rows never change.
 
     The table itself is the record of what has been seen, so a repeat is recognized however late
@@ -63,15 +70,29 @@ def start_merge(messages: DataFrame, table: VersionedTable, checkpoint: Checkpoi
         earliest = (F.min_by(name, F.zeroifnull("log_offset")).alias(name) for name in others)
         with cached(readings.groupBy(*IDENTITY).agg(*earliest)) as deliveries:
             stored = table.read(days=table.days_in(deliveries)).select(*IDENTITY).distinct()
-            table.append(table.clustered(deliveries.join(stored, list(IDENTITY), "left_anti")), batch)
+            unseen = deliveries.join(stored, list(IDENTITY), "left_anti")
+            table.append(table.clustered(unseen), batch)
 
-    return checkpoint.for_each_batch(parsing.accepted(parse_for(table, messages)).drop("payload"), merge)
+    accepted = parsing.accepted(parse_for(table, messages))
+    return checkpoint.for_each_batch(accepted.drop("payload", "logged_at"), merge)
 
 
 def start_debug_lines(readings: DataFrame, table: Table, checkpoint: Checkpoint) -> StreamingQuery:
-    """Write one line of text per streamed reading that has every value the line shows."""
+    """Append the `debug_lines` of a stream of readings to a table."""
+    return table.append_stream(debug_lines(readings), checkpoint)
+
+
+def start_debug_console(messages: DataFrame, checkpoint: Checkpoint) -> StreamingQuery:
+    """Print the first `debug_lines` of each batch of messages, to watch a running ingest."""
+    lines = debug_lines(parsing.readings_of(messages))
+    writer = lines.writeStream.format("console").option("truncate", False)
+    return checkpoint.applied_to(writer).start()
+
+
+def debug_lines(readings: DataFrame) -> DataFrame:
+    """One `debug_line` per reading that has every value the line shows."""
     complete = readings.dropna(subset=list(IDENTITY)).where("temperature IS NOT NULL")
-    return table.append_stream(complete.select(formatting.debug_line().alias("debug_line")), checkpoint)
+    return complete.select(formatting.debug_line().alias("debug_line"))
 
 
 def parse_for(table: Table, messages: DataFrame) -> DataFrame:

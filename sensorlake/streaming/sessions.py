@@ -9,11 +9,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.functions.clock import HOUR, interval, period_start
-from sensorlake.functions.measures import finite
+from sensorlake.functions.clock import HOUR, event_day, interval, period_start
+from sensorlake.functions.measures import finite, merged_mean
 from sensorlake.operators.ordered import Scope, run_number
 from sensorlake.operators.selection import attributable
-from sensorlake.operators.summaries import event_day, merged_mean
 from sensorlake.sources.versioned import VersionedTable
 from sensorlake.streaming.folding import Fold
 

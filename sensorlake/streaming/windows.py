@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.functions.clock import HOUR, interval, period_start
-from sensorlake.functions.measures import finite, is_finite
+from sensorlake.functions.measures import finite, is_finite, merged_mean
 from sensorlake.operators import parsing
 from sensorlake.operators.selection import with_finite_temperature
-from sensorlake.operators.summaries import merged_mean
 from sensorlake.schema import READING
 from sensorlake.sources.checkpoints import BatchId, Checkpoint
 from sensorlake.sources.scratch import cached
@@ -78,9 +77,9 @@ def hourly_rollup(refreshed: bool = True) -> Fold:
     return Fold(schema, "hour_start", summarize, combine)
 
 
-def build_hourly_rollup(history: DataFrame, table: VersionedTable) -> None:
-    """Fill the hourly dashboard table from stored readings, for `hourly_rollup` to keep current."""
-    table.overwrite(table.clustered(hourly_rollup(refreshed=False).summarize(history)))
+def build_hourly_rollup(history: DataFrame, table: VersionedTable, batch: BatchId) -> None:
+    """Fill a new dashboard table from stored readings, for `hourly_rollup` to keep current."""
+    table.append(table.clustered(hourly_rollup(refreshed=False).summarize(history)), batch)
 
 
 def fleet_windows() -> Fold:

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from sensorlake.operators import ordered
+from sensorlake.operators import slicing
 from sensorlake.plans.workspace import Workspace
 from tests import builders
 
@@ -32,13 +32,13 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def workspace(spark):
-    return Workspace(spark, "test")
+    return Workspace(spark)
 
 
 @pytest.fixture
 def tiny_slices(monkeypatch):
     """Cut large groups into slices even when the input has only a few hundred rows."""
-    monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", 1)
+    monkeypatch.setattr(slicing, "MIN_SLICE_ROWS", 1)
 
 
 @pytest.fixture(scope="session")

@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from sensorlake.operators import correlation, robust, series, sketches, trends
+from sensorlake.operators import correlation, robust, sketches, smoothing, trends
 from sensorlake.plans import reports
 from sensorlake.sources.datasets import READINGS
 from tests.builders import START, at, frame
@@ -49,8 +49,8 @@ def test_smoothing_equals_the_recurrence(spark, data_dir, tiny_slices):
 
 def test_smoothing_remembers_a_huge_spike_for_weeks(spark, tiny_slices):
     readings = [(at(hours=7 * n), 1e200 if n == 1 else 20.0) for n in range(200)]
-    result = series.smooth_temperature(frame(spark, [("a", *each, None, None) for each in readings]))
-    assert_same_rows(result, smoothed_in_python("a", readings))
+    rows = frame(spark, [("a", *each, None, None) for each in readings])
+    assert_same_rows(smoothing.smooth_temperature(rows), smoothed_in_python("a", readings))
 
 
 @pytest.mark.parametrize("values_per_task", [robust.MAX_VALUES_PER_TASK, 25])
