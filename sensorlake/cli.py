@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorlake import plans
 from sensorlake.deployment import VERSIONED, Deployment, DeploymentError
 from sensorlake.operators import maintenance, publishing, quarantine
+from sensorlake.operators.changes import changes_between, retired_files
 from sensorlake.schema import CORRECTION, SAMPLE, Schema, ddl
 from sensorlake.sources.topics import ParquetLog
 from sensorlake.sources.versioned import VersionedTable
@@ -80,6 +81,16 @@ def history(spark: SparkSession, options: Namespace) -> DataFrame:
     return _versioned(spark, options).history().orderBy("version", ascending=False)
 
 
+def changes(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List the rows that the table has gained and lost since a version."""
+    return changes_between(_versioned(spark, options), options.since)
+
+
+def retired(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List the data files that only earlier versions of the table use."""
+    return retired_files(_versioned(spark, options))
+
+
 def compact(spark: SparkSession, options: Namespace) -> None:
     """Rewrite each day's small files into few large ones."""
     maintenance.compact(_versioned(spark, options), options.target_bytes)
@@ -152,6 +163,8 @@ def _parser() -> ArgumentParser:
     add(publish).add_argument("samples")
     add(sql).add_argument("statement")
     add(history)
+    add(changes).add_argument("since", type=int)
+    add(retired)
     add(compact).add_argument("--target-bytes", type=int, default=maintenance.TARGET_FILE_BYTES)
     add(deduplicate).add_argument("--days", type=date.fromisoformat, nargs="+")
     add(correct).add_argument("corrections")

@@ -1,24 +1,25 @@
 """Learn each device's normal behaviour without labels, and report stretches that depart from it.
 
-Spark describes every hour of a device by a few figures, which bounds a device's data by the
-calendar. From these hours a task learns the device's daily cycle and how the figures vary
-together around it, refitting without the hours that fit worst. An hour is unusual if its
-Mahalanobis distance is large, even when each figure alone looks normal: for instance when the
-humidity doesn't fall as the temperature rises.
+Spark describes every hour of a device by a few figures. From the hours of one quarter of the
+year, at most 2,208, a task learns the device's daily cycle and how the figures vary together
+around it, refitting without the hours that fit worst. An hour is unusual if its Mahalanobis
+distance is large, even when each figure alone looks normal: for instance when the humidity
+doesn't fall as the temperature rises.
 """
 
 import math
 from datetime import timedelta
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.functions.clock import HOUR, interval, micros, micros_between, period_start
+from sensorlake.functions.clock import HOUR, interval, period_start
 from sensorlake.functions.measures import finite
 from sensorlake.operators.ordered import run_number
 from sensorlake.operators.selection import attributable
+from sensorlake.schema import ddl
 
 # The figures of an hour, each with the least variation that is worth noticing in it: the mean
 # temperature and humidity, and logarithms of the temperature's range, the number of readings
@@ -29,6 +30,12 @@ _HARMONICS = 3
 _REFITS = 3
 # An hour whose distance is above this isn't learned from: about 1 normal hour in 1,000.
 _LEARNING_LIMIT = 4.5
+# Figures are cut off here, where they are as unusual as can be and their squares still fit.
+_LARGEST_FIGURE = 1e5
+_DEVIATIONS_PER_MAD = 1.4826
+
+_HOUR = {"device_id": "string", "hour_start": "timestamp_ntz", "readings": "bigint"}
+_SCORED_HOUR = {**_HOUR, "score": "double", "cause": "string"}
 
 
 def unusual_stretches(
@@ -40,8 +47,8 @@ def unusual_stretches(
     """One row per stretch of hours that lie over `threshold` deviations from normal.
 
     Unusual hours at most `max_break` apart form one stretch, from `start_ts` up to `end_ts`.
-    `cause` names the figure that adds most to the stretch's `peak_score`. Devices with fewer
-    than `min_hours` hours of readings have no normal yet and aren't judged.
+    `cause` names the figure that adds most to the stretch's `peak_score`. A device with fewer
+    than `min_hours` hours of readings in a quarter has no normal there and isn't judged.
     """
     in_order = Window.partitionBy("device_id").orderBy("hour_start")
     hour_end = F.col("hour_start") + interval(HOUR)
@@ -66,29 +73,19 @@ def unusual_stretches(
 def score_hours(readings: DataFrame, min_hours: int = 48) -> DataFrame:
     """Each hour's distance from its device's normal behaviour, as `score`, and its main `cause`."""
 
-    def score(hours: pd.DataFrame) -> pd.DataFrame:
-        hours = hours.sort_values("position")
-        distance, cause = _distances(hours[list(RESOLUTION)], hours["hour"].to_numpy())
-        return hours[["device_id", "start_text", "readings"]].assign(score=distance, cause=cause)
+    def score(hours: pa.Table) -> pa.Table:
+        hours = hours.sort_by("hour_start")
+        distance, cause = _distances(_figures_of(hours), hours["hour"].to_numpy())
+        columns = [*(hours[name] for name in _HOUR), distance, cause]
+        scored = pa.table(columns, names=list(_SCORED_HOUR))
+        return scored if len(hours) >= min_hours else scored.slice(length=0)
 
-    return (
-        _hourly_figures(readings)
-        .where(F.col("hours") >= min_hours)
-        .groupBy("device_id")
-        .applyInPandas(
-            score, "device_id string, start_text string, readings bigint, score double, cause string"
-        )
-        .withColumn("hour_start", F.col("start_text").cast("timestamp_ntz"))
-        .drop("start_text")
-    )
+    hours = _hourly_figures(readings).withColumn("quarter", F.trunc("day", "quarter"))
+    return hours.groupBy("device_id", "quarter").applyInArrow(score, ddl(_SCORED_HOUR))
 
 
 def _hourly_figures(readings: DataFrame) -> DataFrame:
-    """The hour's start travels as text, since pandas can't hold the times of a very wrong clock."""
     temperature = finite("temperature")
-    device = Window.partitionBy("device_id")
-    in_order = device.orderBy("hour_start")
-    pause = micros_between(F.lag("last_ts").over(in_order), F.col("first_ts")) / micros(HOUR)
     return (
         attributable(readings)
         .groupBy("device_id", period_start("event_ts", HOUR).alias("hour_start"))
@@ -97,36 +94,35 @@ def _hourly_figures(readings: DataFrame) -> DataFrame:
             F.avg(temperature).alias("temperature"),
             F.avg(finite("humidity")).alias("humidity"),
             F.log1p(F.max(temperature) - F.min(temperature)).alias("swing"),
+            F.log(F.count("*")).alias("traffic"),
             F.min("event_ts").alias("first_ts"),
             F.max("event_ts").alias("last_ts"),
         )
-        .withColumns(
-            {
-                "traffic": F.log("readings"),
-                "pause": F.log1p(pause),
-                "position": F.row_number().over(in_order),
-                "hours": F.count("*").over(device),
-                "hour": F.hour("hour_start"),
-                "start_text": F.col("hour_start").cast("string"),
-            }
-        )
-        .drop("hour_start", "first_ts", "last_ts")
+        .withColumns({"day": F.col("hour_start").cast("date"), "hour": F.hour("hour_start")})
     )
 
 
-def _distances(figures: pd.DataFrame, hour: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _figures_of(hours: pa.Table) -> np.ndarray:
+    """A row for each of the sorted hours and a column per figure, with NaN for unknown ones."""
+    pauses = hours["first_ts"].to_numpy()[1:] - hours["last_ts"].to_numpy()[:-1]
+    hours = hours.append_column("pause", [np.r_[np.nan, np.log1p(pauses / np.timedelta64(HOUR))]])
+    figures = np.column_stack([hours[name].to_numpy() for name in RESOLUTION])
+    return figures.clip(-_LARGEST_FIGURE, _LARGEST_FIGURE)
+
+
+def _distances(figures: np.ndarray, hour: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Fit one device's hours; give each hour's distance and the figure that adds most to it.
 
     The Cholesky factor judges each figure given those before it: humidity given temperature.
     """
     resolution = np.array(list(RESOLUTION.values()))
-    bounded = figures.astype(float).clip(-1e5, 1e5)
-    known = bounded.notna().to_numpy()
-    values = (bounded - bounded.median()).fillna(0.0).to_numpy()
+    known = ~np.isnan(figures)
+    medians = [np.median(each[has]) if has.any() else 0.0 for each, has in zip(figures.T, known.T)]
+    values = np.where(known, figures - medians, 0.0)
     angles = np.outer(hour, np.arange(1, _HARMONICS + 1)) * math.tau / 24
     cycle = np.column_stack([np.ones(len(hour)), np.sin(angles), np.cos(angles)])
 
-    robust_deviation = 1.4826 * np.median(np.abs(values), axis=0) + resolution
+    robust_deviation = _DEVIATIONS_PER_MAD * np.median(np.abs(values), axis=0) + resolution
     distance = np.abs(values / robust_deviation).max(axis=1)
     for _ in range(_REFITS):
         normal = distance <= max(_LEARNING_LIMIT, np.median(distance))
@@ -135,4 +131,4 @@ def _distances(figures: pd.DataFrame, hour: np.ndarray) -> tuple[np.ndarray, np.
         covariance = residuals[normal].T @ residuals[normal] / normal.sum() + np.diag(resolution**2)
         surprises = np.linalg.solve(np.linalg.cholesky(covariance), residuals.T)
         distance = np.linalg.norm(surprises, axis=0)
-    return distance, figures.columns.to_numpy()[np.abs(surprises).argmax(axis=0)]
+    return distance, np.array(list(RESOLUTION))[np.abs(surprises).argmax(axis=0)]

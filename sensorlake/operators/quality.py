@@ -5,7 +5,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.functions.measures import fails, humidity_in_range, is_finite, temperature_in_range
+from sensorlake.functions.measures import (
+    fails,
+    finite,
+    humidity_in_range,
+    is_finite,
+    temperature_in_range,
+)
 from sensorlake.operators.ordered import SLICE, OrderedGroups, previous, run_number
 from sensorlake.operators.timeline import Timeline
 from sensorlake.schema import IDENTITY, READING
@@ -47,6 +53,25 @@ def split_by_validity(readings: DataFrame, clean: VersionedTable, suspect: Versi
     suspect.overwrite(judged.where("failed != ''"))
 
 
+def conflicting_readings(readings: DataFrame) -> DataFrame:
+    """Readings that are stored with several `variants` of their measures, and how far apart.
+
+    Deduplication keeps all of these, so each needs a correction to settle it.
+    """
+    ranges = [
+        (F.max(finite(name)) - F.min(finite(name))).alias(f"{name}_range")
+        for name in ("temperature", "humidity")
+    ]
+    return (
+        readings.dropna(subset=list(IDENTITY))
+        .groupBy(*READING)
+        .agg(F.count("*").alias("copies"))
+        .groupBy(*IDENTITY)
+        .agg(F.sum("copies").alias("readings"), F.count("*").alias("variants"), *ranges)
+        .where("variants > 1")
+    )
+
+
 def counter_restarts(readings: DataFrame) -> DataFrame:
     """The readings at which a device's `record_id` falls back, each with the reading before."""
     entries = readings.select(*IDENTITY).dropna()

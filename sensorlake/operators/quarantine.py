@@ -1,14 +1,15 @@
 """Win back quarantined messages whose only fault is a recognizable timestamp format."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions import formatting, tokens
+from sensorlake.functions import coercion, formatting, tokens
 from sensorlake.functions.clock import EPOCH, interval, wall_clock
 from sensorlake.operators import parsing
-from sensorlake.schema import READING
+from sensorlake.schema import READING, WIRE_FIELDS, added_columns
 from sensorlake.sources.checkpoints import BatchId
 from sensorlake.sources.versioned import VersionedTable
 
@@ -20,16 +21,18 @@ _UNIX_TIMES = {
 }
 
 
-def with_repairs(rejected: DataFrame) -> DataFrame:
+def with_repairs(rejected: DataFrame, optional_numbers: Sequence[str] = ()) -> DataFrame:
     """Add the reading that a message gives once its timestamp is respelled, and the `repair`.
 
     The repair is `space`, `epoch_seconds` or `epoch_millis`. It is null, like the reading,
     unless the respelled message passes all the ordinary rules.
     """
+    messages = rejected.withColumnRenamed("reject_reason", "first_reason")
     respelled = (
-        parsing.with_tokens(rejected.withColumnRenamed("reject_reason", "first_reason"))
+        parsing.with_tokens(messages, (*WIRE_FIELDS, *optional_numbers))
         .withColumn("fix", _respelling(parsing.token("timestamp")))
         .withColumn("tokens", F.col("tokens").withField("timestamp", F.col("fix.token")))
+        .withColumns({name: coercion.json_number(parsing.token(name)) for name in optional_numbers})
     )
     return (
         parsing.with_reading(respelled)
@@ -46,14 +49,14 @@ def reprocess(quarantine: VersionedTable, readings: VersionedTable) -> DataFrame
     messages have left the quarantine, the next one knows which of them not to append again.
     """
     job = f"reprocess {quarantine.location}"
-    head = quarantine.head()
-    repaired = fresh = _repaired(quarantine, head.version)
+    head, added = quarantine.head(), added_columns(readings.schema)
+    repaired = fresh = _repaired(quarantine, head.version, added)
     if repaired.isEmpty():
         return repaired
 
     appended_from = readings.head().last_batches.get(job)
     if appended_from is not None and not head.includes(BatchId(job, appended_from)):
-        fresh = repaired.exceptAll(_repaired(quarantine, appended_from))
+        fresh = repaired.exceptAll(_repaired(quarantine, appended_from, added))
     batch = BatchId(job, head.version)
     readings.append(fresh, batch)
     beyond_repair = with_repairs(quarantine.read(head.version)).where("repair IS NULL")
@@ -61,10 +64,10 @@ def reprocess(quarantine: VersionedTable, readings: VersionedTable) -> DataFrame
     return repaired
 
 
-def _repaired(quarantine: VersionedTable, version: int) -> DataFrame:
+def _repaired(quarantine: VersionedTable, version: int, added: Sequence[str]) -> DataFrame:
     candidates = quarantine.read(version).where("reject_reason = 'bad_timestamp'")
-    repaired = with_repairs(candidates).where("repair IS NOT NULL")
-    return repaired.select("log_offset", "repair", *READING)
+    repaired = with_repairs(candidates, added).where("repair IS NOT NULL")
+    return repaired.select("log_offset", "repair", *READING, *added)
 
 
 def _respelling(token: Column) -> Column:
@@ -78,5 +81,6 @@ def _respelling(token: Column) -> Column:
     found = F.when(has_space, fix("space", F.overlay(text, F.lit("T"), _DATE_LENGTH + 1)))
     for name, (digits, unit) in _UNIX_TIMES.items():
         time = wall_clock(EPOCH) + token.cast("bigint") * interval(unit)
-        found = found.when(token.rlike(rf"\A\d{{{digits}}}\z"), fix(name, formatting.iso_timestamp(time)))
+        has_digits = token.rlike(rf"\A\d{{{digits}}}\z")
+        found = found.when(has_digits, fix(name, formatting.iso_timestamp(time)))
     return found

@@ -22,20 +22,16 @@ def with_ranks(rows: DataFrame, groups: OrderedGroups) -> DataFrame:
     return groups.with_running(rows, **counted).fillna(0, "below")
 
 
-def holds_rank(rank: Column) -> Column:
-    """Whether a row of `with_ranks` holds the group's value number `rank`, counted from 1."""
-    return (F.col("below") < rank) & (rank <= F.col("below") + F.col("copies"))
-
-
-def percentile_rank(percent: int) -> Column:
-    """The rank of a percentile, rounded up, in integer arithmetic."""
-    return F.expr(f"(group_size * {percent} + 99) DIV 100")
+def percentile(value: str, percent: int) -> Column:
+    """Aggregate on `with_ranks`: the value at that percentage of the group, rounding up."""
+    rank = F.expr(f"(group_size * {percent:d} + 99) DIV 100")
+    return F.max(F.when(_holds_rank(rank), F.col(value)))
 
 
 def median_share(value: str) -> Column:
     """What a row of `with_ranks` adds to the median. An even count takes half of two values."""
-    lower = holds_rank(F.expr("(group_size + 1) DIV 2"))
-    upper = holds_rank(F.expr("group_size DIV 2 + 1"))
+    lower = _holds_rank(F.expr("(group_size + 1) DIV 2"))
+    upper = _holds_rank(F.expr("group_size DIV 2 + 1"))
     return F.when(lower & upper, F.col(value)).when(lower | upper, F.col(value) / 2)
 
 
@@ -44,3 +40,8 @@ def with_median(rows: DataFrame, groups: OrderedGroups) -> DataFrame:
     [value] = groups.order
     median = total(median_share(value), Scope.WHOLE)
     return groups.with_running(with_ranks(rows, groups), median=median)
+
+
+def _holds_rank(rank: Column) -> Column:
+    """Whether a row of `with_ranks` holds the group's value number `rank`, counted from 1."""
+    return (F.col("below") < rank) & (rank <= F.col("below") + F.col("copies"))

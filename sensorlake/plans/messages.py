@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions import coercion, tokens
-from sensorlake.operators import audit, parsing
+from sensorlake.operators import audit, fleet, parsing
 from sensorlake.operators.parsing import token
 from sensorlake.schema import READING, WIRE_FIELDS, bind
 from sensorlake.sources.datasets import MESSAGES, READINGS
@@ -47,11 +47,9 @@ def decode_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each payload is a JSON object, and the JSON type of each required field in it."""
     well_formed = F.isnotnull("tokens")
-    return parsing.with_tokens(MESSAGES.read(spark, data_dir)).select(
-        "log_offset",
-        well_formed.alias("well_formed"),
-        *(F.when(well_formed, tokens.kind(token(name))).alias(f"{name}_kind") for name in WIRE_FIELDS),
-    )
+    kinds = {f"{name}_kind": F.when(well_formed, tokens.kind(token(name))) for name in WIRE_FIELDS}
+    tokenized = parsing.with_tokens(MESSAGES.read(spark, data_dir)).withColumns(kinds)
+    return tokenized.select("log_offset", well_formed.alias("well_formed"), *kinds)
 
 
 def coerce_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +103,17 @@ def reconcile_log_with_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.reconcile(MESSAGES.read(spark, data_dir), READINGS.read(spark, data_dir))
 
 
+def clock_offset_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which devices' clocks run ahead of the log's or behind it."""
+    return audit.clock_offsets(MESSAGES.read(spark, data_dir))
+
+
+def device_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every known device: new in the log, still active, or gone from it."""
+    logged = parsing.readings_of(MESSAGES.read(spark, data_dir))
+    return fleet.inventory(READINGS.read(spark, data_dir), logged)
+
+
 def _messages_with(field: str, spark: SparkSession, data_dir: str) -> DataFrame:
     tokenized = parsing.with_tokens(MESSAGES.read(spark, data_dir), [field])
     return tokenized.where(token(field).isNotNull())

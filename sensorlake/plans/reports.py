@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.operators import (
     correlation,
+    fleet,
+    moisture,
     quality,
     robust,
     series,
@@ -48,11 +50,26 @@ def climate_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.climate_histogram(READINGS.read(spark, data_dir))
 
 
+def dew_point_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How damp the air at each device was each day, and how close it came to condensing."""
+    return moisture.daily_dew_points(READINGS.read(spark, data_dir))
+
+
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's nulls and its distinct, default and non-finite values."""
     return quality.profile_columns(READINGS.read(spark, data_dir))
 
 
+def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings that are stored more than once with different measures."""
+    return quality.conflicting_readings(READINGS.read(spark, data_dir))
+
+
+def device_id_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device ids that are other spellings of a more usual one."""
+    return fleet.id_aliases(READINGS.read(spark, data_dir))
+
+
 def counter_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Producer restarts, seen as a device's record counter falling back."""
     return quality.counter_restarts(READINGS.read(spark, data_dir))
@@ -113,6 +130,11 @@ def correlated_device_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.correlated_pairs(READINGS.read(spark, data_dir))
 
 
+def sensor_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of sensors that probably share a site, because chains of correlation link them."""
+    return fleet.connected_groups(correlation.correlated_pairs(READINGS.read(spark, data_dir)))
+
+
 def approx_distinct_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated devices and distinct readings per day, to spot outages and replays."""
     return sketches.distinct_by_day(READINGS.read(spark, data_dir))

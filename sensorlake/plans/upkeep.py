@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions.measures import finite
-from sensorlake.operators import maintenance, parsing, quality, quarantine
+from sensorlake.operators import changes, maintenance, parsing, quality, quarantine
 from sensorlake.plans.workspace import Workspace, split_by
 from sensorlake.schema import REJECTED_MESSAGE
 from sensorlake.sources.datasets import CORRECTIONS, MESSAGES, READINGS
@@ -28,6 +28,14 @@ def apply_corrections(spark: SparkSession, data_dir: str, store: str | None = No
     return table.read()
 
 
+def table_changes_from_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the corrections, and list what that really changed, for copies of the table."""
+    table = Workspace(spark).table_holding(READINGS.read(spark, data_dir))
+    before = table.head().version
+    maintenance.apply_corrections(table, CORRECTIONS.read(spark, data_dir))
+    return changes.changes_between(table, before)
+
+
 def compact_table(
     spark: SparkSession,
     data_dir: str,

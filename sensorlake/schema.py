@@ -50,6 +50,11 @@ WIRE_FIELDS = ("device_id", "timestamp", "temperature", "humidity", "record_id")
 IDENTITY = ("device_id", "event_ts", "record_id")
 
 
+def added_columns(schema: Schema) -> list[str]:
+    """The columns of a readings table that are filled from optional fields of the messages."""
+    return [name for name in schema if name not in READING and name not in MESSAGE]
+
+
 def quoted(*name_parts: str) -> str:
     """A name, simple or qualified, as a SQL identifier."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in name_parts)

@@ -145,9 +145,18 @@ class VersionedTable:
 
     def scan(self, version: int | None = None, days: Days | None = None) -> DataFrame:
         """Like `read`, with the partition columns and Spark's file `_metadata`."""
-        rows = self.spark.table(self._store).where(self._commit_at(version).condition())
+        in_version = self.holds(version)
+        rows = self.every_version().where(in_version)
         return rows if days is None else rows.where(_is_one_of(days))
 
+    def every_version(self) -> DataFrame:
+        """All rows that were ever committed, with the `version` that wrote them and their `day`."""
+        return self.spark.table(self._store)
+
+    def holds(self, version: int | None = None) -> Column:
+        """Whether a row of `every_version` is in the newest or an earlier version."""
+        return F.expr(self._commit_at(version).condition())
+
     def days_in(self, rows: DataFrame) -> Days:
         """The partitions that these rows belong to: at most one value per calendar day."""
         return [row.day for row in rows.select(self._day()).distinct().collect()]
@@ -238,7 +247,7 @@ class VersionedTable:
             commits = self.spark.createDataFrame([], columns)
         else:
             commits = self.spark.read.json(self._folder.child(f"version=*/{_COMMIT_FILE}"), columns)
-        written = file_totals(self.spark.table(self._store), "version")
+        written = file_totals(self.every_version(), "version")
         return commits.join(written, "version", "left").fillna(0)
 
     def _day(self) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.functions import formatting
 from sensorlake.operators import parsing
-from sensorlake.schema import IDENTITY, MESSAGE, READING
+from sensorlake.schema import IDENTITY, READING, added_columns
 from sensorlake.sources.checkpoints import BatchId, Checkpoint
 from sensorlake.sources.scratch import cached
 from sensorlake.sources.tables import Table
@@ -97,5 +97,4 @@ def debug_lines(readings: DataFrame) -> DataFrame:
 
 def parse_for(table: Table, messages: DataFrame) -> DataFrame:
     """Parse messages into the columns of a readings table, including any added ones."""
-    added = [name for name in table.schema if name not in READING and name not in MESSAGE]
-    return parsing.parse_messages(messages, optional_numbers=added)
+    return parsing.parse_messages(messages, optional_numbers=added_columns(table.schema))
