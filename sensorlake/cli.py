@@ -7,7 +7,6 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake import plans
 from sensorlake.deployment import VERSIONED, Deployment, DeploymentError
@@ -16,7 +15,6 @@ from sensorlake.operators.changes import changes_between, retired_files
 from sensorlake.schema import CORRECTION, SAMPLE, Schema, ddl
 from sensorlake.sources.topics import ParquetLog
 from sensorlake.sources.versioned import VersionedTable
-from sensorlake.streaming.ingest import start_debug_console
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -51,11 +49,7 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
         checkpoint = replace(checkpoint, until_caught_up=True)
     if options.replay:
         checkpoint = checkpoint.beside(f"replay-{options.replay}")
-    queries = replace(deployment, checkpoint=checkpoint).start_ingest(spark)
-    if options.debug:
-        messages = deployment.topic.stream(spark)
-        queries.append(start_debug_console(messages, checkpoint.beside("debug")))
-    _await_all(queries)
+    replace(deployment, checkpoint=checkpoint).run_ingest(spark, options.debug)
 
 
 def publish(spark: SparkSession, options: Namespace) -> None:
@@ -192,13 +186,3 @@ def _versioned(spark: SparkSession, options: Namespace) -> VersionedTable:
     if options.deployment.table_format != VERSIONED:
         raise DeploymentError(f'this command needs table_format = "{VERSIONED}"')
     return options.deployment.readings_table(spark)
-
-
-def _await_all(queries: list[StreamingQuery]) -> None:
-    """Wait until all have ended. If one fails, stop the others and raise its error."""
-    try:
-        while not all([query.awaitTermination(timeout=1) for query in queries]):
-            pass
-    finally:
-        for query in queries:
-            query.stop()

@@ -91,6 +91,22 @@ class Deployment:
             ingest.start_quarantine(messages, rejects, self.checkpoint.beside("quarantine")),
         ]
 
+    def run_ingest(self, spark: SparkSession, debug: bool = False) -> None:
+        """Run the ingest until it ends. With `debug`, readings are also printed as they come.
+
+        If one of its queries fails, the others are stopped and the error is raised.
+        """
+        queries = self.start_ingest(spark)
+        try:
+            if debug:
+                messages, checkpoint = self.topic.stream(spark), self.checkpoint.beside("debug")
+                queries.append(ingest.start_debug_console(messages, checkpoint))
+            while not all([query.awaitTermination(timeout=1) for query in queries]):
+                pass
+        finally:
+            for query in queries:
+                query.stop()
+
     def readings_table(self, spark: SparkSession) -> Table:
         """The table of readings, created unless it exists."""
         return self.open_table(spark, self.table, READING, "event_ts")

@@ -19,7 +19,7 @@ _INTEGER_STRING = rf"\A{_PADDING}[+-]?\d++{_PADDING}\z"
 _LOCAL_PART = r"\d{4}-\d\d-\d\d[Tt](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{0,9})?)?"
 _OFFSET = r"[Zz]|[+-](?:(?:0\d|1[0-7]):[0-5]\d(?::[0-5]\d)?|18:00(?::00)?)"
 _ZONE_NAME = r"\[[^\]\s]+\]"
-_ISO_DATE_TIME = rf"\A{tokens.STRING_MARK}({_LOCAL_PART})(?:(?:{_OFFSET})(?:{_ZONE_NAME})?)?\z"
+_ISO_DATE_TIME = rf"\A({_LOCAL_PART})(?:(?:{_OFFSET})(?:{_ZONE_NAME})?)?\z"
 
 
 def as_text(token: Column) -> Column:
@@ -31,12 +31,12 @@ def as_text(token: Column) -> Column:
     )
 
 
-def as_timestamp(token: Column) -> Column:
-    """The local part of an ISO-8601 string, cut to microseconds; null for any other value.
+def local_time(text: Column) -> Column:
+    """The local part of an ISO-8601 date-time, cut to microseconds; null for any other text.
 
     An offset is dropped, not applied: the table holds the producer's wall clock.
     """
-    local_part = F.regexp_extract(token, _ISO_DATE_TIME, 1)
+    local_part = F.regexp_extract(text, _ISO_DATE_TIME, 1)
     return F.replace(local_part, F.lit("t"), F.lit("T")).try_cast("timestamp_ntz")
 
 

@@ -17,8 +17,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STRING_MARK = " "
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _UP_TO_UNESCAPED_QUOTE = r'(?s)\G(?:[^"\\]++|\\.)*+"'
 _KIND_BY_FIRST_CHARACTER = {
     STRING_MARK: "string",
@@ -35,16 +35,18 @@ def utf8_text(payload: Column) -> Column:
     return F.make_valid_utf8(payload.cast("string"))
 
 
-def object_members(text: Column) -> Column:
-    """The members of the strict JSON object that the text starts with; null if there is none.
+def object_members(payload: Column) -> Column:
+    """The members of the strict JSON object that a payload starts with; null if there is none.
 
     The result is an array of (`key`, `value`) with the *last* member first and duplicate names
-    kept. Keys are string tokens. Pass values through `member_token`.
+    kept. Keys are string tokens. Pass values through `member_token`. Spark's JSON reader itself
+    turns invalid bytes into U+FFFD.
     """
+    text = payload.cast("string")
     marked = F.when(
         text.contains("\\"), F.regexp_replace(text, _UP_TO_UNESCAPED_QUOTE, "$0" + STRING_MARK)
     ).otherwise(F.replace(text, F.lit('"'), F.lit('"' + STRING_MARK)))
-    return F.reverse(F.map_entries(F.from_json(marked, "map<string, string>", _STRICT_JSON)))
+    return F.reverse(F.map_entries(F.from_json(marked, "map<string, string>", STRICT_JSON)))
 
 
 def member_token(member: Column) -> Column:
@@ -62,11 +64,6 @@ def field_token(members: Column, name: str) -> Column:
     return member_token(F.get(members, member_position(members, F.lit(STRING_MARK + name))))
 
 
-def string_token(content: Column) -> Column:
-    """The token of a JSON string with this content."""
-    return F.concat(F.lit(STRING_MARK), content)
-
-
 def string_content(token: Column) -> Column:
     """The content of a string token."""
     return F.substr(token, F.lit(len(STRING_MARK) + 1))

@@ -78,6 +78,7 @@ def _fit(training: DataFrame) -> Column:
     with cached(assembled) as examples:
         if examples.select("label").distinct().count() < 2:
             return F.abs(sum(map(F.col, SYMPTOMS))) / len(SYMPTOMS)
-        model = GeneralizedLinearRegression(family="binomial", regParam=_REGULARIZATION).fit(examples)
+        regression = GeneralizedLinearRegression(family="binomial", regParam=_REGULARIZATION)
+        model = regression.fit(examples)
     weighted = (weight * F.col(name) for weight, name in zip(model.coefficients.tolist(), SYMPTOMS))
     return 1 / (1 + F.exp(-(model.intercept + sum(weighted))))

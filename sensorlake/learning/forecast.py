@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.clock import HOUR, interval, micros, micros_between, period_start, wall_clock
+from sensorlake.functions.clock import HOUR, interval, period_start, periods_between, wall_clock
 from sensorlake.operators.selection import with_plausible_temperature
 from sensorlake.sources.scratch import materialize
 
@@ -35,7 +35,7 @@ def forecast_day(readings: DataFrame, day: date, min_readings: int = 100) -> Dat
         .where(F.col("event_ts") < wall_clock(day + timedelta(days=1)))
         .groupBy("device_id", period_start("event_ts", HOUR).alias("hour_start"))
         .agg(F.count("*").alias("readings"), F.avg("temperature").alias("mean"))
-        .withColumn("hours_ahead", micros_between(midnight, F.col("hour_start")) / micros(HOUR))
+        .withColumn("hours_ahead", periods_between(midnight, F.col("hour_start"), HOUR))
     )
     signals = materialize(_signals(hourly, min_readings))
     weights = _learn_weights(signals.where("days_back > 0 AND actual IS NOT NULL"))
@@ -53,7 +53,9 @@ def _signals(hourly: DataFrame, min_readings: int) -> DataFrame:
     """One row per device, hour of the day and forecast day (`days_back` from the wanted one)."""
     ahead, mean = F.col("hours_ahead"), F.col("mean")
     past = ahead < 0
-    recency = {name: F.when(past, F.pow(2.0, ahead / hours)) for name, hours in _HALF_LIFE_HOURS.items()}
+    recency = {
+        name: F.when(past, F.pow(2.0, ahead / hours)) for name, hours in _HALF_LIFE_HOURS.items()
+    }
     by_hour = (
         hourly.withColumn("days_back", F.explode(F.lit(list(range(BACKTEST_DAYS + 1)))))
         .withColumn("hours_ahead", ahead + 24 * F.col("days_back"))
@@ -71,6 +73,7 @@ def _signals(hourly: DataFrame, min_readings: int) -> DataFrame:
     )
     # The 1 added to each denominator shrinks a signal that rests on few hours towards zero.
     excess = "sum({0}_total - {0}_weight * usual) / (sum({0}_weight) + 1) AS {0}"
+    shape = "zeroifnull((seen.usual - level) * seen.days / (seen.days + 1))"
     hours = F.collect_list(F.struct("hour", F.struct("usual", "days", "actual")))
     return (
         by_hour.groupBy("device_id", "days_back")
@@ -84,8 +87,8 @@ def _signals(hourly: DataFrame, min_readings: int) -> DataFrame:
         .where(F.col("readings") >= min_readings)
         .withColumn("hour", F.expr("explode(sequence(0, 23))"))
         .withColumn("seen", F.try_element_at("hours", "hour"))
-        .withColumn("shape", F.expr("zeroifnull((seen.usual - level) * seen.days / (seen.days + 1))"))
-        .select("device_id", "days_back", "hour", "baseline", "level", *_PRIOR_WEIGHTS, "seen.actual")
+        .withColumns({"shape": F.expr(shape), "actual": F.col("seen.actual")})
+        .select("device_id", "days_back", "hour", "baseline", "level", *_PRIOR_WEIGHTS, "actual")
     )
 
 

@@ -71,7 +71,8 @@ def _fit(training: DataFrame, min_rows: int) -> DataFrame:
         pooled = rows.to_numpy()[:, None] * np.stack(covariances) + _PRIOR_ROWS * fleet
         systems = pooled.reshape(len(rows), len(_FEATURES), -1)
         ridge = 1e-6 * np.eye(len(_FEATURES))
-        return pd.Series(list(np.linalg.solve(systems[..., :-1] + ridge, systems[..., -1:])[..., 0]))
+        solved = np.linalg.solve(systems[..., :-1] + ridge, systems[..., -1:])
+        return pd.Series(list(solved[..., 0]))
 
     return moments.select(
         "device_id", "means", "mean_humidity", slopes("rows", "covariances").alias("slopes")

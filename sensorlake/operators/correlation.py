@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,8 @@ from sensorlake.sources.scratch import materialize
 DEVICES_PER_TILE = 256
 # The chance of missing a pair that only just qualifies. Closer pairs are missed less often.
 MISS_RATE = 0.01
+# The series of this many devices are collected, to see how alike the fleet's series are.
+SAMPLED_DEVICES = 256
 
 _PAIR = {
     "device_a": "string",
@@ -50,8 +53,7 @@ def correlated_pairs(
     Every reported pair qualifies and has exact figures; a few may be missed (`MISS_RATE`).
     """
     series = materialize(_centred_series(readings, bucket, min_shared))
-    devices, overlap = _fleet_size_and_overlap(series)
-    hashing = choose_hashing(devices, cosine=min_correlation * overlap)
+    hashing = _hashing_for(series, min_correlation)
 
     crowd = ["signature_no", "signature"]
     signed = series.select("*", F.posexplode(_signatures(hashing)).alias(*crowd))
@@ -78,20 +80,26 @@ def correlated_pairs(
     )
 
 
-def choose_hashing(devices: int, cosine: float) -> Hashing:
+def choose_hashing(devices: int, cosine: float, usual_cosines: ArrayLike = 0.0) -> Hashing:
     """The cheapest hashing that finds pairs of series with this cosine at `MISS_RATE`.
 
-    More bits give smaller crowds but need more signatures. For a fleet of a few tiles no bits
-    at all are cheapest, and then nothing is missed.
+    More bits give smaller crowds but need more signatures. How fast crowds shrink follows from
+    the `usual_cosines` of random pairs: devices that share a daily cycle take more bits to part.
+    For a fleet of a few tiles no bits at all are cheapest, and then nothing is missed.
     """
-    same_side = 1 - math.acos(min(cosine, 0.999)) / math.pi
-    choices = [Hashing(0, 1)] + [
-        Hashing(bits, math.ceil(math.log(MISS_RATE) / math.log1p(-(same_side**bits))))
-        for bits in range(1, 40)
+
+    def chance_to_meet(cosines: ArrayLike, bits: int) -> float:
+        return np.mean((1 - np.arccos(np.clip(cosines, -1, 0.999)) / math.pi) ** bits)
+
+    def tiles_per_device(hashing: Hashing) -> float:
+        crowd = devices * chance_to_meet(usual_cosines, hashing.bits)
+        return hashing.signatures * (1 + crowd / DEVICES_PER_TILE)
+
+    choices = [
+        Hashing(bits, math.ceil(math.log(MISS_RATE) / math.log1p(-chance_to_meet(cosine, bits))))
+        for bits in range(1, 64)
     ]
-    return min(
-        choices, key=lambda each: each.signatures * (1 + devices / 2**each.bits / DEVICES_PER_TILE)
-    )
+    return min(Hashing(0, 1), *choices, key=tiles_per_device)
 
 
 def _centred_series(readings: DataFrame, bucket: timedelta, min_buckets: int) -> DataFrame:
@@ -115,17 +123,20 @@ def _centred_series(readings: DataFrame, bucket: timedelta, min_buckets: int) ->
     )
 
 
-def _fleet_size_and_overlap(series: DataFrame) -> tuple[int, float]:
-    """The number of series, and the share of its buckets that one typically shares with another.
+def _hashing_for(series: DataFrame, min_correlation: float) -> Hashing:
+    """Choose the hashing from a sample of the series.
 
-    Gaps count as zeros in a signature, so they shrink a pair's cosine by about that share.
+    Gaps count as zeros in a signature, so they shrink a pair's cosine to about the share of its
+    buckets that one series has in common with another.
     """
-    devices = series.count()
-    if devices == 0:
-        return 0, 1.0
-    reporting = series.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count()
-    share = F.col("count") / devices
-    return devices, reporting.agg(F.sum(share * share) / F.sum(share)).first()[0]
+    sample = series.orderBy(F.xxhash64("device_id")).limit(SAMPLED_DEVICES).toArrow().to_pandas()
+    if len(sample) < 2:
+        return Hashing(0, 1)
+    present, values = _matrices(sample)
+    overlap = (present @ present.T).mean() / sample["buckets"].map(len).mean()
+    directions = values / np.maximum(np.linalg.norm(values, axis=1, keepdims=True), 1e-9)
+    cosines = (directions @ directions.T)[np.triu_indices(len(sample), k=1)]
+    return choose_hashing(series.count(), min_correlation * overlap, cosines)
 
 
 def _signatures(hashing: Hashing) -> Column:
@@ -151,14 +162,24 @@ def _signatures(hashing: Hashing) -> Column:
     return sign("buckets", "offsets")
 
 
-def _qualifying_pairs(members: pd.DataFrame, min_correlation: float, min_shared: int) -> pd.DataFrame:
-    """Correlate the devices of tile `low` with those of tile `high`, which may be the same."""
-    known, column = np.unique(np.concatenate(members["buckets"].to_list()), return_inverse=True)
-    row = np.repeat(np.arange(len(members)), members["buckets"].map(len))
-    present, values = np.zeros((2, len(members), len(known)))
-    present[row, column] = 1.0
-    values[row, column] = np.concatenate(members["offsets"].to_list())
+def _matrices(series: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Where each series has a value, and those values, over the buckets that any two share."""
+    buckets, offsets = (np.concatenate(series[name].to_list()) for name in ("buckets", "offsets"))
+    row = np.repeat(np.arange(len(series)), series["buckets"].map(len))
+    known, holders = np.unique(buckets, return_counts=True)
+    shared = known[holders > 1]
+    counts = np.isin(buckets, shared)
+    cells = row[counts], np.searchsorted(shared, buckets[counts])
+    present, values = np.zeros((2, len(series), len(shared)))
+    present[cells], values[cells] = 1.0, offsets[counts]
+    return present, values
+
 
+def _qualifying_pairs(
+    members: pd.DataFrame, min_correlation: float, min_shared: int
+) -> pd.DataFrame:
+    """Correlate the devices of tile `low` with those of tile `high`, which may be the same."""
+    present, values = _matrices(members)
     left = np.flatnonzero(members["tile"] == members["low"])
     right = np.flatnonzero(members["tile"] == members["high"])
     x, has_x, y, has_y = values[left], present[left], values[right].T, present[right].T

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_on(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join many rows to per-key facts. Null keys match each other.
 
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle.

@@ -119,8 +119,13 @@ class OrderedGroups:
         """Add `slice`, which never falls along a group's order and is null in uncut groups."""
         if SLICE in rows.columns:
             return rows
-        number = self.slicing.number if self.slicing else F.lit(None)
-        return rows.withColumn(SLICE, number.cast("int"))
+        if self.slicing:
+            return self.slicing.numbered(rows, SLICE)
+        return rows.withColumn(SLICE, F.lit(None).cast("int"))
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """`sliced` rows after the one shuffle that all windows over them share."""
+        return self.sliced(rows).repartition(*self.key, *([SLICE] if self.slicing else []))
 
     def in_slice(self, *tie_breakers: Column | str) -> WindowSpec:
         """The ordered window over one slice of `sliced` rows."""
@@ -141,17 +146,19 @@ class OrderedGroups:
         The slices of large groups are summed up in a second pass, which needs no shuffle of its
         own. It reads `source` if given: rows that yield the same aggregates at less cost.
         """
-        within = {name: each.within([*self.key, SLICE], self.order) for name, each in wanted.items()}
-        windowed = self.sliced(rows).withColumns(within)
+        windowed = self.sliced(rows).withColumns(
+            {name: each.within([*self.key, SLICE], self.order) for name, each in wanted.items()}
+        )
         if not self.slicing:
             return windowed
 
         outside = {f"{name}_outside": each for name, each in wanted.items()}
+        across = {name: each.across_slices(self.key, name) for name, each in outside.items()}
         summaries = (
             self.sliced((rows if source is None else source).where(self.slicing.is_cut))
             .groupBy(*self.key, SLICE)
             .agg(*(each.aggregate(each.value).alias(name) for name, each in outside.items()))
-            .withColumns({name: each.across_slices(self.key, name) for name, each in outside.items()})
+            .withColumns(across)
         )
         completed = {
             name: each.completed(F.col(name), F.col(other))

@@ -2,6 +2,9 @@
 
 Every function takes rows with a binary `payload` and keeps their other columns. Parsing is a
 narrow stage inside the JVM: there is no shuffle and no Python, and no payload can fail the job.
+
+Spark's typed JSON reader settles the messages whose values all have their declared types. Only
+the others are read a second time, as tokens, to which the lenient rules of `coercion` apply.
 The expressions are large and never change, so each is built once per process.
 """
 
@@ -12,29 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions import coercion, tokens
-from sensorlake.schema import READING, WIRE_FIELDS
-
-# Nine in ten messages are in the layout that producers write, with plain values. These are
-# acceptable by construction, and splitting them at the quotes takes half the time of parsing.
-_INTEGER = r"(?:0|[1-9]\d{0,17}+)"
-_DECIMAL = rf"-?{_INTEGER}\.\d{{1,18}}+"
-_DAY_OF_EVERY_YEAR = (
-    r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
-)
-_TIME = rf"\d{{4}}-(?:{_DAY_OF_EVERY_YEAR})T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{{1,6}}+)?"
-_USUAL_LAYOUT = (
-    rf'\A\{{"device_id": ?"[\w-]*+", ?"timestamp": ?"{_TIME}", ?"temperature": ?{_DECIMAL},'
-    rf' ?"humidity": ?{_DECIMAL}, ?"record_id": ?{_INTEGER}(?:, ?"battery": ?{_INTEGER})?\}}\z'
-)
-# Where each column's value lies in such a message once it is split.
-_PIECE_OF = {
-    "device_id": 3,
-    "event_ts": 7,
-    "temperature": 10,
-    "humidity": 12,
-    "record_id": 14,
-    "battery": 16,
+from sensorlake.functions.evaluation import evaluated_once
+from sensorlake.schema import READING, WIRE_FIELDS, ddl
+
+_COERCION_TO = {
+    "string": coercion.as_text,
+    "double": coercion.as_double,
+    "bigint": coercion.as_long,
 }
+# The typed reader fills this field for a message that doesn't fit its schema.
+_MISFIT = "_misfit"
 
 
 def parse_messages(messages: DataFrame, optional_numbers: Sequence[str] = ()) -> DataFrame:
@@ -43,15 +33,7 @@ def parse_messages(messages: DataFrame, optional_numbers: Sequence[str] = ()) ->
     `optional_numbers` names further fields to read into double columns. Such a column is null
     unless its field is a JSON number, and it never rejects a message.
     """
-    text = F.col("payload").cast("string")
-    sorted_out = (
-        messages.withColumn("pieces", F.when(text.rlike(_USUAL_LAYOUT), F.split(text, '"')))
-        .withColumn("usual", _values_of_pieces())
-        .withColumn("unusual", F.when(F.isnull("usual"), F.col("payload")))
-    )
-    parsed = with_reading(with_tokens(sorted_out, (*WIRE_FIELDS, *optional_numbers), "unusual"))
-    combined = parsed.withColumns(_usual_or_parsed(tuple(optional_numbers)))
-    return combined.drop("pieces", "usual", "unusual", "tokens")
+    return with_reading(with_fields(messages, optional_numbers), optional_numbers).drop("tokens")
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -64,17 +46,34 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where("reject_reason IS NOT NULL")
 
 
-def readings_of(messages: DataFrame) -> DataFrame:
+def readings_of(messages: DataFrame, optional_numbers: Sequence[str] = ()) -> DataFrame:
     """Parse messages and drop the bad ones. Offsets and arrival times stay."""
-    return accepted(parse_messages(messages)).drop("payload", "reject_reason")
+    return accepted(parse_messages(messages, optional_numbers)).drop("payload", "reject_reason")
+
+
+def with_fields(messages: DataFrame, optional_numbers: Sequence[str] = ()) -> DataFrame:
+    """Add `fields`: the top-level values in their declared types, each null only if absent.
+
+    `fields` is null if the payload isn't a JSON object. The messages that had to be read a second
+    time also get their `tokens`.
+    """
+    optional = tuple(optional_numbers)
+    typed = messages.withColumn("typed", _typed_fields(optional)).withColumn(
+        "unsettled", F.when(~_is_settled(), F.col("payload"))
+    )
+    return (
+        with_tokens(typed, (*WIRE_FIELDS, *optional), payload="unsettled")
+        .withColumn("fields", _typed_or_coerced(optional))
+        .drop("typed", "unsettled")
+    )
 
 
 def with_tokens(
-    messages: DataFrame, names: Sequence[str] = WIRE_FIELDS, payload: str = "payload"
+    messages: DataFrame, names: Sequence[str] = tuple(WIRE_FIELDS), payload: str = "payload"
 ) -> DataFrame:
     """Add `tokens`: the named top-level fields, or null if the payload isn't a JSON object."""
     return (
-        messages.withColumn("members", tokens.object_members(tokens.utf8_text(F.col(payload))))
+        messages.withColumn("members", _members(payload))
         .withColumn("tokens", _tokens_of_members(tuple(names)))
         .drop("members")
     )
@@ -85,74 +84,79 @@ def token(name: str) -> Column:
     return F.col("tokens")[name]
 
 
-def with_reading(tokenized: DataFrame) -> DataFrame:
-    """Judge and type `tokens`, giving the same columns as `parse_messages`."""
-    event_ts = _evaluated_once(coercion.as_timestamp(token("timestamp")))
+def with_reading(messages: DataFrame, optional_numbers: Sequence[str] = ()) -> DataFrame:
+    """Judge `fields`, and replace it by the columns that `parse_messages` adds."""
     return (
-        tokenized.withColumn("event_ts", event_ts)
+        messages.withColumn("event_ts", _event_time())
         .withColumn("reject_reason", _reject_reason())
-        .withColumns(_values_if_accepted())
+        .withColumns(_values_if_accepted(tuple(optional_numbers)))
+        .drop("fields")
     )
 
 
-def _evaluated_once(value: Column) -> Column:
-    """The value itself, computed once per row however often later steps use it.
+@cache
+def _typed_fields(optional_numbers: tuple[str, ...]) -> Column:
+    schema = {**WIRE_FIELDS, **dict.fromkeys(optional_numbers, "double"), _MISFIT: "string"}
+    options = {**tokens.STRICT_JSON, "columnNameOfCorruptRecord": _MISFIT}
+    return F.from_json(F.col("payload").cast("string"), ddl(schema), options)
+
+
+@cache
+def _is_settled() -> Column:
+    """Whether the typed reader found a value of the declared type for every required field.
 
-    Catalyst pushes a filter below a projection by copying the projected expressions into it,
-    which would parse a message once per condition. It does not push filters through a generator.
+    It reads any JSON value as a string, so an id that looks like JSON needs a second look.
     """
-    return F.explode(F.array(value))
+    typed = F.col("typed")
+    settled = typed[_MISFIT].isNull()
+    for name in WIRE_FIELDS:
+        settled &= typed[name].isNotNull()
+    return settled & ~F.substring(typed["device_id"], 1, 1).isin("{", "[", '"')
+
+
+@cache
+def _members(payload: str) -> Column:
+    return tokens.object_members(F.col(payload))
 
 
 @cache
 def _tokens_of_members(names: tuple[str, ...]) -> Column:
     members = F.col("members")
     fields = F.struct(*(tokens.field_token(members, name).alias(name) for name in names))
-    return _evaluated_once(F.when(members.isNotNull(), fields))
+    return evaluated_once(F.when(members.isNotNull(), fields))
+
+
+@cache
+def _typed_or_coerced(optional_numbers: tuple[str, ...]) -> Column:
+    coerced = F.struct(
+        *(_COERCION_TO[kind](token(name)).alias(name) for name, kind in WIRE_FIELDS.items()),
+        *(coercion.json_number(token(name)).alias(name) for name in optional_numbers),
+        F.lit(None).alias(_MISFIT),
+    )
+    return evaluated_once(
+        F.when(_is_settled(), F.col("typed")).when(F.isnotnull("tokens"), coerced)
+    )
+
+
+@cache
+def _event_time() -> Column:
+    return evaluated_once(coercion.local_time(F.col("fields.timestamp")))
 
 
 @cache
 def _reject_reason() -> Column:
     """The first fault of a message, going through its fields in order; null if it has none."""
-    reason = F.when(F.isnull("tokens"), "malformed_json")
+    fields = F.col("fields")
+    reason = F.when(fields.isNull(), "malformed_json")
     for name in WIRE_FIELDS:
-        reason = reason.when(token(name).isNull(), f"missing_{name}")
+        reason = reason.when(fields[name].isNull(), f"missing_{name}")
         if name == "timestamp":
             reason = reason.when(F.isnull("event_ts"), "bad_timestamp")
     return reason
 
 
 @cache
-def _values_if_accepted() -> dict[str, Column]:
-    values = {
-        "device_id": coercion.as_text(token("device_id")),
-        "event_ts": F.col("event_ts"),
-        "temperature": coercion.as_double(token("temperature")),
-        "humidity": coercion.as_double(token("humidity")),
-        "record_id": coercion.as_long(token("record_id")),
-    }
+def _values_if_accepted(optional_numbers: tuple[str, ...]) -> dict[str, Column]:
+    values = {name: F.col("fields")[name] for name in (*READING, *optional_numbers)}
+    values["event_ts"] = F.col("event_ts")
     return {name: F.when(F.isnull("reject_reason"), value) for name, value in values.items()}
-
-
-@cache
-def _values_of_pieces() -> Column:
-    values = []
-    for name, index in _PIECE_OF.items():
-        piece = F.get("pieces", index)
-        if name not in ("device_id", "event_ts"):
-            after_colon = F.substr(piece, F.lit(2))
-            piece = F.substring_index(F.substring_index(after_colon, ",", 1), "}", 1)
-        values.append(piece.cast(READING.get(name, "double")).alias(name))
-    return _evaluated_once(F.when(F.isnotnull("pieces"), F.struct(*values)))
-
-
-@cache
-def _usual_or_parsed(optional_numbers: tuple[str, ...]) -> dict[str, Column]:
-    """Each result column, from the pieces of a usual message and else from its tokens."""
-    usual = F.col("usual")
-    parsed = {name: F.col(name) for name in (*READING, "reject_reason")}
-    parsed |= {name: coercion.json_number(token(name)) for name in optional_numbers}
-    return {
-        name: F.when(usual.isNull(), value).otherwise(usual[name] if name in _PIECE_OF else None)
-        for name, value in parsed.items()
-    }

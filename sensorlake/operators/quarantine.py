@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions import coercion, formatting, tokens
 from sensorlake.functions.clock import EPOCH, interval, wall_clock
 from sensorlake.operators import parsing
-from sensorlake.schema import READING, WIRE_FIELDS, added_columns
+from sensorlake.schema import READING, added_columns
 from sensorlake.sources.checkpoints import BatchId
 from sensorlake.sources.versioned import VersionedTable
 
@@ -29,13 +29,12 @@ def with_repairs(rejected: DataFrame, optional_numbers: Sequence[str] = ()) -> D
     """
     messages = rejected.withColumnRenamed("reject_reason", "first_reason")
     respelled = (
-        parsing.with_tokens(messages, (*WIRE_FIELDS, *optional_numbers))
+        parsing.with_tokens(parsing.with_fields(messages, optional_numbers), ["timestamp"])
         .withColumn("fix", _respelling(parsing.token("timestamp")))
-        .withColumn("tokens", F.col("tokens").withField("timestamp", F.col("fix.token")))
-        .withColumns({name: coercion.json_number(parsing.token(name)) for name in optional_numbers})
+        .withColumn("fields", F.col("fields").withField("timestamp", F.col("fix.text")))
     )
     return (
-        parsing.with_reading(respelled)
+        parsing.with_reading(respelled, optional_numbers)
         .withColumn("repair", F.when(F.isnull("reject_reason"), F.col("fix.name")))
         .drop("fix", "tokens", "reject_reason")
         .withColumnRenamed("first_reason", "reject_reason")
@@ -71,10 +70,10 @@ def _repaired(quarantine: VersionedTable, version: int, added: Sequence[str]) ->
 
 
 def _respelling(token: Column) -> Column:
-    """The `name` of the repair that fits a timestamp token and the new `token`; null if none."""
+    """The `name` of the repair that fits a timestamp token and the new `text`; null if none."""
 
     def fix(name: str, text: Column) -> Column:
-        return F.struct(F.lit(name).alias("name"), tokens.string_token(text).alias("token"))
+        return F.struct(F.lit(name).alias("name"), text.alias("text"))
 
     text = tokens.string_content(token)
     has_space = tokens.is_string(token) & (F.substring(text, _DATE_LENGTH + 1, 1) == " ")

@@ -1,9 +1,16 @@
 """The readings that an analysis can use. The stored table promises nothing about its values."""
 
-from pyspark.sql import DataFrame
+from itertools import pairwise
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from sensorlake.functions.clock import DAY, EPOCH, event_day, interval, wall_clock
 from sensorlake.functions.measures import is_finite, temperature_in_range
 
+# Keeps the filter of `covering_days_of` short, however wrong clocks scatter the days.
+_GAPS_TO_SKIP = 16
+
 
 def attributable(readings: DataFrame) -> DataFrame:
     """Readings with a device and a time."""
@@ -18,3 +25,25 @@ def with_finite_temperature(readings: DataFrame) -> DataFrame:
 def with_plausible_temperature(readings: DataFrame) -> DataFrame:
     """Attributable readings whose temperature a working sensor could report."""
     return attributable(readings).where(temperature_in_range())
+
+
+def covering_days_of(readings: DataFrame) -> Column:
+    """A filter on `event_ts` that keeps at least every day on which these readings lie.
+
+    It is made of ranges, which a scan can skip files by. Finding them runs a job that collects
+    one number per calendar day.
+    """
+
+    def midnight(day: int) -> Column:
+        return wall_clock(EPOCH) + interval(day * DAY)
+
+    numbers = readings.select(F.unix_date(event_day())).dropna().distinct()
+    days = sorted(day for (day,) in numbers.collect())
+    if not days:
+        return F.lit(False)
+    time = F.col("event_ts")
+    covered = (time >= midnight(days[0])) & (time < midnight(days[-1] + 1))
+    gaps = [(last + 1, first) for last, first in pairwise(days) if first > last + 1]
+    for start, end in sorted(gaps, key=lambda gap: gap[0] - gap[1])[:_GAPS_TO_SKIP]:
+        covered &= (time < midnight(start)) | (time >= midnight(end))
+    return covered

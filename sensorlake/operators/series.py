@@ -38,15 +38,15 @@ def rolling_temperature(readings: DataFrame, length: timedelta = HOUR) -> DataFr
         figures = {name: F.col(name) for name in figures}
 
     echo = F.col("echo")
+    halves = (("before", echo, Scope.FROM_HERE), ("own", ~echo, Scope.SO_FAR))
     parts = {
         f"{name}_{period}": (highest if name == "max" else total)(F.when(counts, value), scope)
-        for period, counts, scope in (("before", echo, Scope.FROM_HERE), ("own", ~echo, Scope.SO_FAR))
+        for period, counts, scope in halves
         for name, value in figures.items()
     }
     echoed = _with_echoes(rows, length)
     # Shuffling first keeps the six parts, which Spark would compute beforehand, off the network.
-    gathered = groups.sliced(echoed).repartition(*groups.key, SLICE)
-    moments = groups.with_running(gathered, echoed, **parts).where(~echo)
+    moments = groups.with_running(groups.gathered(echoed), echoed, **parts).where(~echo)
     count = F.zeroifnull("count_before") + F.col("count_own")
     return groups.first_of_ties(moments).select(
         "device_id",

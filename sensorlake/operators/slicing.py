@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from sensorlake.functions.evaluation import evaluated_once
+
 MIN_SLICE_ROWS = 50_000
 SLICES_PER_TASK = 4
 # These two bound the sample that is collected, and with it the number of slices.
@@ -25,15 +27,29 @@ _WITH_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 @dataclass(frozen=True)
 class Slicing:
-    """Expressions on the key and order columns that tell where a row belongs."""
+    """Where the large groups are cut. Its columns are expressions on the key and order columns."""
 
-    # Whether the row's group is one of the large ones.
+    # Whether a row's group is one of the large ones.
     is_cut: Column
-    # The row's slice, which never falls along a group's order. It is null in the other groups.
-    number: Column
+    # A row's place among the cuts: its group's hash, then its order columns.
+    position: Column
+    # The cuts as a balanced search tree, with one array for each level.
+    levels: list[Column]
     # Whether rows that tie in order, and so can't be parted, fill a whole slice somewhere.
     crowded: bool
 
+    def numbered(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a column with the number of cuts up to each row. It is null in uncut groups.
+
+        One projection per level keeps the search in generated code, which a lambda would leave.
+        """
+        node = F.col(name)
+        rows = rows.withColumn(name, F.when(self.is_cut, 0))
+        for level in self.levels:
+            passed = F.when(F.get(level, node) <= self.position, 1).otherwise(0)
+            rows = rows.withColumn(name, 2 * node + passed)
+        return rows.withColumn(name, evaluated_once(node))
+
 
 def find_slicing(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Slicing | None:
     """Sample the rows in one pass and cut each group that fills two slices; None if none does."""
@@ -54,12 +70,18 @@ def find_slicing(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> S
     if not cuts:
         return None
 
-    listed = F.lit(f"[{','.join(cuts)}]")
-    sorted_cuts = F.from_json(listed, ArrayType(positions.schema), _WITH_MICROSECONDS)
-    number = _count_up_to(F.struct(group.alias("group"), *order), sorted_cuts, len(cuts))
-    is_cut = group.isin(large_groups)
+    def literal(texts: list[str]) -> Column:
+        listed = F.lit(f"[{','.join(texts)}]")
+        return F.from_json(listed, ArrayType(positions.schema), _WITH_MICROSECONDS)
+
+    steps = [2**level for level in reversed(range(len(cuts).bit_length()))]
     most_ties = max(Counter(row.position for row in sample).values())
-    return Slicing(is_cut, F.when(is_cut, number), crowded=most_ties >= per_slice)
+    return Slicing(
+        is_cut=group.isin(large_groups),
+        position=F.struct(group.alias("group"), *order),
+        levels=[literal(cuts[step - 1 :: 2 * step]) for step in steps],
+        crowded=most_ties >= per_slice,
+    )
 
 
 def _sorted_sample(positions: DataFrame) -> list[Row]:
@@ -80,14 +102,3 @@ def _sorted_sample(positions: DataFrame) -> list[Row]:
         .select("stands_for", "group", as_json.alias("position"))
         .collect()
     )
-
-
-def _count_up_to(value: Column, ascending: Column, length: int) -> Column:
-    """How many elements of a sorted array are at most `value`, by binary search."""
-
-    def advance(passed: Column, step: Column) -> Column:
-        reached = F.get(ascending, passed + step - 1) <= value
-        return F.when(reached, passed + step).otherwise(passed)
-
-    steps = [2**level for level in reversed(range(length.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)

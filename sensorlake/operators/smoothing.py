@@ -32,7 +32,8 @@ def smooth_temperature(readings: DataFrame, half_life: timedelta = HOUR) -> Data
     if slicing := timeline.groups.slicing:
         starts = _slice_starts(rows.where(slicing.is_cut), half_life)
         rows = timeline.groups.with_slice_facts(rows, starts)
-        smoothed += F.zeroifnull(F.col("excess") * _decay(F.col("time") - F.col("since"), half_life))
+        elapsed = F.col("time") - F.col("since")
+        smoothed += F.zeroifnull(F.col("excess") * _decay(elapsed, half_life))
         coldest, warmest = F.least(coldest, "coldest_before"), F.greatest(warmest, "warmest_before")
     # Rounding must not take the result outside the temperatures seen so far.
     bounded = F.least(F.greatest(smoothed, coldest), warmest)

@@ -7,7 +7,10 @@ from sensorlake.sources.datasets import READINGS
 
 
 def create_table_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create and fill the table, create it again as every launch does, and scan it by name."""
+    """Create and fill the table, create it again as every launch does, and scan it by name.
+
+    Creating is safe to repeat, so no job has to know whether it is the first to run.
+    """
     table = Workspace(spark).table()
     if not table.read().isEmpty():
         raise RuntimeError(f"the new table {table.name} already holds rows")
@@ -24,14 +27,20 @@ def append_stream(spark: SparkSession, data_dir: str, store: str | None = None)
 
 
 def show_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the readings in a new namespace, and list its tables."""
+    """Store the readings in a new namespace, and list its tables.
+
+    The list comes from the catalog, so it shows what any SQL client will find there.
+    """
     workspace = Workspace(spark)
     workspace.table().append(READINGS.read(spark, data_dir))
     return workspace.namespace.tables(spark)
 
 
 def describe_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the readings, and list the columns and types that the catalog has for them."""
+    """Store the readings, and list the columns and types that the catalog has for them.
+
+    Compare them with `schema.READING` to see that the catalog kept the declared schema.
+    """
     table = Workspace(spark).table()
     table.append(READINGS.read(spark, data_dir))
     return table.describe()

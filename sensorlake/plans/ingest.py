@@ -3,47 +3,48 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.deployment import VERSIONED
 from sensorlake.functions import formatting, tokens
-from sensorlake.functions.clock import HOUR, period_start
-from sensorlake.operators import parsing, publishing
+from sensorlake.operators import audit, parsing, publishing
 from sensorlake.plans.workspace import Workspace
-from sensorlake.schema import MESSAGE, READING, REJECTED_MESSAGE
+from sensorlake.schema import MESSAGE, READING
 from sensorlake.sources.datasets import ARCHIVES, MESSAGES, READINGS, SAMPLES
-from sensorlake.streaming.ingest import (
-    DEBUG_LINE,
-    start_debug_lines,
-    start_ingest,
-    start_ingest_with_quarantine,
-    start_merge,
-)
+from sensorlake.sources.tables import CatalogTable
+from sensorlake.streaming.ingest import DEBUG_LINE, start_debug_lines, start_ingest, start_merge
 
 
 def ingest_readings(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Stream the message log into a new table: one row per accepted message."""
-    workspace = Workspace(spark, store)
-    table = workspace.table()
-    start_ingest(MESSAGES.stream(spark, data_dir), table, workspace.checkpoint()).awaitTermination()
-    return table.read()
+    """Stream the message log into a table: one row per accepted message.
+
+    This is the main job. Bad messages are dropped without stopping it, and late or repeated
+    readings are stored like any others. A `Deployment` runs it on any topic and catalog.
+    """
+    deployment = Workspace(spark, store).deployment(MESSAGES.log(data_dir), "parquet")
+    deployment.run_ingest(spark)
+    return deployment.readings_table(spark).read()
 
 
 def ingest_with_quarantine(
     spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:
-    """Ingest the log, and return the quarantine of rejected messages with their reasons."""
-    workspace = Workspace(spark, store)
-    quarantine = workspace.versioned_table("quarantine", REJECTED_MESSAGE, day_of=None)
-    start_ingest_with_quarantine(
-        MESSAGES.stream(spark, data_dir),
-        workspace.versioned_table(day_of=None),
-        quarantine,
-        workspace.checkpoint(),
-    ).awaitTermination()
+    """Ingest the log, and return the quarantine of rejected messages with their reasons.
+
+    Every message ends up in exactly one of the two tables, so nothing that a sender got wrong
+    is lost before somebody has looked at it.
+    """
+    deployment = Workspace(spark, store).deployment(MESSAGES.log(data_dir), VERSIONED, "quarantine")
+    deployment.run_ingest(spark)
+    rejected = deployment.quarantine_table(spark).read()
     payload_text = tokens.utf8_text(F.col("payload")).alias("payload_text")
-    return quarantine.read().select("log_offset", payload_text, "reject_reason")
+    return rejected.select("log_offset", payload_text, "reject_reason")
 
 
 def merge_new_readings(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Merge the log into the stored readings, adding only what they lack."""
+    """Merge the log into the stored readings, adding only what they lack.
+
+    This is the safe relaunch after a checkpoint was lost: a plain ingest would store the
+    retained part of the log a second time.
+    """
     workspace = Workspace(spark, store)
     table = workspace.table_holding(READINGS.read(spark, data_dir))
     log = MESSAGES.stream_in_order(spark, data_dir)
@@ -52,21 +53,25 @@ def merge_new_readings(spark: SparkSession, data_dir: str, store: str | None = N
 
 
 def land_raw_messages(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Keep every message unparsed, for replays after the log has expired; report each hour."""
+    """Keep every message byte for byte in a raw table, and report each hour's traffic.
+
+    The log expires after days. The raw table doesn't, so `rebuild_from_raw_messages` can
+    always start over.
+    """
+    return audit.traffic_by_hour(_landed(Workspace(spark, store), data_dir).read())
+
+
+def rebuild_from_raw_messages(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
+    """Land the log in a raw table, and build the readings table from that table alone.
+
+    It gives the rows of `ingest_readings`, also for messages that have since left the log.
+    """
     workspace = Workspace(spark, store)
-    raw = workspace.table("raw_messages", MESSAGE)
-    raw.append_stream(MESSAGES.stream(spark, data_dir), workspace.checkpoint()).awaitTermination()
-    return (
-        raw.read()
-        .groupBy(period_start("logged_at", HOUR).alias("hour_start"))
-        .agg(
-            F.count("*").alias("messages"),
-            F.count_if(F.isnull("payload")).alias("null_payloads"),
-            F.zeroifnull(F.sum(F.octet_length("payload"))).alias("payload_bytes"),
-            F.min("log_offset").alias("first_offset"),
-            F.max("log_offset").alias("last_offset"),
-        )
-    )
+    raw, table = _landed(workspace, data_dir), workspace.table()
+    start_ingest(raw.stream(), table, workspace.checkpoint("rebuild")).awaitTermination()
+    return table.read()
 
 
 def backfill_from_archives(
@@ -74,17 +79,18 @@ def backfill_from_archives(
 ) -> DataFrame:
     """Lay the archives out as JSON-lines files, and load those with the live ingest.
 
-    A store takes one backfill: a second run finishes the first, or else adds nothing.
+    Old messages are thus judged by the same rules as new ones. A store takes one backfill:
+    a second run finishes the first, or else adds nothing.
     """
     workspace = Workspace(spark, store)
-    folder, table = workspace.topic(), workspace.table()
-    folder.create_with(publishing.archived_lines(ARCHIVES.read(spark, data_dir)))
-    start_ingest(folder.stream(spark), table, workspace.checkpoint()).awaitTermination()
-    return table.read()
+    deployment = workspace.deployment(workspace.topic(), "parquet")
+    deployment.topic.create_with(publishing.archived_lines(ARCHIVES.read(spark, data_dir)))
+    deployment.run_ingest(spark)
+    return deployment.readings_table(spark).read()
 
 
 def format_debug_line(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Stream the stored readings to a table of the lines that operators watch."""
+    """Stream the stored readings to a table of the one-line texts that operators watch."""
     workspace = Workspace(spark, store)
     lines = workspace.table("debug_lines", DEBUG_LINE)
     readings = READINGS.stream(spark, data_dir)
@@ -109,32 +115,47 @@ def encode_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the samples as producers do, and return the messages that arrived in the topic."""
+    """Publish the samples as producers do, and return the messages that arrived in the topic.
+
+    Use it to send a backlog of measurements in bulk. Samples that lack a measure are not sent.
+    """
     topic = Workspace(spark).topic()
     topic.publish(publishing.sample_messages(SAMPLES.read(spark, data_dir)))
     return topic.read(spark).select(tokens.utf8_text(F.col("payload")).alias("message"))
 
 
 def republish_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the stored readings again; return each message with what an ingest makes of it."""
+    """Publish the stored readings again; return each message with what an ingest makes of it.
+
+    The round trip changes no value, so another installation can rebuild the table from the topic.
+    """
     topic = Workspace(spark).topic()
     topic.publish(publishing.reading_messages(READINGS.read(spark, data_dir)))
-    message = tokens.utf8_text(F.col("payload"))
-    return parsing.parse_messages(topic.read(spark)).select(
-        message.alias("message"),
-        F.get_json_object(message, "$.timestamp").alias("timestamp_text"),
-        *READING,
+    received = parsing.with_fields(topic.read(spark)).withColumns(
+        {"message": tokens.utf8_text(F.col("payload")), "timestamp_text": F.col("fields.timestamp")}
     )
+    return parsing.with_reading(received).select("message", "timestamp_text", *READING)
 
 
 def end_to_end_device_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole path: publish the samples, ingest them, and ask the table for device averages."""
+    """The whole path: publish the samples, ingest them, and ask the table for device averages.
+
+    Every part of the pipeline takes part, so this is the job to try on a new cluster.
+    """
     workspace = Workspace(spark)
-    topic, table = workspace.topic(), workspace.table()
-    topic.publish(publishing.sample_messages(SAMPLES.read(spark, data_dir)))
-    start_ingest(topic.stream(spark), table, workspace.checkpoint()).awaitTermination()
-    spark.catalog.refreshTable(table.name)
+    deployment = workspace.deployment(workspace.topic(), "parquet")
+    deployment.topic.publish(publishing.sample_messages(SAMPLES.read(spark, data_dir)))
+    deployment.run_ingest(spark)
+    table = deployment.namespace.qualified(deployment.table)
+    spark.catalog.refreshTable(table)
     return spark.sql(
         "SELECT device_id, count(*) AS readings, avg(temperature) AS avg_temperature"
-        f" FROM {table.name} GROUP BY device_id"
+        f" FROM {table} GROUP BY device_id"
     )
+
+
+def _landed(workspace: Workspace, data_dir: str) -> CatalogTable:
+    """The table of raw messages, once it has caught up with the log."""
+    raw, log = workspace.table("raw_messages", MESSAGE), MESSAGES.stream(workspace.spark, data_dir)
+    raw.append_stream(log, workspace.checkpoint("landing")).awaitTermination()
+    return raw

@@ -1,17 +1,24 @@
-"""Each parsing rule applied to the whole log, and audits of what the log holds."""
+"""Each parsing rule applied to the whole log, and audits of what the log holds.
+
+The jobs for single rules show what the ingest makes of a field even in messages that it rejects
+for another one, which helps when a sender's firmware is being debugged.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions import coercion, tokens
-from sensorlake.operators import audit, fleet, parsing
+from sensorlake.operators import audit, batteries, delays, fleet, parsing
 from sensorlake.operators.parsing import token
 from sensorlake.schema import READING, WIRE_FIELDS, bind
 from sensorlake.sources.datasets import MESSAGES, READINGS
 
 
 def parse_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each message's typed reading, or the reason why it is rejected."""
+    """Each message's typed reading, or the reason why it is rejected.
+
+    This is a dry run of the ingest, which applies the very same expressions to its stream.
+    """
     parsed = parsing.parse_messages(MESSAGES.read(spark, data_dir))
     return parsed.select("log_offset", *READING, "reject_reason")
 
@@ -23,15 +30,12 @@ def drop_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages each rule rejects, and where to find the first and last of them."""
-    return (
-        parsing.rejected(parsing.parse_messages(MESSAGES.read(spark, data_dir)))
-        .groupBy("reject_reason")
-        .agg(
-            F.count("*").alias("messages"),
-            F.min("log_offset").alias("first_offset"),
-            F.max("log_offset").alias("last_offset"),
-        )
-    )
+    return audit.rejects_by_reason(MESSAGES.read(spark, data_dir))
+
+
+def rejects_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which devices send messages that are rejected, to tell whose firmware needs fixing."""
+    return audit.rejects_by_sender(MESSAGES.read(spark, data_dir))
 
 
 def decode_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +49,10 @@ def decode_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each payload is a JSON object, and the JSON type of each required field in it."""
+    """Whether each payload is a JSON object, and the JSON type of each required field in it.
+
+    An `absent` field rejects its message, while one that is `null` is coerced.
+    """
     well_formed = F.isnotnull("tokens")
     kinds = {f"{name}_kind": F.when(well_formed, tokens.kind(token(name))) for name in WIRE_FIELDS}
     tokenized = parsing.with_tokens(MESSAGES.read(spark, data_dir)).withColumns(kinds)
@@ -53,59 +60,80 @@ def extract_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coerce_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The device id of every message that has one, as text."""
-    device_id = coercion.as_text(token("device_id")).alias("device_id")
-    return _messages_with("device_id", spark, data_dir).select("log_offset", device_id)
+    """The device id of every message that has one, as text, whatever JSON value it is."""
+    return _fields(spark, data_dir, "device_id").dropna()
 
 
 def parse_iso_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wall-clock time of every message with a timestamp; null unless that is ISO-8601."""
-    event_ts = coercion.as_timestamp(token("timestamp")).alias("event_ts")
-    return _messages_with("timestamp", spark, data_dir).select("log_offset", event_ts)
+    event_ts = coercion.local_time(F.col("timestamp")).alias("event_ts")
+    return _fields(spark, data_dir, "timestamp").dropna().select("log_offset", event_ts)
 
 
 def coerce_double(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The measures of every JSON object in the log, as doubles; null only if absent."""
-    measures = ("temperature", "humidity")
-    objects = parsing.with_tokens(MESSAGES.read(spark, data_dir), measures).dropna(subset="tokens")
-    doubles = (coercion.as_double(token(name)).alias(name) for name in measures)
-    return objects.select("log_offset", *doubles)
+    """The measures of every JSON object in the log: 0.0 if unusable, and null only if absent."""
+    return _fields(spark, data_dir, "temperature", "humidity")
 
 
 def coerce_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The record id of every message that has one, as a 64-bit integer."""
-    record_id = coercion.as_long(token("record_id")).alias("record_id")
-    return _messages_with("record_id", spark, data_dir).select("log_offset", record_id)
+    """The record id of every message that has one, as a 64-bit integer; 0 if unusable."""
+    return _fields(spark, data_dir, "record_id").dropna()
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The field names and JSON types that senders used on each day."""
+    """The field names and JSON types that senders used on each day.
+
+    The ingest ignores fields that it doesn't know, so this is where new firmware shows up.
+    """
     return audit.schema_drift(MESSAGES.read(spark, data_dir))
 
 
 def coercion_impact_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far temperatures that the ingest made up pull each device's average."""
+    """How far temperatures that the ingest made up pull each device's average.
+
+    In the table, a 0.0 that stands for a garbled value looks like a measured one. Only the log
+    can still tell them apart.
+    """
     return audit.coercion_impact(MESSAGES.read(spark, data_dir))
 
 
+def reconcile_log_with_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which readings of the log the stored table lacks or holds too often.
+
+    Run it before the log expires, while `merge_new_readings` can still fill the holes.
+    """
+    return audit.reconcile(MESSAGES.read(spark, data_dir), READINGS.read(spark, data_dir))
+
+
 def ingest_lag_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long readings took to reach the log, hour by hour."""
-    return audit.lag_by_hour(MESSAGES.read(spark, data_dir))
+    """How long readings took to reach the log, hour by hour, which shows network trouble."""
+    return delays.lag_by_hour(MESSAGES.read(spark, data_dir))
 
 
 def out_of_order_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often and how far each device's readings arrived out of order."""
-    return audit.disorder_by_device(MESSAGES.read(spark, data_dir))
+    """How often and how far each device's readings arrived out of order.
 
+    It tells how long a grace period must be before a window's figures can be called final.
+    """
+    return delays.disorder_by_device(MESSAGES.read(spark, data_dir))
 
-def reconcile_log_with_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which readings of the log the stored table lacks or holds too often."""
-    return audit.reconcile(MESSAGES.read(spark, data_dir), READINGS.read(spark, data_dir))
+
+def redelivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after a reading its repeats arrive, so how long a consumer must remember it."""
+    return delays.redeliveries(MESSAGES.read(spark, data_dir))
 
 
 def clock_offset_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which devices' clocks run ahead of the log's or behind it."""
-    return audit.clock_offsets(MESSAGES.read(spark, data_dir))
+    """Which devices' clocks run ahead of the log's or behind it, and so need setting."""
+    return delays.clock_offsets(MESSAGES.read(spark, data_dir))
+
+
+def repair_wrong_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the readings that a reset clock dated to 1970 or the like were really taken.
+
+    Their measures are good, but under their own times no report ever finds them.
+    """
+    return delays.estimated_times(MESSAGES.read(spark, data_dir))
 
 
 def device_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +142,13 @@ def device_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.inventory(READINGS.read(spark, data_dir), logged)
 
 
-def _messages_with(field: str, spark: SparkSession, data_dir: str) -> DataFrame:
-    tokenized = parsing.with_tokens(MESSAGES.read(spark, data_dir), [field])
-    return tokenized.where(token(field).isNotNull())
+def battery_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each device's battery has left, to plan swaps before devices fall silent."""
+    readings = parsing.readings_of(MESSAGES.read(spark, data_dir), optional_numbers=["battery"])
+    return batteries.battery_outlook(readings)
+
+
+def _fields(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
+    """`log_offset` and the named fields of every payload that is a JSON object."""
+    objects = parsing.with_fields(MESSAGES.read(spark, data_dir)).where("fields IS NOT NULL")
+    return objects.select("log_offset", *(f"fields.{name}" for name in names))

@@ -9,32 +9,52 @@ from sensorlake.sources.datasets import FAULT_REPORTS, READINGS
 
 
 def cluster_daily_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four kinds of device, by the shape of their temperature over the day."""
+    """Four kinds of device, by the shape of their temperature over the day.
+
+    The shape tells of a device's surroundings, such as morning sun or night-time heating, and so
+    which devices are fair to compare.
+    """
     return profiles.cluster_daily_profiles(READINGS.read(spark, data_dir))
 
 
 def forecast_hourly_temperature(
     spark: SparkSession, data_dir: str, day: date = date(2025, 3, 14)
 ) -> DataFrame:
-    """Each device's forecast for every hour of a day, next to what was measured."""
+    """Each device's forecast for every hour of a day, next to what was measured.
+
+    The model sees only earlier days. `actual` shows how good it is, and `baseline`, the device's
+    mean, is the forecast to beat.
+    """
     return forecast.forecast_day(READINGS.read(spark, data_dir), day)
 
 
 def impute_humidity(
     spark: SparkSession, data_dir: str, train_before: date = date(2025, 3, 13)
 ) -> DataFrame:
-    """A predicted humidity for every reading that lost its own, and for the held-out ones."""
+    """A predicted humidity for every reading that lost its own, and for the held-out ones.
+
+    The ingest stores 0.0 for a garbled humidity. The `fill` rows offer a better value, and the
+    `test` rows show how far to trust it.
+    """
     return humidity.impute_humidity(READINGS.read(spark, data_dir), train_before)
 
 
 def classify_faulty_days(
     spark: SparkSession, data_dir: str, train_before: date = date(2025, 3, 11)
 ) -> DataFrame:
-    """How likely each device was to be faulty on each day."""
+    """How likely each device was to be faulty on each day.
+
+    Technicians judge only a few days. The score learns from their verdicts and extends them to all
+    the others, to tell where to send somebody next.
+    """
     readings, reports = READINGS.read(spark, data_dir), FAULT_REPORTS.read(spark, data_dir)
     return faults.score_faulty_days(readings, reports, train_before)
 
 
 def learn_unusual_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches in which a device departs from its own normal behaviour."""
+    """Stretches in which a device departs from its own normal behaviour.
+
+    This needs no labels, so it also finds kinds of fault that nobody has reported yet. Each stretch
+    names the figure that departs most.
+    """
     return anomalies.unusual_stretches(READINGS.read(spark, data_dir))

@@ -17,7 +17,11 @@ _PLANNED_FAILURE = "planned failure between write and commit"
 
 
 def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest half of the log and stop, resume for the rest, and resume once more for nothing."""
+    """Ingest half of the log and stop, resume for the rest, and resume once more for nothing.
+
+    The three runs share one checkpoint, as before and after a deployment. The table must end up
+    with the rows of `ingest_readings`.
+    """
     workspace = Workspace(spark)
     table = workspace.table()
     for log in workspace.deliver(MESSAGES.read(spark, data_dir), "log_offset"):
@@ -27,7 +31,10 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_recover_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kill the ingest before its second commit and restart it; sum up the table per device."""
+    """Kill the ingest before its second commit and restart it; sum up the table per device.
+
+    The files of the broken batch stay in storage. The drill fails if a reader can see them.
+    """
     workspace = Workspace(spark)
     table, checkpoint = workspace.versioned_table(day_of=None), workspace.checkpoint()
     portions = workspace.deliver(MESSAGES.read(spark, data_dir), "log_offset")
@@ -52,7 +59,11 @@ def ingest_recover_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_replay_from_earliest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the log, replay it under a new checkpoint, and count each reading's copies."""
+    """Ingest the log, replay it under a new checkpoint, and count each reading's copies.
+
+    A replay appends everything again and skips nothing, so every count comes out doubled.
+    `deduplicate_table` or a rollback repairs that, and `merge_new_readings` avoids it.
+    """
     workspace = Workspace(spark)
     table = workspace.versioned_table(day_of=None)
     for launch in ("launch", "replay"):
@@ -62,7 +73,11 @@ def ingest_replay_from_earliest(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def ingest_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the log, newest part first, to the stored readings; count the rows of each day."""
+    """Append the log, newest part first, to the stored readings; count the rows of each day.
+
+    The ingest has no watermark, so every late reading shows up as a day's `rows_after` exceeding
+    its `rows_before`.
+    """
     workspace = Workspace(spark)
     table = workspace.table_holding(READINGS.read(spark, data_dir), day_of=None)
     before = table.head().version

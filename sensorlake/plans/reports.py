@@ -29,19 +29,29 @@ def count_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def avg_temperature_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's plain mean temperature."""
+    """Each device's plain mean temperature.
+
+    Repeats, coerced zeros and NaN all count, as in SQL. `clipped_mean_by_device` is the robust
+    alternative.
+    """
     return summaries.average_by_device(READINGS.read(spark, data_dir)).drop("readings")
 
 
 def daily_rollup_with_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the dashboard table of figures per device and day, with their totals."""
+    """Write the dashboard table of figures per device and day, with their totals.
+
+    `grain` tells a total from a group whose device or day is null in the data.
+    """
     table = Workspace(spark).table("daily_rollup", summaries.DAILY_ROLLUP)
     table.append(summaries.daily_rollup(READINGS.read(spark, data_dir)))
     return table.read()
 
 
 def hottest_devices_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten devices with the highest peak on each day."""
+    """The ten devices with the highest peak on each day.
+
+    Peaks out of range count too, since either a hot room or a broken sensor needs a look.
+    """
     return summaries.hottest_devices_per_day(READINGS.read(spark, data_dir))
 
 
@@ -56,37 +66,58 @@ def dew_point_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each column's nulls and its distinct, default and non-finite values."""
+    """Each column's nulls and its distinct, default and non-finite values.
+
+    The table promises nothing about its values, so run this before trusting a report.
+    """
     return quality.profile_columns(READINGS.read(spark, data_dir))
 
 
 def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings that are stored more than once with different measures."""
+    """Readings that are stored more than once with different measures.
+
+    Deduplication keeps them all, so each needs a correction to settle it.
+    """
     return quality.conflicting_readings(READINGS.read(spark, data_dir))
 
 
 def device_id_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Device ids that are other spellings of a more usual one."""
+    """Device ids that are other spellings of a more usual one.
+
+    Every other job compares ids exactly, so such a spelling splits a device's history.
+    """
     return fleet.id_aliases(READINGS.read(spark, data_dir))
 
 
 def counter_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Producer restarts, seen as a device's record counter falling back."""
+    """Producer restarts, seen as a device's record counter falling back.
+
+    A rise by more than one is normal, because a producer's devices share the counter.
+    """
     return quality.counter_restarts(READINGS.read(spark, data_dir))
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches of five or more points with the very same temperature."""
+    """Stretches of five or more points with the very same temperature.
+
+    A working sensor's last digit keeps moving, so these point to one that has frozen.
+    """
     return quality.stuck_runs(READINGS.read(spark, data_dir))
 
 
 def rolling_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Figures for the trailing hour at every moment at which a device reported."""
+    """Figures for the trailing hour at every moment at which a device reported.
+
+    They show what an alert on the hourly mean or maximum would have seen at that moment.
+    """
     return series.rolling_temperature(READINGS.read(spark, data_dir))
 
 
 def smooth_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's temperatures, smoothed with a half-life of one hour."""
+    """Each device's temperatures, smoothed with a half-life of one hour.
+
+    Weights go by elapsed time and not by rows, so uneven reporting doesn't change the curve.
+    """
     return smoothing.smooth_temperature(READINGS.read(spark, data_dir))
 
 
@@ -96,27 +127,44 @@ def time_weighted_daily_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resample_to_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's temperature at the full quarter hours, bridging gaps of up to two hours."""
+    """Each device's temperature at the full quarter hours, bridging gaps of up to two hours.
+
+    Devices report at moments of their own. On a common grid they can be joined and compared.
+    """
     return series.resample_to_grid(READINGS.read(spark, data_dir))
 
 
 def downsample_for_charts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ends and extremes of every six hours of each device."""
+    """The ends and extremes of every six hours of each device.
+
+    A line through these four real readings per bucket looks like the line through all of them.
+    """
     return series.downsample(READINGS.read(spark, data_dir))
 
 
 def temperature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings far from their device's median temperature."""
+    """Readings far from their device's median temperature.
+
+    The distance is measured in median absolute deviations, which the outliers themselves can't
+    inflate.
+    """
     return robust.temperature_outliers(READINGS.read(spark, data_dir))
 
 
 def clipped_mean_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's mean once spikes, sentinels and coerced zeros are clipped away."""
+    """Each device's mean once spikes, sentinels and coerced zeros are clipped away.
+
+    Values over three deviations from the mean are dropped again and again, until none is left.
+    """
     return robust.clipped_means(READINGS.read(spark, data_dir))
 
 
 def device_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's slow drift in degrees per day."""
+    """Each sensor's slow drift in degrees per day.
+
+    It is the median slope between any two of its daily means, which a few bad days or a wrong clock
+    can't tilt. A sensor that drifts needs recalibrating.
+    """
     return trends.device_drift(READINGS.read(spark, data_dir))
 
 
@@ -136,7 +184,11 @@ def sensor_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated devices and distinct readings per day, to spot outages and replays."""
+    """Estimated devices and distinct readings per day, to spot outages and replays.
+
+    An outage shows as a day with few devices, and a replay as one with far more rows than distinct
+    readings.
+    """
     return sketches.distinct_by_day(READINGS.read(spark, data_dir))
 
 
@@ -146,5 +198,8 @@ def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def sample_readings_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fair, repeatable sample of twenty rows of each device."""
+    """A fair, repeatable sample of twenty rows of each device.
+
+    A sample of the whole table would show mostly the busiest devices and miss the quiet ones.
+    """
     return sketches.sample_per_device(READINGS.read(spark, data_dir))

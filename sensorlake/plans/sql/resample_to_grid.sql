@@ -4,7 +4,8 @@ WITH segments AS (
     FROM points WINDOW in_order AS (PARTITION BY device_id ORDER BY event_ts)
 ),
 candidates AS (
-    SELECT *, time_bucket(INTERVAL 15 MINUTES, event_ts) + to_minutes(15 * unnest(range(9))) AS grid_ts
+    SELECT *,
+        time_bucket(INTERVAL 15 MINUTES, event_ts) + to_minutes(15 * unnest(range(9))) AS grid_ts
     FROM segments
 )
 SELECT device_id, grid_ts,

@@ -17,7 +17,10 @@ from sensorlake.streaming.folding import Fold
 def stream_running_average(
     spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:
-    """Each device's row count and mean temperature, straight from the log."""
+    """Each device's row count and mean temperature, straight from the log.
+
+    It equals `avg_temperature_by_device` on the ingested table, without ever scanning that.
+    """
     workspace = Workspace(spark, store)
     table = workspace.versioned_table("averages", devices.RUNNING_AVERAGE, day_of=None)
     readings = readings_of(MESSAGES.stream(spark, data_dir))
@@ -28,7 +31,10 @@ def stream_running_average(
 def stream_latest_by_device(
     spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:
-    """Each device's newest reading in the log."""
+    """Each device's newest reading in the log.
+
+    This is the table behind a status page. A late reading never replaces a newer one.
+    """
     readings = readings_of(MESSAGES.stream(spark, data_dir))
     return _folded(devices.latest_readings(), readings, "latest_readings", store).read()
 
@@ -36,7 +42,10 @@ def stream_latest_by_device(
 def approx_busiest_devices(
     spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:
-    """The devices that send at least 0.25% of the readings, from a sketch of fixed size."""
+    """The devices that send at least 0.25% of the readings, from a sketch of fixed size.
+
+    It finds the devices that flood the stream without keeping a count for each of the others.
+    """
     workspace = Workspace(spark, store)
     table = workspace.versioned_table("busiest_devices", devices.BUSY_DEVICE, day_of=None)
     readings = READINGS.only("device_id").stream(spark, data_dir)
@@ -45,7 +54,11 @@ def approx_busiest_devices(
 
 
 def stream_deduplicate(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """The first delivery of each reading in the log."""
+    """The first delivery of each reading in the log.
+
+    Producers send again when in doubt. A repeat is dropped however late it comes, also if its
+    measures differ.
+    """
     workspace = Workspace(spark, store)
     table = workspace.versioned_table("first_deliveries", ingest.DELIVERY)
     log = MESSAGES.stream_in_order(spark, data_dir)
@@ -56,7 +69,10 @@ def stream_deduplicate(spark: SparkSession, data_dir: str, store: str | None = N
 def stream_tumbling_windows(
     spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:
-    """Hourly temperature and humidity figures per device, from the log."""
+    """Hourly temperature and humidity figures per device, from the log.
+
+    No window is ever closed: a late reading updates the hour that it belongs to.
+    """
     readings = readings_of(MESSAGES.stream(spark, data_dir))
     return _folded(windows.tumbling_windows(), readings, "hourly_windows", store).read()
 
@@ -64,7 +80,10 @@ def stream_tumbling_windows(
 def stream_sliding_windows(
     spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:
-    """Three-hour temperature figures per device, advancing every hour."""
+    """Three-hour temperature figures per device, advancing every hour.
+
+    Each reading counts in three windows, however late it comes.
+    """
     readings = READINGS.only("device_id", "event_ts", "temperature").stream(spark, data_dir)
     table = _folded(windows.sliding_windows(), readings, "sliding_windows", store)
     return table.read().drop("min_temperature")
@@ -73,7 +92,11 @@ def stream_sliding_windows(
 def stream_session_windows(
     spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:
-    """Each device's periods of unbroken activity."""
+    """Each device's periods of unbroken activity.
+
+    A pause of over an hour ends a session. A late reading that falls into it joins the two sides
+    again.
+    """
     readings = READINGS.only("device_id", "event_ts", "temperature").stream(spark, data_dir)
     return sessions.read_sessions(_folded(sessions.daily_sessions(), readings, "sessions", store))
 
@@ -81,7 +104,11 @@ def stream_session_windows(
 def stream_windows_with_late_output(
     spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:
-    """Fleet-wide five-minute figures; readings over ten minutes late go to a side table."""
+    """Fleet-wide five-minute figures; readings over ten minutes late go to a side table.
+
+    Use it where a published figure must not change. The side table and the count `late` show what
+    the figure missed.
+    """
     workspace = Workspace(spark, store)
     table = workspace.table_for(windows.fleet_windows(), "fleet_windows")
     late = workspace.versioned_table("late_readings", windows.LATE_READING, day_of=None)
@@ -93,7 +120,10 @@ def stream_windows_with_late_output(
 def refresh_hourly_rollup(
     spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:
-    """Build the hourly rollup from the stored readings once, and refresh it from the log."""
+    """Build the hourly rollup from the stored readings once, and refresh it from the log.
+
+    A refresh merges new readings into the stored hours and never reads the old raw rows again.
+    """
     workspace, rollup = Workspace(spark, store), windows.hourly_rollup()
     table = workspace.table_for(rollup, "hourly_rollup")
     windows.build_hourly_rollup(READINGS.read(spark, data_dir), table, FIRST_LOAD)
@@ -103,7 +133,10 @@ def refresh_hourly_rollup(
 
 
 def stream_heat_episodes(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """One alert from each temperature above 30 until the device's next one below 28."""
+    """One alert from each temperature above 30 until the device's next one below 28.
+
+    The two thresholds keep a device that hovers around 30 from raising an alert per reading.
+    """
     workspace = Workspace(spark, store)
     table = workspace.versioned_table("heat_episodes", alerts.HEAT_EPISODE, "closed_ts")
     readings = readings_of(MESSAGES.stream_in_order(spark, data_dir))
@@ -114,7 +147,10 @@ def stream_heat_episodes(spark: SparkSession, data_dir: str, store: str | None =
 def stream_silent_devices(
     spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:
-    """Every stretch of over two hours in which a device sent nothing acceptable."""
+    """Every stretch of over two hours in which a device sent nothing acceptable.
+
+    The other devices' messages move the clock, so a silence is reported while it still lasts.
+    """
     workspace = Workspace(spark, store)
     gaps = workspace.versioned_table("gaps", silence.GAP, "back_at")
     log = MESSAGES.stream(spark, data_dir)
@@ -125,7 +161,10 @@ def stream_silent_devices(
 def stream_baseline_alerts(
     spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:
-    """The log's readings that lie over three deviations from their device's stored history."""
+    """The log's readings that lie over three deviations from their device's stored history.
+
+    Each device is judged against itself, so one threshold serves a cellar and a roof alike.
+    """
     workspace = Workspace(spark, store)
     baselines = workspace.versioned_table("baselines", alerts.BASELINE, day_of=None)
     baselines.append(alerts.baselines(READINGS.read(spark, data_dir)), FIRST_LOAD)
@@ -139,7 +178,10 @@ def stream_baseline_alerts(
 def stream_ingest_metrics(
     spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:
-    """Ingest the log while counting its messages and bytes by outcome, every five minutes."""
+    """Ingest the log while counting its messages and bytes by outcome, every five minutes.
+
+    A rising `share` of one reject reason is the first sign of a bad firmware release.
+    """
     workspace = Workspace(spark, store)
     table = workspace.table_for(metrics.ingest_metrics(), "ingest_metrics")
     readings = workspace.versioned_table(day_of=None)

@@ -15,14 +15,20 @@ from sensorlake.streaming.ingest import start_ingest, start_ingest_with_quaranti
 
 
 def deduplicate_table(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Store the readings, and rewrite the table with each of them once."""
+    """Store the readings, and rewrite the table with each of them once.
+
+    This repairs the copies that replays and resends leave. Rows that differ in any column all stay.
+    """
     table = Workspace(spark, store).table_holding(READINGS.read(spark, data_dir), day_of=None)
     maintenance.deduplicate(table)
     return table.read()
 
 
 def apply_corrections(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Store the readings, and apply the feed of upserts and deletes to them."""
+    """Store the readings, and apply the feed of upserts and deletes to them.
+
+    Readers see all of the changes or none, and applying the feed again changes nothing.
+    """
     table = Workspace(spark, store).table_holding(READINGS.read(spark, data_dir))
     maintenance.apply_corrections(table, CORRECTIONS.read(spark, data_dir))
     return table.read()
@@ -42,7 +48,10 @@ def compact_table(
     target_bytes: int = maintenance.TARGET_FILE_BYTES,
     appends: int = 6,
 ) -> DataFrame:
-    """Store the readings by several appends and compact them; report each day's rows and files."""
+    """Store the readings by several appends and compact them; report each day's rows and files.
+
+    Frequent commits leave many small files, which slow every scan. Compaction changes no row.
+    """
     table = Workspace(spark).versioned_table()
     for portion in split_by(READINGS.read(spark, data_dir), "record_id", appends):
         table.append(portion)
@@ -54,7 +63,10 @@ def compact_table(
 def expire_old_readings(
     spark: SparkSession, data_dir: str, store: str | None = None, before: date = date(2025, 3, 8)
 ) -> DataFrame:
-    """Replace old readings by daily summaries, and report every device and day from both tiers."""
+    """Replace old readings by daily summaries, and report every device and day from both tiers.
+
+    Retention frees the raw rows, while long-term counts and means stay exactly as they were.
+    """
     workspace = Workspace(spark, store)
     table = workspace.table_holding(READINGS.read(spark, data_dir))
     summaries = workspace.versioned_table("summaries", maintenance.DAILY_SUMMARY, "event_day")
@@ -65,7 +77,10 @@ def expire_old_readings(
 def evolve_schema_add_battery(
     spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:
-    """Add a `battery` column to the stored readings, and go on ingesting into the wider table."""
+    """Add a `battery` column to the stored readings, and go on ingesting into the wider table.
+
+    No file is rewritten. Old rows, and messages from older firmware, read null.
+    """
     workspace = Workspace(spark, store)
     table = workspace.table_holding(READINGS.read(spark, data_dir), day_of=None)
     table.add_column("battery", "double")
@@ -74,7 +89,11 @@ def evolve_schema_add_battery(
 
 
 def read_table_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the readings, append the log and deduplicate; then sum up each version per device."""
+    """Store the readings, append the log and deduplicate; then sum up each version per device.
+
+    All three versions are read after the last commit. This is how to reproduce an old report, or to
+    see what a job did.
+    """
     table = Workspace(spark).table_holding(READINGS.read(spark, data_dir), day_of=None)
     table.append(parsing.readings_of(MESSAGES.read(spark, data_dir)))
     maintenance.deduplicate(table)
@@ -90,7 +109,10 @@ def read_table_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the log in three portions; list each commit's time, rows, files and bytes."""
+    """Ingest the log in three portions; list each commit's time, rows, files and bytes.
+
+    A pause between commits shows a stalled ingest, and few bytes per file call for compaction.
+    """
     workspace = Workspace(spark)
     table = workspace.versioned_table(day_of=None)
     for log in workspace.deliver(MESSAGES.read(spark, data_dir), "log_offset", portions=3):
@@ -99,7 +121,11 @@ def table_commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reprocess_quarantine(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Ingest the log with a quarantine, and return the readings that are then won back from it."""
+    """Ingest the log with a quarantine, and return the readings that are then won back from it.
+
+    These are messages whose only fault is a timestamp written with a space or as Unix time. They
+    move from the quarantine to the readings, once.
+    """
     workspace = Workspace(spark, store)
     table = workspace.versioned_table(day_of=None)
     rejected = workspace.versioned_table("quarantine", REJECTED_MESSAGE, day_of=None)
@@ -109,7 +135,11 @@ def reprocess_quarantine(spark: SparkSession, data_dir: str, store: str | None =
 
 
 def validate_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the readings into a clean and a suspect table, and return the suspect one."""
+    """Split the readings into a clean and a suspect table, and return the suspect one.
+
+    The ingest checks no ranges and no form of id. `failed` lists the columns that no working
+    producer would have sent.
+    """
     workspace = Workspace(spark)
     clean = workspace.versioned_table("clean", day_of=None)
     suspect = workspace.versioned_table("suspect", quality.SUSPECT_READING, day_of=None)

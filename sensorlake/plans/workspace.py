@@ -7,6 +7,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.deployment import Deployment
 from sensorlake.functions.measures import fails
 from sensorlake.schema import READING, Schema
 from sensorlake.sources.checkpoints import BatchId, Checkpoint
@@ -61,6 +62,14 @@ class Workspace:
         """Saved progress for a job that stops once it has caught up. The same name resumes it."""
         return Checkpoint(f"{self.store}/checkpoints/{name}", until_caught_up=True)
 
+    def deployment(
+        self, topic: LineFolder | ParquetLog, table_format: str, quarantine: str | None = None
+    ) -> Deployment:
+        """An ingest from a topic into the table `readings`, which stops once it has caught up."""
+        return Deployment(
+            topic, self.namespace, self.checkpoint(), "readings", table_format, quarantine
+        )
+
     def deliver(
         self, rows: DataFrame, order: str, portions: int = 2, newest_first: bool = False
     ) -> Iterator[DataFrame]:

@@ -43,8 +43,14 @@ FAULT_REPORT = {
     "is_faulty": "boolean",
 }
 
-# The fields that every JSON message must hold. `timestamp` is stored as `event_ts`.
-WIRE_FIELDS = ("device_id", "timestamp", "temperature", "humidity", "record_id")
+# The fields that every JSON message must hold. `timestamp` is ISO-8601 text, stored as `event_ts`.
+WIRE_FIELDS = {
+    "device_id": "string",
+    "timestamp": "string",
+    "temperature": "double",
+    "humidity": "double",
+    "record_id": "bigint",
+}
 
 # What makes two rows the same reading. `record_id` alone restarts with its producer.
 IDENTITY = ("device_id", "event_ts", "record_id")

@@ -65,6 +65,10 @@ class Folder:
             raise
         return True
 
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends. Only for one that this run made."""
+        self._file_system.deleteOnExit(self._path(""))
+
     def _path(self, name: str):
         return self._new_path(self.child(name))
 

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorlake.sources.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -34,11 +36,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder and read them from there.
 
     This cuts the lineage like `checkpoint()`, and Parquet also gives later steps column
-    pruning and true sizes to plan joins with.
+    pruning and true sizes to plan joins with. The new folder lasts until the application ends.
     """
     spark = rows.sparkSession
     path = new_shared_path(spark, "intermediate")
-    rows.write.parquet(path)
+    rows.write.mode("errorifexists").parquet(path)
+    Folder(spark, path).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -11,7 +11,8 @@ The storage must rename folders atomically, as for Spark's own streaming checkpo
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, date, datetime
 from typing import Self
@@ -23,10 +24,11 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorlake.schema import READING, Schema, bind, ddl, quoted
 from sensorlake.sources.checkpoints import BatchId, Checkpoint
 from sensorlake.sources.files import Folder
+from sensorlake.sources.scratch import cached
 from sensorlake.sources.tables import Namespace, sql_text
 
-Days = Collection[date | None]
-"""Day partitions. `None` is the partition of the rows without a time."""
+Days = Collection[date | str | None]
+"""Day partitions, as dates or ISO texts. `None` is the partition of the rows without a time."""
 
 _COMMIT_FILE = "commit.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -158,8 +160,24 @@ class VersionedTable:
         return F.expr(self._commit_at(version).condition())
 
     def days_in(self, rows: DataFrame) -> Days:
-        """The partitions that these rows belong to: at most one value per calendar day."""
-        return [row.day for row in rows.select(self._day()).distinct().collect()]
+        """The partitions that these rows belong to: at most one value per calendar day.
+
+        They come as texts, because a wrong clock can report a year that Python's dates lack.
+        """
+        days = rows.select(self._day()).distinct()
+        return [day for (day,) in days.select(F.col("day").cast("string")).collect()]
+
+    @contextmanager
+    def days_touched_by(self, rows: DataFrame) -> Iterator[Days | None]:
+        """The partitions to merge these rows into, while the rows stay cached for that merge.
+
+        A new or unpartitioned table has nothing to skip, so then no job runs.
+        """
+        if self.head().version == 0 or not self.day_of:
+            yield None
+        else:
+            with cached(rows):
+                yield self.days_in(rows)
 
     def stage(self, rows: DataFrame | None) -> str:
         """The first half of every write: put rows in a new folder that no reader looks at."""
@@ -323,8 +341,8 @@ def file_totals(scan: DataFrame, group: str) -> DataFrame:
     )
 
 
-def _day_text(day: date | None) -> str:
-    return day.isoformat() if day else _NULL_PARTITION
+def _day_text(day: date | str | None) -> str:
+    return str(day) if day else _NULL_PARTITION
 
 
 def _is_one_of(days: Days) -> str:

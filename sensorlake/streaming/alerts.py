@@ -56,7 +56,8 @@ def start_baseline_alerts(
 
     The `baselines` come from a table, so no batch aggregates the history again.
     """
-    scored = join_on(readings.where(is_finite("temperature")), stored_baselines.read(), ["device_id"])
+    usable = readings.where(is_finite("temperature"))
+    scored = join_on(usable, stored_baselines.read(), ["device_id"])
     z_score = F.try_divide(F.col("temperature") - F.col("mean"), "deviation")
     unusual = scored.withColumn("z_score", z_score).where(F.abs("z_score") > threshold)
     return alerts.append_stream(unusual, checkpoint)
@@ -88,7 +89,9 @@ def start_heat_episodes(
         )
         with cached(new):
             found = heat_episodes(new.unionByName(still_open), open_above, close_below)
-            episodes.replace(episodes.clustered(found), version, [None], operation="upsert", batch=batch)
+            episodes.replace(
+                episodes.clustered(found), version, [None], operation="upsert", batch=batch
+            )
 
     usable = readings.where(is_finite("temperature")).selectExpr(
         "device_id", "log_offset", "event_ts", "temperature", "1L AS readings"

@@ -8,13 +8,11 @@ and a batch costs only its own rows and a rewrite of the aggregates of its days.
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.schema import Schema, bind
 from sensorlake.sources.checkpoints import BatchId, Checkpoint
-from sensorlake.sources.scratch import cached
-from sensorlake.sources.tables import Namespace
 from sensorlake.sources.versioned import VersionedTable
 
 
@@ -31,22 +29,21 @@ class Fold:
     summarize: Callable[[DataFrame], DataFrame]
     combine: Callable[[DataFrame], DataFrame]
 
-    def create_table(self, spark: SparkSession, namespace: Namespace, name: str) -> VersionedTable:
-        """The table for this aggregate, created unless it exists."""
-        return VersionedTable(spark, namespace, name, self.schema, self.day_of).create()
-
     def add(self, rows: DataFrame, table: VersionedTable, batch: BatchId) -> None:
         """Fold rows into the table in one commit, unless this batch is in it already."""
         table.require_partitioning(self.day_of)
         head = table.head()
         if head.includes(batch):
             return
-        with cached(bind(self.summarize(rows), self.schema)) as changes:
-            days = table.days_in(changes)
-            if days:
-                merged = self.combine(table.read(head.version, days).unionByName(changes))
-                table.replace(table.clustered(merged), head.version, days, operation="upsert", batch=batch)
-
-    def start(self, rows: DataFrame, table: VersionedTable, checkpoint: Checkpoint) -> StreamingQuery:
+        changes = bind(self.summarize(rows), self.schema)
+        with table.days_touched_by(changes) as days:
+            merged = self.combine(table.read(head.version, days).unionByName(changes))
+            table.replace(
+                table.clustered(merged), head.version, days, operation="upsert", batch=batch
+            )
+
+    def start(
+        self, rows: DataFrame, table: VersionedTable, checkpoint: Checkpoint
+    ) -> StreamingQuery:
         """Start folding a stream into the table."""
         return checkpoint.for_each_batch(rows, lambda new, batch: self.add(new, table, batch))

@@ -62,7 +62,8 @@ def start_merge(
 
     The table itself is the record of what has been seen, so a repeat is recognized however late
     it comes, even under a new checkpoint, and no streaming state grows. A batch reads only the
-    identity columns of the days that it touches.
+    identity columns of the days that it touches. Spark knows the cached batch's size, and if that
+    is small it filters those rows by a broadcast, so that the table is not shuffled.
     """
 
     def merge(readings: DataFrame, batch: BatchId) -> None:
@@ -70,7 +71,8 @@ def start_merge(
         earliest = (F.min_by(name, F.zeroifnull("log_offset")).alias(name) for name in others)
         with cached(readings.groupBy(*IDENTITY).agg(*earliest)) as deliveries:
             stored = table.read(days=table.days_in(deliveries)).select(*IDENTITY).distinct()
-            unseen = deliveries.join(stored, list(IDENTITY), "left_anti")
+            seen = stored.join(deliveries, list(IDENTITY), "left_semi")
+            unseen = deliveries.join(seen, list(IDENTITY), "left_anti")
             table.append(table.clustered(unseen), batch)
 
     accepted = parsing.accepted(parse_for(table, messages))

@@ -92,7 +92,8 @@ def _split_gaps(gaps: DataFrame, sightings: DataFrame, patience: timedelta) -> D
     in_order = Window.partitionBy("device_id").orderBy("at")
     return (
         closed.unionByName(sightings, allowMissingColumns=True)
-        .withColumns({"gap_end": F.max("gap_end").over(in_order), "next": F.lead("at").over(in_order)})
+        .withColumn("gap_end", F.max("gap_end").over(in_order))
+        .withColumn("next", F.lead("at").over(in_order))
         .withColumn("until", F.least("gap_end", "next"))
         .where(F.isnotnull("gap_end") & (F.col("until") > F.col("at") + interval(patience)))
         .selectExpr(

@@ -25,7 +25,9 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
-_ODD_IDS = [None, "", "null", "Sensor_1", "sensor_1\n", 'rack "b"\\1', "sonde_\xe9", "sonde_e\u0301"]
+_BOTH_UNICODE_FORMS = ["sonde_\xe9", "sonde_e\u0301"]
+_ODD_IDS = [None, "", "null", "Sensor_1", "sensor_1\n", 'rack "b"\\1', *_BOTH_UNICODE_FORMS]
+_WRONG_CLOCKS = [datetime(1969, 12, 30), datetime(2036, 2, 7)]
 _ODD_MEASURES = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -999.0, 255.0, -0.04]
 
 
@@ -94,7 +96,8 @@ def awkward_datasets(seed: int = 1) -> dict[str, list[tuple]]:
 
     def archive() -> str:
         lines = (message() or b"" for _ in range(rng.randrange(20)))
-        return rng.choice(["\n", "\r\n", "\r", "\n\n"]).join(m.decode(errors="replace") for m in lines)
+        ending = rng.choice(["\n", "\r\n", "\r", "\n\n"])
+        return ending.join(line.decode(errors="replace") for line in lines)
 
     corrections = [
         (n, at(days=rng.randrange(2)), rng.choice(["upsert", "upsert", "delete", "DELETE", None]))
@@ -102,6 +105,7 @@ def awkward_datasets(seed: int = 1) -> dict[str, list[tuple]]:
         for n, target in enumerate(rng.choices([*readings[:80], _awkward_reading(rng)], k=200))
     ]
     measures = [21.125, 21.375, 2.675, 1.005, 0.995, 59.999, -0.001, -3.335, 60.0, *_ODD_MEASURES]
+    verdicts = [True, False, None]
     return {
         "sensor_readings": readings,
         "sensor_messages": [(7 * n + 5, _awkward_time(rng), message()) for n in range(2_000)],
@@ -116,18 +120,19 @@ def awkward_datasets(seed: int = 1) -> dict[str, list[tuple]]:
         ],
         "reading_corrections": corrections + corrections[:20],
         "fault_reports": [
-            (n, _awkward_id(rng), date(2025, 3, rng.randrange(6, 13)), rng.choice([True, False, None]))
+            (n, _awkward_id(rng), date(2025, 3, rng.randrange(6, 13)), rng.choice(verdicts))
             for n in range(60)
         ],
     }
 
 
 def _awkward_id(rng: random.Random) -> str | None:
-    return rng.choice(["sensor_1", "sensor_1", f"sensor_{rng.randrange(2, 6)}", rng.choice(_ODD_IDS)])
+    ordinary = f"sensor_{rng.randrange(2, 6)}"
+    return rng.choice(["sensor_1", "sensor_1", ordinary, rng.choice(_ODD_IDS)])
 
 
 def _awkward_time(rng: random.Random) -> datetime:
-    start = rng.choice([START - timedelta(days=3)] * 40 + [datetime(1969, 12, 30), datetime(2036, 2, 7)])
+    start = rng.choice([START - timedelta(days=3)] * 40 + _WRONG_CLOCKS)
     off_grid = rng.choice([0, 0, 0, 1, -1, 1_000, 30_000_000, rng.randrange(900_000_000)])
     return start + timedelta(minutes=15 * rng.randrange(6 * 96), microseconds=off_grid)
 
@@ -166,5 +171,12 @@ def _awkward_payload(rng: random.Random, reading: tuple) -> bytes | None:
         {rng.choice(list(values)): None},
     ]
     text = payload(**values | (rng.choice(changes) if rng.random() < 0.3 else {}))
-    damaged = [None, b"", text[:-1], text + b" crc", text.replace(b"_1", b"\xe6\xb8"), b'{"x": 1, "x": [], ' + text[1:]]
+    damaged = [
+        None,
+        b"",
+        text[:-1],
+        text + b" crc",
+        text.replace(b"_1", b"\xe6\xb8"),
+        b'{"x": 1, "x": [], ' + text[1:],
+    ]
     return rng.choice(damaged) if rng.random() < 0.1 else text

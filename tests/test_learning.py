@@ -32,12 +32,14 @@ def test_clusters_are_stable_and_beat_grouping_by_warmest_hour(spark, request, f
     rows = in_pandas(READINGS.read(spark, data_dir).where("temperature BETWEEN 15 AND 35"))
     shapes = rows.pivot_table("temperature", "device_id", rows.event_ts.dt.hour).dropna()
     shapes = shapes.sub(shapes.mean(axis=1), axis=0)
-    result = in_pandas(models.cluster_daily_profiles(spark, data_dir)).set_index("device_id").sort_index()
+    result = in_pandas(models.cluster_daily_profiles(spark, data_dir))
+    result = result.set_index("device_id").sort_index()
     assert list(result.index) == list(shapes.index) and set(result.cluster_id) == {0, 1, 2, 3}
 
     centres = shapes.groupby(result.cluster_id).mean().to_numpy()
     distances = np.linalg.norm(shapes.to_numpy()[:, None] - centres, axis=2)
-    assert result.distance.to_numpy() == pytest.approx(distances[range(len(result)), result.cluster_id])
+    to_own_centre = distances[range(len(result)), result.cluster_id]
+    assert result.distance.to_numpy() == pytest.approx(to_own_centre)
     assert (distances.argmin(axis=1) == result.cluster_id).mean() >= 0.99
     by_quarter = shapes - shapes.groupby(shapes.to_numpy().argmax(axis=1) // 6).transform("mean")
     assert (result.distance**2).sum() <= (by_quarter**2).to_numpy().sum() + 1e-9
@@ -54,7 +56,8 @@ def test_each_distinct_profile_gets_a_cluster_if_there_are_enough(spark, kinds):
     result = profiles.cluster_daily_profiles(frame(spark, rows)).collect()
     assert len({row.cluster_id for row in result}) == kinds
     assert max(row.distance for row in result) < 1e-9
-    assert_same_rows(profiles.cluster_daily_profiles(frame(spark, rows[::-1]).repartition(3)), result)
+    reordered = frame(spark, rows[::-1]).repartition(3)
+    assert_same_rows(profiles.cluster_daily_profiles(reordered), result)
 
 
 def test_the_forecast_beats_the_device_mean(spark, fleet_dir):
@@ -85,11 +88,13 @@ def test_the_forecast_covers_every_hour_and_ignores_the_forecast_day(spark, awkw
 
 def test_imputed_humidity_beats_the_device_mean(spark, fleet_dir):
     good = "temperature BETWEEN 15 AND 35 AND humidity BETWEEN 40 AND 80"
-    training = in_pandas(READINGS.read(spark, fleet_dir).where(f"{good} AND event_ts < '2025-03-13'"))
+    earlier = READINGS.read(spark, fleet_dir).where("event_ts < '2025-03-13'")
+    training = in_pandas(earlier.where(good))
     test = in_pandas(models.impute_humidity(spark, fleet_dir).where("row_role = 'test'"))
     device_mean = test.device_id.map(training.groupby("device_id").humidity.mean())
     assert len(test) >= 200
-    assert np.linalg.norm(test.predicted_humidity - test.humidity) <= 0.7 * np.linalg.norm(device_mean - test.humidity)
+    error = np.linalg.norm(test.predicted_humidity - test.humidity)
+    assert error <= 0.7 * np.linalg.norm(device_mean - test.humidity)
 
 
 def test_imputation_covers_all_other_rows_and_ignores_their_humidity(spark, awkward_dir):
@@ -97,8 +102,12 @@ def test_imputation_covers_all_other_rows_and_ignores_their_humidity(spark, awkw
     result = humidity.impute_humidity(readings, MARCH_11)
     expected = f"""{PLAUSIBLE}
         SELECT * EXCLUDE (trains), if(humidity BETWEEN 40 AND 80, 'test', 'fill') AS row_role
-        FROM (SELECT *, humidity BETWEEN 40 AND 80 AND event_ts < '2025-03-11' AS trains FROM plausible)
-        QUALIFY count(*) FILTER (trains) OVER (PARTITION BY device_id) >= 30 AND trains IS NOT true"""
+        FROM (
+            SELECT *, humidity BETWEEN 40 AND 80 AND event_ts < '2025-03-11' AS trains
+            FROM plausible
+        )
+        QUALIFY count(*) FILTER (trains) OVER (PARTITION BY device_id) >= 30
+            AND trains IS NOT true"""
     assert_matches_sql(result.drop("predicted_humidity"), expected, awkward_dir)
     assert in_pandas(result).predicted_humidity.between(40, 80).all()
     hidden = readings.withColumn("humidity", F.expr("if(event_ts < '2025-03-11', humidity, NULL)"))
@@ -108,7 +117,8 @@ def test_imputation_covers_all_other_rows_and_ignores_their_humidity(spark, awkw
 
 def test_fault_scores_rank_held_out_faults_first(spark, fleet_dir):
     scored = models.classify_faulty_days(spark, fleet_dir).where(F.col("event_day") >= MARCH_11)
-    faulty, sound = (in_pandas(scored.where(test)).fault_score.to_numpy() for test in ("label", "NOT label"))
+    faulty = in_pandas(scored.where("label")).fault_score.to_numpy()
+    sound = in_pandas(scored.where("NOT label")).fault_score.to_numpy()
     area_under_curve = (np.sign(faulty[:, None] - sound).mean() + 1) / 2
     assert area_under_curve >= 0.85
 
@@ -119,7 +129,8 @@ def test_every_day_gets_a_fault_score_that_ignores_later_labels(spark, awkward_d
     reports = FAULT_REPORTS.read(spark, awkward_dir).where(known)
     result = faults.score_faulty_days(readings, reports, MARCH_11).drop("label")
     assert in_pandas(result).fault_score.between(0, 1).all()
-    blind = faults.score_faulty_days(readings, reports.where(F.col("event_day") < MARCH_11), MARCH_11)
+    earlier_reports = reports.where(F.col("event_day") < MARCH_11)
+    blind = faults.score_faulty_days(readings, earlier_reports, MARCH_11)
     assert_same_rows(blind.drop("label"), result.collect())
 
 
@@ -162,7 +173,8 @@ def test_unusual_stretches_fall_on_days_that_technicians_found_faulty(spark, fle
     stretches = models.learn_unusual_patterns(spark, fleet_dir).collect()
     flagged = {(row.device_id, row.start_ts.date()) for row in stretches}
     verdicts = faults.latest_verdicts(FAULT_REPORTS.read(spark, fleet_dir)).collect()
-    faulty, sound = ([row[:2] in flagged for row in verdicts if row.label is each] for each in (True, False))
+    faulty = [row[:2] in flagged for row in verdicts if row.label]
+    sound = [row[:2] in flagged for row in verdicts if not row.label]
     assert np.mean(faulty) > 2 * np.mean(sound)
 
 

@@ -83,7 +83,8 @@ def test_the_compaction_report_covers_every_day(spark, awkward_dir):
     assert not report.where("files_before > 1").isEmpty()
     expected = """
         SELECT event_ts::DATE AS event_day, count(*) AS readings,
-            count(DISTINCT device_id) AS devices, min(event_ts) AS first_ts, max(event_ts) AS last_ts
+            count(DISTINCT device_id) AS devices,
+            min(event_ts) AS first_ts, max(event_ts) AS last_ts
         FROM sensor_readings GROUP BY ALL"""
     assert_matches_sql(report.drop("files_before", "files_after"), expected, awkward_dir)
 
@@ -96,7 +97,7 @@ def test_a_rolled_back_table_accepts_appends(spark, workspace):
     assert_same_rows(table.read(), [OLD, OLD, NEW])
 
 
-def test_expiry_counts_each_reading_once_through_failures_and_late_rows(spark, workspace, monkeypatch):
+def test_expiry_counts_each_row_once_through_failures_and_late_rows(spark, workspace, monkeypatch):
     table = workspace.table_holding(frame(spark, [OLD, NEW, UNDATED]))
     summaries = workspace.versioned_table("summaries", maintenance.DAILY_SUMMARY, "event_day")
     kept = [("a", CUT_OFF, "raw", 1, 30.0), (None, None, "raw", 1, None)]

@@ -19,11 +19,12 @@ BASE = payload()
 BASE_TIME = datetime(2025, 3, 9, 2, 30, 0, 123456)
 BASE_READING = dict(zip(READING, ("sensor_1", BASE_TIME, 21.5, 55.25, 7)))
 HALF_PAST_TWO = datetime(2025, 3, 9, 2, 30)
+HUGE_INTEGER = "-12345678901234567890123456789012345678901234"
 
 ACCEPTED_VALUES = {
     "device_id": {
         "42": "42",
-        "-12345678901234567890123456789012345678901234": "-12345678901234567890123456789012345678901234",
+        HUGE_INTEGER: HUGE_INTEGER,
         "1.0": "1.0",
         "null": "null",
         "true": "true",
@@ -70,7 +71,8 @@ ACCEPTED_VALUES = {
     },
 }
 BAD_TIMESTAMPS = [
-    *("null", "1741487400", "true", '""', '"2025-03-09"', '"2025-03-09 02:30:00"', '"2025-03-09T02"'),
+    *("null", "1741487400", "true", '""'),
+    *('"2025-03-09"', '"2025-03-09 02:30:00"', '"2025-03-09T02"'),
     *('"2025-02-29T00:00:00"', '"2025-04-31T00:00:00"', '"2025-03-09T24:00:00"'),
     *('"2025-03-09T02:30:60"', '"2025-03-09T02:30:00 "', '"2025-03-09T02:30:00\\n"'),
     *('"2025-03-09T02:30+07"', '"2025-03-09T02:30+18:01"', '"2025-03-09T02:30[Europe/Oslo]"'),
@@ -80,7 +82,8 @@ MALFORMED = [
     *(None, b"", b" ", b"null", b"7", b'""', b"[]", b"[" + BASE + b"]", BASE[:-1], b"tx> " + BASE),
     *(BASE.replace(b'"', b"'"), BASE[:-1] + b",}", BASE[:-1] + b"/**/}", b"\xef\xbb\xbf" + BASE),
     *(payload(temperature=text) for text in ("NaN", "-Infinity", "021.5", "+1", ".5", "5.")),
-    *(payload(device_id='"a\tb"'), payload(note='"\\x"'), payload(note='"a\t'), payload(note="[1,]")),
+    *(payload(device_id='"a\tb"'), payload(note='"\\x"')),
+    *(payload(note='"a\t'), payload(note="[1,]")),
 ]
 
 
@@ -116,7 +119,10 @@ def test_layout_extra_fields_and_trailing_text_do_not_matter(spark):
         BASE + payload(record_id="8"),
         payload(battery="90"),
         payload(Temperature="1", data='{"humidity": 2}', _corrupt_record="3"),
+        payload(_misfit="3"),
         b'{"record_id": 99, "timestamp": null, ' + BASE[1:],
+        b'{"temperature": 99.5, ' + payload(temperature='"21.5"')[1:],
+        b'{"humidity": [{"record_id": 8}], ' + BASE[1:],
         BASE.replace(b"device_id", b"device\\u005fid"),
     ]
     assert_same_rows(parse(spark, variants), map(accepted_row, range(len(variants))))
@@ -126,7 +132,10 @@ def test_the_first_fault_names_the_reason(spark):
     cases = [
         *((text, "malformed_json") for text in MALFORMED),
         *((payload(timestamp=text, humidity=None), "bad_timestamp") for text in BAD_TIMESTAMPS),
-        *((payload(**dict.fromkeys(WIRE_FIELDS[n:])), f"missing_{name}") for n, name in enumerate(WIRE_FIELDS)),
+        *(
+            (payload(**dict.fromkeys(list(WIRE_FIELDS)[n:])), f"missing_{name}")
+            for n, name in enumerate(WIRE_FIELDS)
+        ),
         (BASE.replace(b"device_id", b"Device_ID"), "missing_device_id"),
         (b'{"data": ' + BASE + b"}", "missing_device_id"),
     ]
@@ -157,7 +166,8 @@ def test_invalid_bytes_are_replaced_like_python_does(spark):
 def test_randomly_damaged_messages_match_a_plain_python_parser(spark):
     rng = random.Random(0)
     seeds = [BASE] * 30 + [payload(battery="9")] * 10
-    seeds += [payload(**{field: text}) for field, cases in ACCEPTED_VALUES.items() for text in cases]
+    for field, cases in ACCEPTED_VALUES.items():
+        seeds += [payload(**{field: text}) for text in cases]
     payloads = []
     for _ in range(30_000):
         damaged = bytearray(rng.choice(seeds))

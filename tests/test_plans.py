@@ -5,10 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from sensorlake.operators import quality, series, smoothing
+from sensorlake.operators import audit, parsing, quality, selection, series, slicing, smoothing
 from sensorlake.operators.joins import join_on
 from sensorlake.operators.ordered import SLICE, OrderedGroups
 from sensorlake.plans import jobs, messages, reports
+from sensorlake.sources.datasets import READINGS
+from sensorlake.sources.scratch import materialize
+from tests.builders import at, frame, log_of, payload, payload_of
+from tests.compare import assert_same_rows
 
 # The JVM never compiles a longer method, and interpreting it is ten times slower.
 LARGEST_COMPILED_METHOD = 8_000
@@ -60,12 +64,17 @@ def readings_with_a_flood(spark, flood_time):
     )
 
 
-def test_parsing_reads_each_message_once_without_a_shuffle_or_python(spark, awkward_dir, plan_of):
+def test_parsing_runs_each_reader_once_without_a_shuffle_or_python(spark, awkward_dir, plan_of):
     plan = plan_of(messages.drop_invalid(spark, awkward_dir))
-    assert plan.count("from_json(") == 1
+    assert re.findall(r"from_json\((Map|Struct)", plan) == ["Map", "Struct"]
     assert "Exchange" not in plan and "Python" not in plan
 
 
+def test_only_a_message_with_an_odd_value_is_read_a_second_time(spark):
+    log = log_of(spark, [payload(), payload(firmware='"2.4"'), payload(humidity='"55"')])
+    assert_same_rows(parsing.with_fields(log).dropna(subset="tokens").select("log_offset"), [(2,)])
+
+
 @pytest.mark.parametrize("job", MESSAGE_JOBS)
 def test_generated_parsing_code_can_be_compiled(spark, awkward_dir, configure, plan_of, job):
     configure({"spark.sql.adaptive.enabled": False})
@@ -84,7 +93,22 @@ def test_scans_read_only_the_columns_and_rows_that_are_needed(spark, awkward_dir
 
 @pytest.mark.parametrize("operator", WINDOWED)
 def test_windows_over_ordinary_devices_shuffle_once(spark, plan_of, operator):
-    assert plan_of(operator(readings_with_a_flood(spark, "id"))).count("Exchange") == 1
+    result = operator(materialize(readings_with_a_flood(spark, "id")))
+    result.collect()
+    executed, _ = plan_of(result).split("== Initial Plan ==")
+    assert executed.count("Exchange") == 1
+
+
+def test_reconciling_skips_the_days_that_the_log_does_not_touch(spark, awkward_dir, plan_of):
+    log = log_of(spark, [payload_of("a", at(days=days)) for days in (0, 1, 3)])
+    plan = plan_of(audit.reconcile(log, READINGS.read(spark, awkward_dir)), "formatted")
+    skipped = "LessThan(event_ts,2025-03-11T00:00),GreaterThanOrEqual(event_ts,2025-03-12T00:00)"
+    assert skipped in plan
+
+
+def test_the_filter_on_days_keeps_every_day_however_scattered(spark):
+    readings = frame(spark, [("a", at(days=n**2, hours=n), None, None, None) for n in range(100)])
+    assert readings.where(selection.covering_days_of(readings)).count() == 100
 
 
 def test_a_flooding_device_is_spread_evenly_and_in_order(spark, tiny_slices):
@@ -105,6 +129,16 @@ def test_a_flooding_device_is_spread_evenly_and_in_order(spark, tiny_slices):
     assert bounds == sorted(bounds)
 
 
+def test_the_thousands_of_slices_of_a_large_cluster_give_the_same_rows(
+    spark, tiny_slices, monkeypatch
+):
+    readings = readings_with_a_flood(spark, "id * 7919 % 60000")
+    expected = quality.counter_restarts(readings).collect()
+    monkeypatch.setattr(slicing, "SLICES_PER_TASK", slicing.MAX_SLICES)
+    assert len(OrderedGroups.of(readings, ["device_id"], ["event_ts"]).slicing.levels) > 10
+    assert_same_rows(quality.counter_restarts(readings), expected)
+
+
 def test_a_flood_at_one_instant_is_aggregated_before_it_is_shuffled(spark, tiny_slices, plan_of):
     plan = plan_of(series.rolling_temperature(readings_with_a_flood(spark, "0")))
     assert "partial_max(temperature" in plan

@@ -22,8 +22,9 @@ def test_rounding_goes_by_the_exact_binary_value(spark):
     values = [math.nextafter(half, towards) for half in halves for towards in (half, -1e9, 1e9)]
     values += [rng.uniform(-1, 1) * 10 ** rng.randrange(-5, 19) for _ in range(5_000)]
     rounded = formatting.round_to_hundredths(F.col("value"))
-    result = frame(spark, zip(values), {"value": "double"}).select("value", rounded.alias("rounded"))
-    for value, number, text in result.select("*", formatting.hundredths_text(F.col("rounded"))).collect():
+    result = frame(spark, zip(values), {"value": "double"}).withColumn("rounded", rounded)
+    written = result.withColumn("text", formatting.hundredths_text(F.col("rounded")))
+    for value, number, text in written.collect():
         assert number == round(value, 2)
         assert text == f"{value:z.2f}".removesuffix("0")
 
@@ -54,14 +55,16 @@ def test_sample_messages_are_what_json_dumps_writes(spark):
 
 
 def test_a_republished_table_parses_back_to_itself(spark, awkward_dir):
-    complete = [row for row in READINGS.read(spark, awkward_dir).collect() if None not in tuple(row)]
+    stored = READINGS.read(spark, awkward_dir).collect()
+    complete = [row for row in stored if None not in tuple(row)]
     republished = ingest.republish_table(spark, awkward_dir)
     found = republished.select(*READING).collect()
     assert sorted(map(repr, found)) == sorted(map(repr, complete))
-    assert_same_rows(ingest.encode_json(spark, awkward_dir), republished.select("message").collect())
+    messages = republished.select("message").collect()
+    assert_same_rows(ingest.encode_json(spark, awkward_dir), messages)
     for row in republished.collect():
         fields = json.loads(row.message, parse_constant=int)
-        assert tuple(fields) == WIRE_FIELDS
+        assert list(fields) == list(WIRE_FIELDS)
         assert fields["timestamp"] == row.timestamp_text == row.event_ts.isoformat()
 
 

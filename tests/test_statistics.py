@@ -73,7 +73,8 @@ def shifts_in_python(days, depth=1):
 
     if len(days) >= 6:
         cut = min(range(3, len(days) - 2), key=cost)
-        before, after = (statistics.mean(mean for _, mean in side) for side in (days[:cut], days[cut:]))
+        before = statistics.mean(mean for _, mean in days[:cut])
+        after = statistics.mean(mean for _, mean in days[cut:])
         if abs(after - before) > 2:
             yield days[cut][0], depth, before, after
             yield from shifts_in_python(days[:cut], depth + 1)
@@ -87,8 +88,8 @@ def test_level_shifts_equal_trying_every_cut(spark, data_dir):
         for time, temperature in readings:
             if 15 <= temperature <= 35:
                 by_day[time.date()].append(temperature)
-        days = sorted((day, statistics.mean(each)) for day, each in by_day.items() if len(each) >= 10)
-        expected += [(device, *shift) for shift in shifts_in_python(days)]
+        days = [(day, statistics.mean(each)) for day, each in by_day.items() if len(each) >= 10]
+        expected += [(device, *shift) for shift in shifts_in_python(sorted(days))]
     assert_same_rows(reports.level_shifts(spark, data_dir), expected)
 
 
@@ -147,7 +148,8 @@ def test_correlated_pairs_among_twins_gaps_and_constant_devices(spark, monkeypat
         for bucket, value in enumerate(weather[site])
         if rng.random() < 0.9
     ]
-    rows += [(None, START, 20.0, None, None), ("d1", None, 20.0, None, None), ("d1", at(days=-20_200), 20.0, None, None)]
+    odd_origins = [(None, START), ("d1", None), ("d1", at(days=-20_200))]
+    rows += [(*origin, 20.0, None, None) for origin in odd_origins]
     assert correlation.choose_hashing(622, 0.85).bits > 0
     readings = frame(spark, rows)
     assert_finds_the_correlated_pairs(correlation.correlated_pairs(readings), readings)
@@ -159,6 +161,11 @@ def test_work_per_device_grows_far_more_slowly_than_the_fleet():
     assert large.signatures < 10 * small.signatures
 
 
+def test_a_fleet_that_shares_a_daily_cycle_gets_longer_signatures():
+    unrelated, alike = (correlation.choose_hashing(10**7, 0.92, usual) for usual in (0.0, 0.6))
+    assert alike.bits > 1.5 * unrelated.bits
+
+
 def test_distinct_counts_are_close_and_ignore_repeats(spark):
     readings = spark.range(300_000).selectExpr(
         "if(id = 0, '', string(id % 90001)) AS device_id",
@@ -169,7 +176,8 @@ def test_distinct_counts_are_close_and_ignore_repeats(spark):
     for day, rows in ((START.date(), 149_999), (at(days=1).date(), 150_000), (None, 299_999)):
         assert once[day] == (rows, pytest.approx(90_001, rel=0.05), pytest.approx(rows, rel=0.05))
     twice = sketches.distinct_by_day(readings.union(readings).repartition(5))
-    assert_same_rows(twice, [(day, 2 * rows, *estimates) for day, (rows, *estimates) in once.items()])
+    doubled = [(day, 2 * rows, *estimates) for day, (rows, *estimates) in once.items()]
+    assert_same_rows(twice, doubled)
 
 
 def test_distinct_counts_of_small_days_are_exact(spark, awkward_dir):
@@ -178,10 +186,11 @@ def test_distinct_counts_of_small_days_are_exact(spark, awkward_dir):
         if None not in (device, time, record_id):
             for day in (time.date(), None):
                 identities[day].append((device, time, record_id))
-    assert_same_rows(
-        reports.approx_distinct_by_day(spark, awkward_dir),
-        [(day, len(rows), len({row[0] for row in rows}), len(set(rows))) for day, rows in identities.items()],
-    )
+    expected = [
+        (day, len(rows), len({row[0] for row in rows}), len(set(rows)))
+        for day, rows in identities.items()
+    ]
+    assert_same_rows(reports.approx_distinct_by_day(spark, awkward_dir), expected)
 
 
 def test_quantiles_are_within_their_rank_error(spark, data_dir):

@@ -96,19 +96,35 @@ def test_a_failure_between_the_two_tables_duplicates_nothing(workspace, feed, mo
     assert_same_rows(rejects.read(), [(1, at(), b"\xff", "malformed_json")])
 
 
-def test_a_redone_batch_is_folded_in_once_and_late_readings_still_count(workspace, feed, monkeypatch):
+def test_a_redone_batch_is_folded_in_once_and_late_readings_count(workspace, feed, monkeypatch):
     hourly = windows.tumbling_windows()
     table = workspace.table_for(hourly, "hourly")
     log = feed.send(on_time("a", 2, 20.0), on_time("a", 50, 25.0))
     with die_after(monkeypatch, table, "replace"):
         hourly.start(readings_of(log), table, workspace.checkpoint()).awaitTermination()
-    hourly.start(readings_of(feed.send(on_time("a", 2.5, 22.0))), table, workspace.checkpoint()).awaitTermination()
+    log = feed.send(on_time("a", 2.5, 22.0))
+    hourly.start(readings_of(log), table, workspace.checkpoint()).awaitTermination()
     assert_same_rows(
         table.scan().select("window_start", "readings", "avg_temperature", "version"),
         [(at(hours=2), 2, 21.0, 2), (at(hours=50), 1, 25.0, 1)],
     )
 
 
+def test_the_first_and_last_possible_years_do_not_stop_a_stream(workspace, feed):
+    sliding = windows.sliding_windows()
+    figures, deliveries = workspace.table_for(sliding, "sliding"), workspace.versioned_table()
+    times = ('"0000-01-01T00:00"', '"9999-12-31T23:59"')
+    for _ in range(2):
+        log = feed.send(*((at(), payload(timestamp=time)) for time in times))
+        sliding.start(readings_of(log), figures, workspace.checkpoint("fold")).awaitTermination()
+        ingest.start_merge(log, deliveries, workspace.checkpoint("merge")).awaitTermination()
+    assert_same_rows(deliveries.read().selectExpr("year(event_ts)"), [(0,), (9999,)])
+    assert_same_rows(
+        figures.read().selectExpr("year(window_start)", "readings"),
+        [(year, 2) for year in (-1, -1, 0, 9999, 9999, 9999)],
+    )
+
+
 def test_a_running_average_survives_a_redone_batch(workspace, feed, monkeypatch):
     table = workspace.versioned_table("averages", devices.RUNNING_AVERAGE, day_of=None)
 
@@ -140,7 +156,8 @@ def test_readings_after_the_grace_period_go_to_the_side_table(workspace, feed):
     late = workspace.versioned_table("late", windows.LATE_READING, "logged_at")
     for arrival, temperature in ((at(minutes=15), 20.0), (at(minutes=15, microseconds=1), 30.0)):
         log = feed.send((arrival, payload_of("a", at(minutes=4), temperature)))
-        windows.start_windows_with_grace(log, table, late, workspace.checkpoint()).awaitTermination()
+        query = windows.start_windows_with_grace(log, table, late, workspace.checkpoint())
+        query.awaitTermination()
     assert_same_rows(table.read().drop("temperatures"), [(at(), 1, 1, 20.0)])
     assert_same_rows(late.read().select("log_offset", "temperature"), [(1, 30.0)])
 
@@ -149,7 +166,8 @@ def test_metrics_and_readings_come_from_one_job(workspace, feed):
     table, figures = workspace.versioned_table(), workspace.table_for(metrics.ingest_metrics(), "m")
     for messages in ([(at(), None)], [(at(minutes=4), payload())] * 3):
         log = feed.send(*messages)
-        metrics.start_ingest_with_metrics(log, table, figures, workspace.checkpoint()).awaitTermination()
+        query = metrics.start_ingest_with_metrics(log, table, figures, workspace.checkpoint())
+        query.awaitTermination()
     assert table.read().count() == 3
     assert_same_rows(
         figures.read(),
@@ -167,7 +185,8 @@ def test_a_silence_is_reported_before_the_device_returns(workspace, feed):
         ([on_time("a", 3), on_time("a", -30)], [("a", at(hours=-30), at())]),
     ]
     for messages, silences in steps:
-        silence.start_silence_watch(feed.send(*messages), gaps, workspace.checkpoint()).awaitTermination()
+        log = feed.send(*messages)
+        silence.start_silence_watch(log, gaps, workspace.checkpoint()).awaitTermination()
         assert_same_rows(silence.read_silences(gaps), silences)
 
 
@@ -176,11 +195,15 @@ def test_a_heat_episode_stays_open_across_restarts(workspace, feed):
     steps = [
         ({0: 30.0, 1: 31.0}, [(1, at(hours=1), None, 1, 31.0)]),
         ({2: 33.0, 3: 28.0}, [(1, at(hours=1), None, 3, 33.0)]),
-        ({4: 27.0, 5: 30.5}, [(1, at(hours=1), at(hours=4), 3, 33.0), (5, at(hours=5), None, 1, 30.5)]),
+        (
+            {4: 27.0, 5: 30.5},
+            [(1, at(hours=1), at(hours=4), 3, 33.0), (5, at(hours=5), None, 1, 30.5)],
+        ),
     ]
     for temperatures, episodes in steps:
         log = feed.send(*(on_time("a", *reading) for reading in temperatures.items()))
-        alerts.start_heat_episodes(readings_of(log), table, workspace.checkpoint()).awaitTermination()
+        query = alerts.start_heat_episodes(readings_of(log), table, workspace.checkpoint())
+        query.awaitTermination()
         assert_same_rows(table.read().drop("device_id"), episodes)
 
 
@@ -197,7 +220,7 @@ def test_batch_boundaries_do_not_matter(spark, workspace, awkward_dir, tiny_slic
     for log in workspace.deliver(MESSAGES.read(spark, awkward_dir), "log_offset", portions=5):
         for query in (
             silence.start_silence_watch(log, gaps, workspace.checkpoint("gaps")),
-            alerts.start_heat_episodes(readings_of(log), episodes, workspace.checkpoint("episodes")),
+            alerts.start_heat_episodes(readings_of(log), episodes, workspace.checkpoint("heat")),
             ingest.start_merge(log, deliveries, workspace.checkpoint("deliveries")),
         ):
             query.awaitTermination()
@@ -212,7 +235,8 @@ def test_batch_boundaries_do_not_matter(spark, workspace, awkward_dir, tiny_slic
 def assert_busiest_within_bounds(result, counts):
     total = counts.total()
     reported = {row.device_id: row for row in result.collect()}
-    assert {device for device, count in counts.items() if count >= 0.0025 * total} <= reported.keys()
+    busy = {device for device, count in counts.items() if count >= 0.0025 * total}
+    assert busy <= reported.keys()
     for device, row in reported.items():
         assert counts[device] >= 0.002 * total
         assert abs(row.approx_readings - counts[device]) <= 0.0005 * total

@@ -68,8 +68,8 @@ def test_writes_that_would_hide_rows_are_refused(spark, workspace):
 
 def test_a_batch_is_committed_once(spark, workspace):
     table = workspace.versioned_table()
-    for batch in (BatchId("x", 0), BatchId("x", 0), BatchId("y", 0), BatchId("x", 1), BatchId("x", 0)):
-        table.append(frame(spark, [SUNDAY]), batch)
+    for writer, number in (("x", 0), ("x", 0), ("y", 0), ("x", 1), ("x", 0)):
+        table.append(frame(spark, [SUNDAY]), BatchId(writer, number))
     assert table.read().count() == table.head().version == 3
 
 
