@@ -18,6 +18,9 @@ from sensorlake.sources.versioned import VersionedTable
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
+# How a job's option is read, by the type of its default.
+_READERS = {int: int, date: date.fromisoformat}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A result is shown, or written whole to the folder `--output`."""
@@ -121,19 +124,19 @@ def add_column(spark: SparkSession, options: Namespace) -> None:
 
 
 def reprocess(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Move quarantined messages with a repairable timestamp to the readings."""
-    table = _versioned(spark, options)
-    return quarantine.reprocess(options.deployment.quarantine_table(spark), table)
+    """Win back quarantined messages with a repairable timestamp; list all repairs so far."""
+    table, deployment = _versioned(spark, options), options.deployment
+    rejected = deployment.quarantine_table(spark)
+    repairs = deployment.open_table(spark, f"{deployment.table}_repairs", quarantine.REPAIR)
+    quarantine.reprocess(rejected, table, repairs)
+    return repairs.read()
 
 
 def run(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a ready-made job on a folder of datasets."""
     job = plans.jobs()[options.job]
-    if options.store is None:
-        return job(spark, options.data_dir)
-    if "store" not in inspect.signature(job).parameters:
-        raise DeploymentError(f"{options.job} keeps nothing between runs, so it takes no --store")
-    return job(spark, options.data_dir, store=options.store)
+    given = {name: getattr(options, name) for name in _optional_parameters(job)}
+    return job(spark, options.data_dir, **given)
 
 
 def _parser() -> ArgumentParser:
@@ -166,14 +169,31 @@ def _parser() -> ArgumentParser:
     add(rollback).add_argument("version", type=int)
     add(add_column).add_argument("field")
     add(reprocess)
-    running = add(run, deployed=False)
-    running.add_argument("job", choices=plans.jobs(), metavar="job")
-    running.add_argument("data_dir")
-    running.add_argument("--store", metavar="FOLDER", help="keep tables and progress there")
+    _add_jobs(add(run, deployed=False))
     commands.add_parser("jobs", help="List the ready-made jobs.").set_defaults(command=None)
     return parser
 
 
+def _add_jobs(parser: ArgumentParser) -> None:
+    """One subcommand per job, with an option for each of its optional parameters."""
+    jobs = parser.add_subparsers(required=True, dest="job", metavar="JOB")
+    for name, job in plans.jobs().items():
+        subparser = jobs.add_parser(name, description=inspect.getdoc(job))
+        subparser.add_argument("data_dir", help="the folder of datasets")
+        for option, default in _optional_parameters(job).items():
+            subparser.add_argument(
+                "--" + option.replace("_", "-"),
+                type=_READERS.get(type(default), str),
+                default=default,
+                help="default: %(default)s",
+            )
+
+
+def _optional_parameters(job: Callable) -> dict[str, object]:
+    parameters = inspect.signature(job).parameters.values()
+    return {each.name: each.default for each in parameters if each.default is not each.empty}
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 

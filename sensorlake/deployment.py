@@ -117,7 +117,9 @@ class Deployment:
             raise DeploymentError("the settings name no quarantine table")
         return self.open_table(spark, self.quarantine, REJECTED_MESSAGE, "logged_at")
 
-    def open_table(self, spark: SparkSession, name: str, schema: Schema, day_of: str) -> Table:
+    def open_table(
+        self, spark: SparkSession, name: str, schema: Schema, day_of: str | None = None
+    ) -> Table:
         """A table in the deployment's namespace and format, created unless it exists."""
         if self.table_format == VERSIONED:
             return VersionedTable(spark, self.namespace, name, schema, day_of).create()

@@ -1,10 +1,9 @@
 """Learn each device's normal behaviour without labels, and report stretches that depart from it.
 
-Spark describes every hour of a device by a few figures. From the hours of one quarter of the
-year, at most 2,208, a task learns the device's daily cycle and how the figures vary together
-around it, refitting without the hours that fit worst. An hour is unusual if its Mahalanobis
-distance is large, even when each figure alone looks normal: for instance when the humidity
-doesn't fall as the temperature rises.
+From a device's `hourly_figures` of one quarter of the year, a task learns its daily cycle and how
+the figures vary together around it, refitting without the hours that fit worst. An hour is unusual
+if its Mahalanobis distance is large, even when each figure alone looks normal: for instance when
+the humidity doesn't fall as the temperature rises.
 """
 
 import math
@@ -15,23 +14,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.functions.clock import HOUR, interval, period_start
-from sensorlake.functions.measures import finite
+from sensorlake.functions.clock import HOUR, interval
+from sensorlake.learning.hours import hourly_figures
 from sensorlake.operators.ordered import run_number
-from sensorlake.operators.selection import attributable
 from sensorlake.schema import ddl
 
-# The figures of an hour, each with the least variation that is worth noticing in it: the mean
-# temperature and humidity, and logarithms of the temperature's range, the number of readings
-# and the pause before the hour.
-RESOLUTION = {"temperature": 0.2, "humidity": 0.5, "swing": 0.2, "traffic": 0.2, "pause": 0.2}
+# The figures of an hour, each with the least variation that is worth noticing in it.
+FIGURES = {
+    "temperature": ("temperature", 0.2),
+    "humidity": ("humidity", 0.5),
+    "swing": ("log1p(swing)", 0.1),
+    "stuck": ("double(swing = 0)", 0.2),
+    "lost": ("cbrt(lost / readings)", 0.15),
+    "traffic": ("ln(readings)", 0.2),
+    "pause": ("log1p(pause)", 0.2),
+}
 
 _HARMONICS = 3
 _REFITS = 3
 # An hour whose distance is above this isn't learned from: about 1 normal hour in 1,000.
 _LEARNING_LIMIT = 4.5
-# Figures are cut off here, where they are as unusual as can be and their squares still fit.
-_LARGEST_FIGURE = 1e5
 _DEVIATIONS_PER_MAD = 1.4826
 
 _HOUR = {"device_id": "string", "hour_start": "timestamp_ntz", "readings": "bigint"}
@@ -40,15 +42,17 @@ _SCORED_HOUR = {**_HOUR, "score": "double", "cause": "string"}
 
 def unusual_stretches(
     readings: DataFrame,
-    threshold: float = 6.0,
+    threshold: float = 4.5,
+    min_score: float = 9.0,
+    max_break: timedelta = 3 * HOUR,
     min_hours: int = 48,
-    max_break: timedelta = HOUR,
 ) -> DataFrame:
     """One row per stretch of hours that lie over `threshold` deviations from normal.
 
-    Unusual hours at most `max_break` apart form one stretch, from `start_ts` up to `end_ts`.
-    `cause` names the figure that adds most to the stretch's `peak_score`. A device with fewer
-    than `min_hours` hours of readings in a quarter has no normal there and isn't judged.
+    Unusual hours at most `max_break` apart form one stretch, from `start_ts` up to `end_ts`. It is
+    reported if their joint `score` exceeds `min_score`, so one lost value is not. `cause` names the
+    figure that departs most in the worst hour. A device with fewer than `min_hours` hours of
+    readings in a quarter has no normal there and isn't judged.
     """
     in_order = Window.partitionBy("device_id").orderBy("hour_start")
     hour_end = F.col("hour_start") + interval(HOUR)
@@ -63,9 +67,10 @@ def unusual_stretches(
             F.max(hour_end).alias("end_ts"),
             F.count("*").alias("unusual_hours"),
             F.sum("readings").alias("readings"),
-            F.max("score").alias("peak_score"),
+            F.sqrt(F.sum(F.col("score") ** 2)).alias("score"),
             F.max(F.struct("score", "cause")).cause.alias("cause"),
         )
+        .where(F.col("score") > min_score)
         .drop("stretch")
     )
 
@@ -75,47 +80,24 @@ def score_hours(readings: DataFrame, min_hours: int = 48) -> DataFrame:
 
     def score(hours: pa.Table) -> pa.Table:
         hours = hours.sort_by("hour_start")
-        distance, cause = _distances(_figures_of(hours), hours["hour"].to_numpy())
+        figures = np.column_stack([hours[name].to_numpy() for name in FIGURES])
+        distance, cause = _distances(figures, hours["hour"].to_numpy())
         columns = [*(hours[name] for name in _HOUR), distance, cause]
         scored = pa.table(columns, names=list(_SCORED_HOUR))
         return scored if len(hours) >= min_hours else scored.slice(length=0)
 
-    hours = _hourly_figures(readings).withColumn("quarter", F.trunc("day", "quarter"))
-    return hours.groupBy("device_id", "quarter").applyInArrow(score, ddl(_SCORED_HOUR))
-
-
-def _hourly_figures(readings: DataFrame) -> DataFrame:
-    temperature = finite("temperature")
+    figures = (f"{formula} AS {name}" for name, (formula, _) in FIGURES.items())
     return (
-        attributable(readings)
-        .groupBy("device_id", period_start("event_ts", HOUR).alias("hour_start"))
-        .agg(
-            F.count("*").alias("readings"),
-            F.avg(temperature).alias("temperature"),
-            F.avg(finite("humidity")).alias("humidity"),
-            F.log1p(F.max(temperature) - F.min(temperature)).alias("swing"),
-            F.log(F.count("*")).alias("traffic"),
-            F.min("event_ts").alias("first_ts"),
-            F.max("event_ts").alias("last_ts"),
-        )
-        .withColumns({"day": F.col("hour_start").cast("date"), "hour": F.hour("hour_start")})
+        hourly_figures(readings)
+        .selectExpr(*_HOUR, "quarter", "hour(hour_start) AS hour", *figures)
+        .groupBy("device_id", "quarter")
+        .applyInArrow(score, ddl(_SCORED_HOUR))
     )
 
 
-def _figures_of(hours: pa.Table) -> np.ndarray:
-    """A row for each of the sorted hours and a column per figure, with NaN for unknown ones."""
-    pauses = hours["first_ts"].to_numpy()[1:] - hours["last_ts"].to_numpy()[:-1]
-    hours = hours.append_column("pause", [np.r_[np.nan, np.log1p(pauses / np.timedelta64(HOUR))]])
-    figures = np.column_stack([hours[name].to_numpy() for name in RESOLUTION])
-    return figures.clip(-_LARGEST_FIGURE, _LARGEST_FIGURE)
-
-
 def _distances(figures: np.ndarray, hour: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fit one device's hours; give each hour's distance and the figure that adds most to it.
-
-    The Cholesky factor judges each figure given those before it: humidity given temperature.
-    """
-    resolution = np.array(list(RESOLUTION.values()))
+    """Fit one device's hours; give each hour's distance and the figure that adds most to it."""
+    resolution = np.array([least for _, least in FIGURES.values()])
     known = ~np.isnan(figures)
     medians = [np.median(each[has]) if has.any() else 0.0 for each, has in zip(figures.T, known.T)]
     values = np.where(known, figures - medians, 0.0)
@@ -129,6 +111,16 @@ def _distances(figures: np.ndarray, hour: np.ndarray) -> tuple[np.ndarray, np.nd
         usual = cycle @ np.linalg.lstsq(cycle[normal], values[normal], rcond=1e-3)[0]
         residuals = np.where(known, values - usual, 0.0)
         covariance = residuals[normal].T @ residuals[normal] / normal.sum() + np.diag(resolution**2)
-        surprises = np.linalg.solve(np.linalg.cholesky(covariance), residuals.T)
-        distance = np.linalg.norm(surprises, axis=0)
-    return distance, np.array(list(RESOLUTION))[np.abs(surprises).argmax(axis=0)]
+        surprises = _surprises(residuals, known, covariance)
+        distance = np.linalg.norm(surprises, axis=1)
+    return distance, np.array(list(FIGURES))[np.abs(surprises).argmax(axis=1)]
+
+
+def _surprises(residuals: np.ndarray, known: np.ndarray, covariance: np.ndarray) -> np.ndarray:
+    """Each figure's deviations from what those before it predict; none for an unknown figure."""
+    factor = np.linalg.cholesky(covariance)
+    surprises = np.zeros_like(residuals)
+    for figure, weights in enumerate(factor):
+        unexplained = residuals[:, figure] - surprises @ weights
+        surprises[:, figure] = known[:, figure] * unexplained / weights[figure]
+    return surprises

@@ -7,16 +7,16 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.clock import event_day
-from sensorlake.functions.measures import fails, humidity_in_range, temperature_in_range
-from sensorlake.operators.selection import attributable
+from sensorlake.learning.hours import hourly_figures
 from sensorlake.sources.scratch import cached, materialize
 
 # Each symptom lies between 0 and 1 and rises with a kind of fault.
-SYMPTOMS = ("implausible_temperature", "implausible_humidity", "stuck", "spiky")
+SYMPTOMS = ("dropouts", "extreme", "stuck", "noisy", "spiky")
 
 _KEY = ["device_id", "event_day"]
 _REGULARIZATION = 0.01
+# The air seldom warms or cools by this many degrees within two hours.
+_LARGE_SWING = 5.0
 
 
 def score_faulty_days(readings: DataFrame, reports: DataFrame, train_before: date) -> DataFrame:
@@ -38,36 +38,24 @@ def latest_verdicts(reports: DataFrame) -> DataFrame:
 
 def daily_symptoms(readings: DataFrame) -> DataFrame:
     """Per device and day, its number of `readings` and the `SYMPTOMS` that they show."""
-    values = (
-        attributable(readings)
-        .groupBy("device_id", event_day(), "temperature")
+    swing = F.when(F.zeroifnull("pause") <= 1, F.col("swing"))
+
+    def share_of_hours(test: Column) -> Column:
+        """One such hour is chance, so it doesn't count."""
+        return F.sqrt(F.greatest(F.count_if(test) - 1, F.lit(0)) / F.count("*"))
+
+    return (
+        hourly_figures(readings)
+        .groupBy("device_id", "quarter", F.col("hour_start").cast("date").alias("event_day"))
         .agg(
-            F.count("*").alias("rows"),
-            F.count_if(fails(humidity_in_range())).alias("odd_humidities"),
-            (F.min("event_ts") < F.max("event_ts")).alias("recurs"),
+            F.sum("readings").alias("readings"),
+            share_of_hours(F.col("lost") > 0.1 * F.col("readings")).alias("dropouts"),
+            F.cbrt(F.sum("extreme") / F.sum("readings")).alias("extreme"),
+            share_of_hours(F.col("swing") == 0).alias("stuck"),
+            share_of_hours(swing > _LARGE_SWING).alias("noisy"),
+            F.zeroifnull(F.max(swing / (swing + _LARGE_SWING))).alias("spiky"),
         )
-    )
-    rows, plausible = F.col("rows"), temperature_in_range()
-    temperature = F.when(plausible, F.col("temperature"))
-
-    def root_share(count: Column) -> Column:
-        return F.sqrt(F.zeroifnull(count) / F.sum(rows))
-
-    def mean(value: Column) -> Column:
-        return F.sum(rows * value) / F.sum(F.when(plausible, rows))
-
-    # A value that recurs twice or so is chance; one that fills much of the day is a stuck sensor.
-    repeats = F.max(F.when(plausible & F.col("recurs"), rows - 2))
-    # A spike makes the greatest deviation large against the typical one.
-    level = mean(temperature)
-    typical = F.sqrt(F.greatest(mean(temperature**2) - level**2, F.lit(0.0)))
-    greatest = F.greatest(F.max(temperature) - level, level - F.min(temperature))
-    return values.groupBy(*_KEY).agg(
-        F.sum(rows).alias("readings"),
-        root_share(F.sum(F.when(fails(plausible), rows))).alias("implausible_temperature"),
-        root_share(F.sum("odd_humidities")).alias("implausible_humidity"),
-        root_share(repeats).alias("stuck"),
-        F.zeroifnull((greatest - typical) / (greatest + 1)).alias("spiky"),
+        .drop("quarter")
     )
 
 

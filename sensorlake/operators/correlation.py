@@ -12,10 +12,10 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 from numpy.typing import ArrayLike
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.functions.clock import HOUR, epoch_micros, micros, period_start
+from sensorlake.functions.clock import EPOCH, HOUR, period_start, periods_between, wall_clock
 from sensorlake.operators.joins import join_on
 from sensorlake.operators.selection import with_plausible_temperature
 from sensorlake.schema import ddl
@@ -80,6 +80,41 @@ def correlated_pairs(
     )
 
 
+def stand_in_estimates(
+    readings: DataFrame, pairs: DataFrame, bucket: timedelta = 3 * HOUR, max_buckets: int = 56
+) -> DataFrame:
+    """An `estimate` of each bucket mean that a device lacks and its closest partner has.
+
+    The `stand_in` is the partner in `correlated_pairs` with the highest correlation. Its mean is
+    converted by a straight line fitted to the buckets that both have, which removes any offset.
+    It stands in for at most `max_buckets` after the device's last own one.
+    """
+    both_ways = F.array(
+        F.struct(F.col("device_a").alias("device_id"), F.col("device_b").alias("stand_in")),
+        F.struct(F.col("device_b").alias("device_id"), F.col("device_a").alias("stand_in")),
+    )
+    partners = (
+        pairs.select(F.inline(both_ways), "correlation")
+        .groupBy("device_id")
+        .agg(F.max(F.struct("correlation", "stand_in")).stand_in.alias("stand_in"))
+    )
+    means = materialize(_bucket_means(readings, bucket))
+    theirs = means.withColumnsRenamed({"device_id": "stand_in", "mean": "their_mean"})
+    device = Window.partitionBy("device_id")
+    slope = F.regr_slope("mean", "their_mean").over(device)
+    intercept = F.regr_intercept("mean", "their_mean").over(device)
+    start = F.col("bucket_start")
+    last_own = F.max(F.when(F.isnotnull("mean"), start)).over(device.orderBy(start))
+    return (
+        join_on(partners, theirs, ["stand_in"])
+        .join(means, ["device_id", "bucket_start"], "left")
+        .withColumn("estimate", intercept + slope * F.col("their_mean"))
+        .withColumn("silent_for", periods_between(last_own, start, bucket))
+        .where(F.col("silent_for").between(1, max_buckets))
+        .select("device_id", "bucket_start", "stand_in", "estimate")
+    )
+
+
 def choose_hashing(devices: int, cosine: float, usual_cosines: ArrayLike = 0.0) -> Hashing:
     """The cheapest hashing that finds pairs of series with this cosine at `MISS_RATE`.
 
@@ -102,13 +137,20 @@ def choose_hashing(devices: int, cosine: float, usual_cosines: ArrayLike = 0.0)
     return min(Hashing(0, 1), *choices, key=tiles_per_device)
 
 
-def _centred_series(readings: DataFrame, bucket: timedelta, min_buckets: int) -> DataFrame:
-    """Per device with enough data, its bucket numbers and its means less their own mean."""
-    number = (epoch_micros(F.col("start")) / micros(bucket)).cast("bigint")
+def _bucket_means(readings: DataFrame, bucket: timedelta) -> DataFrame:
+    """A device has one row per bucket of the calendar at most, however much it sends."""
     return (
         with_plausible_temperature(readings)
-        .groupBy("device_id", period_start("event_ts", bucket).alias("start"))
+        .groupBy("device_id", period_start("event_ts", bucket).alias("bucket_start"))
         .agg(F.avg("temperature").alias("mean"))
+    )
+
+
+def _centred_series(readings: DataFrame, bucket: timedelta, min_buckets: int) -> DataFrame:
+    """Per device with enough data, its bucket numbers and its means less their own mean."""
+    number = periods_between(wall_clock(EPOCH), F.col("bucket_start"), bucket)
+    return (
+        _bucket_means(readings, bucket)
         .groupBy("device_id")
         .agg(
             F.sort_array(F.collect_list(F.struct(number.alias("bucket"), "mean"))).alias("series"),

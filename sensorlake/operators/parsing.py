@@ -8,7 +8,7 @@ the others are read a second time, as tokens, to which the lenient rules of `coe
 The expressions are large and never change, so each is built once per process.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -58,22 +58,19 @@ def with_fields(messages: DataFrame, optional_numbers: Sequence[str] = ()) -> Da
     time also get their `tokens`.
     """
     optional = tuple(optional_numbers)
-    typed = messages.withColumn("typed", _typed_fields(optional)).withColumn(
-        "unsettled", F.when(~_is_settled(), F.col("payload"))
-    )
     return (
-        with_tokens(typed, (*WIRE_FIELDS, *optional), payload="unsettled")
+        messages.withColumn("typed", _typed_fields(optional))
+        .withColumn("members", F.when(~_is_settled(), _members()))
+        .withColumn("tokens", _tokens_of_members((*WIRE_FIELDS, *optional)))
         .withColumn("fields", _typed_or_coerced(optional))
-        .drop("typed", "unsettled")
+        .drop("typed", "members")
     )
 
 
-def with_tokens(
-    messages: DataFrame, names: Sequence[str] = tuple(WIRE_FIELDS), payload: str = "payload"
-) -> DataFrame:
+def with_tokens(messages: DataFrame, names: Iterable[str] = WIRE_FIELDS) -> DataFrame:
     """Add `tokens`: the named top-level fields, or null if the payload isn't a JSON object."""
     return (
-        messages.withColumn("members", _members(payload))
+        messages.withColumn("members", _members())
         .withColumn("tokens", _tokens_of_members(tuple(names)))
         .drop("members")
     )
@@ -115,8 +112,8 @@ def _is_settled() -> Column:
 
 
 @cache
-def _members(payload: str) -> Column:
-    return tokens.object_members(F.col(payload))
+def _members() -> Column:
+    return tokens.object_members(F.col("payload"))
 
 
 @cache

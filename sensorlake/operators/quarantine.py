@@ -11,8 +11,11 @@ from sensorlake.functions.clock import EPOCH, interval, wall_clock
 from sensorlake.operators import parsing
 from sensorlake.schema import READING, added_columns
 from sensorlake.sources.checkpoints import BatchId
+from sensorlake.sources.scratch import cached
 from sensorlake.sources.versioned import VersionedTable
 
+REPAIR = {"log_offset": "bigint", "repair": "string", **READING}
+
 _DATE_LENGTH = len("YYYY-MM-DD")
 # Unix times are told apart by their number of digits.
 _UNIX_TIMES = {
@@ -41,32 +44,33 @@ def with_repairs(rejected: DataFrame, optional_numbers: Sequence[str] = ()) -> D
     )
 
 
-def reprocess(quarantine: VersionedTable, readings: VersionedTable) -> DataFrame:
-    """Move the repairable messages from the quarantine to the readings, and return them.
+def reprocess(
+    quarantine: VersionedTable, readings: VersionedTable, repairs: VersionedTable
+) -> None:
+    """Move the repairable messages from the quarantine to the readings, and list them in `repairs`.
 
-    The append comes first and records the quarantine's version. If a run fails before the
+    The appends come first and record the quarantine's version. If a run fails before the
     messages have left the quarantine, the next one knows which of them not to append again.
     """
     job = f"reprocess {quarantine.location}"
     head, added = quarantine.head(), added_columns(readings.schema)
-    repaired = fresh = _repaired(quarantine, head.version, added)
-    if repaired.isEmpty():
-        return repaired
-
-    appended_from = readings.head().last_batches.get(job)
-    if appended_from is not None and not head.includes(BatchId(job, appended_from)):
-        fresh = repaired.exceptAll(_repaired(quarantine, appended_from, added))
     batch = BatchId(job, head.version)
-    readings.append(fresh, batch)
+    with cached(_repaired(quarantine, head.version, added)) as repaired:
+        if repaired.isEmpty():
+            return
+        for table in (readings, repairs):
+            fresh, appended_from = repaired, table.head().last_batches.get(job)
+            if appended_from is not None and not head.includes(BatchId(job, appended_from)):
+                fresh = repaired.exceptAll(_repaired(quarantine, appended_from, added))
+            table.append(fresh, batch)
     beyond_repair = with_repairs(quarantine.read(head.version)).where("repair IS NULL")
     quarantine.replace(beyond_repair, head.version, operation="reprocess", batch=batch)
-    return repaired
 
 
 def _repaired(quarantine: VersionedTable, version: int, added: Sequence[str]) -> DataFrame:
     candidates = quarantine.read(version).where("reject_reason = 'bad_timestamp'")
     repaired = with_repairs(candidates, added).where("repair IS NOT NULL")
-    return repaired.select("log_offset", "repair", *READING, *added)
+    return repaired.select(*REPAIR, *added)
 
 
 def _respelling(token: Column) -> Column:

@@ -63,16 +63,12 @@ def clipped_means(readings: DataFrame, deviations: float = 3.0) -> DataFrame:
     so nearly every device is finished within one task. Any others are clipped by Spark jobs.
     """
     counts = _temperature_counts(readings)
-    varied = (
-        counts.groupBy("device_id")
-        .agg(F.count("*").alias("values"), F.sum("copies").alias("readings"))
-        .where(F.col("values") > MAX_VALUES_PER_TASK)
-    )
+    varied = counts.groupBy("device_id").count().where(F.col("count") > MAX_VALUES_PER_TASK)
     if varied.isEmpty():
         return _clip_in_tasks(counts, deviations)
     in_tasks = _clip_in_tasks(join_on(counts, varied, ["device_id"], "left_anti"), deviations)
     of_varied = materialize(join_on(counts, varied, ["device_id"], "left_semi"))
-    return in_tasks.unionByName(_clip_in_jobs(of_varied, varied, deviations))
+    return in_tasks.unionByName(_clip_in_jobs(of_varied, deviations))
 
 
 def _temperature_counts(readings: DataFrame) -> DataFrame:
@@ -123,33 +119,46 @@ def _clip_devices(rows: pd.DataFrame, deviations: float) -> pd.DataFrame:
     return pd.DataFrame(dict(zip(_CLIPPED_MEAN, (ids[starts], readings, kept, passes, mean))))
 
 
-def _clip_in_jobs(counts: DataFrame, devices: DataFrame, deviations: float) -> DataFrame:
-    """Clip by repeated aggregation. What a device keeps is always a range, `low` to `high`."""
-    ranges = devices.withColumns(
-        {"rounds": F.lit(0), "low": F.lit(-math.inf), "high": F.lit(math.inf)}
-    ).drop("values")
+def _clip_in_jobs(counts: DataFrame, deviations: float) -> DataFrame:
+    """Clip by one join and aggregation per pass. What a device keeps is always a range.
+
+    Sums are taken from an `origin` amid the kept values, so the variance loses no precision.
+    """
     value, copies, mean = F.col("temperature"), F.col("copies"), F.col("clipped_mean")
-    reach = deviations * F.sqrt(F.col("squares") / F.greatest(F.col("kept") - 1, F.lit(1)))
-    low, high = F.greatest("least", mean - reach), F.least("greatest", mean + reach)
-    drops_some = (F.col("low") > F.col("least")) | (F.col("high") < F.col("greatest"))
-    is_kept = value.between(F.col("low"), F.col("high"))
+    ranges = counts.groupBy("device_id").agg(
+        F.sum(copies).alias("readings"),
+        F.lit(0).alias("rounds"),
+        F.lit(-math.inf).alias("low"),
+        F.lit(math.inf).alias("high"),
+        F.percentile_approx(value, 0.5).alias("origin"),
+    )
+    offset = value - F.col("origin")
+    variance = F.expr("greatest(squares - offsets * offsets / kept, 0) / greatest(kept - 1, 1)")
+    reach = deviations * F.sqrt(variance)
+    drops_some = F.expr("coldest < warmest AND (low > coldest OR high < warmest)")
     while True:
-        remaining = join_on(counts, ranges, ["device_id"]).where(is_kept)
-        means = remaining.groupBy("device_id").agg(
-            (F.sum(value * copies) / F.sum(copies)).alias("clipped_mean")
-        )
         state = materialize(
-            join_on(remaining, means, ["device_id"])
-            .groupBy("device_id", "readings", "rounds", mean)
+            join_on(counts, ranges, ["device_id"])
+            .where(value.between(F.col("low"), F.col("high")))
+            .groupBy("device_id", "readings", "rounds", "origin")
             .agg(
                 F.sum(copies).alias("kept"),
-                F.sum(copies * (value - mean) ** 2).alias("squares"),
-                F.min(value).alias("least"),
-                F.max(value).alias("greatest"),
+                F.sum(copies * offset).alias("offsets"),
+                F.sum(copies * offset**2).alias("squares"),
+                F.min(value).alias("coldest"),
+                F.max(value).alias("warmest"),
             )
-            .withColumns({"low": low, "high": high})
+            .withColumn("clipped_mean", F.expr("origin + offsets / kept"))
+            .withColumn("low", F.greatest("coldest", mean - reach))
+            .withColumn("high", F.least("warmest", mean + reach))
         )
         if state.where(drops_some).isEmpty():
             return bind(state, _CLIPPED_MEAN)
-        passes = (F.col("rounds") + drops_some.cast("int")).alias("rounds")
-        ranges = state.select("device_id", "readings", passes, "low", "high")
+        ranges = state.select(
+            "device_id",
+            "readings",
+            (F.col("rounds") + drops_some.cast("int")).alias("rounds"),
+            F.least("low", "warmest").alias("low"),
+            F.greatest("high", "coldest").alias("high"),
+            F.least(F.greatest("origin", "low"), "high").alias("origin"),
+        )

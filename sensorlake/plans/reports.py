@@ -178,6 +178,15 @@ def correlated_device_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.correlated_pairs(READINGS.read(spark, data_dir))
 
 
+def fill_gaps_from_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three-hour means that a silent sensor missed, estimated from a correlated one.
+
+    Interpolation can't bridge a pause of a day, but a neighbour saw the same weather.
+    """
+    readings = READINGS.read(spark, data_dir)
+    return correlation.stand_in_estimates(readings, correlation.correlated_pairs(readings))
+
+
 def sensor_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of sensors that probably share a site, because chains of correlation link them."""
     return fleet.connected_groups(correlation.correlated_pairs(READINGS.read(spark, data_dir)))

@@ -131,7 +131,9 @@ def reprocess_quarantine(spark: SparkSession, data_dir: str, store: str | None =
     rejected = workspace.versioned_table("quarantine", REJECTED_MESSAGE, day_of=None)
     log = MESSAGES.stream(spark, data_dir)
     start_ingest_with_quarantine(log, table, rejected, workspace.checkpoint()).awaitTermination()
-    return quarantine.reprocess(rejected, table)
+    repairs = workspace.versioned_table("repairs", quarantine.REPAIR, day_of=None)
+    quarantine.reprocess(rejected, table, repairs)
+    return repairs.read()
 
 
 def validate_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,7 @@ class KafkaTopic:
         )
 
     def publish(self, messages: DataFrame) -> None:
-        """Send the text column `message`. Returns once the brokers have all of it."""
+        """Send the text column `message` and wait for the brokers. A retried task sends again."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.topic, **self.options}
         messages.selectExpr("message AS value").write.format("kafka").options(**options).save()
 

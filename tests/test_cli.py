@@ -121,7 +121,7 @@ def test_mistakes_are_explained(install, awkward_dir, capsys):
         ("compact", str(site.settings)): 'needs table_format = "versioned"',
         ("history", str(misspelt)): "unexpected keyword argument 'place'",
         ("history", str(EXAMPLES / "cluster.toml")): "is missing or unknown",
-        ("run", "count_readings", awkward_dir, "--store", str(site.folder)): "takes no --store",
+        ("run", "count_readings", awkward_dir, "--store", "x"): "unrecognized arguments: --store",
     }
     for arguments, explanation in mistakes.items():
         with pytest.raises(SystemExit):
@@ -137,6 +137,14 @@ def test_jobs_are_listed_and_run(spark, awkward_dir, tmp_path, capfd):
     assert (tmp_path / "tables" / "raw_messages").is_dir()
 
 
+def test_the_parameters_of_a_job_are_options(spark, awkward_dir, capfd):
+    cli.main(["run", "forecast_hourly_temperature", awkward_dir, "--day", "2025-03-11"])
+    assert "2025-03-11 23:00:00" in capfd.readouterr().out
+    for name in plans.jobs():
+        with pytest.raises(SystemExit, match="0"):
+            cli.main(["run", name, "--help"])
+
+
 def test_credentials_reach_the_connectors_but_not_the_logs():
     # These credentials are made up for the test.
     variables = {

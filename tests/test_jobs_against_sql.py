@@ -3,27 +3,33 @@
 import pytest
 
 from sensorlake import plans
+from sensorlake.operators import slicing
 from sensorlake.plans import sql
 from tests.compare import assert_matches_sql
+from tests.together import outcomes
 
 JOBS = plans.jobs()
 
 
-@pytest.mark.parametrize("name", sql.names())
-def test_on_the_generated_fleet(spark, fleet_dir, name):
-    assert_matches_sql(JOBS[name](spark, fleet_dir), sql.statement(name), fleet_dir)
+@pytest.fixture(scope="module", params=["fleet_dir", "awkward_dir", "empty_dir"])
+def comparisons(spark, request):
+    """On the awkward rows, even small groups are cut into slices, and no result may be empty."""
+    data_dir, is_awkward = request.getfixturevalue(request.param), request.param == "awkward_dir"
 
+    def compare(name):
+        result = JOBS[name](spark, data_dir)
+        assert not (is_awkward and result.isEmpty())
+        assert_matches_sql(result, sql.statement(name), data_dir)
 
-@pytest.mark.parametrize("name", sql.names())
-def test_on_awkward_rows(spark, awkward_dir, tiny_slices, name):
-    result = JOBS[name](spark, awkward_dir)
-    assert not result.isEmpty()
-    assert_matches_sql(result, sql.statement(name), awkward_dir)
+    with pytest.MonkeyPatch.context() as patch:
+        if is_awkward:
+            patch.setattr(slicing, "MIN_SLICE_ROWS", 1)
+        return outcomes(request, compare)
 
 
 @pytest.mark.parametrize("name", sql.names())
-def test_on_empty_datasets(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), sql.statement(name), empty_dir)
+def test_a_job_matches_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - set(sql.names())))

@@ -120,7 +120,7 @@ def test_fault_scores_rank_held_out_faults_first(spark, fleet_dir):
     faulty = in_pandas(scored.where("label")).fault_score.to_numpy()
     sound = in_pandas(scored.where("NOT label")).fault_score.to_numpy()
     area_under_curve = (np.sign(faulty[:, None] - sound).mean() + 1) / 2
-    assert area_under_curve >= 0.85
+    assert area_under_curve >= 0.9
 
 
 @pytest.mark.parametrize("known", ["true", "is_faulty", "false"])
@@ -150,21 +150,24 @@ def test_a_day_is_labelled_by_its_last_verdict(spark, awkward_dir):
 def test_planted_departures_are_the_only_unusual_stretches(spark):
     rng = random.Random(0)
     rows = []
-    for device in ("steady", "damp", "paused"):
+    for device in ("steady", "damp", "paused", "blip", "failing"):
         for step in range(10 * 24 * 4):
             hours = step / 4
             weather = 4 * math.sin(hours / 10)
             temperature = 25 + 3 * math.sin(math.tau * hours / 24) + weather + rng.gauss(0, 0.1)
             # While it is warm, the damp device reports a humidity that is normal for cool weather.
             moisture = 60 - 2 * (temperature - 25) + 12 * (device == "damp" and 140 <= hours < 143)
+            if (device == "blip" and hours == 50) or (device == "failing" and 50 <= hours < 54):
+                moisture = 0.0
             if not (device == "paused" and 100 <= hours < 120):
                 rows.append((device, at(hours=hours), temperature, moisture, step))
     stretches = anomalies.unusual_stretches(frame(spark, rows))
     assert_same_rows(
-        stretches.drop("peak_score"),
+        stretches.drop("score"),
         [
             ("damp", at(hours=140), at(hours=143), 3, 12, "humidity"),
             ("paused", at(hours=120), at(hours=121), 1, 4, "pause"),
+            ("failing", at(hours=50), at(hours=54), 4, 16, "lost"),
         ],
     )
 
@@ -175,7 +178,7 @@ def test_unusual_stretches_fall_on_days_that_technicians_found_faulty(spark, fle
     verdicts = faults.latest_verdicts(FAULT_REPORTS.read(spark, fleet_dir)).collect()
     faulty = [row[:2] in flagged for row in verdicts if row.label]
     sound = [row[:2] in flagged for row in verdicts if not row.label]
-    assert np.mean(faulty) > 2 * np.mean(sound)
+    assert np.mean(sound) < 0.1 and np.mean(faulty) > 5 * np.mean(sound)
 
 
 def test_every_hour_of_awkward_rows_gets_a_finite_score(spark, awkward_dir):

@@ -21,14 +21,14 @@ UNDATED = (None, None, math.nan, None, None)
 CUT_OFF = date(2025, 3, 10)
 
 
-def fail_once(monkeypatch, table):
-    """Make the table's next rewrite die before it changes anything."""
+def fail_once(monkeypatch, table, write="replace"):
+    """Make the table's next such write die before it changes anything."""
 
     def die(*_, **__):
         monkeypatch.undo()
         raise ConnectionError
 
-    monkeypatch.setattr(table, "replace", die)
+    monkeypatch.setattr(table, write, die)
     return pytest.raises(ConnectionError)
 
 
@@ -119,6 +119,7 @@ def test_expiry_counts_each_row_once_through_failures_and_late_rows(spark, works
 def test_reprocessing_appends_each_repair_once_through_failures(spark, workspace, monkeypatch):
     table = workspace.versioned_table()
     rejects = workspace.versioned_table("quarantine", REJECTED_MESSAGE, "logged_at")
+    repairs = workspace.versioned_table("repairs", quarantine.REPAIR)
 
     def reject(first_offset, *timestamps):
         log = log_of(spark, [payload(timestamp=text) for text in timestamps], first_offset)
@@ -126,11 +127,17 @@ def test_reprocessing_appends_each_repair_once_through_failures(spark, workspace
 
     reject(0, '"2025-03-09 02:30Z"', '"2025-02-30 02:30"', "-174148740", "1741487400.0")
     with fail_once(monkeypatch, rejects):
-        quarantine.reprocess(rejects, table)
-    reject(10, "1741487400", "1741487400001")
-    repaired = quarantine.reprocess(rejects, table).select("log_offset", "repair")
-    assert_same_rows(repaired, [(0, "space"), (10, "epoch_seconds"), (11, "epoch_millis")])
-    assert quarantine.reprocess(rejects, table).isEmpty()
+        quarantine.reprocess(rejects, table, repairs)
+    reject(10, "1741487400")
+    with fail_once(monkeypatch, repairs, "append"):
+        quarantine.reprocess(rejects, table, repairs)
+    reject(11, "1741487400001")
+    for _ in range(2):
+        quarantine.reprocess(rejects, table, repairs)
+        assert_same_rows(
+            repairs.read().select("log_offset", "repair"),
+            [(0, "space"), (10, "epoch_seconds"), (11, "epoch_millis")],
+        )
 
     times = [at(hours=2.5), at(hours=2.5), at(hours=2.5, milliseconds=1)]
     assert_same_rows(table.read().select("event_ts"), zip(times))

@@ -1,6 +1,7 @@
 """A job that is run again on its store takes in what is new, and does nothing twice."""
 
 import inspect
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +11,7 @@ from sensorlake.plans import sql
 from sensorlake.sources.datasets import MESSAGES, READINGS
 from tests.builders import arrow_table, awkward_datasets
 from tests.compare import DATASETS, assert_matches_sql
+from tests.together import outcomes
 
 RESUMABLE = {
     name: job
@@ -31,9 +33,8 @@ def add_file(data_dir, dataset, name, rows):
     pq.write_table(arrow_table(rows, dataset.columns), folder / f"{name}.parquet")
 
 
-@pytest.mark.parametrize("name", RESUMABLE)
-def test_runs_on_a_growing_dataset_end_like_one_run_on_all_of_it(spark, tmp_path, name):
-    job, data_dir, store = RESUMABLE[name], tmp_path / "data", str(tmp_path / "store")
+def run_three_times_and_compare(spark, folder, name):
+    job, data_dir, store = RESUMABLE[name], folder / name / "data", str(folder / name / "store")
     growing = READINGS if name in ON_READINGS else MESSAGES
     rows = awkward_datasets()
     half = len(rows[growing.name]) // 2
@@ -45,3 +46,14 @@ def test_runs_on_a_growing_dataset_end_like_one_run_on_all_of_it(spark, tmp_path
     add_file(data_dir, growing, "second", rows[growing.name][half:])
     job(spark, str(data_dir), store=store)
     assert_matches_sql(job(spark, str(data_dir), store=store), sql.statement(name), str(data_dir))
+
+
+@pytest.fixture(scope="module")
+def resumed(spark, request, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("growing")
+    return outcomes(request, partial(run_three_times_and_compare, spark, folder))
+
+
+@pytest.mark.parametrize("name", RESUMABLE)
+def test_runs_on_a_growing_dataset_end_like_one_run_on_all_of_it(resumed, name):
+    resumed[name].result()

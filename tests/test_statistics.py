@@ -66,6 +66,16 @@ def test_clipped_means_equal_repeated_filtering(spark, data_dir, monkeypatch, va
     assert_same_rows(reports.clipped_mean_by_device(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("values_per_task", [robust.MAX_VALUES_PER_TASK, 1])
+def test_clipping_is_precise_after_a_huge_spike(spark, monkeypatch, values_per_task):
+    monkeypatch.setattr(robust, "MAX_VALUES_PER_TASK", values_per_task)
+    temperatures = {"a": [20.0, 20.2] * 20 + [25.0, 1e100], "b": [0.1] * 30 + [9.0, 9.1]}
+    rows = [(key, None, value, None, None) for key, each in temperatures.items() for value in each]
+    assert_same_rows(
+        robust.clipped_means(frame(spark, rows)), [("a", 42, 40, 2, 20.1), ("b", 32, 30, 1, 0.1)]
+    )
+
+
 def shifts_in_python(days, depth=1):
     def cost(cut):
         sides = ([mean for _, mean in side] for side in (days[:cut], days[cut:]))
@@ -155,6 +165,33 @@ def test_correlated_pairs_among_twins_gaps_and_constant_devices(spark, monkeypat
     assert_finds_the_correlated_pairs(correlation.correlated_pairs(readings), readings)
 
 
+def test_a_stand_in_fills_only_the_gaps_and_without_its_offset(spark):
+    rng = random.Random(0)
+    weather = {at(hours=3 * bucket): rng.uniform(18, 28) for bucket in range(100)}
+    pause = list(weather)[40:48]
+    rows = [("", time, value) for time, value in weather.items()]
+    rows += [("a", time, 1.1 * value + 2) for time, value in weather.items() if time not in pause]
+    rows += [("unrelated", time, rng.uniform(18, 28)) for time in list(weather)[:90]]
+    rows += [("a", pause[0], math.nan), ("", at(days=4_000), 20.0), (None, None, 20.0)]
+    readings = frame(spark, [(*row, None, None) for row in rows])
+    assert_same_rows(
+        correlation.stand_in_estimates(readings, correlation.correlated_pairs(readings)),
+        [("a", time, "", 1.1 * weather[time] + 2) for time in pause],
+    )
+
+
+def test_stand_ins_come_close_to_held_out_means(spark, fleet_dir):
+    readings = READINGS.read(spark, fleet_dir).where("temperature BETWEEN 15 AND 35")
+    is_held_out = F.expr("pmod(xxhash64(device_id, date(event_ts)), 14) = 0")
+    known = readings.where(~is_held_out)
+    estimates = correlation.stand_in_estimates(known, correlation.correlated_pairs(known))
+    bucket_start = F.window("event_ts", "3 hours").start.alias("bucket_start")
+    truth = readings.where(is_held_out).groupBy("device_id", bucket_start).avg("temperature")
+    compared = estimates.join(truth, ["device_id", "bucket_start"]).collect()
+    assert len(compared) > 50
+    assert statistics.mean(abs(row.estimate - row[-1]) for row in compared) < 0.7
+
+
 def test_work_per_device_grows_far_more_slowly_than_the_fleet():
     small, large = (correlation.choose_hashing(devices, 0.92) for devices in (10**5, 10**8))
     assert large.bits > small.bits

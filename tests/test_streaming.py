@@ -85,6 +85,14 @@ def test_a_resumed_ingest_reads_only_new_messages(workspace, feed):
         assert table.read().count() == stored
 
 
+def test_merging_the_log_again_under_a_new_checkpoint_adds_nothing(workspace, feed):
+    table = workspace.versioned_table()
+    log = feed.send(on_time("a", 1, 20.0), on_time("a", 1, 30.0), on_time("a", 30, 25.0))
+    for launch in ("first", "second"):
+        ingest.start_merge(log, table, workspace.checkpoint(launch)).awaitTermination()
+        assert_same_rows(table.read().select("temperature"), [(20.0,), (25.0,)])
+
+
 def test_a_failure_between_the_two_tables_duplicates_nothing(workspace, feed, monkeypatch):
     table = workspace.versioned_table()
     rejects = workspace.versioned_table("quarantine", REJECTED_MESSAGE, "logged_at")
