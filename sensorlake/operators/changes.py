@@ -38,6 +38,6 @@ def retired_files(table: VersionedTable) -> DataFrame:
     return (
         table.every_version()
         .where((F.col("version") <= newest) & ~table.holds(newest))
-        .groupBy("version", "_metadata.file_path", "_metadata.file_size")
-        .agg(F.count("*").alias("rows"))
+        .where("_metadata.row_index = 0")
+        .select("version", "_metadata.file_path", "_metadata.file_size")
     )

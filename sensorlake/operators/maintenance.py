@@ -80,21 +80,22 @@ def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> Non
 
 def layout_report(table: VersionedTable, earlier_version: int) -> DataFrame:
     """Each day's rows, devices and time span, and its files at an earlier version and now."""
-    in_files = (
+    per_device = (
         table.scan()
-        .groupBy("day", "device_id", "_metadata.file_path")
+        .groupBy("day", "device_id")
         .agg(
             F.count("*").alias("readings"),
             F.min("event_ts").alias("first_ts"),
             F.max("event_ts").alias("last_ts"),
+            F.count_if(F.col("_metadata.row_index") == 0).alias("files"),
         )
     )
-    now = in_files.groupBy("day").agg(
+    now = per_device.groupBy("day").agg(
         F.sum("readings").alias("readings"),
-        F.count_distinct("device_id").alias("devices"),
+        F.count("device_id").alias("devices"),
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),
-        F.count_distinct("file_path").alias("files_after"),
+        F.sum("files").alias("files_after"),
     )
     return join_on(now, file_totals(table.scan(earlier_version), "day"), ["day"], "left").select(
         F.col("day").alias("event_day"),

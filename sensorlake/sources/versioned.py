@@ -95,6 +95,7 @@ class VersionedTable:
         self._namespace = namespace
         self._store = namespace.qualified(f"{table}_versions")
         self._folder = Folder(spark, self.location)
+        self._required = set(schema)
         self._published = Commit(dict(schema), day_of)
 
     @property
@@ -114,6 +115,7 @@ class VersionedTable:
         versions = [int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
         newest = self._load(max(versions, default=0))
         self._namespace.create(self.spark)
+        self._folder.create()
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._store} ({ddl(newest.columns)}) USING parquet"
             f" PARTITIONED BY (version INT, day DATE) LOCATION {sql_text(self.location)}"
@@ -122,7 +124,8 @@ class VersionedTable:
             self.spark.catalog.recoverPartitions(self._store)
             self._add_missing_columns(newest)
         self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name} AS {self._view_query(newest)}")
-        self._point_view_at(newest)
+        if versions:
+            self._publish(newest)
         self.head()
         return self
 
@@ -133,13 +136,13 @@ class VersionedTable:
 
     def head(self) -> Commit:
         """The newest commit. Brings the catalog up to it if its writer has not done so yet."""
-        while self._folder.exists(f"version={self._published.version + 1}"):
-            commit = self._load(self._published.version + 1)
-            if commit.columns != self.schema:
-                self._add_missing_columns(commit)
-            self._add_partitions(commit.version)
-            self._point_view_at(commit)
-        return self._published
+        newest = self._published
+        while self._has_version(newest.version + 1):
+            newest = self._load(newest.version + 1)
+            self._add_partitions(newest.version)
+            if not self._has_version(newest.version + 1):
+                self._publish(newest)
+        return newest
 
     def read(self, version: int | None = None, days: Days | None = None) -> DataFrame:
         """The rows of the newest or an earlier version. Given days, it opens no other files."""
@@ -180,10 +183,15 @@ class VersionedTable:
                 yield self.days_in(rows)
 
     def stage(self, rows: DataFrame | None) -> str:
-        """The first half of every write: put rows in a new folder that no reader looks at."""
+        """The first half of every write: put rows in a new folder that no reader looks at.
+
+        Added columns are null where the rows lack them, so a running ingest outlives an addition.
+        """
         staged = f"_staging/{uuid.uuid4().hex}"
         if rows is not None:
-            dated = bind(rows, self.schema).select("*", self._day())
+            lacking = self.schema.keys() - self._required - set(rows.columns)
+            widened = rows.selectExpr("*", *(f"NULL AS {quoted(name)}" for name in lacking))
+            dated = bind(widened, self.schema).select("*", self._day())
             dated.write.partitionBy("day").parquet(self._folder.child(staged))
         return staged
 
@@ -280,6 +288,9 @@ class VersionedTable:
             raise ValueError(f"{self.name} has no version {version}; its last is {head.version}")
         return self._load(version)
 
+    def _has_version(self, version: int) -> bool:
+        return self._folder.exists(f"version={version}")
+
     def _load(self, version: int) -> Commit:
         if version == 0:
             return Commit(dict(self.schema), self.day_of)
@@ -321,8 +332,10 @@ class VersionedTable:
         if missing:
             self.spark.sql(f"ALTER TABLE {self._store} ADD COLUMNS ({ddl(missing)})")
 
-    def _point_view_at(self, commit: Commit) -> None:
-        """`CREATE OR REPLACE VIEW` would drop the view first, and readers could miss it."""
+    def _publish(self, commit: Commit) -> None:
+        """Alter the view. `CREATE OR REPLACE` would drop it first, and readers could miss it."""
+        if commit.columns != self.schema:
+            self._add_missing_columns(commit)
         self.spark.sql(f"ALTER VIEW {self.name} AS {self._view_query(commit)}")
         self._published = commit
 
@@ -335,9 +348,11 @@ class VersionedTable:
 
 def file_totals(scan: DataFrame, group: str) -> DataFrame:
     """The `rows`, `files` and `bytes` behind a file scan, for each value of a partition column."""
-    files = scan.groupBy(group, "_metadata.file_path", "_metadata.file_size").count()
-    return files.groupBy(group).agg(
-        F.sum("count").alias("rows"), F.count("*").alias("files"), F.sum("file_size").alias("bytes")
+    opens_file = F.col("_metadata.row_index") == 0
+    return scan.groupBy(group).agg(
+        F.count("*").alias("rows"),
+        F.count_if(opens_file).alias("files"),
+        F.sum(F.when(opens_file, F.col("_metadata.file_size"))).alias("bytes"),
     )
 
 

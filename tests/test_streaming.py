@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sensorlake.operators import maintenance
 from sensorlake.operators.parsing import readings_of
 from sensorlake.plans import sql, streams
 from sensorlake.schema import MESSAGE, REJECTED_MESSAGE
@@ -75,6 +76,22 @@ def test_a_running_ingest_commits_by_itself_and_counts_rejects(spark, workspace,
     assert json.loads(busy[0].json)["observedMetrics"]["ingest"] == {"messages": 2, "rejected": 1}
 
 
+def test_a_running_ingest_outlives_upkeep_of_its_table(workspace, feed, tmp_path):
+    log, for_upkeep = feed.send(on_time("a", 1), on_time("a", 1)), workspace.versioned_table()
+    checkpoint = Checkpoint(str(tmp_path / "progress"), interval="100 milliseconds")
+    query = ingest.start_ingest(log, workspace.versioned_table(), checkpoint)
+    try:
+        query.processAllAvailable()
+        maintenance.deduplicate(for_upkeep)
+        for_upkeep.add_column("battery", "double")
+        feed.send(on_time("a", 2))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    stored = for_upkeep.read().select("event_ts", "battery")
+    assert_same_rows(stored, [(at(hours=1), None), (at(hours=2), None)])
+
+
 def test_a_resumed_ingest_reads_only_new_messages(workspace, feed):
     table = workspace.table()
     for new, stored in ((2, 2), (3, 5), (0, 5)):
