@@ -4,7 +4,6 @@ Each job changes the table in one commit, so a failure leaves the old content re
 run while the ingest goes on appending, and running it a second time changes no row.
 """
 
-import math
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.clock import event_day
 from sensorlake.functions.measures import finite, merged_mean
 from sensorlake.operators.joins import join_on
-from sensorlake.schema import IDENTITY, READING
+from sensorlake.schema import IDENTITY, READING, quoted
 from sensorlake.sources.scratch import cached
 from sensorlake.sources.versioned import Days, VersionedTable, file_totals
 
@@ -60,22 +59,24 @@ def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> Non
     A large day is spread evenly over its new files, one task each. Other days aren't rewritten.
     """
     version = table.head().version
-    layout, tasks = [], 0
-    for day in file_totals(table.scan(version), "day").collect():
-        new_files = math.ceil(day.bytes / target_bytes)
-        if new_files < day.files:
-            layout.append((day.day, tasks, new_files))
-            tasks += new_files
+    layout = (
+        file_totals(table.scan(version), "day")
+        .withColumn("tasks", F.ceil(F.col("bytes") / target_bytes))
+        .where("tasks < files")
+        .select(F.col("day").cast("string").alias("day_text"), "day", "tasks")
+        .toArrow()
+    )
     if not layout:
         return
 
-    days = [day for day, _, _ in layout]
-    one_row_per_day = table.spark.createDataFrame(layout, "day DATE, first_task INT, tasks INT")
+    days, ends = layout["day_text"].to_pylist(), layout["tasks"].to_numpy().cumsum()
+    one_row_per_day = table.spark.createDataFrame(layout.append_column("end", [ends]))
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("place")
     placed = table.scan(version, days).select("*", place)
     rows = join_on(placed, F.broadcast(one_row_per_day), ["day"])
-    task = (F.col("first_task") + F.pmod("place", "tasks")).cast("int")
-    table.replace(rows.repartitionById(tasks, task), version, days, operation="compact")
+    task = (F.col("end") - 1 - F.pmod("place", "tasks")).cast("int").alias("task")
+    routed = rows.select(*map(quoted, table.schema), task).repartitionById(int(ends[-1]), "task")
+    table.replace(routed, version, days, operation="compact")
 
 
 def layout_report(table: VersionedTable, earlier_version: int) -> DataFrame:

@@ -15,7 +15,7 @@ from sensorlake.functions.clock import (
     periods_between,
 )
 from sensorlake.functions.measures import earliest_peak
-from sensorlake.operators.ordered import SLICE, OrderedGroups, Scope, highest, total
+from sensorlake.operators.ordered import OrderedGroups, Scope, highest, total
 from sensorlake.operators.selection import with_finite_temperature
 from sensorlake.operators.timeline import Timeline
 

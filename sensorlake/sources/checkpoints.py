@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sensorlake.sources.files import Folder
 
-_WRITER_FILE = "writer-id"
+_WRITER_FILE = "writer/id"
 
 
 class BatchId(NamedTuple):
@@ -38,12 +38,7 @@ class Checkpoint:
 
     def writer_id(self, spark: SparkSession) -> str:
         """An id that lasts exactly as long as the saved progress does."""
-        folder = Folder(spark, self.path)
-        if not folder.exists(_WRITER_FILE):
-            new_id = uuid.uuid4().hex
-            folder.write_text(f".{new_id}", new_id)
-            folder.rename_if_absent(f".{new_id}", _WRITER_FILE)
-        return folder.read_text(_WRITER_FILE)
+        return Folder(spark, self.path).write_once(_WRITER_FILE, uuid.uuid4().hex)
 
     def applied_to(self, writer: DataStreamWriter) -> DataStreamWriter:
         """The writer with this checkpoint and trigger set."""

@@ -1,5 +1,8 @@
 """Small file operations on any storage that the cluster's Hadoop client can reach."""
 
+import posixpath
+import uuid
+
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -8,19 +11,21 @@ class Folder:
     """A folder given by path or URI. All names are relative to it."""
 
     def __init__(self, spark: SparkSession, uri: str):
-        self.uri = uri.rstrip("/")
         self._jvm = spark._jvm
         self._configuration = spark._jsc.hadoopConfiguration()
         self._new_path = self._hadoop("Path")
-        self._file_system = self._path("").getFileSystem(self._configuration)
+        path = self._new_path(uri)
+        self._file_system = path.getFileSystem(self._configuration)
+        # In SQL, a relative path would start from the warehouse instead of the working folder.
+        self.uri = self._file_system.makeQualified(path).toString()
 
     def child(self, name: str) -> str:
         """The URI of a file or folder inside this one."""
         return f"{self.uri}/{name}"
 
-    def create(self) -> None:
-        """Create the folder and its parents unless they exist."""
-        self._file_system.mkdirs(self._path(""))
+    def create(self, subfolder: str = "") -> None:
+        """Create a folder and its parents unless they exist."""
+        self._file_system.mkdirs(self._path(subfolder))
 
     def exists(self, name: str = "") -> bool:
         """Whether there is such a file or folder."""
@@ -41,16 +46,26 @@ class Folder:
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
-        """Write a small UTF-8 file, creating its folders."""
-        stream = self._file_system.create(self._path(name))
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+    def write_once(self, name: str, text: str) -> str:
+        """Make a small file appear whole, unless it exists; return the text that it then holds.
+
+        The file must be the only one of its folder. Local disks let a renamed file replace
+        another, but never a renamed folder, so of two simultaneous writers just one wins.
+        """
+        folder, file_name = posixpath.split(name)
+        if not self.exists(name):
+            draft = f"_drafts/{uuid.uuid4().hex}"
+            stream = self._file_system.create(self._path(f"{draft}/{file_name}"))
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+            self.create(posixpath.dirname(folder))
+            self.rename_if_absent(draft, folder)
+        return self.read_text(name)
 
-    def rename_if_absent(self, name: str, new_name: str) -> bool:
-        """Rename in one step unless the new name is taken; tell whether it was done."""
+    def rename_if_absent(self, name: str, new_name: str) -> None:
+        """Rename a folder in one step, unless the new name is taken."""
         context = self._hadoop("FileContext").getFileContext(
             self._file_system.getUri(), self._configuration
         )
@@ -60,10 +75,8 @@ class Folder:
         try:
             context.rename(self._path(name), self._path(new_name), no_options)
         except Py4JJavaError:
-            if self.exists(name) and self.exists(new_name):
-                return False
-            raise
-        return True
+            if not self.exists(new_name):
+                raise
 
     def remove_at_exit(self) -> None:
         """Have the folder removed when the application ends. Only for one that this run made."""

@@ -15,7 +15,7 @@ from sensorlake.sources.topics import BYTES_PER_BATCH
 SESSION_CATALOG = "spark_catalog"
 
 _SINK_LOG = "_spark_metadata"
-_OWNER_FILE = "_written_by"
+_OWNER_FILE = "_writer/id"
 
 
 class UnsafeWriteError(RuntimeError):
@@ -87,20 +87,23 @@ class CatalogTable:
         self.schema = schema
         self._namespace = namespace
         self._provider = provider
+        # A table format manages its files itself.
+        self._files = Folder(spark, self.location) if provider == "parquet" else None
 
     def create(self) -> Self:
         """Create the namespace and the table unless they exist. Rows at the location stay."""
         self._namespace.create(self.spark)
-        if self._provider == "parquet":
-            Folder(self.spark, self.location).create()
+        if self._files:
+            self._files.create()
         self.spark.sql(self.definition())
         return self
 
     def definition(self) -> str:
         """The statement that creates the table."""
+        location = self._files.uri if self._files else self.location
         statement = (
             f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(self.schema)})"
-            f" USING {self._provider} LOCATION {sql_text(self.location)}"
+            f" USING {self._provider} LOCATION {sql_text(location)}"
         )
         if self._provider == "iceberg":
             statement += " TBLPROPERTIES ('format-version' = '2')"
@@ -126,23 +129,22 @@ class CatalogTable:
 
     def append(self, rows: DataFrame) -> None:
         """Append a batch."""
-        if self._provider == "parquet" and Folder(self.spark, self.location).exists(_SINK_LOG):
+        if self._files and self._files.exists(_SINK_LOG):
             raise UnsafeWriteError(f"{self.name} is written by a stream; publish the rows to it")
         bind(rows, self.schema).write.insertInto(self.name)
 
     def append_stream(self, rows: DataFrame, checkpoint: Checkpoint) -> StreamingQuery:
         """Start appending a stream, each row once and each batch all or nothing."""
-        if self._provider == "parquet":
+        if self._files:
             self._reserve_for(checkpoint.writer_id(self.spark))
         writer = bind(rows, self.schema).writeStream.format(self._provider).outputMode("append")
         return checkpoint.applied_to(writer).toTable(self.name)
 
     def _reserve_for(self, writer_id: str) -> None:
         """The sink would hide rows written before it, and skip a new checkpoint's batches."""
-        folder = Folder(self.spark, self.location)
-        if not folder.exists(_OWNER_FILE) and not folder.names():
-            folder.write_text(_OWNER_FILE, writer_id)
-        elif not folder.exists(_OWNER_FILE) or folder.read_text(_OWNER_FILE) != writer_id:
+        unowned = [] if self._files.exists(_OWNER_FILE) else self._files.names()
+        loaded_in_batch = any(not name.startswith(("_", ".")) for name in unowned)
+        if loaded_in_batch or self._files.write_once(_OWNER_FILE, writer_id) != writer_id:
             raise UnsafeWriteError(
                 f"{self.name} holds rows from another writer; resume that writer's checkpoint,"
                 " or use a versioned table"

@@ -2,11 +2,12 @@
 
 This is the write-then-publish pattern on plain Spark SQL objects. `<table>_versions` is a Parquet
 table partitioned by `version` and `day`, and `<table>` is a view of its current partitions.
-A write goes to a staging folder and is committed by renaming that folder to `version=<next>`;
-then its partitions are added and the view is altered. Files never change afterwards, so a failed
-write harms nothing, and earlier versions stay readable.
+A write puts its rows in a new folder under `data/`, and commits by creating one small record under
+`commits/`; then its partitions are added and the view is altered. Data files never move or change,
+so a failed write harms nothing, and earlier versions stay readable.
 
-The storage must rename folders atomically, as for Spark's own streaming checkpoints.
+Several writers need storage with atomic renames, such as HDFS. On an object store, let only one
+job at a time write to a table.
 """
 
 import json
@@ -15,6 +16,7 @@ from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, date, datetime
+from itertools import count, takewhile
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +32,7 @@ from sensorlake.sources.tables import Namespace, sql_text
 Days = Collection[date | str | None]
 """Day partitions, as dates or ISO texts. `None` is the partition of the rows without a time."""
 
-_COMMIT_FILE = "commit.json"
+_RECORD = "commits/{}/commit.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _DAY_TEXT = f"coalesce(CAST(day AS STRING), '{_NULL_PARTITION}')"
 
@@ -41,13 +43,15 @@ class ConcurrentRewriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table, as recorded in its folder."""
+    """The record of one version of a table."""
 
     columns: dict[str, str]
     day_of: str | None
     version: int = 0
     operation: str = "create"
     committed_at: str | None = None
+    # The folder of each day's rows that this version added.
+    added: dict[str, str] = field(default_factory=dict)
     # Ranges of versions, ends included, whose rows no longer count.
     retired: list[list[int]] = field(default_factory=list)
     # For each rewritten day, the last version whose rows of that day no longer count.
@@ -110,23 +114,19 @@ class VersionedTable:
 
     def create(self) -> Self:
         """Create the table unless it exists, attaching to any versions at its location."""
-        prefix = "version="
-        names = self._folder.names()
-        versions = [int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
-        newest = self._load(max(versions, default=0))
+        first = self._load(1 if self._has_version(1) else 0)
         self._namespace.create(self.spark)
         self._folder.create()
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._store} ({ddl(newest.columns)}) USING parquet"
-            f" PARTITIONED BY (version INT, day DATE) LOCATION {sql_text(self.location)}"
+            f"CREATE TABLE IF NOT EXISTS {self._store} ({ddl(first.columns)}) USING parquet"
+            f" PARTITIONED BY (version INT, day DATE) LOCATION {sql_text(self._folder.uri)}"
         )
-        if versions:
-            self.spark.catalog.recoverPartitions(self._store)
-            self._add_missing_columns(newest)
-        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name} AS {self._view_query(newest)}")
-        if versions:
-            self._publish(newest)
-        self.head()
+        if first.operation == "add column":
+            self._add_missing_columns(first)
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name} AS {self._view_query(first)}")
+        if first.version:
+            self._published = replace(first, version=self._last_version_in_catalog() - 1)
+            self.head()
         return self
 
     def require_partitioning(self, day_of: str | None) -> None:
@@ -136,13 +136,9 @@ class VersionedTable:
 
     def head(self) -> Commit:
         """The newest commit. Brings the catalog up to it if its writer has not done so yet."""
-        newest = self._published
-        while self._has_version(newest.version + 1):
-            newest = self._load(newest.version + 1)
-            self._add_partitions(newest.version)
-            if not self._has_version(newest.version + 1):
-                self._publish(newest)
-        return newest
+        while unseen := list(takewhile(self._has_version, count(self._published.version + 1))):
+            self._publish([self._load(version) for version in unseen])
+        return self._published
 
     def read(self, version: int | None = None, days: Days | None = None) -> DataFrame:
         """The rows of the newest or an earlier version. Given days, it opens no other files."""
@@ -182,18 +178,18 @@ class VersionedTable:
             with cached(rows):
                 yield self.days_in(rows)
 
-    def stage(self, rows: DataFrame | None) -> str:
-        """The first half of every write: put rows in a new folder that no reader looks at.
+    def stage(self, rows: DataFrame) -> dict[str, str]:
+        """The first half of a write: put rows where no reader looks. Gives each day's folder.
 
         Added columns are null where the rows lack them, so a running ingest outlives an addition.
         """
-        staged = f"_staging/{uuid.uuid4().hex}"
-        if rows is not None:
-            lacking = self.schema.keys() - self._required - set(rows.columns)
-            widened = rows.selectExpr("*", *(f"NULL AS {quoted(name)}" for name in lacking))
-            dated = bind(widened, self.schema).select("*", self._day())
-            dated.write.partitionBy("day").parquet(self._folder.child(staged))
-        return staged
+        lacking = self.schema.keys() - self._required - set(rows.columns)
+        widened = rows.selectExpr("*", *(f"NULL AS {quoted(name)}" for name in lacking))
+        folder = f"data/{uuid.uuid4().hex}"
+        dated = bind(widened, self.schema).select("*", self._day())
+        dated.write.partitionBy("day").parquet(self._folder.child(folder))
+        days = (name for name in self._folder.names(folder) if name.startswith("day="))
+        return {name.removeprefix("day="): f"{folder}/{name}" for name in days}
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Add rows as one commit, unless this batch is in the table already."""
@@ -230,7 +226,7 @@ class VersionedTable:
             return replace(commit, retired_days=commit.retired_days | retired_days)
 
         if not self.head().includes(batch):
-            self._commit(self.stage(rows), operation, batch, retire)
+            self._commit({} if rows is None else self.stage(rows), operation, batch, retire)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make these rows the table's whole content, in one commit."""
@@ -249,7 +245,7 @@ class VersionedTable:
                 notes=target.notes,
             )
 
-        self._commit(self.stage(None), "rollback", None, restore)
+        self._commit({}, "rollback", None, restore)
 
     def add_column(self, name: str, data_type: str) -> None:
         """Add a nullable column unless it exists. Files stay as they are; their rows read null."""
@@ -258,7 +254,7 @@ class VersionedTable:
             return replace(commit, columns=commit.columns | {name: data_type})
 
         if name not in self.head().columns:
-            self._commit(self.stage(None), "add column", None, widen)
+            self._commit({}, "add column", None, widen)
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Gather each day's rows before a write, to get few files. Spark splits large days."""
@@ -272,7 +268,7 @@ class VersionedTable:
         if self.head().version == 0:
             commits = self.spark.createDataFrame([], columns)
         else:
-            commits = self.spark.read.json(self._folder.child(f"version=*/{_COMMIT_FILE}"), columns)
+            commits = self.spark.read.json(self._folder.child(_RECORD.format("*")), columns)
         written = file_totals(self.every_version(), "version")
         return commits.join(written, "version", "left").fillna(0)
 
@@ -289,41 +285,57 @@ class VersionedTable:
         return self._load(version)
 
     def _has_version(self, version: int) -> bool:
-        return self._folder.exists(f"version={version}")
+        return self._folder.exists(_RECORD.format(version))
 
     def _load(self, version: int) -> Commit:
         if version == 0:
             return Commit(dict(self.schema), self.day_of)
-        return Commit(**json.loads(self._folder.read_text(f"version={version}/{_COMMIT_FILE}")))
+        return Commit(**json.loads(self._folder.read_text(_RECORD.format(version))))
 
     def _commit(
         self,
-        staged: str,
+        added: dict[str, str],
         operation: str,
         batch: BatchId | None,
         change: Callable[[Commit], Commit] = lambda commit: commit,
     ) -> None:
-        """Make a staged folder the next version; try the one after if another job is faster."""
+        """Record staged folders as the next version; try the one after if another job is faster."""
         while not (head := self.head()).includes(batch):
             commit = replace(
                 head,
                 version=head.version + 1,
                 operation=operation,
                 committed_at=datetime.now(UTC).replace(tzinfo=None).isoformat(),
+                added=added,
                 last_batches=head.last_batches | ({batch.writer: batch.number} if batch else {}),
             )
-            self._folder.write_text(f"{staged}/{_COMMIT_FILE}", json.dumps(asdict(change(commit))))
-            if self._folder.rename_if_absent(staged, f"version={commit.version}"):
+            record = json.dumps(asdict(change(commit)))
+            if self._folder.write_once(_RECORD.format(commit.version), record) == record:
                 self.head()
                 return
 
-    def _add_partitions(self, version: int) -> None:
-        names = self._folder.names(f"version={version}")
-        days = [name.removeprefix("day=") for name in names if name.startswith("day=")]
-        values = ["NULL" if day == _NULL_PARTITION else sql_text(day) for day in days]
-        if values:
-            specs = " ".join(f"PARTITION (version = {version}, day = {day})" for day in values)
-            self.spark.sql(f"ALTER TABLE {self._store} ADD IF NOT EXISTS {specs}")
+    def _last_version_in_catalog(self) -> int:
+        """The last version with partitions there, or 1. Its writer may have died half way."""
+        version = F.regexp_extract("partition", r"version=(\d+)", 1).cast("int")
+        return self.spark.sql(f"SHOW PARTITIONS {self._store}").agg(F.max(version)).first()[0] or 1
+
+    def _publish(self, commits: list[Commit]) -> None:
+        """Tell the catalog of consecutive commits. Any job may do so, any number of times."""
+        newest = commits[-1]
+        if newest.columns != self.schema:
+            self._add_missing_columns(newest)
+        partitions = " ".join(
+            f"PARTITION (version = {commit.version},"
+            f" day = {'NULL' if day == _NULL_PARTITION else sql_text(day)})"
+            f" LOCATION {sql_text(self._folder.child(folder))}"
+            for commit in commits
+            for day, folder in commit.added.items()
+        )
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {self._store} ADD IF NOT EXISTS {partitions}")
+        # CREATE OR REPLACE would drop the view first, and readers could miss it.
+        self.spark.sql(f"ALTER VIEW {self.name} AS {self._view_query(newest)}")
+        self._published = newest
 
     def _add_missing_columns(self, commit: Commit) -> None:
         self.spark.catalog.refreshTable(self._store)
@@ -332,13 +344,6 @@ class VersionedTable:
         if missing:
             self.spark.sql(f"ALTER TABLE {self._store} ADD COLUMNS ({ddl(missing)})")
 
-    def _publish(self, commit: Commit) -> None:
-        """Alter the view. `CREATE OR REPLACE` would drop it first, and readers could miss it."""
-        if commit.columns != self.schema:
-            self._add_missing_columns(commit)
-        self.spark.sql(f"ALTER VIEW {self.name} AS {self._view_query(commit)}")
-        self._published = commit
-
     def _view_query(self, commit: Commit) -> str:
         """The view also shows `day`, so that SQL readers can prune partitions."""
         names = [*commit.columns, "day"] if self.day_of else commit.columns

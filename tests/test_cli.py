@@ -137,6 +137,11 @@ def test_jobs_are_listed_and_run(spark, awkward_dir, tmp_path, capfd):
     assert (tmp_path / "tables" / "raw_messages").is_dir()
 
 
+def test_the_readme_lists_every_job():
+    readme = (EXAMPLES.parent / "README.md").read_text()
+    assert [name for name in plans.jobs() if f"`{name}`" not in readme] == []
+
+
 def test_the_parameters_of_a_job_are_options(spark, awkward_dir, capfd):
     cli.main(["run", "forecast_hourly_temperature", awkward_dir, "--day", "2025-03-11"])
     assert "2025-03-11 23:00:00" in capfd.readouterr().out

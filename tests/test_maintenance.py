@@ -71,8 +71,8 @@ def test_compacting_again_commits_nothing(spark, workspace):
 
 def test_one_day_is_read_without_opening_the_files_of_others(spark, workspace):
     table = workspace.table_holding(frame(spark, [OLD, NEW]))
-    for file in Path(table.location).glob("*/day=2025-03-09/*.parquet"):
-        file.write_text("made unreadable for the test")
+    [file] = Path(table.location).rglob("day=2025-03-09/*.parquet")
+    file.write_text("made unreadable for the test")
     assert_same_rows(table.read(days=[CUT_OFF]), [NEW])
     assert_same_rows(spark.table(table.name).where(F.col("day") == CUT_OFF).drop("day"), [NEW])
 

@@ -7,7 +7,6 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 

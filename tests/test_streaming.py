@@ -143,6 +143,9 @@ def test_the_first_and_last_possible_years_do_not_stop_a_stream(workspace, feed)
         log = feed.send(*((at(), payload(timestamp=time)) for time in times))
         sliding.start(readings_of(log), figures, workspace.checkpoint("fold")).awaitTermination()
         ingest.start_merge(log, deliveries, workspace.checkpoint("merge")).awaitTermination()
+    deliveries.append(deliveries.read())
+    maintenance.compact(deliveries)
+    maintenance.deduplicate(deliveries)
     assert_same_rows(deliveries.read().selectExpr("year(event_ts)"), [(0,), (9999,)])
     assert_same_rows(
         figures.read().selectExpr("year(window_start)", "readings"),

@@ -3,13 +3,16 @@
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date
+from os.path import relpath
 from pathlib import Path
 from shutil import copyfile
 
 import pytest
+from pyspark.errors import ParseException
 from pyspark.sql import functions as F
 
 from sensorlake.sources.checkpoints import BatchId
+from sensorlake.sources.files import Folder
 from sensorlake.sources.tables import CatalogTable, Namespace, UnsafeWriteError
 from sensorlake.sources.versioned import ConcurrentRewriteError, VersionedTable
 from tests.builders import at, frame
@@ -38,8 +41,8 @@ def test_names_and_locations_are_quoted(spark):
 
 
 @pytest.mark.parametrize("kind", [CatalogTable, VersionedTable])
-def test_a_location_may_hold_spaces_and_quotes(spark, workspace, tmp_path, kind):
-    namespace = replace(workspace.namespace, location=str(tmp_path / "it's here"))
+def test_a_location_may_be_relative_and_hold_spaces_and_quotes(spark, workspace, tmp_path, kind):
+    namespace = replace(workspace.namespace, location=relpath(tmp_path / "it's here"))
     table = kind(spark, namespace, "readings").create()
     table.append_stream(stream_of(workspace, [SUNDAY]), workspace.checkpoint()).awaitTermination()
     assert_same_rows(table.read(), [SUNDAY])
@@ -120,6 +123,26 @@ def test_simultaneous_appends_all_get_a_version(spark, workspace):
     assert spark.table(writers[0].name).count() == writers[0].head().version == len(writers)
 
 
+def test_of_simultaneous_writers_of_a_record_all_agree_on_one(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    with ThreadPoolExecutor(8) as pool:
+        for record in range(10):
+            found = pool.map(folder.write_once, [f"{record}/record"] * 8, "abcdefgh")
+            assert len(set(found)) == 1
+
+
+def test_the_next_job_finishes_a_commit_that_never_reached_the_catalog(
+    spark, workspace, monkeypatch
+):
+    table = workspace.table_holding(frame(spark, [SUNDAY]))
+    monkeypatch.setattr(table, "_view_query", lambda _: "SELECT made up to fail")
+    with pytest.raises(ParseException):
+        table.append(frame(spark, [MONDAY]))
+    assert_same_rows(spark.table(table.name).drop("day"), [SUNDAY])
+    workspace.versioned_table()
+    assert_same_rows(spark.table(table.name).drop("day"), [SUNDAY, MONDAY])
+
+
 def test_an_empty_catalog_attaches_to_everything_in_storage(spark, workspace):
     table = workspace.table_holding(frame(spark, [SUNDAY, UNDATED]))
     table.add_column("battery", "double")
