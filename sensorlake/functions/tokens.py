@@ -38,30 +38,30 @@ def utf8_text(payload: Column) -> Column:
 def object_members(payload: Column) -> Column:
     """The members of the strict JSON object that a payload starts with; null if there is none.
 
-    The result is an array of (`key`, `value`) with the *last* member first and duplicate names
-    kept. Keys are string tokens. Pass values through `member_token`. Spark's JSON reader itself
-    turns invalid bytes into U+FFFD.
+    The result is a map that keeps duplicate keys. Keys are string tokens. Pass values through
+    `value_token`. Spark's JSON reader itself turns invalid bytes into U+FFFD.
     """
     text = payload.cast("string")
     marked = F.when(
         text.contains("\\"), F.regexp_replace(text, _UP_TO_UNESCAPED_QUOTE, "$0" + STRING_MARK)
     ).otherwise(F.replace(text, F.lit('"'), F.lit('"' + STRING_MARK)))
-    return F.reverse(F.map_entries(F.from_json(marked, "map<string, string>", STRICT_JSON)))
+    return F.from_json(marked, "map<string, string>", STRICT_JSON)
 
 
-def member_token(member: Column) -> Column:
-    """The token of one of `object_members`; null if the member itself is null."""
-    return F.when(member.isNotNull(), F.coalesce(member["value"], F.lit("null")))
+def keys_from_last(members: Column) -> Column:
+    """The keys of `object_members` backwards, so that a search finds the duplicate that counts."""
+    return F.reverse(F.map_keys(members))
 
 
-def member_position(members: Column, key: Column) -> Column:
-    """Index of the member that counts for a key, which is its last duplicate; -1 if absent."""
-    return (F.array_position(members["key"], key) - 1).cast("int")
+def value_token(value: Column) -> Column:
+    """The token of a value in `object_members`."""
+    return F.coalesce(value, F.lit("null"))
 
 
-def field_token(members: Column, name: str) -> Column:
-    """The token of the field with exactly this name."""
-    return member_token(F.get(members, member_position(members, F.lit(STRING_MARK + name))))
+def field_token(members: Column, keys: Column, name: str) -> Column:
+    """The token of the field with exactly this name, given the members' `keys_from_last`."""
+    from_end = F.array_position(keys, STRING_MARK + name).cast("int")
+    return F.when(from_end > 0, value_token(F.element_at(F.map_values(members), -from_end)))
 
 
 def string_content(token: Column) -> Column:

@@ -83,12 +83,13 @@ def score_hours(readings: DataFrame, min_hours: int = 48) -> DataFrame:
         figures = np.column_stack([hours[name].to_numpy() for name in FIGURES])
         distance, cause = _distances(figures, hours["hour"].to_numpy())
         columns = [*(hours[name] for name in _HOUR), distance, cause]
-        scored = pa.table(columns, names=list(_SCORED_HOUR))
-        return scored if len(hours) >= min_hours else scored.slice(length=0)
+        return pa.table(columns, names=list(_SCORED_HOUR))
 
     figures = (f"{formula} AS {name}" for name, (formula, _) in FIGURES.items())
     return (
         hourly_figures(readings)
+        .withColumn("hours", F.count("*").over(Window.partitionBy("device_id", "quarter")))
+        .where(F.col("hours") >= min_hours)
         .selectExpr(*_HOUR, "quarter", "hour(hour_start) AS hour", *figures)
         .groupBy("device_id", "quarter")
         .applyInArrow(score, ddl(_SCORED_HOUR))

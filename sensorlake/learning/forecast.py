@@ -50,14 +50,18 @@ def forecast_day(readings: DataFrame, day: date, min_readings: int = 100) -> Dat
 
 
 def _signals(hourly: DataFrame, min_readings: int) -> DataFrame:
-    """One row per device, hour of the day and forecast day (`days_back` from the wanted one)."""
+    """One row per device, hour of the day and forecast day (`days_back` from the wanted one).
+
+    The calendar bounds a device's hours, so they are gathered once, before they are copied.
+    """
     ahead, mean = F.col("hours_ahead"), F.col("mean")
     past = ahead < 0
     recency = {
         name: F.when(past, F.pow(2.0, ahead / hours)) for name, hours in _HALF_LIFE_HOURS.items()
     }
     by_hour = (
-        hourly.withColumn("days_back", F.explode(F.lit(list(range(BACKTEST_DAYS + 1)))))
+        hourly.repartition("device_id")
+        .withColumn("days_back", F.explode(F.lit(list(range(BACKTEST_DAYS + 1)))))
         .withColumn("hours_ahead", ahead + 24 * F.col("days_back"))
         .where(ahead < 24)
         .groupBy("device_id", "days_back", F.hour("hour_start").alias("hour"))

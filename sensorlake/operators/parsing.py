@@ -58,21 +58,20 @@ def with_fields(messages: DataFrame, optional_numbers: Sequence[str] = ()) -> Da
     time also get their `tokens`.
     """
     optional = tuple(optional_numbers)
-    return (
-        messages.withColumn("typed", _typed_fields(optional))
-        .withColumn("members", F.when(~_is_settled(), _members()))
-        .withColumn("tokens", _tokens_of_members((*WIRE_FIELDS, *optional)))
-        .withColumn("fields", _typed_or_coerced(optional))
-        .drop("typed", "members")
-    )
+    typed = messages.withColumn("typed", _typed_fields(optional))
+    tokenized = with_tokens(typed, (*WIRE_FIELDS, *optional), only_if=~_is_settled())
+    return tokenized.withColumn("fields", _typed_or_coerced(optional)).drop("typed")
 
 
-def with_tokens(messages: DataFrame, names: Iterable[str] = WIRE_FIELDS) -> DataFrame:
+def with_tokens(
+    messages: DataFrame, names: Iterable[str] = WIRE_FIELDS, only_if: Column | bool = True
+) -> DataFrame:
     """Add `tokens`: the named top-level fields, or null if the payload isn't a JSON object."""
     return (
-        messages.withColumn("members", _members())
+        messages.withColumn("members", F.when(F.lit(only_if), _members()))
+        .withColumn("keys", tokens.keys_from_last(F.col("members")))
         .withColumn("tokens", _tokens_of_members(tuple(names)))
-        .drop("members")
+        .drop("members", "keys")
     )
 
 
@@ -118,8 +117,8 @@ def _members() -> Column:
 
 @cache
 def _tokens_of_members(names: tuple[str, ...]) -> Column:
-    members = F.col("members")
-    fields = F.struct(*(tokens.field_token(members, name).alias(name) for name in names))
+    members, keys = F.col("members"), F.col("keys")
+    fields = F.struct(*(tokens.field_token(members, keys, name).alias(name) for name in names))
     return evaluated_once(F.when(members.isNotNull(), fields))
 
 

@@ -54,12 +54,14 @@ class Slicing:
 def find_slicing(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Slicing | None:
     """Sample the rows in one pass and cut each group that fills two slices; None if none does."""
     group = F.xxhash64(*key)
-    positions = rows.select(group.alias("group"), *order)
+    # Even the smallest slice keeps plenty of rows at this rate, so the rest needn't be looked at.
+    rate = min(1.0, 10 * SAMPLES_PER_SLICE / MIN_SLICE_ROWS)
+    positions = rows.sample(rate, seed=1).select(group.alias("group"), *order)
     sample = _sorted_sample(positions)
     if not sample:
         return None
 
-    rows_per_sample = sum(row.stands_for for row in sample) / len(sample)
+    rows_per_sample = sum(row.stands_for for row in sample) / len(sample) / rate
     per_slice = max(SAMPLES_PER_SLICE, math.ceil(MIN_SLICE_ROWS / rows_per_sample))
     large_groups, cuts = [], []
     for group_hash, members in groupby(sample, key=lambda row: row.group):

@@ -105,9 +105,13 @@ def climate_histogram(
         )
         .agg(F.count("*").alias("readings"))
     )
-    # This window sees only the cells: at most 22 by 42, whatever the table holds.
-    all_cells = Window.partitionBy()
-    return cells.withColumn("share", F.col("readings") / F.sum("readings").over(all_cells))
+    # The bins bound this list: it holds at most 22 by 42 cells, whatever the table holds.
+    return (
+        cells.agg(F.collect_list(F.struct("*")).alias("cells"), F.sum("readings").alias("total"))
+        .select(F.inline("cells"), "total")
+        .withColumn("share", F.col("readings") / F.col("total"))
+        .drop("total")
+    )
 
 
 def _bin(measure: str, bounds: tuple[float, float], step: int) -> Column:

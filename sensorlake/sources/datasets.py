@@ -33,7 +33,7 @@ class Dataset:
 
         The times of a backlog's files say nothing about their content, so it comes as one batch.
         """
-        return self.log(data_dir).stream(spark, bytes_per_batch=None)
+        return self.log(data_dir).stream(spark, split_backlog=False)
 
     def log(self, data_dir: str) -> ParquetLog:
         """The dataset as a topic that an ingest can read."""

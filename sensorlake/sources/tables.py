@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorlake.schema import READING, Schema, bind, ddl, quoted
 from sensorlake.sources.checkpoints import Checkpoint
 from sensorlake.sources.files import Folder
-from sensorlake.sources.topics import BYTES_PER_BATCH
+from sensorlake.sources.topics import batched_reader
 
 SESSION_CATALOG = "spark_catalog"
 
@@ -116,7 +116,7 @@ class CatalogTable:
 
     def stream(self) -> DataFrame:
         """The committed rows and all that are appended later, as a stream."""
-        return self.spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH).table(self.name)
+        return batched_reader(self.spark).table(self.name)
 
     def describe(self) -> DataFrame:
         """The columns that the catalog knows: `ordinal` from 1, `column_name` and `data_type`."""

@@ -7,12 +7,22 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from sensorlake.schema import MESSAGE, Schema, bind, ddl
 from sensorlake.sources.files import Folder
 
-# A backlog is worked off in batches of this size, so that a failure loses little work.
-BYTES_PER_BATCH = 256 * 1024**3
+# A cluster that grows on demand has few cores when a stream starts.
+_MIN_CORES = 256
+
+
+def batched_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader that works off a backlog of files in batches, so that a failure loses only minutes.
+
+    A batch holds a gibibyte per core. Smaller ones would only make for more commits.
+    """
+    cores = max(_MIN_CORES, spark.sparkContext.defaultParallelism)
+    return spark.readStream.option("maxBytesPerTrigger", cores * 1024**3)
 
 
 @dataclass(frozen=True)
@@ -71,8 +81,7 @@ class LineFolder:
     def stream(self, spark: SparkSession) -> DataFrame:
         """Read every file once, whenever it appears."""
         Folder(spark, self.path).create()
-        reader = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
-        return self._messages_of(reader.text(self.path))
+        return self._messages_of(batched_reader(spark).text(self.path))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that are there now."""
@@ -107,14 +116,10 @@ class ParquetLog:
     path: str
     schema: Schema = field(default_factory=lambda: MESSAGE)
 
-    def stream(
-        self, spark: SparkSession, bytes_per_batch: int | None = BYTES_PER_BATCH
-    ) -> DataFrame:
+    def stream(self, spark: SparkSession, split_backlog: bool = True) -> DataFrame:
         """Read every file once, whenever it appears."""
-        reader = spark.readStream.schema(ddl(self.schema)).option("recursiveFileLookup", True)
-        if bytes_per_batch:
-            reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-        return reader.parquet(self.path)
+        reader = batched_reader(spark) if split_backlog else spark.readStream
+        return reader.schema(ddl(self.schema)).parquet(self.path, recursiveFileLookup=True)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows that are there now."""

@@ -32,7 +32,8 @@ from sensorlake.sources.tables import Namespace, sql_text
 Days = Collection[date | str | None]
 """Day partitions, as dates or ISO texts. `None` is the partition of the rows without a time."""
 
-_RECORD = "commits/{}/commit.json"
+_RECORDS = "commits"
+_RECORD = _RECORDS + "/{}/commit.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _DAY_TEXT = f"coalesce(CAST(day AS STRING), '{_NULL_PARTITION}')"
 
@@ -265,10 +266,13 @@ class VersionedTable:
     def history(self) -> DataFrame:
         """One row per commit: what it did, when (UTC), and the rows, files and bytes it wrote."""
         columns = "version INT, operation STRING, committed_at TIMESTAMP_NTZ"
-        if self.head().version == 0:
-            commits = self.spark.createDataFrame([], columns)
-        else:
-            commits = self.spark.read.json(self._folder.child(_RECORD.format("*")), columns)
+        self._folder.create(_RECORDS)
+        own_path = F.format_string("/" + _RECORD.format("%d"), "version")
+        commits = (
+            self.spark.read.json(self._folder.child(_RECORDS), columns, recursiveFileLookup=True)
+            .where(F.col("_metadata.file_path").endswith(own_path))
+            .where(F.col("version") <= self.head().version)
+        )
         written = file_totals(self.every_version(), "version")
         return commits.join(written, "version", "left").fillna(0)
 

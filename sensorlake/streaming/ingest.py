@@ -69,7 +69,11 @@ def start_merge(
     def merge(readings: DataFrame, batch: BatchId) -> None:
         others = [name for name in table.schema if name not in IDENTITY]
         earliest = (F.min_by(name, F.zeroifnull("log_offset")).alias(name) for name in others)
-        with cached(readings.groupBy(*IDENTITY).agg(*earliest)) as deliveries:
+        deliveries = readings.groupBy(*IDENTITY).agg(*earliest)
+        if table.head().version == 0:
+            table.append(table.clustered(deliveries), batch)
+            return
+        with cached(deliveries):
             stored = table.read(days=table.days_in(deliveries)).select(*IDENTITY).distinct()
             seen = stored.join(deliveries, list(IDENTITY), "left_semi")
             unseen = deliveries.join(seen, list(IDENTITY), "left_anti")

@@ -75,6 +75,12 @@ def test_only_a_message_with_an_odd_value_is_read_a_second_time(spark):
     assert_same_rows(parsing.with_fields(log).dropna(subset="tokens").select("log_offset"), [(2,)])
 
 
+@pytest.mark.parametrize("job", MESSAGE_JOBS)
+def test_no_filter_gets_its_own_copy_of_a_reader(spark, awkward_dir, plan_of, job):
+    readers = re.findall(r"from_json\((Map|Struct)", plan_of(job(spark, awkward_dir)))
+    assert len(readers) == len(set(readers))
+
+
 @pytest.mark.parametrize("job", MESSAGE_JOBS)
 def test_generated_parsing_code_can_be_compiled(spark, awkward_dir, configure, plan_of, job):
     configure({"spark.sql.adaptive.enabled": False})
