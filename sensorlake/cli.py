@@ -1,6 +1,7 @@
 """Ingest, query and maintain tables of sensor readings, or run a ready-made job."""
 
 import inspect
+import uuid
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -13,8 +14,10 @@ from sensorlake.deployment import VERSIONED, Deployment, DeploymentError
 from sensorlake.operators import maintenance, publishing, quarantine
 from sensorlake.operators.changes import changes_between, retired_files
 from sensorlake.schema import CORRECTION, SAMPLE, Schema, ddl
-from sensorlake.sources.topics import ParquetLog
+from sensorlake.sources.files import Folder
+from sensorlake.sources.topics import LineFolder, ParquetLog
 from sensorlake.sources.versioned import VersionedTable
+from sensorlake.streaming.ingest import start_merge
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -55,6 +58,25 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
     replace(deployment, checkpoint=checkpoint).run_ingest(spark, options.debug)
 
 
+def merge(spark: SparkSession, options: Namespace) -> None:
+    """Catch up with the topic after a lost checkpoint, adding only what the table lacks."""
+    deployment = options.deployment
+    checkpoint = replace(deployment.checkpoint, until_caught_up=True)
+    messages = deployment.topic.stream(spark)
+    start_merge(messages, _versioned(spark, options), checkpoint).awaitTermination()
+
+
+def backfill(spark: SparkSession, options: Namespace) -> None:
+    """Load a folder of archived JSON-lines files by the ingest's rules, each file once."""
+    _versioned(spark, options)
+    deployment, folder = options.deployment, Folder(spark, options.folder)
+    if not folder.exists():
+        raise DeploymentError(f"there is no folder {folder.uri}")
+    progress = f"backfill-{uuid.uuid5(uuid.NAMESPACE_URL, folder.uri).hex}"
+    checkpoint = replace(deployment.checkpoint.beside(progress), until_caught_up=True)
+    replace(deployment, topic=LineFolder(folder.uri), checkpoint=checkpoint).run_ingest(spark)
+
+
 def publish(spark: SparkSession, options: Namespace) -> None:
     """Send a Parquet dataset of raw samples to the topic, as producers do."""
     topic = options.deployment.topic
@@ -157,6 +179,8 @@ def _parser() -> ArgumentParser:
     ingesting.add_argument("--until-caught-up", action="store_true", help="stop after the backlog")
     ingesting.add_argument("--debug", action="store_true", help="also print readings as they come")
     ingesting.add_argument("--replay", metavar="NAME", help="append the whole topic once more")
+    add(merge)
+    add(backfill).add_argument("folder")
     add(publish).add_argument("samples")
     add(sql).add_argument("statement")
     add(history)

@@ -267,6 +267,7 @@ class VersionedTable:
         """One row per commit: what it did, when (UTC), and the rows, files and bytes it wrote."""
         columns = "version INT, operation STRING, committed_at TIMESTAMP_NTZ"
         self._folder.create(_RECORDS)
+        # On a local disk, the draft of a writer that lost a race can end up below the winner's.
         own_path = F.format_string("/" + _RECORD.format("%d"), "version")
         commits = (
             self.spark.read.json(self._folder.child(_RECORDS), columns, recursiveFileLookup=True)

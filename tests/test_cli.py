@@ -11,7 +11,7 @@ from sensorlake import cli, plans
 from sensorlake.deployment import Deployment
 from sensorlake.schema import CORRECTION, READING, SAMPLE
 from sensorlake.sources.topics import KafkaTopic
-from tests.builders import START, arrow_table, at, payload
+from tests.builders import START, arrow_table, at, payload, payload_of
 from tests.compare import assert_same_rows
 
 SAMPLES = [(1, 1, 1, at(), 20.004, 50.0), (2, 1, 1, at(days=1), 30.0, 60.0)]
@@ -92,6 +92,27 @@ def test_a_replay_can_be_undone_or_repaired(install):
     assert_same_rows(site.run("retired").select("version"), zip([1, 1, 2, 2, 5]))
 
 
+def test_a_merge_stands_in_for_a_lost_checkpoint(install):
+    site = install("versioned")
+    site.ingest()
+    site.settings.write_text(site.settings.read_text().replace("/progress", "/new-progress"))
+    site.send("later", payload_of("b", at(days=2)))
+    site.run("merge")
+    site.ingest()
+    assert_same_rows(site.readings(), [FIRST, SECOND, ("b", at(days=2), 21.5, 55.25, 7)])
+
+
+def test_a_folder_of_archives_is_loaded_once(install):
+    site = install("versioned")
+    archives = site.folder / "archives"
+    archives.mkdir()
+    (archives / "old.jsonl").write_bytes(payload_of("b", at(days=-9)) + b"\r\n{")
+    site.run("backfill", archives)
+    site.run("backfill", f"{archives}/")
+    site.ingest()
+    assert_same_rows(site.readings(), [FIRST, SECOND, ("b", at(days=-9), 21.5, 55.25, 7)])
+
+
 def test_a_table_is_widened_repaired_corrected_and_expired(install):
     site = install("versioned")
     site.run("add-column", "battery")
