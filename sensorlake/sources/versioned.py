@@ -254,7 +254,11 @@ class VersionedTable:
         def widen(commit: Commit) -> Commit:
             return replace(commit, columns=commit.columns | {name: data_type})
 
+        if name.lower() in ("version", "day"):
+            raise ValueError(f"{name} is the name of a partition column of {self.name}")
         if name not in self.head().columns:
+            # The catalog goes first, so that a name or type that it refuses is never committed.
+            self._add_missing_columns(widen(self._published))
             self._commit({}, "add column", None, widen)
 
     def clustered(self, rows: DataFrame) -> DataFrame:

@@ -155,6 +155,30 @@ def test_an_optional_number_is_read_only_if_it_is_a_json_number(spark):
     )
 
 
+def test_oversized_payloads_are_judged_like_any_others(spark):
+    many = 200_000
+    accepted = [
+        payload(note='"' + '\\"' * many + '"', record_id='"7"'),
+        payload(note="[" * 900 + "]" * 900, record_id='"7"'),
+        payload(record_id='"' + " " * many + '7"'),
+        payload(temperature='"21.5' + "0" * many + '"'),
+        payload(record_id='"7"', **{f"field_{n}": "1" for n in range(many)}),
+    ]
+    rejected = {
+        b"[" * many: "malformed_json",
+        b'{"a": ' * many: "malformed_json",
+        payload(device_id="[" * many): "malformed_json",
+        payload(humidity='{"a": ' * many): "malformed_json",
+        b'{"' + b"\\" * many: "malformed_json",
+        payload(timestamp='"2025-03-09T02:30Z[' + "x" * many + '"'): "bad_timestamp",
+    }
+    assert_same_rows(
+        parse(spark, [*accepted, *rejected]),
+        [*map(accepted_row, range(len(accepted)))]
+        + [rejected_row(*each) for each in enumerate(rejected.values(), len(accepted))],
+    )
+
+
 def test_invalid_bytes_are_replaced_like_python_does(spark):
     rng = random.Random(0)
     alphabet = b"a\x00\x80\x9f\xbf\xc0\xc3\xe0\xe6\xb8\xf0\xf4\xf5\xff"

@@ -8,7 +8,7 @@ from pathlib import Path
 from shutil import copyfile
 
 import pytest
-from pyspark.errors import ParseException
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import functions as F
 
 from sensorlake.sources.checkpoints import BatchId
@@ -165,6 +165,14 @@ def test_adding_a_column_leaves_the_files_alone(spark, workspace):
     assert_same_rows(table.read(), [(*SUNDAY, None)])
 
 
+@pytest.mark.parametrize("column", [("Version", "double"), ("Humidity", "double"), ("a", "dubble")])
+def test_an_impossible_column_is_refused_before_it_is_committed(spark, workspace, column):
+    table = workspace.table_holding(frame(spark, [SUNDAY]))
+    with pytest.raises((ValueError, AnalysisException)):
+        table.add_column(*column)
+    assert_same_rows(workspace.versioned_table().read(), [SUNDAY])
+
+
 def test_history_tells_what_each_commit_wrote(spark, workspace):
     table = workspace.versioned_table()
     assert table.history().isEmpty()
