@@ -53,9 +53,9 @@ def plan_of(capsys):
     return explain
 
 
-def readings_with_a_flood(spark, flood_time):
+def readings_with_a_flood(spark, flood_time, rows=60_000):
     """A third of the rows come from one device."""
-    return spark.range(60_000).selectExpr(
+    return spark.range(rows).selectExpr(
         "if(id % 3 = 0, 'flood', 'sensor_' || id % 300) AS device_id",
         f"TIMESTAMP_NTZ '2025-03-09' + INTERVAL 1 SECOND * if(id % 3 = 0, {flood_time}, id)"
         " AS event_ts",
@@ -117,8 +117,10 @@ def test_the_filter_on_days_keeps_every_day_however_scattered(spark):
     assert readings.where(selection.covering_days_of(readings)).count() == 100
 
 
-def test_a_flooding_device_is_spread_evenly_and_in_order(spark, tiny_slices):
-    readings = readings_with_a_flood(spark, "id")
+@pytest.mark.parametrize("rows, slice_rows", [(60_000, 1), (3_000_000, slicing.MIN_SLICE_ROWS)])
+def test_a_flooding_device_is_spread_evenly_and_in_order(spark, monkeypatch, rows, slice_rows):
+    monkeypatch.setattr(slicing, "MIN_SLICE_ROWS", slice_rows)
+    readings = readings_with_a_flood(spark, "id", rows)
     groups = OrderedGroups.of(readings, ["device_id"], ["event_ts"])
     slices = (
         groups.sliced(readings)
