@@ -78,6 +78,10 @@ class Folder:
             if not self.exists(new_name):
                 raise
 
+    def remove(self) -> None:
+        """Remove the folder with all that it holds. Only for one that this run made."""
+        self._file_system.delete(self._path(""), True)
+
     def remove_at_exit(self) -> None:
         """Have the folder removed when the application ends. Only for one that this run made."""
         self._file_system.deleteOnExit(self._path(""))
