@@ -145,12 +145,12 @@ def first_alike(keys: np.ndarray | pa.Array) -> np.ndarray:
     return group_bounds(np.maximum.accumulate(numbers))[numbers]
 
 
-def merge_intervals(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Unite intervals that overlap or touch: the index of each union's first one, and its end."""
+def merge_overlapping(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unite intervals that share a value: the index of each union's first one, and its end."""
     order = np.argsort(starts, kind="stable")
     reach = np.maximum.accumulate(ends[order])
     apart = np.ones(len(order) + 1, bool)
-    apart[1:-1] = starts[order[1:]] > reach[:-1]
+    apart[1:-1] = starts[order[1:]] >= reach[:-1]
     return order[apart[:-1]], reach[apart[1:]]
 
 

@@ -24,7 +24,7 @@ from sensorlake.llm.arrays import (
     columns,
     first_alike,
     group_bounds,
-    merge_intervals,
+    merge_overlapping,
     offsets_of,
     ranges,
     slices,
@@ -112,7 +112,8 @@ class SuffixDedup:
             for batch in small_batches(batches):
                 data, seeds = Ragged.from_binary(batch["text"]), seeds_in(batch)
                 starts = data.starts[seeds.row] + seeds.start
-                first, ends = merge_intervals(starts, starts + seeds.n_windows + self.min_bytes - 1)
+                ends = starts + seeds.n_windows + self.min_bytes - 1
+                first, ends = merge_overlapping(starts, ends)
                 contents = slices(data.values, starts[first], ends)
                 *positions, position = position + offsets_of(contents.lengths + 1)
                 doc_ids = batch["doc_id"].take(seeds.row[first])
