@@ -27,7 +27,7 @@ def connected_components(links: DataFrame, links_per_task: int = 500_000) -> Dat
             dealt = links.repartitionByRange(tasks, F.least(*ends), F.greatest(*ends))
             smallest = F.min("component").over(Window.partitionBy("node"))
             merged = save(_merge_within_tasks(dealt).withColumn("parent", smallest))
-            rounds.append(merged.where("component = parent").select("node", "parent"))
+            rounds.append(merged.select("node", "parent").distinct())
             between = merged.where("component != parent").select("parent", "component")
             links = save(between.toDF("left", "right").distinct())
 
