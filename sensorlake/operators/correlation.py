@@ -1,42 +1,48 @@
 """Find the devices whose temperatures move together, without comparing each with every other.
 
 Correlation is the cosine between centred series, so random hyperplanes (SimHash) tend to give
-correlated devices the same signature. Devices that share a signature are checked exactly, by
-matrix products on tiles of bounded size, and only the pairs that qualify ever become rows.
+correlated devices the same signature. Series are signed in aligned blocks of time, so two devices
+meet in the blocks that they share, however little of their histories that is. Only ids and sketches
+are shuffled to find candidates, and each distinct candidate is then checked exactly.
 """
 
 import math
+import random
 from datetime import timedelta
+from functools import reduce
+from operator import add
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.clock import EPOCH, HOUR, period_start, periods_between, wall_clock
+from sensorlake.functions.evaluation import evaluated_once
 from sensorlake.operators.joins import join_on
 from sensorlake.operators.selection import with_plausible_temperature
-from sensorlake.schema import ddl
 from sensorlake.sources.scratch import materialize
 
 DEVICES_PER_TILE = 256
 # The chance of missing a pair that only just qualifies. Closer pairs are missed less often.
 MISS_RATE = 0.01
-# The series of this many devices are collected, to see how alike the fleet's series are.
-SAMPLED_DEVICES = 256
+# This many sketches are collected, to see how alike the fleet is. They affect only the cost.
+SAMPLED_SKETCHES = 1_024
 
-_PAIR = {
-    "device_a": "string",
-    "device_b": "string",
-    "shared_buckets": "bigint",
-    "correlation": "double",
-}
+# Gaps within a block shrink a pair's cosine. The hashing allows for its being this much smaller.
+_GAP_ALLOWANCE = 0.78
+# A block is two steps long, and so many steps fit into the least overlap of a pair.
+_STEPS_IN_OVERLAP = 4
+_SKETCH_WORDS = 4
+_SKETCH_BITS = 64 * _SKETCH_WORDS
+# So many sketches can be compared for the cost of shuffling one.
+_COMPARISONS_PER_ROW = 32
 
 
 class Hashing(NamedTuple):
-    """Each device gets `signatures` signatures of `bits` hyperplanes each."""
+    """Each block of a series gets `signatures` signatures of `bits` hyperplanes each."""
 
     bits: int
     signatures: int
@@ -50,44 +56,33 @@ def correlated_pairs(
 ) -> DataFrame:
     """Pairs of devices whose bucket means have a high Pearson correlation where both have one.
 
-    Every reported pair qualifies and has exact figures; a few may be missed (`MISS_RATE`).
+    Every reported pair qualifies and has exact figures. A few are missed (`MISS_RATE`), and more
+    only if, within the time that they share, one lacks over a third of the other's buckets.
     """
     series = materialize(_centred_series(readings, bucket, min_shared))
-    hashing = _hashing_for(series, min_correlation)
-
-    crowd = ["signature_no", "signature"]
-    signed = series.select("*", F.posexplode(_signatures(hashing)).alias(*crowd))
-    crowds = signed.groupBy(*crowd).count().where("count > 1")
-    tiles = F.ceil(F.col("count") / DEVICES_PER_TILE)
-    tiled = (
-        join_on(signed, crowds, crowd)
-        .withColumn("tile", F.pmod(F.xxhash64("device_id"), tiles))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
-    )
-
-    def check(members: pd.DataFrame) -> pd.DataFrame:
-        return _qualifying_pairs(members, min_correlation, min_shared)
-
+    sketches = materialize(_block_sketches(series, max(2, min_shared // _STEPS_IN_OVERLAP)))
+    pairs = _candidates(sketches, min_correlation * _GAP_ALLOWANCE)
+    for side in "ab":
+        own = series.toDF(f"device_{side}", f"buckets_{side}", f"offsets_{side}")
+        pairs = pairs.join(own, f"device_{side}")
+    measure = F.arrow_udf(_correlations, "shared_buckets bigint, correlation double")
+    figures = evaluated_once(measure("buckets_a", "offsets_a", "buckets_b", "offsets_b"))
     return (
-        tiled.groupBy(*crowd, "low", "high")
-        .applyInPandas(check, ddl(_PAIR))
-        .groupBy(
-            F.least("device_a", "device_b").alias("device_a"),
-            F.greatest("device_a", "device_b").alias("device_b"),
-        )
-        .agg(*(F.max(name).alias(name) for name in ("shared_buckets", "correlation")))
+        pairs.withColumn("figures", figures)
+        .select("device_a", "device_b", "figures.*")
+        .where((F.col("shared_buckets") >= min_shared) & (F.col("correlation") >= min_correlation))
     )
 
 
 def stand_in_estimates(
-    readings: DataFrame, pairs: DataFrame, bucket: timedelta = 3 * HOUR, max_buckets: int = 56
+    readings: DataFrame, pairs: DataFrame, bucket: timedelta = 3 * HOUR
 ) -> DataFrame:
     """An `estimate` of each bucket mean that a device lacks and its closest partner has.
 
     The `stand_in` is the partner in `correlated_pairs` with the highest correlation. Its mean is
     converted by a straight line fitted to the buckets that both have, which removes any offset.
-    It stands in for at most `max_buckets` after the device's last own one.
+    `silent_for` counts the buckets since the device's last own one, so that a reader can tell a
+    pause from a device that was retired.
     """
     both_ways = F.array(
         F.struct(F.col("device_a").alias("device_id"), F.col("device_b").alias("stand_in")),
@@ -110,8 +105,8 @@ def stand_in_estimates(
         .join(means, ["device_id", "bucket_start"], "left")
         .withColumn("estimate", intercept + slope * F.col("their_mean"))
         .withColumn("silent_for", periods_between(last_own, start, bucket))
-        .where(F.col("silent_for").between(1, max_buckets))
-        .select("device_id", "bucket_start", "stand_in", "estimate")
+        .where(F.col("silent_for") > 0)
+        .select("device_id", "bucket_start", "stand_in", "estimate", "silent_for")
     )
 
 
@@ -120,21 +115,20 @@ def choose_hashing(devices: int, cosine: float, usual_cosines: ArrayLike = 0.0)
 
     More bits give smaller crowds but need more signatures. How fast crowds shrink follows from
     the `usual_cosines` of random pairs: devices that share a daily cycle take more bits to part.
-    For a fleet of a few tiles no bits at all are cheapest, and then nothing is missed.
     """
 
     def chance_to_meet(cosines: ArrayLike, bits: int) -> float:
-        return np.mean((1 - np.arccos(np.clip(cosines, -1, 0.999)) / math.pi) ** bits)
+        return np.mean((1 - np.arccos(np.clip(cosines, -0.999, 0.999)) / math.pi) ** bits)
+
+    def with_bits(bits: int) -> Hashing:
+        tries = math.log(MISS_RATE) / math.log1p(-chance_to_meet(cosine, bits))
+        return Hashing(bits, math.ceil(tries / _STEPS_IN_OVERLAP))
 
-    def tiles_per_device(hashing: Hashing) -> float:
+    def cost(hashing: Hashing) -> float:
         crowd = devices * chance_to_meet(usual_cosines, hashing.bits)
-        return hashing.signatures * (1 + crowd / DEVICES_PER_TILE)
+        return hashing.signatures * (1 + crowd / _COMPARISONS_PER_ROW)
 
-    choices = [
-        Hashing(bits, math.ceil(math.log(MISS_RATE) / math.log1p(-chance_to_meet(cosine, bits))))
-        for bits in range(1, 64)
-    ]
-    return min(Hashing(0, 1), *choices, key=tiles_per_device)
+    return min(map(with_bits, range(8, 64)), key=cost)
 
 
 def _bucket_means(readings: DataFrame, bucket: timedelta) -> DataFrame:
@@ -165,77 +159,105 @@ def _centred_series(readings: DataFrame, bucket: timedelta, min_buckets: int) ->
     )
 
 
-def _hashing_for(series: DataFrame, min_correlation: float) -> Hashing:
-    """Choose the hashing from a sample of the series.
+def _block_sketches(series: DataFrame, step: int) -> DataFrame:
+    """A `sketch` for each device and `block` in which it has at least a quarter of the buckets."""
+    steps = F.floor(F.col("buckets") / step)
+    blocks = (
+        series.select("device_id", F.inline(F.arrays_zip("buckets", "offsets")))
+        .withColumn("block", F.explode(F.array(steps - 1, steps)))
+        .groupBy("device_id", "block")
+        .agg(F.sort_array(F.collect_list(F.struct("buckets", "offsets"))).alias("part"))
+        .where(2 * F.size("part") >= step)
+    )
+    sketch = F.arrow_udf(_sketches, "array<bigint>")("part.buckets", "part.offsets")
+    return blocks.select("device_id", "block", sketch.alias("sketch"))
+
+
+def _sketches(buckets: pa.Array, offsets: pa.Array) -> pa.Array:
+    """Each centred series' sides of the hyperplanes, as bits; null if the series is constant.
 
-    Gaps count as zeros in a signature, so they shrink a pair's cosine to about the share of its
-    buckets that one series has in common with another.
+    A bucket's number seeds its weights, so all tasks agree on them.
     """
-    sample = series.orderBy(F.xxhash64("device_id")).limit(SAMPLED_DEVICES).toArrow().to_pandas()
-    if len(sample) < 2:
-        return Hashing(0, 1)
-    present, values = _matrices(sample)
-    overlap = (present @ present.T).mean() / sample["buckets"].map(len).mean()
-    directions = values / np.maximum(np.linalg.norm(values, axis=1, keepdims=True), 1e-9)
-    cosines = (directions @ directions.T)[np.triu_indices(len(sample), k=1)]
-    return choose_hashing(series.count(), min_correlation * overlap, cosines)
+    known, places = np.unique(buckets.flatten().to_numpy().astype(np.uint64), return_inverse=True)
+    weights = np.array([np.random.default_rng(seed).normal(size=_SKETCH_BITS) for seed in known])
+    cuts, sketches = np.cumsum(buckets.value_lengths())[:-1], []
+    for rows, values in zip(np.split(places, cuts), np.split(offsets.flatten().to_numpy(), cuts)):
+        sides = (values - values.mean()) @ weights[rows] > 0
+        sketches.append(np.packbits(sides).view(np.int64) if np.ptp(values) > 1e-9 else None)
+    return pa.array(sketches, pa.list_(pa.int64()))
+
+
+def _candidates(sketches: DataFrame, cosine: float) -> DataFrame:
+    """The distinct pairs that share a signature in a block where their whole sketches are close.
+
+    A large crowd with one signature is cut into tiles, each of which meets the whole crowd.
+    """
+    sketches, crowd = sketches.where("sketch IS NOT NULL"), ["signature"]
+    signatures = F.explode(_signatures(_hashing_for(sketches, cosine))).alias(*crowd)
+    signed = sketches.select("device_id", "sketch", signatures)
+    members = join_on(signed, signed.groupBy(crowd).count().where("count > 1"), crowd)
+    tiles = F.ceil(F.col("count") / DEVICES_PER_TILE)
+    own_tile = F.pmod(F.xxhash64("device_id"), tiles)
+    each_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
+    first, second = (
+        members.withColumn("tile", tile).alias(side)
+        for side, tile in (("a", own_tile), ("b", each_tile))
+    )
+    words = (F.expr(f"bit_count(a.sketch[{n}] ^ b.sketch[{n}])") for n in range(_SKETCH_WORDS))
+    expected = _SKETCH_BITS * math.acos(cosine) / math.pi
+    return (
+        first.join(second, [*crowd, "tile"])
+        .where(F.col("a.device_id") < F.col("b.device_id"))
+        .where(reduce(add, words) <= expected + 1.5 * math.sqrt(expected))
+        .selectExpr("a.device_id AS device_a", "b.device_id AS device_b")
+        .distinct()
+    )
+
+
+def _hashing_for(sketches: DataFrame, cosine: float) -> Hashing:
+    sample = sketches.orderBy(F.xxhash64("device_id", "block")).take(SAMPLED_SKETCHES)
+    words = np.array([row.sketch for row in sample], np.int64).reshape(-1, _SKETCH_WORDS)
+    sides, blocks = np.unpackbits(words.view(np.uint8), axis=1) - 0.5, [row.block for row in sample]
+    agreement = (sides @ sides.T)[np.triu(np.equal.outer(blocks, blocks), k=1)]
+    cosines = np.sin(2 * math.pi * agreement / _SKETCH_BITS) if len(agreement) else 0.0
+    devices = sketches.groupBy("block").count().agg(F.zeroifnull(F.max("count"))).first()[0]
+    return choose_hashing(devices, cosine, cosines)
 
 
 def _signatures(hashing: Hashing) -> Column:
-    """A series' signatures. A bucket's number seeds its hyperplane weights, so all tasks agree."""
-    if hashing.bits == 0:
-        return F.array(F.lit(0))
-    shape = (hashing.signatures, hashing.bits)
-
-    @F.pandas_udf("array<bigint>")
-    def sign(buckets: pd.Series, offsets: pd.Series) -> pd.Series:
-        known = np.unique(np.concatenate(buckets.to_list()))
-        weights = np.stack(
-            [np.random.default_rng(seed).standard_normal(shape) for seed in known.astype(np.uint64)]
-        )
-        places = 1 << np.arange(shape[1])
-        return pd.Series(
-            [
-                (np.tensordot(values, weights[np.searchsorted(known, numbers)], 1) > 0) @ places
-                for numbers, values in zip(buckets, offsets)
-            ]
-        )
+    """The hashes of a block's number with fixed random choices of its sketch's bits."""
+    rng, masks = random.Random(0), np.zeros((hashing.signatures, _SKETCH_BITS), bool)
+    for mask in masks:
+        mask[rng.sample(range(_SKETCH_BITS), hashing.bits)] = True
+    as_text = str(np.packbits(masks, axis=1).view(np.int64).tolist())
+
+    def signature(mask: Column) -> Column:
+        chosen = (mask[n].bitwiseAND(F.col("sketch")[n]) for n in range(_SKETCH_WORDS))
+        return F.xxhash64("block", mask, *chosen)
+
+    return F.transform(F.from_json(F.lit(as_text), "array<array<bigint>>"), signature)
+
+
+def _correlations(
+    buckets_a: pa.Array, offsets_a: pa.Array, buckets_b: pa.Array, offsets_b: pa.Array
+) -> pa.Array:
+    """Per pair of series, how many buckets they share, and their correlation there, if any."""
+    keys = [
+        (np.repeat(np.arange(len(each)), each.value_lengths()) << 40) + each.flatten().to_numpy()
+        for each in (buckets_a, buckets_b)
+    ]
+    common, in_a, in_b = np.intersect1d(*keys, assume_unique=True, return_indices=True)
+    pair = (common + (1 << 39)) >> 40
+    shared = np.bincount(pair, minlength=len(buckets_a))
+
+    def total(values: np.ndarray) -> np.ndarray:
+        return np.bincount(pair, values, len(shared))
 
-    return sign("buckets", "offsets")
-
-
-def _matrices(series: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Where each series has a value, and those values, over the buckets that any two share."""
-    buckets, offsets = (np.concatenate(series[name].to_list()) for name in ("buckets", "offsets"))
-    row = np.repeat(np.arange(len(series)), series["buckets"].map(len))
-    known, holders = np.unique(buckets, return_counts=True)
-    shared = known[holders > 1]
-    counts = np.isin(buckets, shared)
-    cells = row[counts], np.searchsorted(shared, buckets[counts])
-    present, values = np.zeros((2, len(series), len(shared)))
-    present[cells], values[cells] = 1.0, offsets[counts]
-    return present, values
-
-
-def _qualifying_pairs(
-    members: pd.DataFrame, min_correlation: float, min_shared: int
-) -> pd.DataFrame:
-    """Correlate the devices of tile `low` with those of tile `high`, which may be the same."""
-    present, values = _matrices(members)
-    left = np.flatnonzero(members["tile"] == members["low"])
-    right = np.flatnonzero(members["tile"] == members["high"])
-    x, has_x, y, has_y = values[left], present[left], values[right].T, present[right].T
-    shared = has_x @ has_y
-    count = np.maximum(shared, 1)
-    sum_x, sum_y, squares_x, squares_y = x @ has_y, has_x @ y, x**2 @ has_y, has_x @ y**2
-    spread_x, spread_y = squares_x - sum_x**2 / count, squares_y - sum_y**2 / count
+    x, y = offsets_a.flatten().to_numpy()[in_a], offsets_b.flatten().to_numpy()[in_b]
+    x, y = x - total(x)[pair] / shared[pair], y - total(y)[pair] / shared[pair]
+    spreads = np.array([total(x * x), total(y * y)])
     # A constant series keeps a trace of spread from rounding, which must not correlate.
-    varies = (spread_x > 1e-12 * squares_x + 1e-18) & (spread_y > 1e-12 * squares_y + 1e-18)
-    scale = np.sqrt(np.where(varies, spread_x * spread_y, np.nan))
-    correlation = np.minimum((x @ y - sum_x * sum_y / count) / scale, 1.0)
-
-    found = (correlation >= min_correlation) & (shared >= min_shared) & (left[:, None] != right)
-    first, second = np.nonzero(found)
-    ids = members["device_id"].to_numpy()
-    columns = (ids[left[first]], ids[right[second]], shared[found].astype(int), correlation[found])
-    return pd.DataFrame(dict(zip(_PAIR, columns)))
+    constant = spreads.min(axis=0) < 1e-18
+    correlation = total(x * y) / np.sqrt(np.where(constant, 1.0, spreads.prod(axis=0)))
+    values = [shared, pa.array(np.minimum(correlation, 1.0), mask=constant)]
+    return pa.StructArray.from_arrays(values, ["shared_buckets", "correlation"])
