@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # What working sensors report, both ends included: degrees Celsius and percent.
 TEMPERATURE_RANGE = (15.0, 35.0)
 HUMIDITY_RANGE = (40.0, 80.0)
+# What a sensor can measure at all. Other values are sentinels, and 0.0 stands for a lost one.
+MEASURABLE = {"temperature": (-60.0, 125.0), "humidity": (0.0, 100.0)}
 
 
 def is_finite(name: str) -> Column:
@@ -21,6 +23,12 @@ def finite(name: str) -> Column:
     return F.when(is_finite(name), F.col(name))
 
 
+def measured(name: str) -> Column:
+    """The measure if a sensor can really have measured it, else null."""
+    value = F.col(name)
+    return F.when(value.between(*MEASURABLE[name]) & (value != 0), value)
+
+
 def temperature_in_range() -> Column:
     """Whether `temperature` is one that a working sensor reports."""
     return F.col("temperature").between(*TEMPERATURE_RANGE)

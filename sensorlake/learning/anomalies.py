@@ -1,9 +1,9 @@
 """Learn each device's normal behaviour without labels, and report stretches that depart from it.
 
-From a device's `hourly_figures` of one quarter of the year, a task learns its daily cycle and how
-the figures vary together around it, refitting without the hours that fit worst. An hour is unusual
-if its Mahalanobis distance is large, even when each figure alone looks normal: for instance when
-the humidity doesn't fall as the temperature rises.
+From a season of a device's `hourly_figures`, a task learns its daily cycle and how the figures vary
+together around it, refitting without the hours that fit worst. An hour is unusual if its
+Mahalanobis distance is large, even when each figure alone looks normal: for instance when the
+humidity doesn't fall as the temperature rises.
 """
 
 import math
@@ -30,6 +30,9 @@ FIGURES = {
     "pause": ("log1p(pause)", 0.2),
 }
 
+# A longer history is cut into equal seasons of at most so many hours, so none is too short to fit.
+SEASON_HOURS = 92 * 24
+
 _HARMONICS = 3
 _REFITS = 3
 # An hour whose distance is above this isn't learned from: about 1 normal hour in 1,000.
@@ -52,7 +55,7 @@ def unusual_stretches(
     Unusual hours at most `max_break` apart form one stretch, from `start_ts` up to `end_ts`. It is
     reported if their joint `score` exceeds `min_score`, so one lost value is not. `cause` names the
     figure that departs most in the worst hour. A device with fewer than `min_hours` hours of
-    readings in a quarter has no normal there and isn't judged.
+    readings in all has no normal yet. Of any other, every hour is judged.
     """
     in_order = Window.partitionBy("device_id").orderBy("hour_start")
     hour_end = F.col("hour_start") + interval(HOUR)
@@ -86,12 +89,15 @@ def score_hours(readings: DataFrame, min_hours: int = 48) -> DataFrame:
         return pa.table(columns, names=list(_SCORED_HOUR))
 
     figures = (f"{formula} AS {name}" for name, (formula, _) in FIGURES.items())
+    device, seasons = Window.partitionBy("device_id"), F.ceil(F.col("hours") / SEASON_HOURS)
+    earlier = F.row_number().over(device.orderBy("hour_start")) - 1
     return (
         hourly_figures(readings)
-        .withColumn("hours", F.count("*").over(Window.partitionBy("device_id", "quarter")))
+        .withColumn("hours", F.count("*").over(device))
+        .withColumn("season", F.floor(earlier * seasons / F.col("hours")))
         .where(F.col("hours") >= min_hours)
-        .selectExpr(*_HOUR, "quarter", "hour(hour_start) AS hour", *figures)
-        .groupBy("device_id", "quarter")
+        .selectExpr(*_HOUR, "season", "hour(hour_start) AS hour", *figures)
+        .groupBy("device_id", "season")
         .applyInArrow(score, ddl(_SCORED_HOUR))
     )
 

@@ -46,7 +46,7 @@ def daily_symptoms(readings: DataFrame) -> DataFrame:
 
     return (
         hourly_figures(readings)
-        .groupBy("device_id", "quarter", F.col("hour_start").cast("date").alias("event_day"))
+        .groupBy("device_id", F.col("hour_start").cast("date").alias("event_day"))
         .agg(
             F.sum("readings").alias("readings"),
             share_of_hours(F.col("lost") > 0.1 * F.col("readings")).alias("dropouts"),
@@ -55,7 +55,6 @@ def daily_symptoms(readings: DataFrame) -> DataFrame:
             share_of_hours(swing > _LARGE_SWING).alias("noisy"),
             F.zeroifnull(F.max(swing / (swing + _LARGE_SWING))).alias("spiky"),
         )
-        .drop("quarter")
     )
 
 

@@ -1,19 +1,15 @@
 """Each hour of a device in a few figures: what the models of sensor faults learn from.
 
-The readings are aggregated first. Hours are then compared within a `quarter` of the year, so no
-window holds more than 2,208 rows, however much a device sends.
+The readings are aggregated first, so a device's window holds a row per hour however much it sends.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.clock import HOUR, micros, micros_between, period_start
-from sensorlake.functions.measures import temperature_in_range
+from sensorlake.functions.measures import measured, temperature_in_range
 from sensorlake.operators.selection import attributable
 
-# What a sensor can measure at all. Other values are sentinels, and 0.0 stands for a lost one.
-_MEASURABLE = {"temperature": (-60.0, 125.0), "humidity": (0.0, 100.0)}
-
 
 def hourly_figures(readings: DataFrame) -> DataFrame:
     """One row per device and `hour_start` with readings.
@@ -23,7 +19,7 @@ def hourly_figures(readings: DataFrame) -> DataFrame:
     the range of the temperatures in this hour and the one before, and null if they come from one
     moment. `pause` is the number of hours since the reading before this hour.
     """
-    temperature, humidity = _measured("temperature"), _measured("humidity")
+    temperature, humidity = measured("temperature"), measured("humidity")
     hours = (
         attributable(readings)
         .groupBy("device_id", period_start("event_ts", HOUR).alias("hour_start"))
@@ -38,11 +34,10 @@ def hourly_figures(readings: DataFrame) -> DataFrame:
             F.min("event_ts").alias("first_ts"),
             F.max("event_ts").alias("last_ts"),
         )
-        .withColumn("quarter", F.trunc(F.col("hour_start").cast("date"), "quarter"))
     )
 
     def before(name: str) -> Column:
-        return F.lag(name).over(Window.partitionBy("device_id", "quarter").orderBy("hour_start"))
+        return F.lag(name).over(Window.partitionBy("device_id").orderBy("hour_start"))
 
     comparable = before("warmest").isNotNull() | (F.col("first_ts") < F.col("last_ts"))
     swing = F.greatest("warmest", before("warmest")) - F.least("coldest", before("coldest"))
@@ -52,8 +47,3 @@ def hourly_figures(readings: DataFrame) -> DataFrame:
             "pause": micros_between(before("last_ts"), F.col("first_ts")) / micros(HOUR),
         }
     ).drop("coldest", "warmest", "first_ts", "last_ts")
-
-
-def _measured(name: str) -> Column:
-    value = F.col(name)
-    return F.when(value.between(*_MEASURABLE[name]) & (value != 0), value)

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.clock import event_day
-from sensorlake.functions.measures import humidity_in_range
-from sensorlake.operators.selection import with_plausible_temperature
+from sensorlake.functions.measures import measured
+from sensorlake.operators.selection import attributable
 
 # The constants of the Magnus formula over water (Alduchov and Eskridge, 1996).
 _MAGNUS_FACTOR = 17.625
@@ -19,7 +19,7 @@ def dew_point(temperature: Column, humidity: Column) -> Column:
 
 
 def daily_dew_points(readings: DataFrame, muggy_from: float = 20.0) -> DataFrame:
-    """Dew point figures per device and day, from the readings with two plausible measures.
+    """Dew point figures per device and day, from the readings in which both were `measured`.
 
     `min_margin` is how little a surface had to be colder than the air to get wet. `muggy_hours`
     counts the clock hours in which the dew point reached `muggy_from`.
@@ -28,8 +28,8 @@ def daily_dew_points(readings: DataFrame, muggy_from: float = 20.0) -> DataFrame
     hour_bit = F.expr("shiftleft(1, hour(event_ts))")
     muggy_hours = F.bit_count(F.bit_or(F.when(dew >= muggy_from, hour_bit).otherwise(0)))
     return (
-        with_plausible_temperature(readings)
-        .where(humidity_in_range())
+        attributable(readings)
+        .where(measured("temperature").isNotNull() & measured("humidity").isNotNull())
         .withColumn("dew_point", dew_point(F.col("temperature"), F.col("humidity")))
         .groupBy("device_id", event_day())
         .agg(

@@ -6,6 +6,9 @@ SELECT device_id, event_ts::DATE AS event_day, count(*) AS readings,
 FROM (
     SELECT *, ln(humidity / 100) + 17.625 * temperature / (243.04 + temperature) AS vapour,
         243.04 * vapour / (17.625 - vapour) AS dew_point
-    FROM (SELECT * FROM plausible WHERE humidity BETWEEN 40 AND 80)
+    FROM (
+        SELECT * FROM attributable
+        WHERE temperature BETWEEN -60 AND 125 AND temperature != 0 AND humidity > 0 AND humidity <= 100
+    )
 )
 GROUP BY ALL

@@ -172,6 +172,18 @@ def test_planted_departures_are_the_only_unusual_stretches(spark):
     )
 
 
+@pytest.mark.parametrize("season_hours", [anomalies.SEASON_HOURS, 30 * 24])
+def test_a_fault_on_the_first_of_april_is_judged_by_march(spark, monkeypatch, season_hours):
+    monkeypatch.setattr(anomalies, "SEASON_HOURS", season_hours)
+    rng, april = random.Random(0), at(days=23)
+    rows = [
+        ("a", at(days=23, hours=hour), 80.0 if hour >= 0 else rng.gauss(22, 0.3), 50.0, 0)
+        for hour in range(-30 * 24, 7)
+    ]
+    stretches = anomalies.unusual_stretches(frame(spark, rows))
+    assert_same_rows(stretches.select("start_ts", "unusual_hours"), [(april, 7)])
+
+
 def test_unusual_stretches_fall_on_days_that_technicians_found_faulty(spark, fleet_dir):
     stretches = models.learn_unusual_patterns(spark, fleet_dir).collect()
     flagged = {(row.device_id, row.start_ts.date()) for row in stretches}
