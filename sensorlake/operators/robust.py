@@ -1,11 +1,9 @@
 """Per-device statistics that spikes, sentinel values and coerced zeros don't distort."""
 
 import math
-from collections.abc import Iterator
+from functools import reduce
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.measures import is_finite
@@ -16,9 +14,6 @@ from sensorlake.operators.selection import with_finite_temperature
 from sensorlake.schema import bind, ddl
 from sensorlake.sources.scratch import materialize
 
-# A device with more distinct temperatures than this is never gathered in one task.
-MAX_VALUES_PER_TASK = 20_000
-
 # The median absolute deviation of a standard normal distribution.
 _NORMAL_MAD = 0.6745
 _CLIPPED_MEAN = {
@@ -59,106 +54,67 @@ def medians_and_spreads(readings: DataFrame) -> DataFrame:
 def clipped_means(readings: DataFrame, deviations: float = 3.0) -> DataFrame:
     """Each device's mean after dropping values far from the mean until none is left to drop.
 
-    Clipping works on the counts of a device's distinct temperatures. Sensors have few of these,
-    so nearly every device is finished within one task. Any others are clipped by Spark jobs.
+    What a device keeps is always a range of its distinct temperatures. A pass is one join and one
+    aggregation of their counts, for the devices that dropped something in the pass before.
     """
     counts = _temperature_counts(readings)
-    varied = counts.groupBy("device_id").count().where(F.col("count") > MAX_VALUES_PER_TASK)
-    if varied.isEmpty():
-        return _clip_in_tasks(counts, deviations)
-    in_tasks = _clip_in_tasks(join_on(counts, varied, ["device_id"], "left_anti"), deviations)
-    of_varied = materialize(join_on(counts, varied, ["device_id"], "left_semi"))
-    return in_tasks.unionByName(_clip_in_jobs(of_varied, deviations))
-
-
-def _temperature_counts(readings: DataFrame) -> DataFrame:
-    """The `copies` of each device's finite temperatures: a few thousand rows even for a flood."""
-    return materialize(
-        readings.where(F.isnotnull("device_id") & is_finite("temperature"))
-        .groupBy("device_id", "temperature")
-        .agg(F.count("*").alias("copies"))
-    )
-
-
-def _clip_in_tasks(counts: DataFrame, deviations: float) -> DataFrame:
-    """Sort each device's counts together and clip them with NumPy, one Arrow batch at a time."""
-
-    def clip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        unfinished = None
-        for batch in batches:
-            rows = pd.concat([unfinished, batch], ignore_index=True)
-            may_go_on = rows["device_id"] == rows["device_id"].iloc[-1]
-            unfinished = rows[may_go_on]
-            if not may_go_on.all():
-                yield _clip_devices(rows[~may_go_on], deviations)
-        if unfinished is not None:
-            yield _clip_devices(unfinished, deviations)
-
-    together = counts.repartition("device_id").sortWithinPartitions("device_id", "temperature")
-    return together.mapInPandas(clip, ddl(_CLIPPED_MEAN))
-
-
-def _clip_devices(rows: pd.DataFrame, deviations: float) -> pd.DataFrame:
-    """Clip all of these devices at once. A dropped value has its weight set to zero."""
-    ids, values = rows["device_id"].to_numpy(), rows["temperature"].to_numpy()
-    is_first = np.r_[True, ids[1:] != ids[:-1]]
-    starts, device = np.flatnonzero(is_first), np.cumsum(is_first) - 1
-    weights = rows["copies"].to_numpy()
-    readings = np.add.reduceat(weights, starts)
-    passes = np.zeros(len(starts), dtype=np.int32)
-    while True:
-        kept = np.add.reduceat(weights, starts)
-        mean = np.add.reduceat(weights * values, starts) / kept
-        distance = np.where(weights > 0, np.abs(values - mean[device]), 0.0)
-        variance = np.add.reduceat(weights * distance**2, starts) / np.maximum(kept - 1, 1)
-        dropped = distance > deviations * np.sqrt(variance)[device]
-        if not dropped.any():
-            break
-        passes += np.logical_or.reduceat(dropped, starts)
-        weights = np.where(dropped, 0, weights)
-    return pd.DataFrame(dict(zip(_CLIPPED_MEAN, (ids[starts], readings, kept, passes, mean))))
-
-
-def _clip_in_jobs(counts: DataFrame, deviations: float) -> DataFrame:
-    """Clip by one join and aggregation per pass. What a device keeps is always a range.
-
-    Sums are taken from an `origin` amid the kept values, so the variance loses no precision.
-    """
-    value, copies, mean = F.col("temperature"), F.col("copies"), F.col("clipped_mean")
     ranges = counts.groupBy("device_id").agg(
-        F.sum(copies).alias("readings"),
+        F.sum("copies").alias("readings"),
         F.lit(0).alias("rounds"),
         F.lit(-math.inf).alias("low"),
         F.lit(math.inf).alias("high"),
-        F.percentile_approx(value, 0.5).alias("origin"),
+        F.min_by("temperature", F.abs("temperature")).alias("origin"),
     )
-    offset = value - F.col("origin")
-    variance = F.expr("greatest(squares - offsets * offsets / kept, 0) / greatest(kept - 1, 1)")
-    reach = deviations * F.sqrt(variance)
+    mean, reach, finished = F.col("clipped_mean"), deviations * F.col("deviation"), []
+    narrowed = {"low": F.greatest("coldest", mean - reach), "high": F.least("warmest", mean + reach)}
     drops_some = F.expr("coldest < warmest AND (low > coldest OR high < warmest)")
     while True:
-        state = materialize(
-            join_on(counts, ranges, ["device_id"])
-            .where(value.between(F.col("low"), F.col("high")))
-            .groupBy("device_id", "readings", "rounds", "origin")
-            .agg(
-                F.sum(copies).alias("kept"),
-                F.sum(copies * offset).alias("offsets"),
-                F.sum(copies * offset**2).alias("squares"),
-                F.min(value).alias("coldest"),
-                F.max(value).alias("warmest"),
-            )
-            .withColumn("clipped_mean", F.expr("origin + offsets / kept"))
-            .withColumn("low", F.greatest("coldest", mean - reach))
-            .withColumn("high", F.least("warmest", mean + reach))
-        )
-        if state.where(drops_some).isEmpty():
-            return bind(state, _CLIPPED_MEAN)
-        ranges = state.select(
+        kept = join_on(counts, ranges, ["device_id"]).where("temperature BETWEEN low AND high")
+        state = materialize(_clipping_pass(kept).withColumns(narrowed))
+        finished.append(bind(state.where(~drops_some), _CLIPPED_MEAN))
+        ranges = state.where(drops_some).select(
             "device_id",
             "readings",
-            (F.col("rounds") + drops_some.cast("int")).alias("rounds"),
+            (F.col("rounds") + 1).alias("rounds"),
             F.least("low", "warmest").alias("low"),
             F.greatest("high", "coldest").alias("high"),
             F.least(F.greatest("origin", "low"), "high").alias("origin"),
         )
+        if ranges.isEmpty():
+            return reduce(DataFrame.union, finished)
+
+
+def _temperature_counts(readings: DataFrame) -> DataFrame:
+    """The `copies` of each device's finite temperatures: a few thousand rows even for a flood."""
+    return materialize(
+        readings.where(F.isnotnull("device_id") & is_finite("temperature"))
+        .groupBy("device_id", "temperature")
+        .agg(F.count("*").alias("copies"))
+    )
+
+
+def _clipping_pass(counts: DataFrame) -> DataFrame:
+    """Each device's mean, deviation and range, summed from an `origin` amid its values.
+
+    The squares of huge or tiny values would overflow or vanish, so those are scaled first.
+    """
+    value, copies, kept = F.col("temperature"), F.col("copies"), F.sum("copies")
+
+    def moments(scale: float) -> Column:
+        offset = value * scale - F.col("origin") * scale
+        shift = F.sum(copies * offset) / kept
+        squares = F.greatest(F.sum(copies * offset**2) - kept * shift**2, F.lit(0))
+        deviation = F.sqrt(squares / F.greatest(kept - 1, F.lit(1))) / scale
+        mean = (F.col("origin") * scale + shift) / scale
+        return F.struct(mean.alias("clipped_mean"), deviation.alias("deviation"))
+
+    largest = F.max(F.abs(value))
+    scaled = F.when(largest > 2.0**400, moments(2.0**-600))
+    scaled = scaled.when(largest < 2.0**-400, moments(2.0**600))
+    figures = counts.groupBy("device_id", "readings", "rounds", "origin").agg(
+        kept.alias("kept"),
+        F.min(value).alias("coldest"),
+        F.max(value).alias("warmest"),
+        scaled.otherwise(moments(1.0)).alias("moments"),
+    )
+    return figures.select("*", "moments.*").drop("moments")

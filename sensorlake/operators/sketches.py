@@ -9,11 +9,14 @@ from sensorlake.functions.clock import event_day
 from sensorlake.functions.measures import is_finite
 from sensorlake.operators.joins import join_on
 from sensorlake.schema import IDENTITY, READING
+from sensorlake.sources.scratch import materialize
 
 # A theta sketch of 2**14 hashes is exact up to that count and has a 0.8% standard error beyond.
 _LOG_SKETCH_SIZE = 14
 # Quantiles are off by at most one rank in this many.
 _QUANTILE_ACCURACY = 1_000
+# A sample finds its rows among 2**10 ranges of hashes.
+_LOG_RANGES = 10
 
 
 def distinct_by_day(readings: DataFrame) -> DataFrame:
@@ -62,24 +65,53 @@ def temperature_quantiles(
 def sample_per_device(readings: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
     """A uniform sample of each device's rows, the same in any row order, with `device_rows`.
 
-    Every row draws an exponential waiting time from a hash of its values, and the earliest win.
-    Equal rows need independent draws, but only the first `size` of them could win. Those are
-    drawn directly as successive minima, so a row with a billion copies costs no more than others.
+    A device's rows are thought of as sorted by a hash of their values, and `size` of those places
+    are drawn, so every copy of a row has the same chance. Counts per range of hashes tell where the
+    places lie. Only the rows of those few ranges are then grouped and put in order.
     """
-    columns = list(READING)
-
-    def wait_for(copy: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64(*columns, copy, F.lit(seed)), 12)
-        return -F.log((bits + 0.5) / 2.0**52) / (F.col("copies") - copy)
-
-    def earliest(rows: DataFrame, wait: Column) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy("device_id").orderBy("wait", *columns))
-        return rows.withColumn("wait", wait).withColumn("place", place).where(f"place <= {size:d}")
-
-    distinct = readings.groupBy(*columns).agg(F.count("*").alias("copies"))
-    contenders = F.sequence(F.lit(0), F.least("copies", F.lit(size)).cast("int") - 1)
-    copies = earliest(distinct, wait_for(F.lit(0))).withColumn("copy", F.explode(contenders))
-    waits = F.transform(F.sequence(F.lit(0), "copy"), wait_for)
-    drawn = earliest(copies, F.aggregate(waits, F.lit(0.0), lambda a, b: a + b)).select(*columns)
-    sizes = readings.groupBy("device_id").agg(F.count("*").alias("device_rows"))
-    return join_on(drawn, sizes, ["device_id"])
+    values = F.struct(*READING)
+    hashed = readings.select("device_id", values.alias("row"))
+    hashed = hashed.withColumn("hash", _exact_hash("row", seed))
+    hashed = hashed.withColumn("range", F.shiftright("hash", 64 - _LOG_RANGES))
+
+    def holding_places(groups: DataFrame, key: list[str], order: str) -> DataFrame:
+        """The groups that any of the `places` fall into, with those counted from their start."""
+        count = F.col("count")
+        before = F.sum(count).over(Window.partitionBy(*key).orderBy(order)) - count
+        shifted = F.transform("places", lambda place: place - F.col("before"))
+        own = F.filter(shifted, lambda place: (place >= 0) & (place < count))
+        return groups.withColumn("before", before).withColumn("places", own).where("size(places) > 0")
+
+    ranges = materialize(hashed.groupBy("device_id", "range").count())
+    devices = ranges.groupBy("device_id").agg(F.sum("count").alias("device_rows"))
+    drawn = join_on(ranges, devices.withColumn("places", _places(size, seed)), ["device_id"])
+    wanted = materialize(holding_places(drawn, ["device_id"], "range").drop("count"))
+    any_copy = F.first(F.struct("row", "device_rows", "places")).alias("any")
+    copies = (
+        join_on(hashed, wanted, ["device_id", "range"])
+        .groupBy("device_id", "range", "hash")
+        .agg(F.count("*").alias("count"), any_copy)
+        .select("*", "any.*")
+    )
+    chosen = holding_places(copies, ["device_id", "range"], "hash")
+    return chosen.withColumn("place", F.explode("places")).select("row.*", "device_rows")
+
+
+def _exact_hash(row: str, seed: int) -> Column:
+    """Spark's hash skips nulls and equates the two zeros, so those differences are added to it."""
+    fields = {name: F.col(row)[name] for name in READING}
+    doubles = (fields[name] for name, kind in READING.items() if kind == "double")
+    zeros = (F.when(value == 0, value.cast("string")) for value in doubles)
+    return F.xxhash64(row, *map(F.isnull, fields.values()), *zeros, F.lit(seed))
+
+
+def _places(size: int, seed: int) -> Column:
+    """Up to `size` different numbers below `device_rows`, by Floyd's algorithm."""
+
+    def draw(chosen: Column, last: Column) -> Column:
+        place = F.pmod(F.xxhash64("device_id", last, F.lit(seed)), last + 1)
+        return F.array_append(chosen, F.when(F.array_contains(chosen, place), last).otherwise(place))
+
+    rows = F.col("device_rows")
+    lasts = F.sequence(F.greatest(rows - size, F.lit(0)), rows - 1)
+    return F.aggregate(lasts, F.array().cast("array<bigint>"), draw)

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,9 +53,7 @@ def test_smoothing_remembers_a_huge_spike_for_weeks(spark, tiny_slices):
     assert_same_rows(smoothing.smooth_temperature(rows), smoothed_in_python("a", readings))
 
 
-@pytest.mark.parametrize("values_per_task", [robust.MAX_VALUES_PER_TASK, 25])
-def test_clipped_means_equal_repeated_filtering(spark, data_dir, monkeypatch, values_per_task):
-    monkeypatch.setattr(robust, "MAX_VALUES_PER_TASK", values_per_task)
+def test_clipped_means_equal_repeated_filtering(spark, data_dir):
     expected = []
     for device, readings in finite_by_device(spark, data_dir, timed=False).items():
         kept, passes = np.array([temperature for _, temperature in readings]), 0
@@ -65,9 +64,18 @@ def test_clipped_means_equal_repeated_filtering(spark, data_dir, monkeypatch, va
     assert_same_rows(reports.clipped_mean_by_device(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("values_per_task", [robust.MAX_VALUES_PER_TASK, 1])
-def test_clipping_is_precise_after_a_huge_spike(spark, monkeypatch, values_per_task):
-    monkeypatch.setattr(robust, "MAX_VALUES_PER_TASK", values_per_task)
+def test_a_spike_whose_square_overflows_is_dropped_among_any_number_of_values(spark):
+    spikes = {1_000: 1e200, 21_000: 1e200, 50: -1.7e308}
+    rows = [
+        (str(count), None, value, None, None)
+        for count, spike in spikes.items()
+        for value in (*np.linspace(19, 21, count).tolist(), spike)
+    ]
+    expected = [(str(count), count + 1, count, 1, 20.0) for count in spikes]
+    assert_same_rows(robust.clipped_means(frame(spark, rows)), expected)
+
+
+def test_clipping_is_precise_after_a_huge_spike(spark):
     temperatures = {"a": [20.0, 20.2] * 20 + [25.0, 1e100], "b": [0.1] * 30 + [9.0, 9.1]}
     rows = [(key, None, value, None, None) for key, each in temperatures.items() for value in each]
     assert_same_rows(
@@ -164,10 +172,32 @@ def test_correlated_pairs_among_twins_gaps_and_constant_devices(spark, monkeypat
     assert_finds_the_correlated_pairs(correlation.correlated_pairs(readings), readings)
 
 
+@pytest.mark.parametrize("devices", [400, 12_000])
+def test_pairs_with_the_least_overlap_are_found_in_any_fleet(spark, devices):
+    """200 pairs share 72 of 112 buckets. Half of them have their gaps in one piece."""
+    rng = np.random.default_rng(devices)
+    values = rng.normal(25, 2, (devices, 112))
+    values[1:400:2] = values[:400:2] + rng.normal(0, 0.45, (200, 112))
+    for pair in range(200):
+        order = rng.permutation(112) if pair % 2 else np.arange(112)
+        values[2 * pair, order[:20]] = values[2 * pair + 1, order[-20:]] = math.nan
+    device, bucket = np.indices(values.shape).reshape(2, -1)
+    table = spark.createDataFrame(pa.table([device, bucket, values.ravel()], ["n", "bucket", "mean"]))
+    readings = table.selectExpr(
+        "format_string('%05d', n) AS device_id",
+        "TIMESTAMP_NTZ '2025-03-01' + INTERVAL 3 HOURS * bucket AS event_ts",
+        "mean AS temperature",
+    )
+    found = correlation.correlated_pairs(readings).collect()
+    assert all(int(a) + 1 == int(b) and shared == 72 for a, b, shared, _ in found)
+    kinds = Counter(int(row.device_a) // 2 % 2 for row in found)
+    assert kinds[0] >= 90 and kinds[1] >= 90
+
+
 def test_a_stand_in_fills_only_the_gaps_and_without_its_offset(spark):
     rng = random.Random(0)
-    weather = {at(hours=3 * bucket): rng.uniform(18, 28) for bucket in range(100)}
-    pause = list(weather)[40:48]
+    weather = {at(hours=3 * bucket): rng.uniform(18, 28) for bucket in range(160)}
+    pause = list(weather)[40:120]
     rows = [("", time, value) for time, value in weather.items()]
     rows += [("a", time, 1.1 * value + 2) for time, value in weather.items() if time not in pause]
     rows += [("unrelated", time, rng.uniform(18, 28)) for time in list(weather)[:90]]
@@ -175,7 +205,8 @@ def test_a_stand_in_fills_only_the_gaps_and_without_its_offset(spark):
     readings = frame(spark, [(*row, None, None) for row in rows])
     assert_same_rows(
         correlation.stand_in_estimates(readings, correlation.correlated_pairs(readings)),
-        [("a", time, "", 1.1 * weather[time] + 2) for time in pause],
+        [("a", time, "", 1.1 * weather[time] + 2, n) for n, time in enumerate(pause, 1)]
+        + [("a", at(days=4_000), "", 24.0, 32_000 - 159)],
     )
 
 
@@ -243,7 +274,7 @@ def test_quantiles_are_within_their_rank_error(spark, data_dir):
 
 def test_samples_are_stored_rows_and_ignore_row_order(spark, data_dir):
     def counted(rows):
-        return Counter(repr(tuple(row[:5])).replace("-0.0,", "0.0,") for row in rows)
+        return Counter(repr(tuple(row[:5])) for row in rows)
 
     readings = READINGS.read(spark, data_dir)
     sample = reports.sample_readings_per_device(spark, data_dir).collect()
