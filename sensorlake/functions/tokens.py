@@ -20,6 +20,12 @@ STRING_MARK = " "
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _UP_TO_UNESCAPED_QUOTE = r'(?s)\G(?:[^"\\]++|\\.)*+"'
+# Spark's JSON reader refuses a name of over 50,000 bytes, so a long one is cut to 8,000 characters.
+_LONGEST_NAME = 49_000
+_CHARACTER = r'(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+_STRING_WITH_NAME_CUT = (
+    rf'(?s)\G(?:([^"]*+"{_CHARACTER}{{8000}}+){_CHARACTER}*+(?="\s*:)|([^"]*+"(?:[^"\\]++|\\.)*+))"'
+)
 _KIND_BY_FIRST_CHARACTER = {
     STRING_MARK: "string",
     "n": "null",
@@ -42,8 +48,11 @@ def object_members(payload: Column) -> Column:
     `value_token`. Spark's JSON reader itself turns invalid bytes into U+FFFD.
     """
     text = payload.cast("string")
+    is_long = F.octet_length(payload) > _LONGEST_NAME
+    cut = F.when(is_long, F.regexp_replace(text, _STRING_WITH_NAME_CUT, '$1$2"')).otherwise(text)
     marked = F.when(
-        text.contains("\\"), F.regexp_replace(text, _UP_TO_UNESCAPED_QUOTE, "$0" + STRING_MARK)
+        is_long | text.contains("\\"),
+        F.regexp_replace(cut, _UP_TO_UNESCAPED_QUOTE, "$0" + STRING_MARK),
     ).otherwise(F.replace(text, F.lit('"'), F.lit('"' + STRING_MARK)))
     return F.from_json(marked, "map<string, string>", STRICT_JSON)
 

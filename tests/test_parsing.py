@@ -179,6 +179,16 @@ def test_oversized_payloads_are_judged_like_any_others(spark):
     )
 
 
+def test_names_have_no_length_limit_but_nesting_and_numbers_do(spark):
+    names = ["x" * 60_000, "\U0001f642" * 60_000, '\\u0041\\"' * 30_000]
+    good = [payload(**{name: f'{{"{name}" : "{name}"}}'}) for name in names]
+    good += [payload(deep="[" * 999 + "]" * 999), payload(long="1" * 1_000)]
+    bad = [payload(**{names[0] + "\\x": "1"}), payload(**{names[0] + "\t": "1"})]
+    bad += [payload(deep="[" * 1_000 + "]" * 1_000), payload(long="1" * 1_001)]
+    assert_same_rows(parse(spark, good), map(accepted_row, range(len(good))))
+    assert_same_rows(parse(spark, bad).select("reject_reason"), [("malformed_json",)] * len(bad))
+
+
 def test_invalid_bytes_are_replaced_like_python_does(spark):
     rng = random.Random(0)
     alphabet = b"a\x00\x80\x9f\xbf\xc0\xc3\xe0\xe6\xb8\xf0\xf4\xf5\xff"
