@@ -10,13 +10,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake import plans
-from sensorlake.deployment import VERSIONED, Deployment, DeploymentError
+from sensorlake.deployment import BY_DAY, Deployment, DeploymentError
 from sensorlake.operators import maintenance, publishing, quarantine
-from sensorlake.operators.changes import changes_between, retired_files
+from sensorlake.operators.changes import Backups, changes_between
 from sensorlake.schema import CORRECTION, SAMPLE, Schema, ddl
+from sensorlake.sources.day_table import DayTable
 from sensorlake.sources.files import Folder
 from sensorlake.sources.topics import LineFolder, ParquetLog
-from sensorlake.sources.versioned import VersionedTable
 from sensorlake.streaming.ingest import start_merge
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
@@ -63,12 +63,12 @@ def merge(spark: SparkSession, options: Namespace) -> None:
     deployment = options.deployment
     checkpoint = replace(deployment.checkpoint, until_caught_up=True)
     messages = deployment.topic.stream(spark)
-    start_merge(messages, _versioned(spark, options), checkpoint).awaitTermination()
+    start_merge(messages, _by_day(spark, options), checkpoint).awaitTermination()
 
 
 def backfill(spark: SparkSession, options: Namespace) -> None:
     """Load a folder of archived JSON-lines files by the ingest's rules, each file once."""
-    _versioned(spark, options)
+    _by_day(spark, options)
     deployment, folder = options.deployment, Folder(spark, options.folder)
     if not folder.exists():
         raise DeploymentError(f"there is no folder {folder.uri}")
@@ -96,39 +96,46 @@ def sql(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def history(spark: SparkSession, options: Namespace) -> DataFrame:
-    """List the table's commits, newest first."""
-    return _versioned(spark, options).history().orderBy("version", ascending=False)
+    """List the batches that were appended to the table, newest first."""
+    return maintenance.appends(_by_day(spark, options)).orderBy("written_at", ascending=False)
+
+
+def backup(spark: SparkSession, options: Namespace) -> None:
+    """Save a numbered copy of the table."""
+    print(f"saved backup {Backups(_by_day(spark, options)).save()}")
 
 
 def changes(spark: SparkSession, options: Namespace) -> DataFrame:
-    """List the rows that the table has gained and lost since a version."""
-    return changes_between(_versioned(spark, options), options.since)
+    """List the rows that the table has gained and lost since a backup."""
+    table = _by_day(spark, options)
+    return changes_between(Backups(table).read(options.since), table.read())
 
 
-def retired(spark: SparkSession, options: Namespace) -> DataFrame:
-    """List the data files that only earlier versions of the table use."""
-    return retired_files(_versioned(spark, options))
+def retired(spark: SparkSession, options: Namespace) -> None:
+    """Print the folders that rewrites and expiry have left behind."""
+    for folder in _by_day(spark, options).retired_folders():
+        print(folder)
 
 
 def compact(spark: SparkSession, options: Namespace) -> None:
-    """Rewrite each day's small files into few large ones."""
-    maintenance.compact(_versioned(spark, options), options.target_bytes)
+    """Rewrite each day's files into ones of a target size."""
+    maintenance.compact(_by_day(spark, options), options.target_bytes, options.days)
 
 
 def deduplicate(spark: SparkSession, options: Namespace) -> None:
     """Keep rows that are equal in every column once."""
-    maintenance.deduplicate(_versioned(spark, options), options.days)
+    maintenance.deduplicate(_by_day(spark, options), options.days)
 
 
 def correct(spark: SparkSession, options: Namespace) -> None:
     """Apply a Parquet dataset of upserts and deletes."""
     corrections = _read(spark, options.corrections, CORRECTION)
-    maintenance.apply_corrections(_versioned(spark, options), corrections)
+    maintenance.apply_corrections(_by_day(spark, options), corrections)
 
 
 def expire(spark: SparkSession, options: Namespace) -> None:
     """Replace the readings before a day by daily summaries in `<table>_summaries`."""
-    table, deployment = _versioned(spark, options), options.deployment
+    table, deployment = _by_day(spark, options), options.deployment
     summaries = deployment.open_table(
         spark, f"{deployment.table}_summaries", maintenance.DAILY_SUMMARY, "event_day"
     )
@@ -136,20 +143,20 @@ def expire(spark: SparkSession, options: Namespace) -> None:
 
 
 def rollback(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Make an earlier version current again, and compare each device's row counts."""
-    return maintenance.roll_back(_versioned(spark, options), options.version)
+    """Make a backup the table's content again, and compare each device's row counts."""
+    return Backups(_by_day(spark, options)).restore(options.version)
 
 
 def add_column(spark: SparkSession, options: Namespace) -> None:
     """Store a further numeric field of the messages, from the ingest's next start on."""
-    _versioned(spark, options).add_column(options.field, "double")
+    _by_day(spark, options).add_column(options.field, "double")
 
 
 def reprocess(spark: SparkSession, options: Namespace) -> DataFrame:
     """Win back quarantined messages with a repairable timestamp; list all repairs so far."""
-    table, deployment = _versioned(spark, options), options.deployment
+    table, deployment = _by_day(spark, options), options.deployment
     rejected = deployment.quarantine_table(spark)
-    repairs = deployment.open_table(spark, f"{deployment.table}_repairs", quarantine.REPAIR)
+    repairs = deployment.open_table(spark, f"{deployment.table}_repairs", quarantine.LISTED_REPAIR)
     quarantine.reprocess(rejected, table, repairs)
     return repairs.read()
 
@@ -184,10 +191,13 @@ def _parser() -> ArgumentParser:
     add(publish).add_argument("samples")
     add(sql).add_argument("statement")
     add(history)
+    add(backup)
     add(changes).add_argument("since", type=int)
     add(retired)
-    add(compact).add_argument("--target-bytes", type=int, default=maintenance.TARGET_FILE_BYTES)
-    add(deduplicate).add_argument("--days", type=date.fromisoformat, nargs="+")
+    compacting = add(compact)
+    compacting.add_argument("--target-bytes", type=int, default=maintenance.TARGET_FILE_BYTES)
+    for rewriting in (compacting, add(deduplicate)):
+        rewriting.add_argument("--days", type=date.fromisoformat, nargs="+")
     add(correct).add_argument("corrections")
     add(expire).add_argument("before", type=date.fromisoformat)
     add(rollback).add_argument("version", type=int)
@@ -226,7 +236,9 @@ def _read(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return spark.read.schema(ddl(schema)).parquet(path)
 
 
-def _versioned(spark: SparkSession, options: Namespace) -> VersionedTable:
-    if options.deployment.table_format != VERSIONED:
-        raise DeploymentError(f'this command needs table_format = "{VERSIONED}"')
+def _by_day(spark: SparkSession, options: Namespace) -> DayTable:
+    if options.deployment.table_format != BY_DAY:
+        raise DeploymentError(
+            f'this command needs table_format = "{BY_DAY}"; a table format has its own SQL for it'
+        )
     return options.deployment.readings_table(spark)

@@ -11,15 +11,16 @@ from typing import Any, Self
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from sensorlake.schema import READING, REJECTED_MESSAGE, Schema
+from sensorlake.operators.parsing import readings_of
+from sensorlake.schema import POSITION, READING, REJECTED_MESSAGE, Schema
 from sensorlake.sources.checkpoints import Checkpoint
 from sensorlake.sources.connectors import IcebergCatalog, ObjectStore
+from sensorlake.sources.day_table import DayTable
 from sensorlake.sources.tables import CatalogTable, Namespace, Table
-from sensorlake.sources.topics import KafkaTopic, LineFolder, ParquetLog
-from sensorlake.sources.versioned import VersionedTable
+from sensorlake.sources.topics import KafkaTopic, LineFolder, ParquetLog, Topic
 from sensorlake.streaming import ingest
 
-VERSIONED = "versioned"
+BY_DAY = "by-day"
 
 _TOPIC_KINDS = {"kafka": KafkaTopic, "lines": LineFolder, "parquet": ParquetLog}
 _SECTIONS = {
@@ -38,17 +39,20 @@ class DeploymentError(ValueError):
 class Deployment:
     """Everything that differs between installations. The library has no built-in addresses.
 
-    `table_format` is `versioned` for a `VersionedTable`, or else the Spark provider of a
+    `table_format` is `by-day` for a `DayTable`, or else the Spark provider of a
     `CatalogTable`, such as `parquet` or `iceberg`. If `quarantine` names a table, rejected
-    messages are kept there; otherwise they are only counted.
+    messages are kept there; otherwise they are only counted. If `debug_table` names one, it gets a
+    line of text per reading. With `keep_positions`, rows keep their place in a partitioned topic.
     """
 
-    topic: KafkaTopic | LineFolder | ParquetLog
+    topic: Topic
     namespace: Namespace
     checkpoint: Checkpoint
     table: str = "readings"
-    table_format: str = VERSIONED
+    table_format: str = BY_DAY
     quarantine: str | None = None
+    debug_table: str | None = None
+    keep_positions: bool = False
     iceberg: IcebergCatalog | None = None
     object_store: ObjectStore | None = None
 
@@ -77,19 +81,22 @@ class Deployment:
     def start_ingest(self, spark: SparkSession) -> list[StreamingQuery]:
         """Create the tables unless they exist, and start or resume the ingest.
 
-        Versioned tables are both fed by one query. Spark's own sinks write one table each, so
-        with those the quarantine has a query, and a checkpoint, of its own.
+        Tables by day are both fed by one query. Spark's own sinks write one table each, so with
+        those the quarantine has a query and a checkpoint of its own, as debug lines always do.
         """
         messages, table = self.topic.stream(spark), self.readings_table(spark)
-        if not self.quarantine:
-            return [ingest.start_ingest(messages, table, self.checkpoint)]
-        rejects = self.quarantine_table(spark)
-        if self.table_format == VERSIONED:
-            return [ingest.start_ingest_with_quarantine(messages, table, rejects, self.checkpoint)]
-        return [
-            ingest.start_ingest(messages, table, self.checkpoint),
-            ingest.start_quarantine(messages, rejects, self.checkpoint.beside("quarantine")),
-        ]
+        rejects = self.quarantine_table(spark) if self.quarantine else None
+        progress = self.checkpoint
+        if isinstance(rejects, DayTable):
+            queries = [ingest.start_ingest_with_quarantine(messages, table, rejects, progress)]
+        else:
+            queries = [ingest.start_ingest(messages, table, progress)]
+        if isinstance(rejects, CatalogTable):
+            queries += [ingest.start_quarantine(messages, rejects, progress.beside("quarantine"))]
+        if self.debug_table:
+            lines, beside = self.debug_lines_table(spark), progress.beside("debug-lines")
+            queries += [ingest.start_debug_lines(readings_of(messages), lines, beside)]
+        return queries
 
     def run_ingest(self, spark: SparkSession, debug: bool = False) -> None:
         """Run the ingest until it ends. With `debug`, readings are also printed as they come.
@@ -109,22 +116,33 @@ class Deployment:
 
     def readings_table(self, spark: SparkSession) -> Table:
         """The table of readings, created unless it exists."""
-        return self.open_table(spark, self.table, READING, "event_ts")
+        return self.open_table(spark, self.table, self._positions | READING, "event_ts")
 
     def quarantine_table(self, spark: SparkSession) -> Table:
         """The table of rejected messages, created unless it exists."""
         if not self.quarantine:
             raise DeploymentError("the settings name no quarantine table")
-        return self.open_table(spark, self.quarantine, REJECTED_MESSAGE, "logged_at")
+        schema = self._positions | REJECTED_MESSAGE
+        return self.open_table(spark, self.quarantine, schema, "logged_at")
+
+    def debug_lines_table(self, spark: SparkSession) -> Table:
+        """The table of debug lines, created unless it exists."""
+        if not self.debug_table:
+            raise DeploymentError("the settings name no table for debug lines")
+        return self.open_table(spark, self.debug_table, ingest.DEBUG_LINE)
 
     def open_table(
         self, spark: SparkSession, name: str, schema: Schema, day_of: str | None = None
     ) -> Table:
         """A table in the deployment's namespace and format, created unless it exists."""
-        if self.table_format == VERSIONED:
-            return VersionedTable(spark, self.namespace, name, schema, day_of).create()
+        if self.table_format == BY_DAY:
+            return DayTable(spark, self.namespace, name, schema, day_of).create()
         return CatalogTable(spark, self.namespace, name, schema, self.table_format).create()
 
+    @property
+    def _positions(self) -> Schema:
+        return POSITION if self.keep_positions else {}
+
 
 def _expanded(value: Any, variables: Mapping[str, str]) -> Any:
     """Variables are filled in after parsing, so a secret may hold quotes or anything else."""

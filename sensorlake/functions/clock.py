@@ -21,7 +21,12 @@ def micros(length: timedelta) -> int:
 
 def interval(length: timedelta) -> Column:
     """A length of time as a literal that can be added to a time."""
-    return F.expr(f"INTERVAL {micros(length)} MICROSECONDS")
+    return F.expr(interval_sql(length))
+
+
+def interval_sql(length: timedelta) -> str:
+    """The SQL text of `interval`."""
+    return f"INTERVAL {micros(length)} MICROSECONDS"
 
 
 def wall_clock(moment: date | datetime) -> Column:
@@ -29,6 +34,11 @@ def wall_clock(moment: date | datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def utc_wall_clock(instant: Column) -> Column:
+    """What a clock in UTC shows at an instant (`timestamp`)."""
+    return wall_clock(EPOCH) + F.unix_micros(instant) * interval(timedelta(microseconds=1))
+
+
 def periods_between(start: Column, end: Column, length: timedelta) -> Column:
     """How many whole periods of a length lie between two times; negative if `end` is earlier."""
     return F.call_function("div", end - start, interval(length))

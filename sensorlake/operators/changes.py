@@ -1,25 +1,24 @@
-"""What the commits of a versioned table did to its rows and files."""
+"""Compare two states of a table, and keep numbered copies to look at or go back to."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.schema import quoted
-from sensorlake.sources.versioned import VersionedTable
+from sensorlake.sources.day_table import DayTable
+from sensorlake.sources.files import Folder
 
 
-def changes_between(table: VersionedTable, earlier: int, later: int | None = None) -> DataFrame:
-    """Each distinct row that the table gained or lost, with its `change` and how many `copies`.
+def changes_between(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Each distinct row that was gained or lost, with its `change` and how many `copies`.
 
-    The change is `insert` or `delete`, so an update gives one of each. Rows that a rewrite merely
-    moved cancel out, and files that both versions share are not opened.
+    The change is `insert` or `delete`, so an update gives one of each.
     """
-    before, after = table.holds(earlier), table.holds(later)
-    columns, gained = [quoted(name) for name in table.schema], F.col("gained")
+    columns, gained = [quoted(name) for name in later.columns], F.col("gained")
     return (
-        table.every_version()
-        .where(before != after)
+        later.withColumn("gained", F.lit(1))
+        .unionByName(earlier.withColumn("gained", F.lit(-1)), allowMissingColumns=True)
         .groupBy(*columns)
-        .agg(F.sum(F.when(after, 1).otherwise(-1)).alias("gained"))
+        .agg(F.sum(gained).alias("gained"))
         .where(gained != 0)
         .select(
             F.when(gained > 0, "insert").otherwise("delete").alias("change"),
@@ -29,15 +28,42 @@ def changes_between(table: VersionedTable, earlier: int, later: int | None = Non
     )
 
 
-def retired_files(table: VersionedTable) -> DataFrame:
-    """The data files that only earlier versions use, for a storage policy to clear away.
+class Backups:
+    """Whole copies of a table, numbered from 1, in a folder next to it.
 
-    The library never deletes them. Once they are gone, no earlier version may be read again.
+    Make one before a risky change, or to keep a report reproducible. A table format keeps versions
+    without copying, so there use its own `VERSION AS OF` and rollback procedure instead.
     """
-    newest = table.head().version
-    return (
-        table.every_version()
-        .where((F.col("version") <= newest) & ~table.holds(newest))
-        .where("_metadata.row_index = 0")
-        .select("version", "_metadata.file_path", "_metadata.file_size")
-    )
+
+    def __init__(self, table: DayTable):
+        self._table = table
+        self._folder = Folder(table.spark, f"{table.location}_backups")
+
+    def save(self) -> int:
+        """Copy the table as it is now, and return the copy's number."""
+        version = max(map(int, filter(str.isdigit, self._folder.names())), default=0) + 1
+        self._table.read().write.parquet(self._folder.child(str(version)))
+        return version
+
+    def read(self, version: int) -> DataFrame:
+        """The rows of a copy. Columns that were added since are null."""
+        if not self._folder.exists(f"{version}/_SUCCESS"):
+            raise ValueError(f"{self._table.name} has no complete backup {version}")
+        reader = self._table.spark.read.schema(self._table.read().schema)
+        return reader.parquet(self._folder.child(str(version)))
+
+    def restore(self, version: int) -> DataFrame:
+        """Go back to a copy, rewriting only the days that differ from it.
+
+        Returns each device's `rows_before` and `rows_after`, as read from the table.
+        """
+        table, saved = self._table, self.read(version)
+        before = table.scan().drop("day")
+        if days := table.days_in(changes_between(saved, before)):
+            table.rewrite(lambda _: table.clustered(saved.where(table.lies_in(days))), days)
+        after = table.scan().selectExpr("device_id", "false AS before")
+        both = before.selectExpr("device_id", "true AS before").union(after)
+        return both.groupBy("device_id").agg(
+            F.count_if("before").alias("rows_before"),
+            F.count_if(~F.col("before")).alias("rows_after"),
+        )

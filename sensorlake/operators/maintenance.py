@@ -1,20 +1,22 @@
-"""Upkeep of a versioned readings table.
+"""Upkeep of a readings table, one day's files at a time.
 
-Each job changes the table in one commit, so a failure leaves the old content readable. It can
-run while the ingest goes on appending, and running it a second time changes no row.
+Each job rewrites only the days that need it. A failure leaves every day readable, either as it was
+or as it should become, and running a job a second time changes no row.
 """
 
+from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.clock import event_day
+from sensorlake.functions.clock import event_day, wall_clock
 from sensorlake.functions.measures import finite, merged_mean
+from sensorlake.operators.changes import changes_between
 from sensorlake.operators.joins import join_on
 from sensorlake.schema import IDENTITY, READING, quoted
+from sensorlake.sources.day_table import Day, DayTable, appending_batch, file_totals, source_folder
 from sensorlake.sources.scratch import cached
-from sensorlake.sources.versioned import Days, VersionedTable, file_totals
 
 TARGET_FILE_BYTES = 256 * 1024**2
 DAILY_SUMMARY = {
@@ -23,64 +25,76 @@ DAILY_SUMMARY = {
     "readings": "bigint",
     "temperatures": "bigint",
     "avg_temperature": "double",
+    "source": "string",
 }
 
-# Notes which version of the summary table accounts for the rows that a table has lost to expiry.
-_SUMMARY_VERSION = "summary_version"
+# Files come out somewhat above or below the target. Only one this much larger is split.
+_OVERSIZED = 1.5
 
 
-def deduplicate(table: VersionedTable, days: Days | None = None) -> None:
-    """Keep rows that are equal in every column once, in the given days or the whole table."""
-    version = table.head().version
-    distinct = table.clustered(table.read(version, days).distinct())
-    table.replace(distinct, version, days, operation="deduplicate")
+def deduplicate(table: DayTable, days: Collection[Day] | None = None) -> None:
+    """Keep rows that are equal in every column once, in the given days or the whole table.
+
+    The days that hold copies are found from a hash of each row, and the others stay as they are.
+    """
+    digest = F.xxhash64(*map(quoted, table.schema))
+    repeated = table.scan(days).groupBy("day", digest).count().where("count > 1")
+    with_copies = repeated.select(F.col("day").cast("string")).distinct()
+    if days := [day for (day,) in with_copies.collect()]:
+        table.rewrite(lambda rows: table.clustered(rows.distinct()), days)
 
 
-def apply_corrections(table: VersionedTable, corrections: DataFrame) -> None:
-    """Apply a feed of upserts and deletes, rewriting only the days that it touches.
+def apply_corrections(table: DayTable, corrections: DataFrame) -> DataFrame:
+    """Apply a feed of upserts and deletes to the days that it touches; return what that changed.
 
     The last correction issued for a reading decides. It removes every stored copy, and an upsert
     then leaves one row, with null in any column that the feed doesn't have.
     """
+
+    def corrected(rows: DataFrame) -> DataFrame:
+        untouched = join_on(rows, decisions, IDENTITY, "left_anti")
+        upserts = decisions.where("change_type = 'upsert'").select(*READING)
+        return table.clustered(untouched.unionByName(upserts, allowMissingColumns=True))
+
     with cached(_deciding_corrections(corrections)) as decisions:
         days = table.days_in(decisions)
-        if not days:
-            return
-        version = table.head().version
-        untouched = join_on(table.read(version, days), decisions, IDENTITY, "left_anti")
-        upserts = decisions.where("change_type = 'upsert'").select(*READING)
-        corrected = untouched.unionByName(upserts, allowMissingColumns=True)
-        table.replace(table.clustered(corrected), version, days, operation="correct")
+        before = table.scan(days)
+        if days:
+            table.rewrite(corrected, days)
+    return changes_between(before.drop("day"), table.scan(days).drop("day"))
 
 
-def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite into files of about `target_bytes` each day that would then have fewer files.
+def compact(
+    table: DayTable, target_bytes: int = TARGET_FILE_BYTES, days: Collection[Day] | None = None
+) -> None:
+    """Rewrite into files of about `target_bytes` each day that has too many, or too large a one.
 
-    A large day is spread evenly over its new files, one task each. Other days aren't rewritten.
+    A large day is spread evenly over its new files, one task each.
     """
-    version = table.head().version
+    oversized = (F.col("largest") > _OVERSIZED * target_bytes) & (F.col("rows") > F.col("files"))
     layout = (
-        file_totals(table.scan(version), "day")
-        .withColumn("tasks", F.ceil(F.col("bytes") / target_bytes))
-        .where("tasks < files")
+        file_totals(table.scan(days))
+        .withColumn("tasks", F.least(F.ceil(F.col("bytes") / target_bytes), "rows"))
+        .where((F.col("tasks") < F.col("files")) | oversized)
         .select(F.col("day").cast("string").alias("day_text"), "day", "tasks")
         .toArrow()
     )
     if not layout:
         return
-
-    days, ends = layout["day_text"].to_pylist(), layout["tasks"].to_numpy().cumsum()
+    ends = layout["tasks"].to_numpy().cumsum()
     one_row_per_day = table.spark.createDataFrame(layout.append_column("end", [ends]))
-    place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("place")
-    placed = table.scan(version, days).select("*", place)
-    rows = join_on(placed, F.broadcast(one_row_per_day), ["day"])
-    task = (F.col("end") - 1 - F.pmod("place", "tasks")).cast("int").alias("task")
-    routed = rows.select(*map(quoted, table.schema), task).repartitionById(int(ends[-1]), "task")
-    table.replace(routed, version, days, operation="compact")
+
+    def routed(rows: DataFrame) -> DataFrame:
+        place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("place")
+        placed = join_on(rows.select("*", place), one_row_per_day, ["day"])
+        task = (F.col("end") - 1 - F.pmod("place", "tasks")).cast("int").alias("task")
+        return placed.select(*map(quoted, table.schema), task).repartitionById(int(ends[-1]), "task")
+
+    table.rewrite(routed, layout["day_text"].to_pylist())
 
 
-def layout_report(table: VersionedTable, earlier_version: int) -> DataFrame:
-    """Each day's rows, devices and time span, and its files at an earlier version and now."""
+def layout_report(table: DayTable, earlier_scan: DataFrame) -> DataFrame:
+    """Each day's rows, devices and time span, and its files in an earlier scan and now."""
     per_device = (
         table.scan()
         .groupBy("day", "device_id")
@@ -98,7 +112,7 @@ def layout_report(table: VersionedTable, earlier_version: int) -> DataFrame:
         F.max("last_ts").alias("last_ts"),
         F.sum("files").alias("files_after"),
     )
-    return join_on(now, file_totals(table.scan(earlier_version), "day"), ["day"], "left").select(
+    return join_on(now, file_totals(earlier_scan), ["day"], "left").select(
         F.col("day").alias("event_day"),
         "readings",
         "devices",
@@ -109,41 +123,40 @@ def layout_report(table: VersionedTable, earlier_version: int) -> DataFrame:
     )
 
 
-def roll_back(table: VersionedTable, version: int) -> DataFrame:
-    """Undo all commits after `version`; return each device's `rows_before` and `rows_after`."""
-    before = table.read().selectExpr("device_id", "true AS before")
-    table.rollback(version)
-    both = before.union(table.read().selectExpr("device_id", "false AS before"))
-    return both.groupBy("device_id").agg(
-        F.count_if("before").alias("rows_before"), F.count_if(~F.col("before")).alias("rows_after")
-    )
+def appends(table: DayTable) -> DataFrame:
+    """When (in UTC) each batch was written, and its rows, files and bytes, going by the files.
+
+    Whatever has been rewritten since makes one row with a null `writer` and `batch`.
+    """
+    totals = file_totals(table.scan(), appending_batch().alias("origin"))
+    return totals.select("origin.*", "written_at", "rows", "files", "bytes")
 
 
-def expire(table: VersionedTable, summaries: VersionedTable, before: date) -> None:
+def expire(table: DayTable, summaries: DayTable, before: date) -> None:
     """Replace the readings of the days before `before` by rows in `summaries`.
 
-    The summaries are written first, but count only once the commit that drops the days names
-    their version. So a failure in between loses nothing and counts nothing twice. The drop
-    itself rewrites no file. No other job may write to `summaries`.
+    The summaries are written first, and name the folder that they sum up as their `source`. After a
+    failure they are made anew, so nothing is lost or counted twice. The days then leave the
+    catalog, and their files are among the table's `retired_folders`.
     """
-    head = table.head()
-    expired = table.scan(head.version).where(F.col("day") < before)
-    days = table.days_in(expired)
-    if not days:
-        return
-    counted = head.notes.get(_SUMMARY_VERSION, 0)
-    if summaries.head().version != counted:
-        summaries.rollback(counted)
-    summaries.append(summaries.clustered(_summarize_days(expired)))
-    notes = {_SUMMARY_VERSION: summaries.head().version}
-    table.replace(None, head.version, days, operation="expire", notes=notes)
 
+    def summed_up(expired: DataFrame) -> DataFrame:
+        new = _summarize_days(expired, source_folder().alias("source"))
+        summaries.rewrite(
+            lambda old: summaries.clustered(old.where(settled).drop("day").unionByName(new)), days
+        )
+        return expired.limit(0)
 
-def daily_figures_across_tiers(table: VersionedTable, summaries: VersionedTable) -> DataFrame:
+    if days := table.days_in(table.scan().where(F.col("event_ts") < wall_clock(before))):
+        settled = _source_is_gone(table)
+        table.rewrite(summed_up, days)
+
+
+def daily_figures_across_tiers(table: DayTable, summaries: DayTable) -> DataFrame:
     """Rows and mean temperature per device and day, from the `summary` and the `raw` tier."""
-    head = table.head()
     expired = (
-        summaries.read(head.notes.get(_SUMMARY_VERSION, 0))
+        summaries.read()
+        .where(_source_is_gone(table))
         .groupBy("device_id", "event_day")
         .agg(F.sum("readings").alias("readings"), merged_mean("avg_temperature", "temperatures"))
     )
@@ -152,7 +165,12 @@ def daily_figures_across_tiers(table: VersionedTable, summaries: VersionedTable)
         label = F.lit(name).alias("tier")
         return rows.select("device_id", "event_day", label, "readings", "avg_temperature")
 
-    return tier(expired, "summary").union(tier(_summarize_days(table.read(head.version)), "raw"))
+    return tier(expired, "summary").union(tier(_summarize_days(table.read()), "raw"))
+
+
+def _source_is_gone(table: DayTable) -> Column:
+    """A summary counts only once the rows behind it have left the table."""
+    return ~F.col("source").isin([table.folder_of(day) for day in table.days()])
 
 
 def _deciding_corrections(corrections: DataFrame) -> DataFrame:
@@ -166,8 +184,8 @@ def _deciding_corrections(corrections: DataFrame) -> DataFrame:
     )
 
 
-def _summarize_days(readings: DataFrame) -> DataFrame:
-    return readings.groupBy("device_id", event_day()).agg(
+def _summarize_days(readings: DataFrame, *more_keys: Column) -> DataFrame:
+    return readings.groupBy("device_id", event_day(), *more_keys).agg(
         F.count("*").alias("readings"),
         F.count(finite("temperature")).alias("temperatures"),
         F.avg(finite("temperature")).alias("avg_temperature"),

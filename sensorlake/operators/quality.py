@@ -15,7 +15,7 @@ from sensorlake.functions.measures import (
 from sensorlake.operators.ordered import SLICE, OrderedGroups, previous, run_number
 from sensorlake.operators.timeline import Timeline
 from sensorlake.schema import IDENTITY, READING
-from sensorlake.sources.versioned import VersionedTable
+from sensorlake.sources.day_table import DayTable
 
 SUSPECT_READING = {**READING, "failed": "string"}
 
@@ -46,7 +46,7 @@ def with_failed_rules(readings: DataFrame) -> DataFrame:
     return readings.withColumn("failed", F.concat_ws(",", *broken))
 
 
-def split_by_validity(readings: DataFrame, clean: VersionedTable, suspect: VersionedTable) -> None:
+def split_by_validity(readings: DataFrame, clean: DayTable, suspect: DayTable) -> None:
     """Refill two tables: one with the readings that break no rule, one with all the others."""
     judged = with_failed_rules(readings)
     clean.overwrite(judged.where("failed = ''"))

@@ -11,10 +11,11 @@ from sensorlake.functions.clock import EPOCH, interval, wall_clock
 from sensorlake.operators import parsing
 from sensorlake.schema import READING, added_columns
 from sensorlake.sources.checkpoints import BatchId
-from sensorlake.sources.scratch import cached
-from sensorlake.sources.versioned import VersionedTable
+from sensorlake.sources.day_table import DayTable, source_folder
+from sensorlake.sources.scratch import materialize
 
 REPAIR = {"log_offset": "bigint", "repair": "string", **READING}
+LISTED_REPAIR = {**REPAIR, "source": "string", "run": "int"}
 
 _DATE_LENGTH = len("YYYY-MM-DD")
 # Unix times are told apart by their number of digits.
@@ -44,33 +45,34 @@ def with_repairs(rejected: DataFrame, optional_numbers: Sequence[str] = ()) -> D
     )
 
 
-def reprocess(
-    quarantine: VersionedTable, readings: VersionedTable, repairs: VersionedTable
-) -> None:
+def reprocess(quarantine: DayTable, readings: DayTable, repairs: DayTable) -> None:
     """Move the repairable messages from the quarantine to the readings, and list them in `repairs`.
 
-    The appends come first and record the quarantine's version. If a run fails before the
-    messages have left the quarantine, the next one knows which of them not to append again.
+    The list is written first, with the number of the `run` and the quarantine's `source` folder. So
+    after a failure, the next run finishes the append and knows which messages not to list again.
     """
-    job = f"reprocess {quarantine.location}"
-    head, added = quarantine.head(), added_columns(readings.schema)
-    batch = BatchId(job, head.version)
-    with cached(_repaired(quarantine, head.version, added)) as repaired:
-        if repaired.isEmpty():
-            return
-        for table in (readings, repairs):
-            fresh, appended_from = repaired, table.head().last_batches.get(job)
-            if appended_from is not None and not head.includes(BatchId(job, appended_from)):
-                fresh = repaired.exceptAll(_repaired(quarantine, appended_from, added))
-            table.append(fresh, batch)
-    beyond_repair = with_repairs(quarantine.read(head.version)).where("repair IS NULL")
-    quarantine.replace(beyond_repair, head.version, operation="reprocess", batch=batch)
-
-
-def _repaired(quarantine: VersionedTable, version: int, added: Sequence[str]) -> DataFrame:
-    candidates = quarantine.read(version).where("reject_reason = 'bad_timestamp'")
-    repaired = with_repairs(candidates, added).where("repair IS NOT NULL")
-    return repaired.select(*REPAIR, *added)
+    added = added_columns(readings.schema)
+    for name in added:
+        repairs.add_column(name, readings.schema[name])
+
+    def hand_over(run: int) -> None:
+        readings.append(repairs.read().where(F.col("run") == run), BatchId("repairs", run))
+
+    def beyond_repair(rejected: DataFrame) -> DataFrame:
+        judged = materialize(with_repairs(rejected.withColumn("source", source_folder()), added))
+        listed = repairs.read().drop("run")
+        fresh = judged.where("repair IS NOT NULL").select(listed.columns).exceptAll(listed)
+        if not fresh.isEmpty():
+            repairs.append(fresh.withColumn("run", F.lit(runs + 1)), BatchId("repairs", runs + 1))
+            hand_over(runs + 1)
+        return judged.where("repair IS NULL")
+
+    if runs := repairs.read().agg(F.zeroifnull(F.max("run"))).first()[0]:
+        repairs.publish(BatchId("repairs", runs))
+        hand_over(runs)
+    candidates = with_repairs(quarantine.read().where("reject_reason = 'bad_timestamp'"))
+    if days := quarantine.days_in(candidates.where("repair IS NOT NULL")):
+        quarantine.rewrite(beyond_repair, days)
 
 
 def _respelling(token: Column) -> Column:

@@ -1,14 +1,15 @@
 """The readings that an analysis can use. The stored table promises nothing about its values."""
 
+from datetime import timedelta
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.clock import DAY, EPOCH, event_day, interval, wall_clock
+from sensorlake.functions.clock import EPOCH, epoch_micros, event_day, interval, wall_clock
 from sensorlake.functions.measures import is_finite, temperature_in_range
 
-# Keeps the filter of `covering_days_of` short, however wrong clocks scatter the days.
+# Keeps the filter of `covering_times_of` short, however wrong clocks scatter the days.
 _GAPS_TO_SKIP = 16
 
 
@@ -27,23 +28,23 @@ def with_plausible_temperature(readings: DataFrame) -> DataFrame:
     return attributable(readings).where(temperature_in_range())
 
 
-def covering_days_of(readings: DataFrame) -> Column:
-    """A filter on `event_ts` that keeps at least every day on which these readings lie.
+def covering_times_of(readings: DataFrame) -> Column:
+    """A filter on `event_ts` that keeps each day from the first to the last of these readings.
 
     It is made of ranges, which a scan can skip files by. Finding them runs a job that collects
-    one number per calendar day.
+    two numbers per calendar day.
     """
 
-    def midnight(day: int) -> Column:
-        return wall_clock(EPOCH) + interval(day * DAY)
+    def moment(since_epoch: int) -> Column:
+        return wall_clock(EPOCH) + interval(timedelta(microseconds=since_epoch))
 
-    numbers = readings.select(F.unix_date(event_day())).dropna().distinct()
-    days = sorted(day for (day,) in numbers.collect())
-    if not days:
-        return F.lit(False)
     time = F.col("event_ts")
-    covered = (time >= midnight(days[0])) & (time < midnight(days[-1] + 1))
-    gaps = [(last + 1, first) for last, first in pairwise(days) if first > last + 1]
-    for start, end in sorted(gaps, key=lambda gap: gap[0] - gap[1])[:_GAPS_TO_SKIP]:
-        covered &= (time < midnight(start)) | (time >= midnight(end))
+    ends = epoch_micros(F.min(time)), epoch_micros(F.max(time))
+    days = readings.where(time.isNotNull()).groupBy(event_day()).agg(*ends).drop("event_day")
+    if not (spans := sorted(days.collect())):
+        return F.lit(False)
+    covered = time.between(moment(spans[0][0]), moment(spans[-1][1]))
+    gaps = [(last, first) for (_, last), (first, _) in pairwise(spans)]
+    for last, first in sorted(gaps, key=lambda gap: gap[0] - gap[1])[:_GAPS_TO_SKIP]:
+        covered &= (time <= moment(last)) | (time >= moment(first))
     return covered

@@ -1,16 +1,18 @@
 """From messages to stored readings, and from readings to messages."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.deployment import VERSIONED
 from sensorlake.functions import formatting, tokens
 from sensorlake.operators import audit, parsing, publishing
 from sensorlake.plans.workspace import Workspace
 from sensorlake.schema import MESSAGE, READING
+from sensorlake.sources import archives
 from sensorlake.sources.datasets import ARCHIVES, MESSAGES, READINGS, SAMPLES
 from sensorlake.sources.tables import CatalogTable
-from sensorlake.streaming.ingest import DEBUG_LINE, start_debug_lines, start_ingest, start_merge
+from sensorlake.streaming.ingest import DEBUG_LINE, merge, start_debug_lines, start_ingest
 
 
 def ingest_readings(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -19,7 +21,7 @@ def ingest_readings(spark: SparkSession, data_dir: str, store: str | None = None
     This is the main job. Bad messages are dropped without stopping it, and late or repeated
     readings are stored like any others. A `Deployment` runs it on any topic and catalog.
     """
-    deployment = Workspace(spark, store).deployment(MESSAGES.log(data_dir), "parquet")
+    deployment = Workspace(spark, store).deployment(MESSAGES.log(data_dir))
     deployment.run_ingest(spark)
     return deployment.readings_table(spark).read()
 
@@ -32,13 +34,22 @@ def ingest_with_quarantine(
     Every message ends up in exactly one of the two tables, so nothing that a sender got wrong
     is lost before somebody has looked at it.
     """
-    deployment = Workspace(spark, store).deployment(MESSAGES.log(data_dir), VERSIONED, "quarantine")
+    deployment = Workspace(spark, store).deployment(MESSAGES.log(data_dir), quarantine="quarantine")
     deployment.run_ingest(spark)
     rejected = deployment.quarantine_table(spark).read()
     payload_text = tokens.utf8_text(F.col("payload")).alias("payload_text")
     return rejected.select("log_offset", payload_text, "reject_reason")
 
 
+def ingest_with_debug_lines(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
+    """Ingest the log with debug output switched on, and return that: a line per stored reading."""
+    deployment = Workspace(spark, store).deployment(MESSAGES.log(data_dir), debug_table="debug")
+    deployment.run_ingest(spark)
+    return deployment.debug_lines_table(spark).read()
+
+
 def merge_new_readings(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Merge the log into the stored readings, adding only what they lack.
 
@@ -47,8 +58,8 @@ def merge_new_readings(spark: SparkSession, data_dir: str, store: str | None = N
     """
     workspace = Workspace(spark, store)
     table = workspace.table_holding(READINGS.read(spark, data_dir))
-    log = MESSAGES.stream_in_order(spark, data_dir)
-    start_merge(log, table, workspace.checkpoint()).awaitTermination()
+    log = MESSAGES.log(data_dir)
+    log.for_each_range(spark, workspace.checkpoint(), partial(merge, table)).awaitTermination()
     return table.read()
 
 
@@ -79,12 +90,12 @@ def backfill_from_archives(
 ) -> DataFrame:
     """Lay the archives out as JSON-lines files, and load those with the live ingest.
 
-    Old messages are thus judged by the same rules as new ones. A store takes one backfill:
-    a second run finishes the first, or else adds nothing.
+    Old messages are thus judged by the same rules as new ones. A later run on the same store adds
+    what has been uploaded since, and nothing twice.
     """
     workspace = Workspace(spark, store)
-    deployment = workspace.deployment(workspace.topic(), "parquet")
-    deployment.topic.create_with(publishing.archived_lines(ARCHIVES.read(spark, data_dir)))
+    deployment = workspace.deployment(workspace.topic())
+    archives.lay_out(ARCHIVES.read(spark, data_dir), workspace.topic())
     deployment.run_ingest(spark)
     return deployment.readings_table(spark).read()
 
@@ -143,7 +154,7 @@ def end_to_end_device_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     Every part of the pipeline takes part, so this is the job to try on a new cluster.
     """
     workspace = Workspace(spark)
-    deployment = workspace.deployment(workspace.topic(), "parquet")
+    deployment = workspace.deployment(workspace.topic())
     deployment.topic.publish(publishing.sample_messages(SAMPLES.read(spark, data_dir)))
     deployment.run_ingest(spark)
     table = deployment.namespace.qualified(deployment.table)

@@ -5,12 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions.clock import event_day
-from sensorlake.operators.parsing import readings_of
 from sensorlake.plans.workspace import Workspace
 from sensorlake.schema import READING
-from sensorlake.sources.checkpoints import BatchId, Checkpoint
+from sensorlake.sources.checkpoints import BatchId
 from sensorlake.sources.datasets import MESSAGES, READINGS
-from sensorlake.sources.versioned import VersionedTable
+from sensorlake.sources.day_table import DayTable
 from sensorlake.streaming.ingest import start_ingest
 
 _PLANNED_FAILURE = "planned failure between write and commit"
@@ -33,16 +32,21 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_recover_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kill the ingest before its second commit and restart it; sum up the table per device.
 
-    The files of the broken batch stay in storage. The drill fails if a reader can see them.
+    The broken batch's files are all written by then. The drill fails if a reader can see them.
     """
     workspace = Workspace(spark)
-    table, checkpoint = workspace.versioned_table(day_of=None), workspace.checkpoint()
+    table, checkpoint = workspace.day_table(), workspace.checkpoint()
     portions = workspace.deliver(MESSAGES.read(spark, data_dir), "log_offset")
     start_ingest(next(portions), table, checkpoint).awaitTermination()
 
     log = next(portions)
     committed = spark.table(table.name).count()
-    _die_before_commit(log, table, checkpoint)
+    try:
+        doomed = _DyingTable(spark, workspace.namespace, "readings")
+        start_ingest(log, doomed, checkpoint).awaitTermination()
+    except StreamingQueryException as failure:
+        if _PLANNED_FAILURE not in str(failure):
+            raise
     if spark.table(table.name).count() != committed:
         raise RuntimeError(f"readers of {table.name} see rows that were never committed")
 
@@ -62,10 +66,10 @@ def ingest_replay_from_earliest(spark: SparkSession, data_dir: str) -> DataFrame
     """Ingest the log, replay it under a new checkpoint, and count each reading's copies.
 
     A replay appends everything again and skips nothing, so every count comes out doubled.
-    `deduplicate_table` or a rollback repairs that, and `merge_new_readings` avoids it.
+    `deduplicate_table` or a backup repairs that, and `merge_new_readings` avoids it.
     """
     workspace = Workspace(spark)
-    table = workspace.versioned_table(day_of=None)
+    table = workspace.day_table()
     for launch in ("launch", "replay"):
         log = MESSAGES.stream(spark, data_dir)
         start_ingest(log, table, workspace.checkpoint(launch)).awaitTermination()
@@ -79,30 +83,19 @@ def ingest_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     its `rows_before`.
     """
     workspace = Workspace(spark)
-    table = workspace.table_holding(READINGS.read(spark, data_dir), day_of=None)
-    before = table.head().version
+    table = workspace.table_holding(READINGS.read(spark, data_dir))
+    before = table.scan().withColumn("before", F.lit(True))
     messages = MESSAGES.read(spark, data_dir)
     for log in workspace.deliver(messages, "logged_at", portions=3, newest_first=True):
         start_ingest(log, table, workspace.checkpoint()).awaitTermination()
-    return (
-        table.scan()
-        .groupBy(event_day())
-        .agg(
-            F.count_if(F.col("version") <= before).alias("rows_before"),
-            F.count("*").alias("rows_after"),
-        )
+    both = before.drop("day").union(table.read().withColumn("before", F.lit(False)))
+    return both.groupBy(event_day()).agg(
+        F.count_if("before").alias("rows_before"), F.count_if(~F.col("before")).alias("rows_after")
     )
 
 
-def _die_before_commit(log: DataFrame, table: VersionedTable, checkpoint: Checkpoint) -> None:
-    """Write the next batch's data files and then fail, as an ingest that is killed just then."""
+class _DyingTable(DayTable):
+    """The ingest's own sink, in a process that is killed once a batch's files are written."""
 
-    def write_and_die(readings: DataFrame, _: BatchId) -> None:
-        table.stage(readings)
+    def publish(self, batch: BatchId) -> None:
         raise RuntimeError(_PLANNED_FAILURE)
-
-    try:
-        checkpoint.for_each_batch(readings_of(log), write_and_die).awaitTermination()
-    except StreamingQueryException as failure:
-        if _PLANNED_FAILURE not in str(failure):
-            raise

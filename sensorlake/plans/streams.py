@@ -1,15 +1,16 @@
 """Tables that are kept current from a stream.
 
 Each job works off what has arrived and stops. Scheduled with the same `store`, it reads only the
-files that were added to its dataset since the last run.
+files that were added to its dataset since the last run, and costs only as much as they do.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.operators.parsing import readings_of
 from sensorlake.plans.workspace import FIRST_LOAD, Workspace
 from sensorlake.sources.datasets import MESSAGES, READINGS
-from sensorlake.sources.versioned import VersionedTable
 from sensorlake.streaming import alerts, devices, ingest, metrics, sessions, silence, windows
 from sensorlake.streaming.folding import Fold
 
@@ -21,11 +22,8 @@ def stream_running_average(
 
     It equals `avg_temperature_by_device` on the ingested table, without ever scanning that.
     """
-    workspace = Workspace(spark, store)
-    table = workspace.versioned_table("averages", devices.RUNNING_AVERAGE, day_of=None)
     readings = readings_of(MESSAGES.stream(spark, data_dir))
-    devices.start_running_average(readings, table, workspace.checkpoint()).awaitTermination()
-    return table.read()
+    return _folded(devices.running_averages(), readings, "averages", store)
 
 
 def stream_latest_by_device(
@@ -36,7 +34,7 @@ def stream_latest_by_device(
     This is the table behind a status page. A late reading never replaces a newer one.
     """
     readings = readings_of(MESSAGES.stream(spark, data_dir))
-    return _folded(devices.latest_readings(), readings, "latest_readings", store).read()
+    return _folded(devices.latest_readings(), readings, "latest_readings", store)
 
 
 def approx_busiest_devices(
@@ -47,7 +45,7 @@ def approx_busiest_devices(
     It finds the devices that flood the stream without keeping a count for each of the others.
     """
     workspace = Workspace(spark, store)
-    table = workspace.versioned_table("busiest_devices", devices.BUSY_DEVICE, day_of=None)
+    table = workspace.day_table("busiest_devices", devices.BUSY_DEVICE, day_of=None)
     readings = READINGS.only("device_id").stream(spark, data_dir)
     devices.start_busiest_devices(readings, table, workspace.checkpoint()).awaitTermination()
     return table.read()
@@ -60,9 +58,9 @@ def stream_deduplicate(spark: SparkSession, data_dir: str, store: str | None = N
     measures differ.
     """
     workspace = Workspace(spark, store)
-    table = workspace.versioned_table("first_deliveries", ingest.DELIVERY)
-    log = MESSAGES.stream_in_order(spark, data_dir)
-    ingest.start_merge(log, table, workspace.checkpoint()).awaitTermination()
+    table = workspace.day_table("first_deliveries", ingest.DELIVERY)
+    merge = partial(ingest.merge, table)
+    MESSAGES.log(data_dir).for_each_range(spark, workspace.checkpoint(), merge).awaitTermination()
     return table.read()
 
 
@@ -74,7 +72,7 @@ def stream_tumbling_windows(
     No window is ever closed: a late reading updates the hour that it belongs to.
     """
     readings = readings_of(MESSAGES.stream(spark, data_dir))
-    return _folded(windows.tumbling_windows(), readings, "hourly_windows", store).read()
+    return _folded(windows.tumbling_windows(), readings, "hourly_windows", store)
 
 
 def stream_sliding_windows(
@@ -85,8 +83,8 @@ def stream_sliding_windows(
     Each reading counts in three windows, however late it comes.
     """
     readings = READINGS.only("device_id", "event_ts", "temperature").stream(spark, data_dir)
-    table = _folded(windows.sliding_windows(), readings, "sliding_windows", store)
-    return table.read().drop("min_temperature")
+    figures = _folded(windows.sliding_windows(), readings, "sliding_windows", store)
+    return figures.drop("min_temperature")
 
 
 def stream_session_windows(
@@ -98,7 +96,7 @@ def stream_session_windows(
     again.
     """
     readings = READINGS.only("device_id", "event_ts", "temperature").stream(spark, data_dir)
-    return sessions.read_sessions(_folded(sessions.daily_sessions(), readings, "sessions", store))
+    return _folded(sessions.sessions(), readings, "sessions", store).drop("temperatures")
 
 
 def stream_windows_with_late_output(
@@ -110,8 +108,8 @@ def stream_windows_with_late_output(
     the figure missed.
     """
     workspace = Workspace(spark, store)
-    table = workspace.table_for(windows.fleet_windows(), "fleet_windows")
-    late = workspace.versioned_table("late_readings", windows.LATE_READING, day_of=None)
+    table = workspace.aggregate(windows.fleet_windows(), "fleet_windows")
+    late = workspace.day_table("late_readings", windows.LATE_READING, day_of=None)
     log = MESSAGES.stream(spark, data_dir)
     windows.start_windows_with_grace(log, table, late, workspace.checkpoint()).awaitTermination()
     return table.read().drop("temperatures")
@@ -124,11 +122,11 @@ def refresh_hourly_rollup(
 
     A refresh merges new readings into the stored hours and never reads the old raw rows again.
     """
-    workspace, rollup = Workspace(spark, store), windows.hourly_rollup()
-    table = workspace.table_for(rollup, "hourly_rollup")
+    workspace = Workspace(spark, store)
+    table = workspace.aggregate(windows.hourly_rollup(), "hourly_rollup")
     windows.build_hourly_rollup(READINGS.read(spark, data_dir), table, FIRST_LOAD)
     new_readings = readings_of(MESSAGES.stream(spark, data_dir))
-    rollup.start(new_readings, table, workspace.checkpoint()).awaitTermination()
+    table.start(new_readings, workspace.checkpoint()).awaitTermination()
     return table.read()
 
 
@@ -138,10 +136,10 @@ def stream_heat_episodes(spark: SparkSession, data_dir: str, store: str | None =
     The two thresholds keep a device that hovers around 30 from raising an alert per reading.
     """
     workspace = Workspace(spark, store)
-    table = workspace.versioned_table("heat_episodes", alerts.HEAT_EPISODE, "closed_ts")
-    readings = readings_of(MESSAGES.stream_in_order(spark, data_dir))
-    alerts.start_heat_episodes(readings, table, workspace.checkpoint()).awaitTermination()
-    return table.read()
+    alarm = alerts.HeatAlarm(workspace.day_table("heat_alerts", alerts.HEAT_EVENT, day_of=None))
+    log = MESSAGES.log(data_dir)
+    log.for_each_range(spark, workspace.checkpoint(), alarm.add).awaitTermination()
+    return alarm.episodes()
 
 
 def stream_silent_devices(
@@ -151,11 +149,7 @@ def stream_silent_devices(
 
     The other devices' messages move the clock, so a silence is reported while it still lasts.
     """
-    workspace = Workspace(spark, store)
-    gaps = workspace.versioned_table("gaps", silence.GAP, "back_at")
-    log = MESSAGES.stream(spark, data_dir)
-    silence.start_silence_watch(log, gaps, workspace.checkpoint()).awaitTermination()
-    return silence.read_silences(gaps)
+    return _folded(silence.silences(), MESSAGES.stream(spark, data_dir), "silences", store)
 
 
 def stream_baseline_alerts(
@@ -166,9 +160,9 @@ def stream_baseline_alerts(
     Each device is judged against itself, so one threshold serves a cellar and a roof alike.
     """
     workspace = Workspace(spark, store)
-    baselines = workspace.versioned_table("baselines", alerts.BASELINE, day_of=None)
-    baselines.append(alerts.baselines(READINGS.read(spark, data_dir)), FIRST_LOAD)
-    table = workspace.table("alerts", alerts.BASELINE_ALERT)
+    baselines = workspace.day_table("baselines", alerts.BASELINE, day_of=None)
+    baselines.append(alerts.baselines(READINGS.read(spark, data_dir)).sort("device_id"), FIRST_LOAD)
+    table = workspace.day_table("alerts", alerts.BASELINE_ALERT, day_of=None)
     readings = readings_of(MESSAGES.stream(spark, data_dir))
     query = alerts.start_baseline_alerts(readings, baselines, table, workspace.checkpoint())
     query.awaitTermination()
@@ -183,17 +177,17 @@ def stream_ingest_metrics(
     A rising `share` of one reject reason is the first sign of a bad firmware release.
     """
     workspace = Workspace(spark, store)
-    table = workspace.table_for(metrics.ingest_metrics(), "ingest_metrics")
-    readings = workspace.versioned_table(day_of=None)
+    table = workspace.aggregate(metrics.ingest_metrics(), "ingest_metrics")
+    readings = workspace.day_table(day_of=None)
     log = MESSAGES.stream(spark, data_dir)
     query = metrics.start_ingest_with_metrics(log, readings, table, workspace.checkpoint())
     query.awaitTermination()
     return table.read()
 
 
-def _folded(fold: Fold, stream: DataFrame, name: str, store: str | None) -> VersionedTable:
-    """The table of an aggregate, once it has caught up with the stream."""
+def _folded(fold: Fold, stream: DataFrame, name: str, store: str | None) -> DataFrame:
+    """The rows of an aggregate, once it has caught up with the stream."""
     workspace = Workspace(stream.sparkSession, store)
-    table = workspace.table_for(fold, name)
-    fold.start(stream, table, workspace.checkpoint()).awaitTermination()
-    return table
+    table = workspace.aggregate(fold, name)
+    table.start(stream, workspace.checkpoint()).awaitTermination()
+    return table.read()

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.functions.clock import wall_clock
 from sensorlake.functions.measures import finite
 from sensorlake.operators import changes, maintenance, parsing, quality, quarantine
 from sensorlake.plans.workspace import Workspace, split_by
@@ -19,7 +20,7 @@ def deduplicate_table(spark: SparkSession, data_dir: str, store: str | None = No
 
     This repairs the copies that replays and resends leave. Rows that differ in any column all stay.
     """
-    table = Workspace(spark, store).table_holding(READINGS.read(spark, data_dir), day_of=None)
+    table = Workspace(spark, store).table_holding(READINGS.read(spark, data_dir))
     maintenance.deduplicate(table)
     return table.read()
 
@@ -37,25 +38,23 @@ def apply_corrections(spark: SparkSession, data_dir: str, store: str | None = No
 def table_changes_from_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the corrections, and list what that really changed, for copies of the table."""
     table = Workspace(spark).table_holding(READINGS.read(spark, data_dir))
-    before = table.head().version
-    maintenance.apply_corrections(table, CORRECTIONS.read(spark, data_dir))
-    return changes.changes_between(table, before)
+    return maintenance.apply_corrections(table, CORRECTIONS.read(spark, data_dir))
 
 
 def compact_table(
     spark: SparkSession,
     data_dir: str,
     target_bytes: int = maintenance.TARGET_FILE_BYTES,
-    appends: int = 6,
+    appends: int = 12,
 ) -> DataFrame:
     """Store the readings by several appends and compact them; report each day's rows and files.
 
     Frequent commits leave many small files, which slow every scan. Compaction changes no row.
     """
-    table = Workspace(spark).versioned_table()
+    table = Workspace(spark).day_table()
     for portion in split_by(READINGS.read(spark, data_dir), "record_id", appends):
         table.append(portion)
-    before = table.head().version
+    before = table.scan()
     maintenance.compact(table, target_bytes)
     return maintenance.layout_report(table, before)
 
@@ -65,15 +64,45 @@ def expire_old_readings(
 ) -> DataFrame:
     """Replace old readings by daily summaries, and report every device and day from both tiers.
 
-    Retention frees the raw rows, while long-term counts and means stay exactly as they were.
+    The raw rows leave the table and the catalog, and long-term counts and means stay as they were.
     """
     workspace = Workspace(spark, store)
     table = workspace.table_holding(READINGS.read(spark, data_dir))
-    summaries = workspace.versioned_table("summaries", maintenance.DAILY_SUMMARY, "event_day")
+    summaries = workspace.day_table("summaries", maintenance.DAILY_SUMMARY, "event_day")
     maintenance.expire(table, summaries, before)
     return maintenance.daily_figures_across_tiers(table, summaries)
 
 
+def maintain_live_table(
+    spark: SparkSession,
+    data_dir: str,
+    pause_on: date = date(2025, 3, 17),
+    before: date = date(2025, 3, 15),
+    target_bytes: int = maintenance.TARGET_FILE_BYTES,
+) -> DataFrame:
+    """Pause the main ingest for the upkeep of its table, resume it, and report from both tiers.
+
+    The pause comes at the start of the day `pause_on` by the log's clock. In it the table is
+    deduplicated, the readings before the day `before` expire, and the rest is compacted.
+    """
+    workspace, messages = Workspace(spark), MESSAGES.read(spark, data_dir)
+    log, is_early = workspace.log(), F.col("logged_at") < wall_clock(pause_on)
+    deployment = workspace.deployment(log)
+    log.append(messages.where(is_early))
+    deployment.run_ingest(spark)
+
+    table = deployment.readings_table(spark)
+    summaries = workspace.day_table("summaries", maintenance.DAILY_SUMMARY, "event_day")
+    maintenance.deduplicate(table)
+    maintenance.expire(table, summaries, before)
+    maintenance.compact(table, target_bytes)
+
+    log.append(messages.where(~is_early))
+    deployment.run_ingest(spark)
+    figures = maintenance.daily_figures_across_tiers(table, summaries)
+    return figures.select("tier", "device_id", "event_day", "readings", "avg_temperature")
+
+
 def evolve_schema_add_battery(
     spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:
@@ -82,7 +111,7 @@ def evolve_schema_add_battery(
     No file is rewritten. Old rows, and messages from older firmware, read null.
     """
     workspace = Workspace(spark, store)
-    table = workspace.table_holding(READINGS.read(spark, data_dir), day_of=None)
+    table = workspace.table_holding(READINGS.read(spark, data_dir))
     table.add_column("battery", "double")
     start_ingest(MESSAGES.stream(spark, data_dir), table, workspace.checkpoint()).awaitTermination()
     return table.read()
@@ -91,15 +120,18 @@ def evolve_schema_add_battery(
 def read_table_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the readings, append the log and deduplicate; then sum up each version per device.
 
-    All three versions are read after the last commit. This is how to reproduce an old report, or to
-    see what a job did.
+    Each version is saved as a backup, and read after the last change. This is how to reproduce an old
+    report, or to see what a job did.
     """
-    table = Workspace(spark).table_holding(READINGS.read(spark, data_dir), day_of=None)
+    table = Workspace(spark).table_holding(READINGS.read(spark, data_dir))
+    backups = changes.Backups(table)
+    stored = backups.save()
     table.append(parsing.readings_of(MESSAGES.read(spark, data_dir)))
+    appended = backups.save()
     maintenance.deduplicate(table)
     versions = [
-        table.read(version).withColumn("table_version", F.lit(version))
-        for version in range(1, table.head().version + 1)
+        backups.read(version).withColumn("table_version", F.lit(version))
+        for version in (stored, appended, backups.save())
     ]
     return (
         reduce(DataFrame.unionByName, versions)
@@ -114,10 +146,10 @@ def table_commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     A pause between commits shows a stalled ingest, and few bytes per file call for compaction.
     """
     workspace = Workspace(spark)
-    table = workspace.versioned_table(day_of=None)
+    table = workspace.day_table()
     for log in workspace.deliver(MESSAGES.read(spark, data_dir), "log_offset", portions=3):
         start_ingest(log, table, workspace.checkpoint()).awaitTermination()
-    return table.history().orderBy("version")
+    return maintenance.appends(table).drop("writer").orderBy("batch")
 
 
 def reprocess_quarantine(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -127,13 +159,13 @@ def reprocess_quarantine(spark: SparkSession, data_dir: str, store: str | None =
     move from the quarantine to the readings, once.
     """
     workspace = Workspace(spark, store)
-    table = workspace.versioned_table(day_of=None)
-    rejected = workspace.versioned_table("quarantine", REJECTED_MESSAGE, day_of=None)
+    table = workspace.day_table()
+    rejected = workspace.day_table("quarantine", REJECTED_MESSAGE, "logged_at")
     log = MESSAGES.stream(spark, data_dir)
     start_ingest_with_quarantine(log, table, rejected, workspace.checkpoint()).awaitTermination()
-    repairs = workspace.versioned_table("repairs", quarantine.REPAIR, day_of=None)
+    repairs = workspace.day_table("repairs", quarantine.LISTED_REPAIR, day_of=None)
     quarantine.reprocess(rejected, table, repairs)
-    return repairs.read()
+    return repairs.read().select(*quarantine.REPAIR)
 
 
 def validate_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +175,7 @@ def validate_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     producer would have sent.
     """
     workspace = Workspace(spark)
-    clean = workspace.versioned_table("clean", day_of=None)
-    suspect = workspace.versioned_table("suspect", quality.SUSPECT_READING, day_of=None)
+    clean = workspace.day_table("clean", day_of=None)
+    suspect = workspace.day_table("suspect", quality.SUSPECT_READING, day_of=None)
     quality.split_by_validity(READINGS.read(spark, data_dir), clean, suspect)
     return suspect.read()

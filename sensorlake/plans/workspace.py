@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from sensorlake.deployment import Deployment
 from sensorlake.functions.measures import fails
-from sensorlake.schema import READING, Schema
+from sensorlake.schema import MESSAGE, READING, Schema
 from sensorlake.sources.checkpoints import BatchId, Checkpoint
+from sensorlake.sources.day_table import DayTable
 from sensorlake.sources.scratch import new_shared_path
 from sensorlake.sources.tables import CatalogTable, Namespace
-from sensorlake.sources.topics import LineFolder, ParquetLog
-from sensorlake.sources.versioned import VersionedTable
-from sensorlake.streaming.folding import Fold
+from sensorlake.sources.topics import LineFolder, ParquetLog, Topic
+from sensorlake.streaming.folding import Aggregate, Fold
 
 # What a table starts with is written under this id, so a later run doesn't write it again.
-FIRST_LOAD = BatchId("first load", 0)
+FIRST_LOAD = BatchId("first-load", 0)
 
 
 class Workspace:
@@ -38,21 +38,21 @@ class Workspace:
         """An append-only table."""
         return CatalogTable(self.spark, self.namespace, name, schema).create()
 
-    def versioned_table(
+    def day_table(
         self, name: str = "readings", schema: Schema = READING, day_of: str | None = "event_ts"
-    ) -> VersionedTable:
-        """A table that can also be rewritten."""
-        return VersionedTable(self.spark, self.namespace, name, schema, day_of).create()
+    ) -> DayTable:
+        """A table that takes several writers, and can be rewritten."""
+        return DayTable(self.spark, self.namespace, name, schema, day_of).create()
 
-    def table_holding(self, readings: DataFrame, day_of: str | None = "event_ts") -> VersionedTable:
-        """A versioned readings table whose first commit is these rows."""
-        table = self.versioned_table(day_of=day_of)
+    def table_holding(self, readings: DataFrame) -> DayTable:
+        """A readings table by day that starts with these rows."""
+        table = self.day_table()
         table.append(readings, FIRST_LOAD)
         return table
 
-    def table_for(self, fold: Fold, name: str) -> VersionedTable:
-        """The table of an aggregate."""
-        return self.versioned_table(name, fold.schema, fold.day_of)
+    def aggregate(self, fold: Fold, name: str) -> Aggregate:
+        """The stored result of a fold."""
+        return Aggregate(self.spark, self.namespace, name, fold)
 
     def topic(self) -> LineFolder:
         """A folder to publish messages to."""
@@ -62,19 +62,19 @@ class Workspace:
         """Saved progress for a job that stops once it has caught up. The same name resumes it."""
         return Checkpoint(f"{self.store}/checkpoints/{name}", until_caught_up=True)
 
-    def deployment(
-        self, topic: LineFolder | ParquetLog, table_format: str, quarantine: str | None = None
-    ) -> Deployment:
+    def deployment(self, topic: Topic, **settings: object) -> Deployment:
         """An ingest from a topic into the table `readings`, which stops once it has caught up."""
-        return Deployment(
-            topic, self.namespace, self.checkpoint(), "readings", table_format, quarantine
-        )
+        return Deployment(topic, self.namespace, self.checkpoint(), **settings)
+
+    def log(self, schema: Schema = MESSAGE) -> ParquetLog:
+        """A log to pass rows through."""
+        return ParquetLog(f"{self.store}/log", schema)
 
     def deliver(
         self, rows: DataFrame, order: str, portions: int = 2, newest_first: bool = False
     ) -> Iterator[DataFrame]:
         """Add all rows to a log in portions (see `split_by`); yield a stream of it after each."""
-        log = ParquetLog(f"{self.store}/log", dict(rows.dtypes))
+        log = self.log(dict(rows.dtypes))
         in_order = split_by(rows, order, portions)
         for portion in reversed(in_order) if newest_first else in_order:
             log.append(portion)

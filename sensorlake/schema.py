@@ -15,6 +15,8 @@ READING = {
     "record_id": "bigint",
 }
 MESSAGE = {"log_offset": "bigint", "logged_at": "timestamp_ntz", "payload": "binary"}
+# Where a message lies in a partitioned topic. A table that has these columns gets them filled.
+POSITION = {"partition_id": "int", "partition_offset": "bigint"}
 REJECTED_MESSAGE = {**MESSAGE, "reject_reason": "string"}
 SAMPLE = {
     "sample_id": "bigint",
@@ -58,7 +60,7 @@ IDENTITY = ("device_id", "event_ts", "record_id")
 
 def added_columns(schema: Schema) -> list[str]:
     """The columns of a readings table that are filled from optional fields of the messages."""
-    return [name for name in schema if name not in READING and name not in MESSAGE]
+    return [name for name in schema if name not in READING | MESSAGE | POSITION]
 
 
 def quoted(*name_parts: str) -> str:

@@ -28,13 +28,6 @@ class Dataset:
         """All rows, as a stream. A large backlog comes in several batches."""
         return self.log(data_dir).stream(spark)
 
-    def stream_in_order(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """All rows, as a stream in which no batch holds rows from before an earlier batch's.
-
-        The times of a backlog's files say nothing about their content, so it comes as one batch.
-        """
-        return self.log(data_dir).stream(spark, split_backlog=False)
-
     def log(self, data_dir: str) -> ParquetLog:
         """The dataset as a topic that an ingest can read."""
         return ParquetLog(f"{data_dir}/{self.name}.parquet", self.columns)

@@ -64,6 +64,11 @@ class Folder:
             self.rename_if_absent(draft, folder)
         return self.read_text(name)
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that is free, in a folder that exists."""
+        if not self._file_system.rename(self._path(name), self._path(new_name)):
+            raise OSError(f"could not move {self.child(name)} to {self.child(new_name)}")
+
     def rename_if_absent(self, name: str, new_name: str) -> None:
         """Rename a folder in one step, unless the new name is taken."""
         context = self._hadoop("FileContext").getFileContext(

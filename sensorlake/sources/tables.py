@@ -62,7 +62,7 @@ class Table(Protocol):
         """The committed rows."""
 
     def append_stream(self, rows: DataFrame, checkpoint: Checkpoint) -> StreamingQuery:
-        """Start appending a stream, each row once and each batch all or nothing."""
+        """Start appending a stream, each row once."""
 
 
 class CatalogTable:
@@ -70,7 +70,7 @@ class CatalogTable:
 
     Spark's Parquet sink keeps its own list of committed files, and readers see only those.
     So a Parquet table takes either batch appends or one stream, and other writes are refused.
-    Table formats have no such limit, and neither has a `VersionedTable`.
+    Table formats have no such limit, and neither has a `DayTable`.
     """
 
     def __init__(
@@ -147,7 +147,7 @@ class CatalogTable:
         if loaded_in_batch or self._files.write_once(_OWNER_FILE, writer_id) != writer_id:
             raise UnsafeWriteError(
                 f"{self.name} holds rows from another writer; resume that writer's checkpoint,"
-                " or use a versioned table"
+                " or use a table that is partitioned by day"
             )
 
 

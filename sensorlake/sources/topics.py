@@ -1,19 +1,33 @@
 """Message topics. Each streams `schema.MESSAGE` rows from its earliest message on."""
 
-import posixpath
-import uuid
-from collections.abc import Mapping
+import math
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from sensorlake.functions.clock import utc_wall_clock
 from sensorlake.schema import MESSAGE, Schema, bind, ddl
+from sensorlake.sources.checkpoints import BatchId, Checkpoint
 from sensorlake.sources.files import Folder
 
 # A cluster that grows on demand has few cores when a stream starts.
 _MIN_CORES = 256
+# About a gibibyte of ordinary messages.
+_MESSAGES_PER_CORE = 8_000_000
+# More than a Kafka cluster can have. It leaves each partition 8 trillion offsets.
+_MAX_PARTITIONS = 1 << 20
+
+
+class Topic(Protocol):
+    """What an ingest needs of the place that its messages come from."""
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """All messages from the earliest on, as they arrive."""
 
 
 def batched_reader(spark: SparkSession) -> DataStreamReader:
@@ -21,8 +35,22 @@ def batched_reader(spark: SparkSession) -> DataStreamReader:
 
     A batch holds a gibibyte per core. Smaller ones would only make for more commits.
     """
-    cores = max(_MIN_CORES, spark.sparkContext.defaultParallelism)
-    return spark.readStream.option("maxBytesPerTrigger", cores * 1024**3)
+    return spark.readStream.option("maxBytesPerTrigger", _cores(spark) * 1024**3)
+
+
+def messages_of(records: DataFrame) -> DataFrame:
+    """Kafka records as messages with their `schema.POSITION`, and with arrival times in UTC.
+
+    `log_offset` is unique across the topic and keeps each partition's order. It depends on nothing
+    but the position, so partitions may be added at any time.
+    """
+    return records.select(
+        (F.col("offset") * _MAX_PARTITIONS + F.col("partition")).alias("log_offset"),
+        utc_wall_clock(F.col("timestamp")).alias("logged_at"),
+        F.col("value").alias("payload"),
+        F.col("partition").alias("partition_id"),
+        F.col("offset").alias("partition_offset"),
+    )
 
 
 @dataclass(frozen=True)
@@ -35,36 +63,19 @@ class KafkaTopic:
 
     servers: str
     topic: str
-    partitions: int = 1
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """Read from the earliest offset, spreading even one partition over all cores."""
+        """Read every partition from its start, in bounded batches spread over all cores."""
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.topic,
             "startingOffsets": "earliest",
             "minPartitions": str(spark.sparkContext.defaultParallelism),
+            "maxOffsetsPerTrigger": str(_cores(spark) * _MESSAGES_PER_CORE),
             **self.options,
         }
-        return self.messages_of(spark.readStream.format("kafka").options(**options).load())
-
-    def messages_of(self, records: DataFrame) -> DataFrame:
-        """Kafka records as messages, with arrival times in UTC.
-
-        The partitions' offsets are interleaved, so `log_offset` is unique across the topic
-        and keeps each partition's order.
-        """
-        log_offset = F.when(
-            F.col("partition") < self.partitions,
-            F.col("offset") * self.partitions + F.col("partition"),
-        ).otherwise(F.raise_error(f"{self.topic} has more than {self.partitions} partitions"))
-        since_epoch = F.unix_micros("timestamp") * F.expr("INTERVAL 1 MICROSECOND")
-        return records.select(
-            log_offset.alias("log_offset"),
-            (F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch).alias("logged_at"),
-            F.col("value").alias("payload"),
-        )
+        return messages_of(spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, messages: DataFrame) -> None:
         """Send the text column `message` and wait for the brokers. A retried task sends again."""
@@ -74,36 +85,28 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class LineFolder:
-    """A folder of JSON-lines files. Lines carry no offset or arrival time, so both are null."""
+    """A folder of JSON-lines files. A line arrives with its file, and its offset is null."""
 
     path: str
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """Read every file once, whenever it appears."""
         Folder(spark, self.path).create()
-        return self._messages_of(batched_reader(spark).text(self.path))
+        return self._messages_of(batched_reader(spark).text(self.path, recursiveFileLookup=True))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that are there now."""
-        return self._messages_of(spark.read.text(self.path))
+        return self._messages_of(spark.read.text(self.path, recursiveFileLookup=True))
 
     def publish(self, messages: DataFrame) -> None:
         """Add the text column `message` as new files. Returns once all are in place."""
         messages.select("message").write.mode("append").text(self.path)
 
-    def create_with(self, messages: DataFrame) -> None:
-        """Unless the folder exists, make it appear with all of these messages at once."""
-        parent_path, name = posixpath.split(self.path.rstrip("/"))
-        parent = Folder(messages.sparkSession, parent_path)
-        if not parent.exists(name):
-            staged = f"_{name}_{uuid.uuid4().hex}"
-            LineFolder(parent.child(staged)).publish(messages)
-            parent.rename_if_absent(staged, name)
-
     @staticmethod
     def _messages_of(lines: DataFrame) -> DataFrame:
-        columns = ("NULL AS log_offset", "NULL AS logged_at", "value AS payload")
-        return bind(lines.selectExpr(*columns), MESSAGE)
+        arrival = utc_wall_clock(F.col("_metadata.file_modification_time"))
+        columns = {"log_offset": F.lit(None), "logged_at": arrival, "payload": F.col("value")}
+        return bind(lines.withColumns(columns), MESSAGE)
 
 
 @dataclass(frozen=True)
@@ -116,10 +119,39 @@ class ParquetLog:
     path: str
     schema: Schema = field(default_factory=lambda: MESSAGE)
 
-    def stream(self, spark: SparkSession, split_backlog: bool = True) -> DataFrame:
+    def stream(self, spark: SparkSession) -> DataFrame:
         """Read every file once, whenever it appears."""
-        reader = batched_reader(spark) if split_backlog else spark.readStream
-        return reader.schema(ddl(self.schema)).parquet(self.path, recursiveFileLookup=True)
+        return self._load(batched_reader(spark))
+
+    def for_each_range(
+        self,
+        spark: SparkSession,
+        checkpoint: Checkpoint,
+        handle: Callable[[DataFrame, BatchId], object],
+        messages_per_batch: int | None = None,
+    ) -> StreamingQuery:
+        """Start handing the messages to `handle` as batches of ascending `log_offset`.
+
+        The times of a backlog's files say nothing about their content, so it is cut into equally
+        wide ranges of offsets instead. After a failure they all come again under the same ids, and
+        a table skips those that it has. For that, a checkpoint keeps its first batch size.
+        """
+        wanted = messages_per_batch or _cores(spark) * _MESSAGES_PER_CORE
+        size = int(Folder(spark, checkpoint.path).write_once("batches/size", str(wanted)))
+
+        def in_ranges(backlog: DataFrame, batch: BatchId) -> None:
+            figures = F.min("log_offset"), F.max("log_offset"), F.count("*")
+            if not (files := backlog.groupBy("file_path").agg(*figures).collect()):
+                return
+            paths, firsts, lasts, counts = zip(*files)
+            messages = spark.read.schema(ddl(self.schema)).parquet(*map(unquote, paths))
+            width = (max(lasts) - min(firsts)) // math.ceil(sum(counts) / size) + 1
+            for number, first in enumerate(range(min(firsts), max(lasts) + 1, width)):
+                in_range = F.col("log_offset").between(first, min(first + width - 1, max(lasts)))
+                handle(messages.where(in_range), BatchId(f"{batch.writer}-{number}", batch.number))
+
+        places = self._load(spark.readStream).select("_metadata.file_path", "log_offset")
+        return checkpoint.for_each_batch(places, in_ranges)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows that are there now."""
@@ -128,3 +160,10 @@ class ParquetLog:
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files. Returns once all are in place."""
         bind(rows, self.schema).write.mode("append").parquet(self.path)
+
+    def _load(self, reader: DataStreamReader) -> DataFrame:
+        return reader.schema(ddl(self.schema)).parquet(self.path, recursiveFileLookup=True)
+
+
+def _cores(spark: SparkSession) -> int:
+    return max(_MIN_CORES, spark.sparkContext.defaultParallelism)

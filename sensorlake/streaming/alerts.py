@@ -1,5 +1,7 @@
 """Alerts on streamed temperatures: departures from a device's history, and heat episodes."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorlake.functions.measures import is_finite, temperature_in_range
 from sensorlake.operators.joins import join_on
 from sensorlake.operators.ordered import OrderedGroups, highest
+from sensorlake.operators.parsing import readings_of
+from sensorlake.schema import bind
 from sensorlake.sources.checkpoints import BatchId, Checkpoint
+from sensorlake.sources.day_table import DayTable
 from sensorlake.sources.scratch import cached
-from sensorlake.sources.tables import Table
-from sensorlake.sources.versioned import VersionedTable
 
 BASELINE = {"device_id": "string", "mean": "double", "deviation": "double"}
 BASELINE_ALERT = {
@@ -20,15 +23,17 @@ BASELINE_ALERT = {
     "temperature": "double",
     "z_score": "double",
 }
-HEAT_EPISODE = {
+HEAT_EVENT = {
     "device_id": "string",
-    "open_offset": "bigint",
-    "opened_ts": "timestamp_ntz",
-    "closed_ts": "timestamp_ntz",
+    "log_offset": "bigint",
+    "event_ts": "timestamp_ntz",
+    "temperature": "double",
     "readings": "bigint",
-    "peak_temperature": "double",
 }
 
+# Up to so many devices of a batch are named to the scan of the baselines, which then skips files.
+_DEVICES_TO_NAME = 1_000
+
 
 def baselines(history: DataFrame, min_readings: int = 30) -> DataFrame:
     """The mean and deviation of each device with enough plausible temperatures, not all equal."""
@@ -47,80 +52,88 @@ def baselines(history: DataFrame, min_readings: int = 30) -> DataFrame:
 
 def start_baseline_alerts(
     readings: DataFrame,
-    stored_baselines: Table,
-    alerts: Table,
+    stored_baselines: DayTable,
+    alerts: DayTable,
     checkpoint: Checkpoint,
     threshold: float = 3.0,
 ) -> StreamingQuery:
     """Append the readings that lie over `threshold` deviations from their device's baseline.
 
-    The `baselines` come from a table, so no batch aggregates the history again.
+    The `baselines` come from a table, best sorted by device, and are cut down to a batch's own
+    devices before the join. So no batch aggregates the history, or shuffles the whole fleet.
     """
-    usable = readings.where(is_finite("temperature"))
-    scored = join_on(usable, stored_baselines.read(), ["device_id"])
     z_score = F.try_divide(F.col("temperature") - F.col("mean"), "deviation")
-    unusual = scored.withColumn("z_score", z_score).where(F.abs("z_score") > threshold)
-    return alerts.append_stream(unusual, checkpoint)
 
+    def judge(usable: DataFrame, batch: BatchId) -> None:
+        with cached(usable):
+            devices = usable.select("device_id").distinct()
+            named = [device for (device,) in devices.take(_DEVICES_TO_NAME + 1)]
+            if len(named) <= _DEVICES_TO_NAME:
+                wanted = stored_baselines.scan().where(F.col("device_id").isin(named))
+            else:
+                wanted = stored_baselines.scan().join(devices, "device_id", "left_semi")
+            scored = join_on(usable, wanted, ["device_id"]).withColumn("z_score", z_score)
+            alerts.append(scored.where(F.abs("z_score") > threshold), batch)
 
-def start_heat_episodes(
-    readings: DataFrame,
-    episodes: VersionedTable,
-    checkpoint: Checkpoint,
-    open_above: float = 30.0,
-    close_below: float = 28.0,
-) -> StreamingQuery:
-    """Keep one row per heat episode. Batches must come in `log_offset` order.
+    needed = [name for name in BASELINE_ALERT if name != "z_score"]
+    return checkpoint.for_each_batch(readings.where(is_finite("temperature")).select(needed), judge)
 
-    `episodes` is partitioned by the day of `closed_ts`, so the open episodes have a partition of
-    their own. It is the job's state: each batch replaces it and adds the episodes that closed,
-    in one commit.
-    """
-    episodes.require_partitioning("closed_ts")
-
-    def advance(new: DataFrame, batch: BatchId) -> None:
-        version = episodes.head().version
-        still_open = episodes.read(version, days=[None]).selectExpr(
-            "device_id",
-            "open_offset AS log_offset",
-            "opened_ts AS event_ts",
-            "peak_temperature AS temperature",
-            "readings",
-        )
-        with cached(new):
-            found = heat_episodes(new.unionByName(still_open), open_above, close_below)
-            episodes.replace(
-                episodes.clustered(found), version, [None], operation="upsert", batch=batch
-            )
 
-    usable = readings.where(is_finite("temperature")).selectExpr(
-        "device_id", "log_offset", "event_ts", "temperature", "1L AS readings"
-    )
-    return checkpoint.for_each_batch(usable, advance)
+@dataclass(frozen=True)
+class HeatAlarm:
+    """A temperature above `open_above` opens an episode, and one below `close_below` closes it.
 
+    `table` holds `HEAT_EVENT` rows. A batch appends the few that matter to the alarm: where it was
+    raised and cleared, and what may continue an earlier batch's episode. It reads no stored row.
+    """
 
-def heat_episodes(events: DataFrame, open_above: float, close_below: float) -> DataFrame:
-    """The episodes in each device's temperatures, in log order. A row stands for `readings` ones.
+    table: DayTable
+    open_above: float = 30.0
+    close_below: float = 28.0
+
+    def add(self, messages: DataFrame, batch: BatchId) -> None:
+        """Take in a range of the log. A topic whose messages have no offsets is refused."""
+        offset = F.coalesce("log_offset", F.raise_error("heat episodes need a topic with offsets"))
+        usable = readings_of(messages).where(is_finite("temperature"))
+        events = bind(usable.withColumns({"log_offset": offset, "readings": F.lit(1)}), HEAT_EVENT)
+        with cached(events):
+            matters = F.col("was_open") | F.isnull("last_cool")
+            phases = self._latched(events).where(matters)
+            merged = phases.groupBy("device_id", "last_cool", "was_open", "cool").agg(
+                F.min("log_offset").alias("log_offset"),
+                F.min_by("event_ts", "log_offset").alias("event_ts"),
+                F.max("temperature").alias("temperature"),
+                F.sum("readings").alias("readings"),
+            )
+            self.table.append(merged, batch)
+
+    def episodes(self) -> DataFrame:
+        """One row per episode, with a null `closed_ts` if it is still open."""
+        cool = F.col("cool")
+        return (
+            self._latched(self.table.read())
+            .where("was_open")
+            .groupBy("device_id", "last_cool")
+            .agg(
+                F.min("log_offset").alias("open_offset"),
+                F.min_by("event_ts", "log_offset").alias("opened_ts"),
+                F.max(F.when(cool, F.col("event_ts"))).alias("closed_ts"),
+                F.sum(F.when(~cool, F.col("readings"))).alias("readings"),
+                F.max("temperature").alias("peak_temperature"),
+            )
+            .drop("last_cool")
+        )
 
-    The alert is a latch, which needs no sequential pass: it is open exactly if the last hot
-    reading is more recent than the last cool one, and that cool one identifies the episode.
-    """
-    groups = OrderedGroups.of(events, ["device_id"], ["log_offset"])
-    hot, cool = F.col("temperature") > open_above, F.col("temperature") < close_below
-    offset, last_hot = F.col("log_offset"), F.col("last_hot")
-    was_open = last_hot == F.greatest(last_hot, "last_cool")
-    return (
-        groups.with_running(
+    def _latched(self, events: DataFrame) -> DataFrame:
+        """Mark the events that are `cool`, and those at which the alarm opened or `was_open`.
+
+        A latch needs no sequential pass: it is open exactly if the last hot reading is more recent
+        than the `last_cool` one, and that cool one identifies the episode.
+        """
+        offset, temperature, last_hot = map(F.col, ("log_offset", "temperature", "last_hot"))
+        hot, cool = temperature > self.open_above, temperature < self.close_below
+        marked = OrderedGroups.of(events, ["device_id"], ["log_offset"]).with_running(
             events, last_hot=highest(F.when(hot, offset)), last_cool=highest(F.when(cool, offset))
         )
-        .where(hot | was_open)
-        .groupBy("device_id", "last_cool")
-        .agg(
-            F.min(offset).alias("open_offset"),
-            F.min_by("event_ts", offset).alias("opened_ts"),
-            F.max(F.when(cool, F.col("event_ts"))).alias("closed_ts"),
-            F.sum(F.when(~cool, F.col("readings"))).alias("readings"),
-            F.max("temperature").alias("peak_temperature"),
-        )
-        .drop("last_cool")
-    )
+        was_open = hot | (last_hot == F.greatest(last_hot, "last_cool")).eqNullSafe(True)
+        return marked.withColumns({"cool": cool, "was_open": was_open})

@@ -7,26 +7,27 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorlake.operators.summaries import average_by_device
 from sensorlake.schema import READING
 from sensorlake.sources.checkpoints import Checkpoint
-from sensorlake.sources.versioned import VersionedTable
-from sensorlake.streaming.folding import Fold
+from sensorlake.sources.day_table import DayTable
+from sensorlake.streaming.folding import Fold, weighted_mean
 
-RUNNING_AVERAGE = {"device_id": "string", "readings": "bigint", "avg_temperature": "double"}
 BUSY_DEVICE = {"device_id": "string", "approx_readings": "bigint", "total_readings": "bigint"}
 
 # A frequent-items sketch that tracks k items is off by less than this many rows in k.
 _SKETCH_ERROR_FACTOR = 3.5
 
 
-def start_running_average(
-    readings: DataFrame, table: VersionedTable, checkpoint: Checkpoint
-) -> StreamingQuery:
-    """Keep `average_by_device` current. Spark's state holds a sum and two counts per device."""
-    return _mirror(average_by_device(readings), table, checkpoint)
+def running_averages() -> Fold:
+    """`average_by_device` over all accepted readings, of which each has a temperature."""
+    schema = {"device_id": "string", "readings": "bigint", "avg_temperature": "double"}
+    combine = f"""
+        SELECT device_id, sum(readings) AS readings, {weighted_mean("avg_temperature", "readings")}
+        FROM {{parts}} GROUP BY device_id"""
+    return Fold(schema, None, average_by_device, combine)
 
 
 def start_busiest_devices(
     readings: DataFrame,
-    table: VersionedTable,
+    table: DayTable,
     checkpoint: Checkpoint,
     min_share: float = 0.0025,
     tolerance: float = 0.0005,
@@ -47,20 +48,16 @@ def start_busiest_devices(
         .select(F.inline("top").alias("device_id", "approx_readings"), "total_readings")
         .where(F.col("approx_readings") / F.col("total_readings") >= min_share)
     )
-    return _mirror(busiest, table, checkpoint)
+    return checkpoint.for_each_batch(busiest, lambda rows, _: table.overwrite(rows), "complete")
 
 
 def latest_readings() -> Fold:
     """Each device's reading with the greatest event time; of several, the last in the log."""
-
-    def newest(readings: DataFrame) -> DataFrame:
-        ranked = F.struct("event_ts", "log_offset", "temperature", "humidity", "record_id")
-        latest = readings.groupBy("device_id").agg(F.max(ranked).alias("latest"))
-        return latest.select("device_id", "latest.*")
-
-    return Fold({**READING, "log_offset": "bigint"}, None, newest, newest)
-
-
-def _mirror(aggregate: DataFrame, table: VersionedTable, checkpoint: Checkpoint) -> StreamingQuery:
-    """Overwrite the table with a streaming aggregate after each batch, which is safe to repeat."""
-    return checkpoint.for_each_batch(aggregate, lambda rows, _: table.overwrite(rows), "complete")
+    schema = {**READING, "log_offset": "bigint"}
+    newest = """
+        SELECT device_id, latest.event_ts, latest.temperature, latest.humidity, latest.record_id,
+            latest.log_offset
+        FROM (
+            SELECT device_id, max((event_ts, log_offset, temperature, humidity, record_id)) AS latest
+            FROM {parts} GROUP BY device_id)"""
+    return Fold(schema, None, lambda rows: rows.sparkSession.sql(newest, parts=rows), newest)

@@ -1,49 +1,72 @@
-"""Keep an aggregate in a table by folding each batch into the days that it touches.
+"""Aggregates that a stream keeps current by appending each batch's partial result.
 
-Spark's windowed aggregation must either drop late readings or hold every window in its state
-store forever. With the table as the state, a reading may be years late, memory doesn't grow,
-and a batch costs only its own rows and a rewrite of the aggregates of its days.
+Spark's windowed aggregation must either drop late readings or hold every window in its state store
+forever. Here a batch is aggregated on its own and appended, and a view combines the parts. So a
+reading may be years late, and a batch neither reads nor rewrites anything that is stored.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sensorlake.schema import Schema, bind
+from sensorlake.schema import Schema
 from sensorlake.sources.checkpoints import BatchId, Checkpoint
-from sensorlake.sources.versioned import VersionedTable
+from sensorlake.sources.day_table import Day, DayTable, appending_batch
+from sensorlake.sources.tables import Namespace
 
 
 @dataclass(frozen=True)
 class Fold:
     """An aggregate that can be built up in any order.
 
-    `summarize` turns input into rows of `schema`, and `combine` merges such rows. It may merge
-    only rows that have the same day in the column `day_of`, which partitions the table.
+    `summarize` turns input into parts with the columns `schema`, which are stored by the day of
+    `day_of`. `combine` is a query on `{parts}` that merges parts of the same day into fewer ones.
+    `finish` is a query on `{parts}` that turns combined parts into what readers see.
     """
 
     schema: Schema
     day_of: str | None
     summarize: Callable[[DataFrame], DataFrame]
-    combine: Callable[[DataFrame], DataFrame]
-
-    def add(self, rows: DataFrame, table: VersionedTable, batch: BatchId) -> None:
-        """Fold rows into the table in one commit, unless this batch is in it already."""
-        table.require_partitioning(self.day_of)
-        head = table.head()
-        if head.includes(batch):
-            return
-        changes = bind(self.summarize(rows), self.schema)
-        with table.days_touched_by(changes) as days:
-            merged = self.combine(table.read(head.version, days).unionByName(changes))
-            table.replace(
-                table.clustered(merged), head.version, days, operation="upsert", batch=batch
-            )
-
-    def start(
-        self, rows: DataFrame, table: VersionedTable, checkpoint: Checkpoint
-    ) -> StreamingQuery:
-        """Start folding a stream into the table."""
-        return checkpoint.for_each_batch(rows, lambda new, batch: self.add(new, table, batch))
+    combine: str
+    finish: str = "SELECT * FROM {parts}"
+
+
+class Aggregate:
+    """The view `name` with a fold's current result, over the table `<name>_parts`."""
+
+    def __init__(self, spark: SparkSession, namespace: Namespace, name: str, fold: Fold):
+        self.name = namespace.qualified(name)
+        self.parts = DayTable(spark, namespace, f"{name}_parts", fold.schema, fold.day_of).create()
+        self._fold = fold
+        query = fold.finish.format(parts=f"({fold.combine.format(parts=self.parts.name)})")
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name} AS {query}")
+
+    def add(self, rows: DataFrame, batch: BatchId) -> None:
+        """Take in a batch of input, unless it has been taken in already."""
+        self.parts.append(self.parts.clustered(self._fold.summarize(rows)), batch)
+
+    def start(self, rows: DataFrame, checkpoint: Checkpoint) -> StreamingQuery:
+        """Start taking in a stream."""
+        return checkpoint.for_each_batch(rows, self.add)
+
+    def read(self) -> DataFrame:
+        """The current result."""
+        self.parts.spark.catalog.refreshTable(self.parts.name)
+        return self.parts.spark.table(self.name)
+
+    def compact(self, days: Collection[Day] | None = None) -> None:
+        """Combine the stored parts of the days that have got new ones, so that reads stay fast."""
+        appended = self.parts.scan(days).where(F.isnotnull(appending_batch()["batch"]))
+        if changed := self.parts.days_in(appended):
+            self.parts.rewrite(self._combined, changed)
+
+    def _combined(self, parts: DataFrame) -> DataFrame:
+        return self.parts.clustered(self.parts.spark.sql(self._fold.combine, parts=parts))
+
+
+def weighted_mean(mean: str, weight: str) -> str:
+    """SQL for the mean of means, each weighted by the values behind it; null if there are none."""
+    return f"try_divide(sum({mean} * {weight}), sum({weight})) AS {mean}"

@@ -3,17 +3,20 @@
 None has a watermark: a reading is stored however late, early or repeated it is.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.functions import formatting
 from sensorlake.operators import parsing
+from sensorlake.operators.selection import covering_times_of
 from sensorlake.schema import IDENTITY, READING, added_columns
 from sensorlake.sources.checkpoints import BatchId, Checkpoint
+from sensorlake.sources.day_table import DayTable
 from sensorlake.sources.scratch import cached
 from sensorlake.sources.tables import Table
-from sensorlake.sources.versioned import VersionedTable
 
 DEBUG_LINE = {"debug_line": "string"}
 DELIVERY = {"log_offset": "bigint", **READING}
@@ -37,7 +40,7 @@ def start_quarantine(messages: DataFrame, table: Table, checkpoint: Checkpoint)
 
 
 def start_ingest_with_quarantine(
-    messages: DataFrame, table: VersionedTable, quarantine: VersionedTable, checkpoint: Checkpoint
+    messages: DataFrame, table: DayTable, quarantine: DayTable, checkpoint: Checkpoint
 ) -> StreamingQuery:
     """Ingest, and keep each rejected message with its reason. Every message is parsed once.
 
@@ -55,32 +58,29 @@ def start_ingest_with_quarantine(
     return checkpoint.for_each_batch(parsed, store)
 
 
-def start_merge(
-    messages: DataFrame, table: VersionedTable, checkpoint: Checkpoint
-) -> StreamingQuery:
+def start_merge(messages: DataFrame, table: DayTable, checkpoint: Checkpoint) -> StreamingQuery:
+    """Start to `merge` each batch of a stream that comes in log order."""
+    return checkpoint.for_each_batch(messages, partial(merge, table))
+
+
+def merge(table: DayTable, messages: DataFrame, batch: BatchId) -> None:
     """Append the first delivery of each reading that the table lacks. Stored rows never change.
 
     The table itself is the record of what has been seen, so a repeat is recognized however late
     it comes, even under a new checkpoint, and no streaming state grows. A batch reads only the
-    identity columns of the days that it touches. Spark knows the cached batch's size, and if that
+    identity columns of the times that it covers. Spark knows the cached batch's size, and if that
     is small it filters those rows by a broadcast, so that the table is not shuffled.
     """
-
-    def merge(readings: DataFrame, batch: BatchId) -> None:
-        others = [name for name in table.schema if name not in IDENTITY]
-        earliest = (F.min_by(name, F.zeroifnull("log_offset")).alias(name) for name in others)
-        deliveries = readings.groupBy(*IDENTITY).agg(*earliest)
-        if table.head().version == 0:
-            table.append(table.clustered(deliveries), batch)
-            return
-        with cached(deliveries):
-            stored = table.read(days=table.days_in(deliveries)).select(*IDENTITY).distinct()
-            seen = stored.join(deliveries, list(IDENTITY), "left_semi")
-            unseen = deliveries.join(seen, list(IDENTITY), "left_anti")
-            table.append(table.clustered(unseen), batch)
-
-    accepted = parsing.accepted(parse_for(table, messages))
-    return checkpoint.for_each_batch(accepted.drop("payload", "logged_at"), merge)
+    others = [name for name in table.schema if name not in IDENTITY]
+    earliest = (F.min_by(name, F.zeroifnull("log_offset")).alias(name) for name in others)
+    deliveries = parsing.accepted(parse_for(table, messages)).groupBy(*IDENTITY).agg(*earliest)
+    if table.has_written(batch) or not table.days():
+        table.append(table.clustered(deliveries), batch)
+        return
+    with cached(deliveries):
+        stored = table.scan(table.days_in(deliveries)).where(covering_times_of(deliveries))
+        seen = stored.select(*IDENTITY).distinct().join(deliveries, list(IDENTITY), "left_semi")
+        table.append(table.clustered(deliveries.join(seen, list(IDENTITY), "left_anti")), batch)
 
 
 def start_debug_lines(readings: DataFrame, table: Table, checkpoint: Checkpoint) -> StreamingQuery:
@@ -89,10 +89,16 @@ def start_debug_lines(readings: DataFrame, table: Table, checkpoint: Checkpoint)
 
 
 def start_debug_console(messages: DataFrame, checkpoint: Checkpoint) -> StreamingQuery:
-    """Print the first `debug_lines` of each batch of messages, to watch a running ingest."""
-    lines = debug_lines(parsing.readings_of(messages))
-    writer = lines.writeStream.format("console").option("truncate", False)
-    return checkpoint.applied_to(writer).start()
+    """Print all `debug_lines` of the messages, to watch a running ingest.
+
+    They are fetched one partition at a time, so a large batch needs no more memory than a small one.
+    """
+
+    def show(lines: DataFrame, _: BatchId) -> None:
+        for (line,) in lines.toLocalIterator():
+            print(line)
+
+    return checkpoint.for_each_batch(debug_lines(parsing.readings_of(messages)), show)
 
 
 def debug_lines(readings: DataFrame) -> DataFrame:

@@ -2,16 +2,16 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.functions.clock import period_start
 from sensorlake.operators import parsing
 from sensorlake.sources.checkpoints import BatchId, Checkpoint
+from sensorlake.sources.day_table import DayTable
 from sensorlake.sources.scratch import cached
-from sensorlake.sources.versioned import VersionedTable
-from sensorlake.streaming.folding import Fold
+from sensorlake.streaming.folding import Aggregate, Fold
 from sensorlake.streaming.ingest import parse_for
 
 _METRIC = {
@@ -19,7 +19,6 @@ _METRIC = {
     "outcome": "string",
     "messages": "bigint",
     "payload_bytes": "bigint",
-    "share": "double",
 }
 
 
@@ -30,31 +29,25 @@ def ingest_metrics(length: timedelta = timedelta(minutes=5)) -> Fold:
         return parsed.groupBy(
             period_start("logged_at", length).alias("window_start"),
             F.coalesce("reject_reason", F.lit("accepted")).alias("outcome"),
-        ).agg(
-            F.count("*").alias("messages"),
-            F.sum("payload_bytes").alias("payload_bytes"),
-            F.lit(None).alias("share"),
-        )
+        ).agg(F.count("*").alias("messages"), F.sum("payload_bytes").alias("payload_bytes"))
 
-    def combine(metrics: DataFrame) -> DataFrame:
-        totals = metrics.groupBy("window_start", "outcome").agg(
-            F.sum("messages").alias("messages"), F.sum("payload_bytes").alias("payload_bytes")
-        )
-        all_outcomes = F.sum("messages").over(Window.partitionBy("window_start"))
-        return totals.withColumn("share", F.col("messages") / all_outcomes)
-
-    return Fold(_METRIC, "window_start", summarize, combine)
+    combine = """
+        SELECT window_start, outcome, sum(messages) AS messages, sum(payload_bytes) AS payload_bytes
+        FROM {parts} GROUP BY ALL"""
+    finish = """
+        SELECT *, messages / sum(messages) OVER (PARTITION BY window_start) AS share FROM {parts}"""
+    return Fold(_METRIC, "window_start", summarize, combine, finish)
 
 
 def start_ingest_with_metrics(
-    messages: DataFrame, table: VersionedTable, metrics: VersionedTable, checkpoint: Checkpoint
+    messages: DataFrame, table: DayTable, metrics: Aggregate, checkpoint: Checkpoint
 ) -> StreamingQuery:
     """Ingest, and after each batch update a table of `ingest_metrics` from the same parse."""
 
     def store(parsed: DataFrame, batch: BatchId) -> None:
         with cached(parsed):
             table.append(parsing.accepted(parsed), batch)
-            ingest_metrics().add(parsed, metrics, batch)
+            metrics.add(parsed, batch)
 
     sized = messages.withColumn("payload_bytes", F.zeroifnull(F.octet_length("payload")))
     return checkpoint.for_each_batch(parse_for(table, sized).drop("payload"), store)

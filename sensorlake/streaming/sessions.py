@@ -1,20 +1,18 @@
 """Each device's periods of unbroken activity. A late reading can extend or join sessions.
 
-The table holds sessions cut at midnight, so a batch rewrites only its own days even for a device
-that has been active for a year. `read_sessions` joins them up across the midnights.
+Sessions are stored cut at midnight, so that each belongs to one day even for a device that has been
+active for a year. Readers get them joined up across the midnights.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.clock import HOUR, event_day, interval, period_start
-from sensorlake.functions.measures import finite, merged_mean
-from sensorlake.operators.ordered import Scope, run_number
+from sensorlake.functions.clock import HOUR, event_day, interval_sql, period_start
+from sensorlake.functions.measures import finite
 from sensorlake.operators.selection import attributable
-from sensorlake.sources.versioned import VersionedTable
-from sensorlake.streaming.folding import Fold
+from sensorlake.streaming.folding import Fold, weighted_mean
 
 _SESSION = {
     "device_id": "string",
@@ -26,17 +24,18 @@ _SESSION = {
 }
 
 
-def daily_sessions(gap: timedelta = HOUR) -> Fold:
-    """Sessions within each day: readings that follow each other after at most `gap`.
+def sessions(gap: timedelta = HOUR) -> Fold:
+    """Readings that follow each other after at most `gap`. Sessions that are still open count.
 
     Readings in one period of length `gap` always share a session, so they are aggregated first.
     A device then has a few rows per day to put in order, however many readings it sends.
     """
+    within_days = _joined_up("device_id, day", gap)
 
     def summarize(readings: DataFrame) -> DataFrame:
-        return (
+        periods = (
             attributable(readings)
-            .groupBy("device_id", event_day(), period_start("event_ts", gap))
+            .groupBy("device_id", event_day().alias("day"), period_start("event_ts", gap))
             .agg(
                 F.min("event_ts").alias("start_ts"),
                 F.max("event_ts").alias("last_ts"),
@@ -45,34 +44,22 @@ def daily_sessions(gap: timedelta = HOUR) -> Fold:
                 F.avg(finite("temperature")).alias("avg_temperature"),
             )
         )
+        return readings.sparkSession.sql(within_days, parts=periods)
 
-    def combine(spans: DataFrame) -> DataFrame:
-        dated = spans.withColumn("day", F.col("start_ts").cast("date"))
-        return _joined_up(dated, ["device_id", "day"], gap)
+    return Fold(_SESSION, "start_ts", summarize, within_days, _joined_up("device_id", gap))
 
-    return Fold(_SESSION, "start_ts", summarize, combine)
 
-
-def read_sessions(table: VersionedTable, gap: timedelta = HOUR) -> DataFrame:
-    """The whole sessions, open ones included, of a table kept by `daily_sessions(gap)`."""
-    return _joined_up(table.read(), ["device_id"], gap).drop("temperatures")
-
-
-def _joined_up(spans: DataFrame, key: list[str], gap: timedelta) -> DataFrame:
-    """Merge the spans of each group that overlap or lie at most `gap` apart."""
-    reached = F.max("last_ts").over(Scope.BEFORE.window(key, ["start_ts"]))
-    continues = F.col("start_ts") <= F.col("reached") + interval(gap)
-    in_order = Window.partitionBy(*key).orderBy("start_ts", "reached")
-    return (
-        spans.withColumn("reached", reached)
-        .withColumn("session", run_number(continues, in_order))
-        .groupBy(*key, "session")
-        .agg(
-            F.min("start_ts").alias("start_ts"),
-            F.max("last_ts").alias("last_ts"),
-            F.sum("readings").alias("readings"),
-            F.sum("temperatures").alias("temperatures"),
-            merged_mean("avg_temperature", "temperatures"),
-        )
-        .select(*_SESSION)
-    )
+def _joined_up(key: str, gap: timedelta) -> str:
+    """SQL that merges the spans of each group that overlap or lie at most `gap` apart."""
+    return f"""
+        SELECT device_id, min(start_ts) AS start_ts, max(last_ts) AS last_ts,
+            sum(readings) AS readings, sum(temperatures) AS temperatures,
+            {weighted_mean("avg_temperature", "temperatures")}
+        FROM (
+            SELECT *, count_if(start_ts > reached + {interval_sql(gap)})
+                OVER (PARTITION BY {key} ORDER BY start_ts) AS session
+            FROM (
+                SELECT *, max(last_ts) OVER (PARTITION BY {key} ORDER BY start_ts
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached
+                FROM {{parts}}))
+        GROUP BY {key}, session"""

@@ -1,104 +1,43 @@
-"""Report devices that stop sending, and when they come back.
+"""Report devices that stop sending, and when they come back."""
 
-The table holds each device's *gaps*: the long stretches in which it was not seen, including the
-one before its first sighting (null `last_seen`) and the one since its last (null `back_at`).
-A sighting matters only if it falls into a gap, which it then splits, so sightings may come in any
-order. Partitioned by the day of `back_at`, a batch rewrites only recent and still open gaps.
-"""
+from datetime import timedelta
 
-from datetime import datetime, timedelta
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from sensorlake.functions.clock import HOUR, interval, period_start, wall_clock
+from sensorlake.functions.clock import HOUR, interval_sql, period_start
 from sensorlake.operators import parsing
-from sensorlake.sources.checkpoints import BatchId, Checkpoint
-from sensorlake.sources.scratch import cached
-from sensorlake.sources.versioned import VersionedTable
+from sensorlake.streaming.folding import Fold
 
-GAP = {
+_SIGHTINGS = {
     "device_id": "string",
+    "period_start": "timestamp_ntz",
+    "first_seen": "timestamp_ntz",
     "last_seen": "timestamp_ntz",
-    "back_at": "timestamp_ntz",
-    "is_silence": "boolean",
 }
 
-# Notes the latest arrival time so far. Silences are measured against it, not against real time.
-_CLOCK = "log_clock"
-# Stand-ins for a gap's open ends.
-_DISTANT_PAST = "make_timestamp_ntz(-99999, 1, 1, 0, 0, 0)"
-_DISTANT_FUTURE = "make_timestamp_ntz(99999, 1, 1, 0, 0, 0)"
-
-
-def start_silence_watch(
-    messages: DataFrame,
-    gaps: VersionedTable,
-    checkpoint: Checkpoint,
-    patience: timedelta = 2 * HOUR,
-) -> StreamingQuery:
-    """Keep the table of gaps. Any message, even a rejected one, moves the clock for all devices."""
-    gaps.require_partitioning("back_at")
-
-    def advance(arrivals: DataFrame, batch: BatchId) -> None:
-        with cached(_first_and_last_sightings(arrivals, patience)) as sightings:
-            earliest, latest = sightings.agg(F.min("at"), F.max("at")).first()
-            if latest is None:
-                return
-            head = gaps.head()
-            if _CLOCK in head.notes:
-                latest = max(latest, datetime.fromisoformat(head.notes[_CLOCK]))
-            in_reach = F.isnull("day") | (F.col("day") >= earliest.date())
-            days = gaps.days_in(gaps.scan(head.version).where(in_reach))
-            split = _split_gaps(gaps.read(head.version, days), sightings.dropna(), patience)
-            end = F.coalesce("back_at", wall_clock(latest))
-            is_silence = (end > F.col("last_seen") + interval(patience)).eqNullSafe(True)
-            gaps.replace(
-                gaps.clustered(split.withColumn("is_silence", is_silence)),
-                head.version,
-                days,
-                operation="upsert",
-                batch=batch,
-                notes={_CLOCK: latest.isoformat()},
-            )
-
-    arrivals = parsing.parse_messages(messages).select("device_id", "logged_at")
-    return checkpoint.for_each_batch(arrivals, advance)
-
-
-def read_silences(gaps: VersionedTable) -> DataFrame:
-    """One row per silence. `back_at` is null while the device has not come back."""
-    return gaps.read().where("is_silence").drop("is_silence")
-
-
-def _first_and_last_sightings(arrivals: DataFrame, patience: timedelta) -> DataFrame:
-    """No silence fits inside a period of length `patience`, so its inner sightings can go."""
-    return (
-        arrivals.groupBy("device_id", period_start("logged_at", patience))
-        .agg(F.array(F.min("logged_at"), F.max("logged_at")).alias("ends"))
-        .select("device_id", F.explode("ends").alias("at"))
-    )
-
 
-def _split_gaps(gaps: DataFrame, sightings: DataFrame, patience: timedelta) -> DataFrame:
-    """The parts of the gaps between sightings that are longer than `patience`."""
-    never_seen = sightings.select("device_id").subtract(gaps.select("device_id"))
-    closed = gaps.unionByName(never_seen, allowMissingColumns=True).selectExpr(
-        "device_id",
-        f"coalesce(last_seen, {_DISTANT_PAST}) AS at",
-        f"coalesce(back_at, {_DISTANT_FUTURE}) AS gap_end",
-    )
-    in_order = Window.partitionBy("device_id").orderBy("at")
-    return (
-        closed.unionByName(sightings, allowMissingColumns=True)
-        .withColumn("gap_end", F.max("gap_end").over(in_order))
-        .withColumn("next", F.lead("at").over(in_order))
-        .withColumn("until", F.least("gap_end", "next"))
-        .where(F.isnotnull("gap_end") & (F.col("until") > F.col("at") + interval(patience)))
-        .selectExpr(
-            "device_id",
-            f"nullif(at, {_DISTANT_PAST}) AS last_seen",
-            f"nullif(until, {_DISTANT_FUTURE}) AS back_at",
-        )
-    )
+def silences(patience: timedelta = 2 * HOUR) -> Fold:
+    """From messages, a row per silence: `last_seen`, and `back_at` unless it still lasts.
+
+    No silence fits inside a period of length `patience`, so only each period's first and last
+    sighting are kept, and messages may come in any order. The clock is the latest arrival of any
+    message; rejected ones count as sightings of no device.
+    """
+
+    def summarize(messages: DataFrame) -> DataFrame:
+        period = period_start("logged_at", patience).alias("period_start")
+        ends = F.min("logged_at").alias("first_seen"), F.max("logged_at").alias("last_seen")
+        return parsing.parse_messages(messages).groupBy("device_id", period).agg(*ends)
+
+    combine = """
+        SELECT device_id, period_start, min(first_seen) AS first_seen, max(last_seen) AS last_seen
+        FROM {parts} GROUP BY ALL"""
+    finish = f"""
+        SELECT device_id, last_seen, back_at
+        FROM (
+            SELECT *, lead(first_seen) OVER (PARTITION BY device_id ORDER BY first_seen) AS back_at
+            FROM {{parts}} WHERE device_id IS NOT NULL)
+        WHERE coalesce(back_at, (SELECT max(last_seen) FROM {{parts}}))
+            > last_seen + {interval_sql(patience)}"""
+    return Fold(_SIGHTINGS, "period_start", summarize, combine, finish)

@@ -1,7 +1,4 @@
-"""Figures per device and window of event time. No reading is too late to update its window.
-
-Each aggregate is a `Fold` over readings: `tumbling_windows().start(readings, table, checkpoint)`.
-"""
+"""Figures per device and window of event time. No reading is too late to update its window."""
 
 from datetime import timedelta
 
@@ -10,14 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.functions.clock import HOUR, interval, period_start
-from sensorlake.functions.measures import finite, is_finite, merged_mean
+from sensorlake.functions.measures import finite, is_finite
 from sensorlake.operators import parsing
 from sensorlake.operators.selection import with_finite_temperature
 from sensorlake.schema import READING
 from sensorlake.sources.checkpoints import BatchId, Checkpoint
+from sensorlake.sources.day_table import DayTable
 from sensorlake.sources.scratch import cached
-from sensorlake.sources.versioned import VersionedTable
-from sensorlake.streaming.folding import Fold
+from sensorlake.streaming.folding import Aggregate, Fold, weighted_mean
 
 LATE_READING = {"log_offset": "bigint", "logged_at": "timestamp_ntz", **READING}
 
@@ -37,10 +34,8 @@ def tumbling_windows(length: timedelta = HOUR) -> Fold:
         humid = readings.where(is_finite("humidity"))
         return _figures(humid, length, "window_start", F.avg("humidity").alias("avg_humidity"))
 
-    def combine(windows: DataFrame) -> DataFrame:
-        return _merged_figures(windows, "window_start", merged_mean("avg_humidity", "readings"))
-
     schema = {**_WINDOW, **_TEMPERATURE_FIGURES, "avg_humidity": "double"}
+    combine = _merged_figures("window_start", weighted_mean("avg_humidity", "readings"))
     return Fold(schema, "window_start", summarize, combine)
 
 
@@ -49,16 +44,15 @@ def sliding_windows(slide: timedelta = HOUR, slides_per_window: int = 3) -> Fold
 
     Readings are aggregated per slide first, so only aggregates are copied into each window.
     """
+    combine = _merged_figures("window_start")
 
     def summarize(readings: DataFrame) -> DataFrame:
-        return (
+        copies = (
             _figures(readings, slide, "slide_start")
             .withColumn("back", F.explode(F.lit(list(range(slides_per_window)))))
             .withColumn("window_start", F.col("slide_start") - F.col("back") * interval(slide))
         )
-
-    def combine(windows: DataFrame) -> DataFrame:
-        return _merged_figures(windows, "window_start")
+        return readings.sparkSession.sql(combine, parts=copies)
 
     return Fold({**_WINDOW, **_TEMPERATURE_FIGURES}, "window_start", summarize, combine)
 
@@ -69,17 +63,16 @@ def hourly_rollup(refreshed: bool = True) -> Fold:
     def summarize(readings: DataFrame) -> DataFrame:
         return _figures(readings, HOUR, "hour_start", F.lit(refreshed).alias("refreshed"))
 
-    def combine(hours: DataFrame) -> DataFrame:
-        return _merged_figures(hours, "hour_start", F.bool_or("refreshed").alias("refreshed"))
-
     key = {"device_id": "string", "hour_start": "timestamp_ntz"}
     schema = {**key, **_TEMPERATURE_FIGURES, "refreshed": "boolean"}
+    combine = _merged_figures("hour_start", "bool_or(refreshed) AS refreshed")
     return Fold(schema, "hour_start", summarize, combine)
 
 
-def build_hourly_rollup(history: DataFrame, table: VersionedTable, batch: BatchId) -> None:
+def build_hourly_rollup(history: DataFrame, rollup: Aggregate, batch: BatchId) -> None:
     """Fill a new dashboard table from stored readings, for `hourly_rollup` to keep current."""
-    table.append(table.clustered(hourly_rollup(refreshed=False).summarize(history)), batch)
+    hours = hourly_rollup(refreshed=False).summarize(history)
+    rollup.parts.append(rollup.parts.clustered(hours), batch)
 
 
 def fleet_windows() -> Fold:
@@ -95,12 +88,6 @@ def fleet_windows() -> Fold:
             F.avg(counted).alias("avg_temperature"),
         )
 
-    def combine(windows: DataFrame) -> DataFrame:
-        return windows.groupBy("window_start").agg(
-            *(F.sum(name).alias(name) for name in ("on_time", "late", "temperatures")),
-            merged_mean("avg_temperature", "temperatures"),
-        )
-
     schema = {
         "window_start": "timestamp_ntz",
         "on_time": "bigint",
@@ -108,13 +95,17 @@ def fleet_windows() -> Fold:
         "temperatures": "bigint",
         "avg_temperature": "double",
     }
+    combine = f"""
+        SELECT window_start, sum(on_time) AS on_time, sum(late) AS late,
+            sum(temperatures) AS temperatures, {weighted_mean("avg_temperature", "temperatures")}
+        FROM {{parts}} GROUP BY window_start"""
     return Fold(schema, "window_start", summarize, combine)
 
 
 def start_windows_with_grace(
     messages: DataFrame,
-    windows: VersionedTable,
-    late_readings: VersionedTable,
+    windows: Aggregate,
+    late_readings: DayTable,
     checkpoint: Checkpoint,
     length: timedelta = timedelta(minutes=5),
     grace: timedelta = timedelta(minutes=10),
@@ -127,7 +118,7 @@ def start_windows_with_grace(
 
     def store(readings: DataFrame, batch: BatchId) -> None:
         with cached(readings):
-            fleet_windows().add(readings, windows, batch)
+            windows.add(readings, batch)
             late_readings.append(readings.where("is_late"), batch)
 
     deadline = F.col("window_start") + interval(length + grace)
@@ -153,11 +144,12 @@ def _figures(readings: DataFrame, length: timedelta, start: str, *more: Column)
     )
 
 
-def _merged_figures(figures: DataFrame, start: str, *more: Column) -> DataFrame:
-    return figures.groupBy("device_id", start).agg(
-        F.sum("readings").alias("readings"),
-        merged_mean("avg_temperature", "readings"),
-        F.min("min_temperature").alias("min_temperature"),
-        F.max("max_temperature").alias("max_temperature"),
+def _merged_figures(start: str, *more: str) -> str:
+    figures = [
+        "sum(readings) AS readings",
+        weighted_mean("avg_temperature", "readings"),
+        "min(min_temperature) AS min_temperature",
+        "max(max_temperature) AS max_temperature",
         *more,
-    )
+    ]
+    return f"SELECT device_id, {start}, {', '.join(figures)} FROM {{parts}} GROUP BY ALL"

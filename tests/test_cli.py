@@ -60,7 +60,7 @@ def install(spark, tmp_path, workspace):
     spark.sql("USE default")
 
 
-@pytest.mark.parametrize("table_format", ["parquet", "versioned"])
+@pytest.mark.parametrize("table_format", ["parquet", "by-day"])
 def test_published_samples_are_ingested_once_and_can_be_queried(install, table_format, capfd):
     site = install(table_format)
     site.send("bad", b"not a message")
@@ -69,31 +69,42 @@ def test_published_samples_are_ingested_once_and_can_be_queried(install, table_f
     assert_same_rows(site.readings(), [FIRST, SECOND])
     assert_same_rows(site.run("sql", "SELECT reject_reason FROM rejected"), [("malformed_json",)])
     assert not site.run("sql", "SHOW TABLES").where("tableName = 'readings'").isEmpty()
-    described = site.run("sql", "DESCRIBE readings").where("col_name != 'day'").drop("comment")
-    assert_same_rows(described, READING.items())
+    described = site.run("sql", "DESCRIBE readings").where("col_name NOT RLIKE '^#|^day$'")
+    assert_same_rows(described.drop("comment"), READING.items())
 
     averages = "SELECT device_id, avg(temperature) AS mean FROM readings GROUP BY device_id"
     cli.main(["sql", str(site.settings), averages])
     assert "|sensor_1 |25.0|" in capfd.readouterr().out
 
 
-def test_a_replay_can_be_undone_or_repaired(install):
-    site = install("versioned")
-    site.ingest("--debug")
+def test_a_replay_can_be_undone_or_repaired(install, capsys):
+    site = install("by-day")
+    site.ingest()
+    site.run("backup")
     site.ingest("--replay", "again")
+    site.run("backup")
+    assert_same_rows(site.run("history").select("batch", "rows"), [(0, 2), (0, 2)])
     assert_same_rows(site.run("changes", 1), [("insert", *row, 1) for row in (FIRST, SECOND)])
     assert_same_rows(site.run("rollback", 1), [("sensor_1", 4, 2)])
     site.run("rollback", 2)
     site.run("compact")
     site.run("deduplicate", "--days", START.date())
     assert_same_rows(site.readings(), [FIRST, SECOND, SECOND])
-    operations = ["append", "append", "rollback", "rollback", "compact", "deduplicate"]
-    assert_same_rows(site.run("history").select("version", "operation"), enumerate(operations, 1))
-    assert_same_rows(site.run("retired").select("version"), zip([1, 1, 2, 2, 5]))
+    capsys.readouterr()
+    site.run("retired")
+    retired = [line[-4:] for line in capsys.readouterr().out.splitlines()]
+    assert retired == ["09/0", "09/1", "09/2", "10/0", "10/1"]
+
+
+def test_debug_output_has_a_line_for_every_reading(install, capsys):
+    site = install("by-day")
+    site.send("many", b"\n".join([payload()] * 100))
+    site.ingest("--debug")
+    assert len(capsys.readouterr().out.splitlines()) == site.readings().count() == 102
 
 
 def test_a_merge_stands_in_for_a_lost_checkpoint(install):
-    site = install("versioned")
+    site = install("by-day")
     site.ingest()
     site.settings.write_text(site.settings.read_text().replace("/progress", "/new-progress"))
     site.send("later", payload_of("b", at(days=2)))
@@ -103,7 +114,7 @@ def test_a_merge_stands_in_for_a_lost_checkpoint(install):
 
 
 def test_a_folder_of_archives_is_loaded_once(install):
-    site = install("versioned")
+    site = install("by-day")
     archives = site.folder / "archives"
     archives.mkdir()
     (archives / "old.jsonl").write_bytes(payload_of("b", at(days=-9)) + b"\r\n{")
@@ -114,7 +125,7 @@ def test_a_folder_of_archives_is_loaded_once(install):
 
 
 def test_a_table_is_widened_repaired_corrected_and_expired(install):
-    site = install("versioned")
+    site = install("by-day")
     site.run("add-column", "battery")
     site.send("new", payload(timestamp=json.dumps(at(days=2).isoformat()), battery="90"))
     site.send("spaced", payload(timestamp=f'"{at(days=3)}"', battery="80"))
@@ -139,7 +150,7 @@ def test_mistakes_are_explained(install, awkward_dir, capsys):
     misspelt = site.folder / "misspelt.toml"
     misspelt.write_text(site.settings.read_text().replace("location", "place"))
     mistakes = {
-        ("compact", str(site.settings)): 'needs table_format = "versioned"',
+        ("compact", str(site.settings)): 'needs table_format = "by-day"',
         ("history", str(misspelt)): "unexpected keyword argument 'place'",
         ("history", str(EXAMPLES / "cluster.toml")): "is missing or unknown",
         ("run", "count_readings", awkward_dir, "--store", "x"): "unrecognized arguments: --store",

@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlake.operators import maintenance, parsing, quarantine
-from sensorlake.plans import upkeep
+from sensorlake.operators.changes import Backups
+from sensorlake.plans import ingest, upkeep
+from sensorlake.plans.workspace import Workspace
 from sensorlake.schema import CORRECTION, REJECTED_MESSAGE
 from sensorlake.sources.datasets import MESSAGES, READINGS
-from sensorlake.sources.versioned import file_totals
-from tests.builders import START, at, frame, log_of, payload
+from sensorlake.sources.day_table import file_totals
+from tests.builders import START, at, frame, log_of, payload, payload_of, write_datasets
 from tests.compare import assert_matches_sql, assert_same_rows
 
 OLD = ("a", at(), 20.0, 50.0, 1)
@@ -21,7 +23,7 @@ UNDATED = (None, None, math.nan, None, None)
 CUT_OFF = date(2025, 3, 10)
 
 
-def fail_once(monkeypatch, table, write="replace"):
+def fail_once(monkeypatch, table, write="_draft"):
     """Make the table's next such write die before it changes anything."""
 
     def die(*_, **__):
@@ -32,6 +34,30 @@ def fail_once(monkeypatch, table, write="replace"):
     return pytest.raises(ConnectionError)
 
 
+def rewritten_days(table):
+    return {Path(folder).parent.name.removeprefix("day=") for folder in table.retired_folders()}
+
+
+def test_the_table_of_the_main_ingest_takes_all_upkeep(spark, tmp_path):
+    readings = [("a", at(days=day), 20.0 + day) for day in (0, 1, 1, 2)]
+    messages = [(n, START, payload_of(*reading)) for n, reading in enumerate(readings)]
+    data_dir, store = write_datasets(tmp_path, {MESSAGES.name: messages}), str(tmp_path / "store")
+    ingest.ingest_readings(spark, data_dir, store)
+    workspace = Workspace(spark, store)
+    table = workspace.day_table()
+    summaries = workspace.day_table("summaries", maintenance.DAILY_SUMMARY, "event_day")
+
+    maintenance.deduplicate(table)
+    maintenance.compact(table)
+    assert rewritten_days(table) == {"2025-03-10"}
+    maintenance.expire(table, summaries, CUT_OFF)
+    assert_same_rows(workspace.namespace.tables(spark), [("readings",), ("summaries",)])
+    partitions = spark.sql(f"SHOW PARTITIONS {table.name}")
+    assert_same_rows(partitions, [("day=2025-03-10",), ("day=2025-03-11",)])
+    resumed = ingest.ingest_readings(spark, data_dir, store)
+    assert_same_rows(resumed.select("temperature"), [(21.0,), (22.0,)])
+
+
 def test_deduplicating_one_day_leaves_the_others(spark, workspace):
     table = workspace.table_holding(frame(spark, [OLD, NEW, UNDATED] * 2))
     maintenance.deduplicate(table, days=[CUT_OFF, None])
@@ -48,32 +74,33 @@ def test_corrections_rewrite_only_their_days_and_can_be_repeated(spark, workspac
     for _ in range(2):
         maintenance.apply_corrections(table, feed)
         assert_same_rows(table.read(), [OLD, corrected, UNDATED])
-    assert table.scan().where("version = 1").count() == 2
+    assert rewritten_days(table) == {"2025-03-10"}
 
 
-def test_compaction_reaches_the_target_size_and_changes_no_row(spark, workspace, fleet_dir):
+@pytest.mark.parametrize("files", [1, 12])
+def test_compaction_reaches_the_target_size_and_changes_no_row(spark, workspace, fleet_dir, files):
     readings = READINGS.read(spark, fleet_dir)
-    table = workspace.table_holding(readings.repartition(12))
+    table = workspace.table_holding(readings.repartition(files))
     before = {row.day: row for row in file_totals(table.scan(), "day").collect()}
-    maintenance.compact(table, target_bytes=30_000)
+    maintenance.compact(table, target_bytes=20_000)
     for day in file_totals(table.scan(), "day").collect():
-        assert day.files == min(before[day.day].files, math.ceil(before[day.day].bytes / 30_000))
+        assert day.files == math.ceil(before[day.day].bytes / 20_000) and day.largest < 30_000
     assert_same_rows(table.read(), readings.collect())
 
 
-def test_compacting_again_commits_nothing(spark, workspace):
+def test_compacting_again_rewrites_nothing(spark, workspace):
     table = workspace.table_holding(frame(spark, [OLD, OLD, NEW]).repartition(3))
     table.append(frame(spark, [OLD]))
     for _ in range(2):
         maintenance.compact(table)
-        assert table.head().version == 3
+        assert len(table.retired_folders()) == 1
 
 
 def test_one_day_is_read_without_opening_the_files_of_others(spark, workspace):
     table = workspace.table_holding(frame(spark, [OLD, NEW]))
-    [file] = Path(table.location).rglob("day=2025-03-09/*.parquet")
+    [file] = Path(table.location).rglob("day=2025-03-09/*/*.parquet")
     file.write_text("made unreadable for the test")
-    assert_same_rows(table.read(days=[CUT_OFF]), [NEW])
+    assert_same_rows(table.scan([CUT_OFF]).drop("day"), [NEW])
     assert_same_rows(spark.table(table.name).where(F.col("day") == CUT_OFF).drop("day"), [NEW])
 
 
@@ -91,15 +118,16 @@ def test_the_compaction_report_covers_every_day(spark, awkward_dir):
 
 def test_a_rolled_back_table_accepts_appends(spark, workspace):
     table = workspace.table_holding(frame(spark, [OLD, OLD]))
+    version = Backups(table).save()
     table.append(frame(spark, [OLD, UNDATED]))
-    assert_same_rows(maintenance.roll_back(table, 1), [("a", 3, 2), (None, 1, 0)])
+    assert_same_rows(Backups(table).restore(version), [("a", 3, 2), (None, 1, 0)])
     table.append(frame(spark, [NEW]))
     assert_same_rows(table.read(), [OLD, OLD, NEW])
 
 
 def test_expiry_counts_each_row_once_through_failures_and_late_rows(spark, workspace, monkeypatch):
     table = workspace.table_holding(frame(spark, [OLD, NEW, UNDATED]))
-    summaries = workspace.versioned_table("summaries", maintenance.DAILY_SUMMARY, "event_day")
+    summaries = workspace.day_table("summaries", maintenance.DAILY_SUMMARY, "event_day")
     kept = [("a", CUT_OFF, "raw", 1, 30.0), (None, None, "raw", 1, None)]
 
     with fail_once(monkeypatch, table):
@@ -117,9 +145,9 @@ def test_expiry_counts_each_row_once_through_failures_and_late_rows(spark, works
 
 
 def test_reprocessing_appends_each_repair_once_through_failures(spark, workspace, monkeypatch):
-    table = workspace.versioned_table()
-    rejects = workspace.versioned_table("quarantine", REJECTED_MESSAGE, "logged_at")
-    repairs = workspace.versioned_table("repairs", quarantine.REPAIR)
+    table = workspace.day_table()
+    rejects = workspace.day_table("quarantine", REJECTED_MESSAGE, "logged_at")
+    repairs = workspace.day_table("repairs", quarantine.LISTED_REPAIR)
 
     def reject(first_offset, *timestamps):
         log = log_of(spark, [payload(timestamp=text) for text in timestamps], first_offset)
@@ -131,7 +159,11 @@ def test_reprocessing_appends_each_repair_once_through_failures(spark, workspace
     reject(10, "1741487400")
     with fail_once(monkeypatch, repairs, "append"):
         quarantine.reprocess(rejects, table, repairs)
+    with fail_once(monkeypatch, table):
+        quarantine.reprocess(rejects, table, repairs)
     reject(11, "1741487400001")
+    with fail_once(monkeypatch, repairs, "_tell_catalog"):
+        quarantine.reprocess(rejects, table, repairs)
     for _ in range(2):
         quarantine.reprocess(rejects, table, repairs)
         assert_same_rows(
@@ -146,7 +178,7 @@ def test_reprocessing_appends_each_repair_once_through_failures(spark, workspace
 
 def test_the_commit_history_accounts_for_every_ingested_reading(spark, awkward_dir):
     history = upkeep.table_commit_history(spark, awkward_dir).collect()
-    assert [row.version for row in history] == [1, 2, 3]
+    assert [row.batch for row in history] == [0, 1, 2]
     assert all(row.rows >= row.files > 0 and row.bytes > 0 for row in history)
     accepted = parsing.readings_of(MESSAGES.read(spark, awkward_dir)).count()
     assert sum(row.rows for row in history) == accepted

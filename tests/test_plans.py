@@ -108,13 +108,13 @@ def test_windows_over_ordinary_devices_shuffle_once(spark, plan_of, operator):
 def test_reconciling_skips_the_days_that_the_log_does_not_touch(spark, awkward_dir, plan_of):
     log = log_of(spark, [payload_of("a", at(days=days)) for days in (0, 1, 3)])
     plan = plan_of(audit.reconcile(log, READINGS.read(spark, awkward_dir)), "formatted")
-    skipped = "LessThan(event_ts,2025-03-11T00:00),GreaterThanOrEqual(event_ts,2025-03-12T00:00)"
-    assert skipped in plan
+    skipped = "(event_ts,2025-03-10T00:00),GreaterThanOrEqual(event_ts,2025-03-12T00:00)"
+    assert f"LessThanOrEqual{skipped}" in plan
 
 
 def test_the_filter_on_days_keeps_every_day_however_scattered(spark):
     readings = frame(spark, [("a", at(days=n**2, hours=n), None, None, None) for n in range(100)])
-    assert readings.where(selection.covering_days_of(readings)).count() == 100
+    assert readings.where(selection.covering_times_of(readings)).count() == 100
 
 
 @pytest.mark.parametrize("rows, slice_rows", [(60_000, 1), (3_000_000, slicing.MIN_SLICE_ROWS)])

@@ -4,20 +4,23 @@ import json
 import time
 from collections import Counter
 from datetime import UTC, datetime
+from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from sensorlake.operators import maintenance
 from sensorlake.operators.parsing import readings_of
+from sensorlake.plans import ingest as ingest_jobs
 from sensorlake.plans import sql, streams
-from sensorlake.schema import MESSAGE, REJECTED_MESSAGE
+from sensorlake.schema import MESSAGE, POSITION, REJECTED_MESSAGE
 from sensorlake.sources.checkpoints import Checkpoint
-from sensorlake.sources.datasets import MESSAGES, READINGS
-from sensorlake.sources.topics import KafkaTopic, ParquetLog
+from sensorlake.sources.datasets import ARCHIVES, MESSAGES, READINGS
+from sensorlake.sources.topics import ParquetLog, messages_of
 from sensorlake.streaming import alerts, devices, ingest, metrics, sessions, silence, windows
-from tests.builders import at, frame, log_of, payload, payload_of
+from tests.builders import at, frame, payload, payload_of, write_datasets
 from tests.compare import assert_matches_sql, assert_same_rows
 
 
@@ -45,6 +48,10 @@ def on_time(device, hours, temperature=21.5):
     return at(hours=hours), payload_of(device, at(hours=hours), temperature)
 
 
+def heat_alarm(workspace):
+    return alerts.HeatAlarm(workspace.day_table("heat", alerts.HEAT_EVENT, day_of=None))
+
+
 def die_after(monkeypatch, table, method):
     """Make the job fail once, just after the table has committed and before its checkpoint has."""
     commit = getattr(table, method)
@@ -77,9 +84,9 @@ def test_a_running_ingest_commits_by_itself_and_counts_rejects(spark, workspace,
 
 
 def test_a_running_ingest_outlives_upkeep_of_its_table(workspace, feed, tmp_path):
-    log, for_upkeep = feed.send(on_time("a", 1), on_time("a", 1)), workspace.versioned_table()
+    log, for_upkeep = feed.send(on_time("a", 1), on_time("a", 1)), workspace.day_table()
     checkpoint = Checkpoint(str(tmp_path / "progress"), interval="100 milliseconds")
-    query = ingest.start_ingest(log, workspace.versioned_table(), checkpoint)
+    query = ingest.start_ingest(log, workspace.day_table(), checkpoint)
     try:
         query.processAllAvailable()
         maintenance.deduplicate(for_upkeep)
@@ -103,7 +110,7 @@ def test_a_resumed_ingest_reads_only_new_messages(workspace, feed):
 
 
 def test_merging_the_log_again_under_a_new_checkpoint_adds_nothing(workspace, feed):
-    table = workspace.versioned_table()
+    table = workspace.day_table()
     log = feed.send(on_time("a", 1, 20.0), on_time("a", 1, 30.0), on_time("a", 30, 25.0))
     for launch in ("first", "second"):
         ingest.start_merge(log, table, workspace.checkpoint(launch)).awaitTermination()
@@ -111,8 +118,8 @@ def test_merging_the_log_again_under_a_new_checkpoint_adds_nothing(workspace, fe
 
 
 def test_a_failure_between_the_two_tables_duplicates_nothing(workspace, feed, monkeypatch):
-    table = workspace.versioned_table()
-    rejects = workspace.versioned_table("quarantine", REJECTED_MESSAGE, "logged_at")
+    table = workspace.day_table()
+    rejects = workspace.day_table("quarantine", REJECTED_MESSAGE, "logged_at")
     job = (feed.send(on_time("a", 1), (at(), b"\xff")), table, rejects, workspace.checkpoint())
     with die_after(monkeypatch, table, "append"):
         ingest.start_ingest_with_quarantine(*job).awaitTermination()
@@ -122,27 +129,53 @@ def test_a_failure_between_the_two_tables_duplicates_nothing(workspace, feed, mo
 
 
 def test_a_redone_batch_is_folded_in_once_and_late_readings_count(workspace, feed, monkeypatch):
-    hourly = windows.tumbling_windows()
-    table = workspace.table_for(hourly, "hourly")
+    hourly = workspace.aggregate(windows.tumbling_windows(), "hourly")
     log = feed.send(on_time("a", 2, 20.0), on_time("a", 50, 25.0))
-    with die_after(monkeypatch, table, "replace"):
-        hourly.start(readings_of(log), table, workspace.checkpoint()).awaitTermination()
+    with die_after(monkeypatch, hourly.parts, "append"):
+        hourly.start(readings_of(log), workspace.checkpoint()).awaitTermination()
     log = feed.send(on_time("a", 2.5, 22.0))
-    hourly.start(readings_of(log), table, workspace.checkpoint()).awaitTermination()
-    assert_same_rows(
-        table.scan().select("window_start", "readings", "avg_temperature", "version"),
-        [(at(hours=2), 2, 21.0, 2), (at(hours=50), 1, 25.0, 1)],
-    )
+    hourly.start(readings_of(log), workspace.checkpoint()).awaitTermination()
+    expected = [(at(hours=2), 2, 21.0), (at(hours=50), 1, 25.0)]
+    figures = "window_start", "readings", "avg_temperature"
+    assert_same_rows(hourly.read().select(*figures), expected)
+    hourly.compact()
+    assert_same_rows(hourly.parts.read().select(*figures), expected)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        streams.stream_running_average,
+        streams.stream_latest_by_device,
+        streams.stream_tumbling_windows,
+        streams.refresh_hourly_rollup,
+        streams.stream_silent_devices,
+        streams.stream_heat_episodes,
+        streams.stream_baseline_alerts,
+        streams.stream_deduplicate,
+    ],
+)
+def test_a_later_batch_writes_only_its_own_rows(spark, tmp_path, awkward_dir, job):
+    data_dir, store = str(tmp_path), tmp_path / "store"
+    for dataset in (MESSAGES, READINGS):
+        dataset.log(data_dir).append(dataset.read(spark, awkward_dir))
+    job(spark, data_dir, str(store))
+    before = set(store.rglob("*.parquet"))
+    message = 10**6, at(), payload_of("sensor_2", at(seconds=7), 99.0)
+    MESSAGES.log(data_dir).append(frame(spark, [message], MESSAGE))
+    job(spark, data_dir, str(store))
+    written = [pq.ParquetFile(file).read() for file in set(store.rglob("*.parquet")) - before]
+    assert [rows["device_id"].to_pylist() for rows in written] == [["sensor_2"]]
 
 
 def test_the_first_and_last_possible_years_do_not_stop_a_stream(workspace, feed):
-    sliding = windows.sliding_windows()
-    figures, deliveries = workspace.table_for(sliding, "sliding"), workspace.versioned_table()
+    figures, deliveries = workspace.aggregate(windows.sliding_windows(), "s"), workspace.day_table()
     times = ('"0000-01-01T00:00"', '"9999-12-31T23:59"')
     for _ in range(2):
         log = feed.send(*((at(), payload(timestamp=time)) for time in times))
-        sliding.start(readings_of(log), figures, workspace.checkpoint("fold")).awaitTermination()
+        figures.start(readings_of(log), workspace.checkpoint("fold")).awaitTermination()
         ingest.start_merge(log, deliveries, workspace.checkpoint("merge")).awaitTermination()
+        figures.compact()
     deliveries.append(deliveries.read())
     maintenance.compact(deliveries)
     maintenance.deduplicate(deliveries)
@@ -154,34 +187,34 @@ def test_the_first_and_last_possible_years_do_not_stop_a_stream(workspace, feed)
 
 
 def test_a_running_average_survives_a_redone_batch(workspace, feed, monkeypatch):
-    table = workspace.versioned_table("averages", devices.RUNNING_AVERAGE, day_of=None)
+    table = workspace.aggregate(devices.running_averages(), "averages")
 
     def run(*messages):
-        readings = readings_of(feed.send(*messages))
-        devices.start_running_average(readings, table, workspace.checkpoint()).awaitTermination()
+        table.start(readings_of(feed.send(*messages)), workspace.checkpoint()).awaitTermination()
 
-    with die_after(monkeypatch, table, "overwrite"):
+    with die_after(monkeypatch, table.parts, "append"):
         run(on_time("a", 1, 20.0))
     assert_same_rows(table.read(), [("a", 1, 20.0)])
+    table.compact()
     run(on_time("a", 0, 30.0))
     assert_same_rows(table.read(), [("a", 2, 25.0)])
 
 
 def test_a_late_reading_joins_two_sessions_across_midnight(workspace, feed):
-    daily = sessions.daily_sessions()
-    table = workspace.table_for(daily, "sessions")
+    table = workspace.aggregate(sessions.sessions(), "sessions")
     for hours, spans in (((23, 25), [(23, 23), (25, 25)]), ((24,), [(23, 25)])):
         log = feed.send(*(on_time("a", hour) for hour in hours))
-        daily.start(readings_of(log), table, workspace.checkpoint()).awaitTermination()
+        table.start(readings_of(log), workspace.checkpoint()).awaitTermination()
+        table.compact()
         assert_same_rows(
-            sessions.read_sessions(table).select("start_ts", "last_ts"),
+            table.read().select("start_ts", "last_ts"),
             [(at(hours=start), at(hours=last)) for start, last in spans],
         )
 
 
 def test_readings_after_the_grace_period_go_to_the_side_table(workspace, feed):
-    table = workspace.table_for(windows.fleet_windows(), "windows")
-    late = workspace.versioned_table("late", windows.LATE_READING, "logged_at")
+    table = workspace.aggregate(windows.fleet_windows(), "windows")
+    late = workspace.day_table("late", windows.LATE_READING, "logged_at")
     for arrival, temperature in ((at(minutes=15), 20.0), (at(minutes=15, microseconds=1), 30.0)):
         log = feed.send((arrival, payload_of("a", at(minutes=4), temperature)))
         query = windows.start_windows_with_grace(log, table, late, workspace.checkpoint())
@@ -191,7 +224,7 @@ def test_readings_after_the_grace_period_go_to_the_side_table(workspace, feed):
 
 
 def test_metrics_and_readings_come_from_one_job(workspace, feed):
-    table, figures = workspace.versioned_table(), workspace.table_for(metrics.ingest_metrics(), "m")
+    table, figures = workspace.day_table(), workspace.aggregate(metrics.ingest_metrics(), "m")
     for messages in ([(at(), None)], [(at(minutes=4), payload())] * 3):
         log = feed.send(*messages)
         query = metrics.start_ingest_with_metrics(log, table, figures, workspace.checkpoint())
@@ -204,7 +237,7 @@ def test_metrics_and_readings_come_from_one_job(workspace, feed):
 
 
 def test_a_silence_is_reported_before_the_device_returns(workspace, feed):
-    gaps = workspace.versioned_table("gaps", silence.GAP, "back_at")
+    gaps = workspace.aggregate(silence.silences(), "gaps")
     steps = [
         ([on_time("a", 0), (at(hours=2), b"junk")], []),
         ([(at(hours=3), b"junk")], [("a", at(), None)]),
@@ -214,12 +247,12 @@ def test_a_silence_is_reported_before_the_device_returns(workspace, feed):
     ]
     for messages, silences in steps:
         log = feed.send(*messages)
-        silence.start_silence_watch(log, gaps, workspace.checkpoint()).awaitTermination()
-        assert_same_rows(silence.read_silences(gaps), silences)
+        gaps.start(log, workspace.checkpoint()).awaitTermination()
+        assert_same_rows(gaps.read(), silences)
 
 
 def test_a_heat_episode_stays_open_across_restarts(workspace, feed):
-    table = workspace.versioned_table("episodes", alerts.HEAT_EPISODE, "closed_ts")
+    alarm = heat_alarm(workspace)
     steps = [
         ({0: 30.0, 1: 31.0}, [(1, at(hours=1), None, 1, 31.0)]),
         ({2: 33.0, 3: 28.0}, [(1, at(hours=1), None, 3, 33.0)]),
@@ -230,31 +263,66 @@ def test_a_heat_episode_stays_open_across_restarts(workspace, feed):
     ]
     for temperatures, episodes in steps:
         log = feed.send(*(on_time("a", *reading) for reading in temperatures.items()))
-        query = alerts.start_heat_episodes(readings_of(log), table, workspace.checkpoint())
-        query.awaitTermination()
-        assert_same_rows(table.read().drop("device_id"), episodes)
-
-
-def test_a_job_refuses_a_table_with_the_wrong_partitions(workspace, feed):
-    table = workspace.versioned_table("episodes", alerts.HEAT_EPISODE, "opened_ts")
-    with pytest.raises(ValueError, match="closed_ts"):
-        alerts.start_heat_episodes(readings_of(feed.send()), table, workspace.checkpoint())
+        workspace.checkpoint().for_each_batch(log, alarm.add).awaitTermination()
+        assert_same_rows(alarm.episodes().drop("device_id"), episodes)
+
+
+def test_lines_arrive_with_their_file_and_are_refused_where_order_matters(spark, workspace):
+    topic, table = workspace.topic(), workspace.day_table()
+    lines = [(payload_of("a", at(), degrees).decode(),) for degrees in (31, 27, 32, 27)]
+    topic.publish(frame(spark, lines, {"message": "string"}).coalesce(1))
+    log, figures = topic.stream(spark), workspace.aggregate(metrics.ingest_metrics(), "m")
+    metrics.start_ingest_with_metrics(log, table, figures, workspace.checkpoint()).awaitTermination()
+    assert_same_rows(figures.read().select("outcome", "messages"), [("accepted", 4)])
+    with pytest.raises(StreamingQueryException, match="need a topic with offsets"):
+        workspace.checkpoint("heat").for_each_batch(log, heat_alarm(workspace).add).awaitTermination()
+
+
+def test_a_shuffled_backlog_comes_in_bounded_ordered_batches(spark, workspace, awkward_dir):
+    log, alarm, sizes = workspace.log(), heat_alarm(workspace), []
+    log.append(MESSAGES.read(spark, awkward_dir).repartition(3))
+    deliveries = workspace.day_table("deliveries", ingest.DELIVERY)
+
+    def handle(messages, batch):
+        sizes.append(messages.count())
+        ingest.merge(deliveries, messages, batch)
+        if len(sizes) == 2:
+            raise ConnectionError
+        alarm.add(messages, batch)
+
+    start = partial(log.for_each_range, spark, workspace.checkpoint(), handle)
+    with pytest.raises(StreamingQueryException, match="ConnectionError"):
+        start(messages_per_batch=500).awaitTermination()
+    start(messages_per_batch=900).awaitTermination()
+    assert sizes == [500] * 6
+    assert_matches_sql(alarm.episodes(), sql.statement("stream_heat_episodes"), awkward_dir)
+    assert_matches_sql(deliveries.read(), sql.statement("stream_deduplicate"), awkward_dir)
+
+
+def test_late_and_completed_archives_are_loaded_once(spark, tmp_path):
+    one, two, three = (payload(record_id=str(n)).decode() for n in (1, 2, 3))
+    uploads = [("a", f"{one}\n{two[:9]}"), ("b", three), ("a", f"{one}\n{two}\n{one}")]
+    archives = [(n, name, at(), text) for n, (name, text) in enumerate(uploads)]
+    for count, stored in ((1, [1]), (2, [1, 3]), (3, [1, 1, 2, 3]), (3, [1, 1, 2, 3])):
+        data_dir = write_datasets(tmp_path, {ARCHIVES.name: archives[:count]})
+        table = ingest_jobs.backfill_from_archives(spark, data_dir, str(tmp_path / "store"))
+        assert_same_rows(table.select("record_id"), zip(stored))
 
 
 def test_batch_boundaries_do_not_matter(spark, workspace, awkward_dir, tiny_slices):
-    gaps = workspace.versioned_table("gaps", silence.GAP, "back_at")
-    episodes = workspace.versioned_table("episodes", alerts.HEAT_EPISODE, "closed_ts")
-    deliveries = workspace.versioned_table("deliveries", ingest.DELIVERY)
+    gaps = workspace.aggregate(silence.silences(), "gaps")
+    alarm = heat_alarm(workspace)
+    deliveries = workspace.day_table("deliveries", ingest.DELIVERY)
     for log in workspace.deliver(MESSAGES.read(spark, awkward_dir), "log_offset", portions=5):
         for query in (
-            silence.start_silence_watch(log, gaps, workspace.checkpoint("gaps")),
-            alerts.start_heat_episodes(readings_of(log), episodes, workspace.checkpoint("heat")),
+            gaps.start(log, workspace.checkpoint("gaps")),
+            workspace.checkpoint("heat").for_each_batch(log, alarm.add),
             ingest.start_merge(log, deliveries, workspace.checkpoint("deliveries")),
         ):
             query.awaitTermination()
     for result, job in (
-        (silence.read_silences(gaps), "stream_silent_devices"),
-        (episodes.read(), "stream_heat_episodes"),
+        (gaps.read(), "stream_silent_devices"),
+        (alarm.episodes(), "stream_heat_episodes"),
         (deliveries.read(), "stream_deduplicate"),
     ):
         assert_matches_sql(result, sql.statement(job), awkward_dir)
@@ -280,7 +348,7 @@ def test_the_busiest_devices_of_awkward_rows_are_found(spark, awkward_dir):
 def test_busy_devices_are_found_among_far_more_than_the_sketch_holds(spark, workspace):
     device = "if(id % 4 = 0, 'busy_' || floor(sqrt(id % 9973)), 'rare_' || id) AS device_id"
     readings = spark.range(400_000).selectExpr(device, "id")
-    table = workspace.versioned_table("busiest", devices.BUSY_DEVICE, day_of=None)
+    table = workspace.day_table("busiest", devices.BUSY_DEVICE, day_of=None)
     for stream in workspace.deliver(readings, "id", portions=3):
         devices.start_busiest_devices(stream, table, workspace.checkpoint()).awaitTermination()
     assert_busiest_within_bounds(table.read(), Counter(readings.toArrow()["device_id"].to_pylist()))
@@ -291,12 +359,14 @@ def test_busy_devices_are_found_among_far_more_than_the_sketch_holds(spark, work
 def test_kafka_records_become_messages_with_unique_offsets(spark):
     arrival = datetime(2025, 3, 9, 2, 30, 0, 123457, UTC)
     records = spark.createDataFrame(
-        [(0, 5, arrival, b"a"), (1, 5, arrival, None)],
+        [(0, 5, arrival, b"a"), (70_000, 5, arrival, None), (0, 6, arrival, b"")],
         "partition INT, offset BIGINT, timestamp TIMESTAMP, value BINARY",
     )
-    messages = KafkaTopic("broker", "topic", partitions=2).messages_of(records)
-    assert messages.dtypes == log_of(spark, []).dtypes
-    logged_at = arrival.replace(tzinfo=None)
-    assert_same_rows(messages, [(10, logged_at, b"a"), (11, logged_at, None)])
-    with pytest.raises(Exception, match="more than 1 partitions"):
-        KafkaTopic("broker", "topic").messages_of(records).collect()
+    messages, logged_at = messages_of(records), arrival.replace(tzinfo=None)
+    assert dict(messages.dtypes) == MESSAGE | POSITION
+    assert [row[1:] for row in messages.orderBy("log_offset").collect()] == [
+        (logged_at, b"a", 0, 5),
+        (logged_at, None, 70_000, 5),
+        (logged_at, b"", 0, 6),
+    ]
+    assert messages.select("log_offset").distinct().count() == 3

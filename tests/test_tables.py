@@ -8,13 +8,15 @@ from pathlib import Path
 from shutil import copyfile
 
 import pytest
-from pyspark.errors import AnalysisException, ParseException
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from sensorlake.operators import maintenance
+from sensorlake.operators.changes import Backups
 from sensorlake.sources.checkpoints import BatchId
+from sensorlake.sources.day_table import DayTable
 from sensorlake.sources.files import Folder
 from sensorlake.sources.tables import CatalogTable, Namespace, UnsafeWriteError
-from sensorlake.sources.versioned import ConcurrentRewriteError, VersionedTable
 from tests.builders import at, frame
 from tests.compare import assert_same_rows
 
@@ -40,7 +42,7 @@ def test_names_and_locations_are_quoted(spark):
     )
 
 
-@pytest.mark.parametrize("kind", [CatalogTable, VersionedTable])
+@pytest.mark.parametrize("kind", [CatalogTable, DayTable])
 def test_a_location_may_be_relative_and_hold_spaces_and_quotes(spark, workspace, tmp_path, kind):
     namespace = replace(workspace.namespace, location=relpath(tmp_path / "it's here"))
     table = kind(spark, namespace, "readings").create()
@@ -69,11 +71,19 @@ def test_writes_that_would_hide_rows_are_refused(spark, workspace):
         loaded.append_stream(stream, workspace.checkpoint("third"))
 
 
-def test_a_batch_is_committed_once(spark, workspace):
-    table = workspace.versioned_table()
-    for writer, number in (("x", 0), ("x", 0), ("y", 0), ("x", 1), ("x", 0)):
-        table.append(frame(spark, [SUNDAY]), BatchId(writer, number))
-    assert table.read().count() == table.head().version == 3
+def test_a_redone_batch_is_stored_once(spark, workspace):
+    for writer, number in (("x", 0), ("x", 0), ("y", 0), ("x", 1), ("x", 1), ("y", 0)):
+        workspace.day_table().append(frame(spark, [SUNDAY]), BatchId(writer, number))
+    assert workspace.day_table().read().count() == 3
+
+
+def test_two_hundred_batches_of_a_day_leave_one_partition(spark, workspace):
+    table, rows = workspace.day_table(), frame(spark, [SUNDAY])
+    for number in range(200):
+        table.append(rows, BatchId("x", number))
+    assert table.read().count() == 200
+    assert_same_rows(spark.sql(f"SHOW PARTITIONS {table.name}"), [("day=2025-03-09",)])
+    assert len(list(Path(table.location).glob("_*/*"))) == 1
 
 
 def test_a_failed_rewrite_leaves_the_old_content(spark, workspace):
@@ -84,43 +94,38 @@ def test_a_failed_rewrite_leaves_the_old_content(spark, workspace):
     assert_same_rows(spark.table(table.name).drop("day"), [SUNDAY, MONDAY])
 
 
-def test_earlier_versions_never_change(spark, workspace):
-    table = workspace.table_holding(frame(spark, [SUNDAY, MONDAY, UNDATED]))
-    table.replace(frame(spark, [MONDAY]), 1, days=[date(2025, 3, 9), None])
-    table.overwrite(frame(spark, [UNDATED]))
-    table.rollback(2)
-    table.append(frame(spark, [SUNDAY]))
-    table.rollback(1)
-    table.rollback(5)
-    first, second, fifth = [SUNDAY, MONDAY, UNDATED], [MONDAY, MONDAY], [MONDAY, MONDAY, SUNDAY]
-    for version, rows in enumerate([[], first, second, [UNDATED], second, fifth, first, fifth]):
-        assert_same_rows(table.read(version), rows)
-    assert_same_rows(spark.table(table.name).drop("day"), fifth)
-    with pytest.raises(ValueError, match="no version 8"):
-        table.read(8)
+def test_a_backup_never_changes_and_can_be_restored(spark, workspace):
+    table = workspace.day_table()
+    backups, contents = Backups(table), [[], [SUNDAY, MONDAY, UNDATED], [MONDAY, MONDAY], [UNDATED]]
+    for version, rows in enumerate(contents, 1):
+        table.overwrite(frame(spark, rows))
+        assert backups.save() == version
+    for version, rows in enumerate(contents, 1):
+        assert_same_rows(backups.read(version), rows)
+        backups.restore(version)
+        assert_same_rows(spark.table(table.name).drop("day"), rows)
+    with pytest.raises(ValueError, match="no complete backup 8"):
+        backups.read(8)
 
 
-def test_a_rewrite_keeps_rows_that_were_appended_meanwhile(spark, workspace):
+@pytest.mark.parametrize("write, stored", [("append", [SUNDAY] * 3), ("overwrite", [SUNDAY])])
+def test_a_rewrite_that_another_job_overtook_fails_and_loses_nothing(spark, workspace, write, stored):
     table = workspace.table_holding(frame(spark, [SUNDAY, SUNDAY]))
-    rewritten = table.read(1).distinct()
-    workspace.versioned_table().append(frame(spark, [SUNDAY, MONDAY]))
-    table.replace(rewritten, 1)
-    assert_same_rows(table.read(), [SUNDAY, SUNDAY, MONDAY])
 
+    def overtaken(rows):
+        getattr(workspace.day_table(), write)(frame(spark, [SUNDAY]))
+        return rows.limit(0)
 
-def test_the_second_of_two_overlapping_rewrites_fails(spark, workspace):
-    table = workspace.table_holding(frame(spark, [SUNDAY]))
-    workspace.versioned_table().replace(frame(spark, [MONDAY]), 1)
-    with pytest.raises(ConcurrentRewriteError):
-        table.replace(table.read(1), 1)
-    assert_same_rows(table.read(), [MONDAY])
+    with pytest.raises(UnsafeWriteError):
+        table.rewrite(overtaken)
+    assert_same_rows(table.read(), stored)
 
 
-def test_simultaneous_appends_all_get_a_version(spark, workspace):
-    writers = [workspace.versioned_table() for _ in range(6)]
+def test_simultaneous_appends_are_all_stored(spark, workspace):
+    writers = [workspace.day_table() for _ in range(6)]
     with ThreadPoolExecutor(len(writers)) as pool:
         list(pool.map(lambda table: table.append(frame(spark, [SUNDAY])), writers))
-    assert spark.table(writers[0].name).count() == writers[0].head().version == len(writers)
+    assert spark.table(writers[0].name).count() == len(writers)
 
 
 def test_of_simultaneous_writers_of_a_record_all_agree_on_one(spark, tmp_path):
@@ -131,26 +136,38 @@ def test_of_simultaneous_writers_of_a_record_all_agree_on_one(spark, tmp_path):
             assert len(set(found)) == 1
 
 
-def test_the_next_job_finishes_a_commit_that_never_reached_the_catalog(
+@pytest.mark.parametrize("moves", [0, 1, 2])
+def test_a_redo_finishes_an_append_that_died_among_its_moves(spark, workspace, monkeypatch, moves):
+    table, move, allowed = workspace.day_table(), Folder.move, iter(range(moves))
+    batch = frame(spark, [SUNDAY, MONDAY]), BatchId("x", 0)
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(Folder, "move", lambda *arguments: (next(allowed), move(*arguments)))
+        table.append(*batch)
+    assert table.read().isEmpty()
+    workspace.day_table().append(*batch)
+    assert_same_rows(table.read(), [SUNDAY, MONDAY])
+
+
+def test_the_next_job_finishes_a_rewrite_that_never_reached_the_catalog(
     spark, workspace, monkeypatch
 ):
-    table = workspace.table_holding(frame(spark, [SUNDAY]))
-    monkeypatch.setattr(table, "_view_query", lambda _: "SELECT made up to fail")
-    with pytest.raises(ParseException):
-        table.append(frame(spark, [MONDAY]))
-    assert_same_rows(spark.table(table.name).drop("day"), [SUNDAY])
-    workspace.versioned_table()
-    assert_same_rows(spark.table(table.name).drop("day"), [SUNDAY, MONDAY])
+    table = workspace.table_holding(frame(spark, [SUNDAY, UNDATED]))
+    monkeypatch.setattr(table, "_tell_catalog", lambda _: None)
+    table.overwrite(frame(spark, [MONDAY, UNDATED, UNDATED]))
+    assert_same_rows(table.read(), [SUNDAY, UNDATED])
+    workspace.day_table()
+    assert_same_rows(table.read(), [MONDAY, UNDATED, UNDATED])
 
 
 def test_an_empty_catalog_attaches_to_everything_in_storage(spark, workspace):
     table = workspace.table_holding(frame(spark, [SUNDAY, UNDATED]))
     table.add_column("battery", "double")
     charged = frame(spark, [MONDAY]).withColumn("battery", F.lit(9.0))
-    table.replace(charged, 2, [date(2025, 3, 9)], batch=BatchId("x", 4))
+    table.append(charged, BatchId("x", 4))
+    table.rewrite(lambda rows: rows.limit(0), [date(2025, 3, 9)])
 
     elsewhere = replace(workspace.namespace, name=f"{workspace.namespace.name}_again")
-    attached = VersionedTable(spark, elsewhere, "readings").create()
+    attached = DayTable(spark, elsewhere, "readings").create()
     attached.append(charged, BatchId("x", 4))
     assert_same_rows(spark.table(attached.name).drop("day"), [(*UNDATED, None), (*MONDAY, 9.0)])
 
@@ -161,27 +178,23 @@ def test_adding_a_column_leaves_the_files_alone(spark, workspace):
     table.add_column("battery", "double")
     table.add_column("battery", "double")
     assert set(Path(table.location).rglob("*.parquet")) == files
-    assert table.head().version == 2
     assert_same_rows(table.read(), [(*SUNDAY, None)])
 
 
-@pytest.mark.parametrize("column", [("Version", "double"), ("Humidity", "double"), ("a", "dubble")])
+@pytest.mark.parametrize("column", [("Day", "double"), ("Humidity", "double"), ("a", "dubble")])
 def test_an_impossible_column_is_refused_before_it_is_committed(spark, workspace, column):
     table = workspace.table_holding(frame(spark, [SUNDAY]))
     with pytest.raises((ValueError, AnalysisException)):
         table.add_column(*column)
-    assert_same_rows(workspace.versioned_table().read(), [SUNDAY])
+    assert_same_rows(workspace.day_table().read(), [SUNDAY])
 
 
-def test_history_tells_what_each_commit_wrote(spark, workspace):
-    table = workspace.versioned_table()
-    assert table.history().isEmpty()
-    table.append(frame(spark, [SUNDAY, SUNDAY, MONDAY]).coalesce(1))
-    table.rollback(0)
+def test_the_files_tell_what_each_batch_wrote(spark, workspace):
+    table = workspace.day_table()
+    assert maintenance.appends(table).isEmpty()
+    table.append(frame(spark, [SUNDAY, SUNDAY, MONDAY]).coalesce(1), BatchId("a_1", 7))
     stored_bytes = sum(file.stat().st_size for file in Path(table.location).rglob("*.parquet"))
-    history = table.history().orderBy("version")
-    assert_same_rows(
-        history.drop("committed_at"), [(1, "append", 3, 2, stored_bytes), (2, "rollback", 0, 0, 0)]
-    )
-    first, second = (row.committed_at for row in history.collect())
-    assert first < second
+    table.rewrite(lambda _: frame(spark, [UNDATED]), [None])
+    first, second = maintenance.appends(table).orderBy("written_at").collect()
+    assert (*first[:2], *first[3:]) == ("a_1", 7, 3, 2, stored_bytes)
+    assert (second.writer, second.batch, second.rows) == (None, None, 1)
