@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm.arrays import (
@@ -40,7 +40,6 @@ from sensorlake.llm.frames import (
     salts_used,
     scratch_tables,
     texts_of,
-    with_group_totals,
 )
 from sensorlake.llm.seeds import seeds_in, winnow, with_shared_seeds
 from sensorlake.llm.spans import cut_out, editor, maximal_spans, total_length
@@ -64,7 +63,7 @@ class SuffixDedup:
     columns are ignored.
 
     The first ranks come from comparing `initial_depth` bytes. Suffixes meet for that under a seed
-    of those bytes, or under all of them if the seed has more than `crowd` occurrences.
+    of those bytes. A seed with over `crowd` different surroundings is split by a hash of them all.
     """
 
     min_bytes: int = 200
@@ -72,8 +71,8 @@ class SuffixDedup:
     crowd: int = 4096
 
     def __post_init__(self):
-        if not 0 < self.initial_depth <= self.min_bytes:
-            raise ValueError("the initial depth must lie between 1 and the threshold")
+        if not 0 < self.initial_depth <= self.min_bytes or self.crowd < 1:
+            raise ValueError(f"{self} needs a crowd, and a depth between 1 and the threshold")
 
     def repeats(self, docs: DataFrame) -> DataFrame:
         """The maximal `spans` of each `doc_id` that has any, as a `start` and `end` in bytes."""
@@ -128,23 +127,20 @@ class SuffixDedup:
     def _initial_ranks(self, stretches: DataFrame, save: Save) -> DataFrame:
         """Rank suffixes by their first bytes, which travel as one `content` for a run of them."""
 
-        def prefixes(batch: pa.RecordBatch) -> pa.Array:
+        def prefixes(batch: pa.RecordBatch, run: np.ndarray, skip: np.ndarray) -> pa.Array:
             contents = Ragged.from_binary(batch["content"])
-            starts = ranges(contents.starts, batch["length"].to_numpy())
+            starts = contents.starts[run] + skip
             table = sliding_window_view(contents.values, self.initial_depth)[starts]
             return Ragged(table.ravel(), np.arange(len(table) + 1) * table.shape[1]).to_binary()
 
         identity = ["seed", "digest"]
         with scratch_tables(stretches.sparkSession) as save_briefly:
             runs = save_briefly(self._seeded_runs(stretches))
-            counts = runs.groupBy("seed").count()
-            crowded = save_briefly(counts.where(F.col("count") > self.crowd).select("seed"))
-            rare, common = (
-                _different(runs.join(crowded, "seed", how), *identity, "content", "length")
-                for how in ("left_anti", "left_semi")
-            )
-            ranks = _ranks_within(rare, ["seed"], identity, prefixes)
-            ranks = ranks.unionByName(self._ranks_one_by_one(common, identity))
+            different = save_briefly(_different(runs, *identity, "content", "length"))
+            shards = F.ceil(F.count("*") / self.crowd).alias("shards")
+            crowded = save_briefly(different.groupBy("seed").agg(shards).where("shards > 1"))
+            sharded = self._in_shards(different.join(crowded, "seed", "left"))
+            ranks = _ranks_within(sharded, ["seed", "shard"], identity, prefixes)
             return save(_with_new_ranks(runs, save_briefly(ranks), identity))
 
     def _seeded_runs(self, stretches: DataFrame) -> DataFrame:
@@ -163,15 +159,17 @@ class SuffixDedup:
         runs = stretches.mapInArrow(cut, f"{bigints(numbers)}, content binary")
         return runs.withColumns({"digest": F.xxhash64("content"), "salt": salt_of("stretch")})
 
-    def _ranks_one_by_one(self, different: DataFrame, identity: list[str]) -> DataFrame:
-        """Like `_ranks_within`, but grouping each position by its own bytes."""
-        skips = F.explode(F.sequence(F.lit(0), F.col("length") - 1))
-        prefix = F.substring("content", F.col("skip").cast("int") + 1, self.initial_depth)
-        single = different.withColumn("skip", skips).withColumn("content", prefix)
-        least = F.min(F.col("first") + F.col("skip")).alias("new_rank")
-        totals = [least, F.sum("copies").alias("occurrences")]
-        ranked = with_group_totals(single, ["content"], totals, ["first"], "occurrences > 1")
-        return ranked.withColumn("run_length", F.lit(1)).select(*identity, *_RANKS)
+    def _in_shards(self, different: DataFrame) -> DataFrame:
+        """A row for each `shard` that a run has suffixes in, with their `skips`; null for all."""
+
+        def shard_of(skip: Column) -> Column:
+            prefix = F.substring("content", skip + 1, self.initial_depth)
+            return F.pmod(F.xxhash64(prefix), F.col("shards"))
+
+        every = F.when(F.isnotnull("shards"), F.sequence(F.lit(0), F.col("length").cast("int") - 1))
+        shards = F.coalesce(F.array_distinct(F.transform(every, shard_of)), F.array(F.lit(0)))
+        skips = F.filter(every, lambda skip: shard_of(skip) == F.col("shard"))
+        return different.withColumn("shard", F.explode(shards)).withColumn("skips", skips)
 
 
 def _seed_of(window: int) -> int:
@@ -211,13 +209,14 @@ def _rank_pairs(runs: DataFrame, offset: int) -> DataFrame:
 
 
 def _reranked(pairs: DataFrame) -> DataFrame:
-    def numbered_pairs(batch: pa.RecordBatch) -> np.ndarray:
-        block, gap, rank, length = columns(batch, "block", "gap", "rank", "length")
+    def numbered_pairs(batch: pa.RecordBatch, run: np.ndarray, skip: np.ndarray) -> np.ndarray:
+        block, gap, rank = columns(batch, "block", "gap", "rank")
         sizes = np.diff(group_bounds(block, gap))
-        return ranges(np.repeat(np.arange(len(sizes)), sizes) * _BLOCK + rank % _BLOCK, length)
+        return (np.repeat(np.arange(len(sizes)), sizes) * _BLOCK + rank % _BLOCK)[run] + skip
 
     identity = ["rank", "gap", "length"]
-    different = _different(pairs, *identity, "block")
+    whole = F.lit(None).cast("array<int>")
+    different = _different(pairs, *identity, "block").withColumn("skips", whole)
     ranks = _ranks_within(different, ["block", "gap"], identity, numbered_pairs)
     return _with_new_ranks(pairs, ranks, identity)
 
@@ -232,10 +231,11 @@ def _ranks_within(
     different: DataFrame,
     family: list[str],
     identity: list[str],
-    keys_of: Callable[[pa.RecordBatch], np.ndarray | pa.Array],
+    keys_of: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], np.ndarray | pa.Array],
 ) -> DataFrame:
     """Rank each position by the first one with its key. Equal keys must be in the same family.
 
+    Where a run lists `skips`, only the positions that far into it belong to the family.
     A row of the result says that, after `skip` positions of a run, `run_length` of them are ranked
     from `new_rank` on. Positions with a unique key get no row.
     """
@@ -243,14 +243,18 @@ def _ranks_within(
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, family, max_rows=2048):
             first, copies, length = columns(batch, "first", "copies", "length")
-            run, position = np.repeat(np.arange(len(batch)), length), ranges(first, length)
-            earliest = first_alike(keys_of(batch))
+            listed = Ragged.from_lists(batch["skips"])
+            counts = np.where(listed.lengths, listed.lengths, length)
+            run, skip = np.repeat(np.arange(len(batch)), counts), ranges(0, counts)
+            skip[np.repeat(listed.lengths > 0, counts)] = listed.values
+            position, earliest = first[run] + skip, first_alike(keys_of(batch, run, skip))
             repeated = np.bincount(earliest, copies[run])[earliest] > 1
-            bounds = group_bounds(run, position[earliest] - position, repeated)
+            steps = np.arange(len(run))
+            bounds = group_bounds(run, position - steps, position[earliest] - steps, repeated)
             kept = repeated[bounds[:-1]]
             at, lengths = bounds[:-1][kept], np.diff(bounds)[kept]
             carried = batch.select([*identity, "salts"]).take(run[at]).columns
-            values = [position[at] - first[run[at]], lengths, position[earliest[at]]]
+            values = [skip[at], lengths, position[earliest[at]]]
             yield pa.record_batch([*carried, *values], [*identity, *_RANKS])
 
     in_order = different.repartition(*family).sortWithinPartitions(*family, "first")
