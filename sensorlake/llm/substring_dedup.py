@@ -40,6 +40,7 @@ from sensorlake.llm.spans import cut_out, editor, maximal_spans, total_length
 from sensorlake.llm.words import WHITE_SPACE, Words
 
 _MATCH = ["doc_id", "start", "end", "source_id", "source_start"]
+_WINDOW = ["seed", "window"]
 
 
 @dataclass(frozen=True)
@@ -50,30 +51,30 @@ class SubstringDedup:
     Words are compared unchanged, whatever white space parts them. A null text has no words. Rows
     without a `doc_id` are left out, and the repeats of a row all get the result of that one row.
 
-    A seed with more than `crowd` occurrences is too common to extend in one task. Its occurrences
-    are extended to full length where they are, and then grouped by all their words.
+    A seed's occurrences are extended in slices of about `crowd`. The windows that match nothing
+    within their slice are then compared across slices, by a hash of all their words.
     """
 
     min_words: int = 50
     crowd: int = 2048
 
     def __post_init__(self):
-        if self.min_words < 1:
-            raise ValueError("a repeat must have at least one word")
+        if min(self.min_words, self.crowd) < 1:
+            raise ValueError(f"{self} needs at least one word, and one occurrence per slice")
 
     def repeats(self, docs: DataFrame) -> DataFrame:
         """The maximal `spans` of each `doc_id` that has any, counted in words.
 
-        A span has `start` and `end`, and as `source_id` and `source_start` the first place at which
-        its opening words occur.
+        A span has `start` and `end`, and as `source_id` and `source_start` an earlier place at
+        which its opening words occur.
         """
         with scratch_tables(docs.sparkSession) as save:
             sizes = self.min_words, self._seed_words
             seeded = with_shared_seeds(texts_of(docs), _word_hashes, *sizes, save)
-            contexts, crowded = save(self._contexts(seeded)), F.col("occurrences") > self.crowd
-            matches = self._extended(contexts.where(~crowded))
-            matches = matches.union(self._extended_in_place(contexts.where(crowded)))
-            return checkpointed(maximal_spans(matches))
+            extended = save(self._extended(self._contexts(seeded)))
+            within = extended.where("window IS NULL").select(_MATCH)
+            across = _matches_across_slices(extended.where("window IS NOT NULL"))
+            return checkpointed(maximal_spans(within.union(across)))
 
     def report(self, docs: DataFrame) -> DataFrame:
         """Each row's `doc_id`, its remaining `text`, its former `n_words`, and `n_removed`."""
@@ -120,16 +121,45 @@ class SubstringDedup:
         return seeded.mapInArrow(cut, f"{bigints(numbers)}, context binary")
 
     def _extended(self, contexts: DataFrame) -> DataFrame:
+        """The matches within slices, and with a `window` hash what may match in another slice."""
+
         def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return map(self._matches_among, whole_groups(batches, ["seed"]))
+            for occurrences in whole_groups(batches, group):
+                yield from self._matches_among(occurrences)
 
-        joined = contexts.repartition("seed").sortWithinPartitions("seed", "doc_id", "start")
-        return joined.mapInArrow(extend, bigints(_MATCH))
+        group, n_slices = ["seed", "slice"], F.ceil(F.col("occurrences") / self.crowd)
+        sliced = contexts.withColumn("slice", F.pmod(F.xxhash64("doc_id", "start"), n_slices))
+        joined = sliced.repartition(*group).sortWithinPartitions(*group, "doc_id", "start")
+        return joined.mapInArrow(extend, bigints(_MATCH + _WINDOW))
 
-    def _matches_among(self, occurrences: pa.RecordBatch) -> pa.RecordBatch:
-        """Match each window with the earliest occurrence that agrees as far to both sides."""
+    def _matches_among(self, occurrences: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         doc_id, start, n_windows, lead, seed = columns(occurrences, "doc_id", *Seeds._fields[1:])
-        words = Words.of(Ragged.from_binary(occurrences["context"])).numbered()
+        words = Words.of(Ragged.from_binary(occurrences["context"]))
+        groups = group_bounds(*columns(occurrences, "seed", "slice"))
+        earliest = self._earliest_agreeing(words.numbered(), lead, groups)
+        own, shift = np.repeat(np.arange(len(seed)), n_windows), ranges(0, n_windows)
+        source = earliest[lead[own] - shift, own]
+        first, source_first = start[own] + shift, (start + lead)[source] - lead[own] + shift
+
+        def rows(at: np.ndarray, n: np.ndarray | int, *hashes: np.ndarray) -> pa.RecordBatch:
+            end = first[at] + n + self.min_words - 1
+            match = [doc_id[own[at]], first[at], end, doc_id[source[at]], source_first[at]]
+            hashes = hashes or [pa.nulls(len(at), pa.int64())] * len(_WINDOW)
+            return pa.record_batch([*match, *hashes], _MATCH + _WINDOW)
+
+        bounds = group_bounds(own, source)
+        matched = (own != source)[bounds[:-1]]
+        yield rows(bounds[:-1][matched], np.diff(bounds)[matched])
+
+        crowded = occurrences["occurrences"].to_numpy() > self.crowd
+        if len(unmatched := np.flatnonzero(crowded[own] & (own == source))):
+            starts = words.offsets[own[unmatched]] + shift[unmatched]
+            spelt = words.spellings.take(ranges(starts, np.full(len(starts), self.min_words)))
+            windows = Ragged(spelt.hashes(), np.arange(len(starts) + 1) * self.min_words)
+            yield rows(unmatched, 1, seed[own[unmatched]], windows.hashes().view(np.int64))
+
+    def _earliest_agreeing(self, words: Ragged, lead: np.ndarray, groups: np.ndarray) -> np.ndarray:
+        """`[n, i]` is the first of i's group with the same window from n words before the seed."""
 
         def one_word_further(earliest: np.ndarray, offset: int) -> np.ndarray:
             inside = (lead + offset >= 0) & (lead + offset < words.lengths)
@@ -137,34 +167,18 @@ class SubstringDedup:
             return first_alike(earliest << 32 | np.where(inside, word + 1, 0))
 
         beyond = range(self._seed_words, self.min_words)
-        agreeing = reduce(one_word_further, range(self._seed_words), first_alike(seed))
+        agreeing = np.repeat(groups[:-1], np.diff(groups))
+        agreeing = reduce(one_word_further, range(self._seed_words), agreeing)
         left = accumulate(range(-1, -len(beyond) - 1, -1), one_word_further, initial=agreeing)
         right = list(accumulate(beyond, one_word_further, initial=agreeing))
-        by_lead = np.array([first_alike(a << 32 | b) for a, b in zip(left, reversed(right))])
+        return np.array([first_alike(a << 32 | b) for a, b in zip(left, reversed(right))])
 
-        own = np.repeat(np.arange(len(words)), n_windows)
-        to_left = lead[own] - ranges(0, n_windows)
-        source = by_lead[to_left, own]
-        bounds = group_bounds(own, source)
-        matched = (own != source)[bounds[:-1]]
-        own, source, to_left = (each[bounds[:-1][matched]] for each in (own, source, to_left))
-        first, source_first = (start + lead)[own] - to_left, (start + lead)[source] - to_left
-        end = first + np.diff(bounds)[matched] + self.min_words - 1
-        return pa.record_batch([doc_id[own], first, end, doc_id[source], source_first], _MATCH)
-
-    def _extended_in_place(self, contexts: DataFrame) -> DataFrame:
-        words = F.split(F.col("context").cast("string"), WHITE_SPACE).alias("words")
-        shifts = F.explode(F.sequence(F.lit(0), F.col("n_windows").cast("int") - 1)).alias("shift")
-        shifted = contexts.select("*", words).select("doc_id", "start", "words", shifts)
-        spelt = F.array_join(F.slice("words", F.col("shift") + 1, self.min_words), " ")
-        start = (F.col("start") + F.col("shift")).alias("start")
-        windows = shifted.select("doc_id", start, F.unhex(F.md5(spelt)).alias("window"))
-
-        place = F.struct("doc_id", "start")
-        source = F.min(place).alias("source")
-        sourced = with_group_totals(windows, ["window"], [source], ["doc_id", "start"])
-        later = sourced.where(place != F.col("source"))
-        return later.select("doc_id", "start", F.col("start") + self.min_words, "source.*")
+
+def _matches_across_slices(windows: DataFrame) -> DataFrame:
+    place = F.struct("doc_id", "start")
+    totals = [F.min(place).alias("source"), F.count("*").alias("slices")]
+    sourced = with_group_totals(windows, _WINDOW, totals, ["doc_id", "start"], "slices > 1")
+    return sourced.where(place != F.col("source")).select("doc_id", "start", "end", "source.*")
 
 
 def _word_hashes(texts: Ragged) -> Ragged:
