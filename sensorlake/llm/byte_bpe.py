@@ -23,7 +23,7 @@ class ByteBpe:
     """The tokenizer in a JSON file, which only the machine that starts the job has to have.
 
     It gives the ids of the library's `encode(text, add_special_tokens=False)`, at a fraction of the
-    cost, because a task asks the library about each different word just once.
+    cost, because a worker asks the library about each different word just once.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -34,7 +34,8 @@ class ByteBpe:
         tokens = {number: token for token, number in settings["model"]["vocab"].items()} | added
         sizes = np.array([len(tokens.get(number, "")) for number in range(max(tokens) + 1)])
         cuttable = _word_boundaries() & ~adjacent_bytes(list(added.values()))
-        self._shared = spark.sparkContext.broadcast((definition, sizes, cuttable))
+        shared = {"definition": definition, "sizes": sizes, "cuttable": cuttable}
+        self._shared = spark.sparkContext.broadcast(shared)
 
     def ids(self, text: Column | str, end_id: int | None = None) -> Column:
         """The ids of a text, followed by `end_id` if there is one. Null counts as empty."""
@@ -50,23 +51,32 @@ class ByteBpe:
         return encode(readable(text))
 
     def encoder(self) -> SegmentEncoder:
-        """An encoder for use inside a task."""
-        definition, sizes, cuttable = self._shared.value
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-
-        def encode_new(segments: Ragged) -> Ragged:
-            words = segments.to_binary().cast(pa.string())
-            spelt = words.to_numpy(zero_copy_only=False).tolist()
-            encodings = (
-                tokenizer.encode(spelt[rows], is_pretokenized=True, add_special_tokens=False)
-                for rows in portions(words, _BYTES_PER_CALL)
-            )
-            ids = np.fromiter(chain.from_iterable(each.ids for each in encodings), TOKEN_ID)
-            return Ragged(ids, np.searchsorted(offsets_of(sizes[ids]), segments.offsets))
-
-        return SegmentEncoder(cuttable, encode_new)
+        """This process's encoder. A worker keeps it with the broadcast, from task to task."""
+        shared = self._shared.value
+        if "encoder" not in shared:
+            shared["encoder"] = _new_encoder(**shared)
+        return shared["encoder"]
+
+
+def _new_encoder(definition: str, sizes: np.ndarray, cuttable: np.ndarray) -> SegmentEncoder:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+
+    def ids_of(phrases: pa.Array) -> list[int]:
+        options = {"is_pretokenized": True, "add_special_tokens": False}
+        return tokenizer.encode_batch_fast([phrases.to_pylist()], **options)[0].ids
+
+    def encode_new(segments: Ragged) -> Ragged:
+        """Segments that the library would part again are passed as one string, which is faster."""
+        data, offsets = segments.values, segments.offsets
+        joinable = 1 + np.flatnonzero(cuttable[data[offsets[1:-1] - 1], data[offsets[1:-1]]])
+        phrases = Ragged(data, np.delete(offsets, joinable)).to_binary().cast(pa.string())
+        parts = (ids_of(phrases[rows]) for rows in portions(phrases, _BYTES_PER_CALL))
+        ids = np.fromiter(chain.from_iterable(parts), TOKEN_ID)
+        return Ragged(ids, np.searchsorted(offsets_of(sizes[ids]), offsets))
+
+    return SegmentEncoder(cuttable, encode_new)
 
 
 def _require_byte_level(settings: dict, path: str) -> None:

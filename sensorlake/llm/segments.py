@@ -12,7 +12,7 @@ REMEMBERED_BYTES = 6 << 20
 
 
 class SegmentEncoder:
-    """Encodes the batches of one task, and remembers the segments that it has met.
+    """Encodes batch after batch, and remembers the segments that it has met.
 
     `cuttable[a, b]` says whether a text may be cut between the bytes a and b without changing its
     ids. `encode_new` gives the ids of segments that have not been seen yet.
@@ -27,9 +27,9 @@ class SegmentEncoder:
     def encode(self, texts: Ragged) -> Ragged:
         """The ids of each text."""
         segments, known = self._cut(texts), len(self._segments)
-        self._segments, numbers = self._segments.followed_by(segments).distinct()
-        new = self._segments.take(np.arange(known, len(self._segments)))
-        self._ids = self._ids.followed_by(self._encode_new(new))
+        different, numbers = self._segments.followed_by(segments).distinct()
+        new = different.take(np.arange(known, len(different)))
+        self._segments, self._ids = different, self._ids.followed_by(self._encode_new(new))
         ids = self._ids.take(numbers[known:])
         self._forget_latest()
         return Ragged(ids.values, ids.offsets[np.searchsorted(segments.offsets, texts.offsets)])
