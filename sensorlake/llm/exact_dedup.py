@@ -3,19 +3,16 @@
 from collections.abc import Callable
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.llm.frames import (
-    checkpointed,
-    scratch_tables,
-    texts_of,
-    with_group_totals,
-    without,
-)
+from sensorlake.llm.frames import checkpointed, or_empty, texts_of, with_group_totals
 
 Keep = Literal["smallest", "largest"]
 
+# A hash with more rows than this is never gathered in one task.
+CROWD = 256
+
 _CHOICES = {"smallest": F.min, "largest": F.max}
 
 
@@ -33,35 +30,38 @@ def mark_exact_copies(
     stays. Null and empty texts form one group. A repeated row counts once and is returned as often
     as it came. Rows without a `doc_id` are left out, and other columns are ignored.
     """
-    texts = texts_of(docs)
-    keep_id = F.coalesce("keep_id", "doc_id")
-    return texts.join(_groups_of_copies(texts, keep, content_hash), "doc_id", "left").select(
-        "doc_id",
-        "text",
-        keep_id.alias("keep_id"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        (keep_id == F.col("doc_id")).alias("kept"),
-    )
+    grouped = _in_groups(texts_of(docs), keep, content_hash)
+    return grouped.selectExpr("doc_id", "text", "keep_id", "group_size", "doc_id = keep_id AS kept")
 
 
 def drop_exact_copies(docs: DataFrame, keep: Keep = "smallest") -> DataFrame:
     """One row, with all its columns, for each different text. See `mark_exact_copies`."""
-    copies = _groups_of_copies(texts_of(docs), keep, md5_bytes)
-    return without(docs, copies.where("doc_id != keep_id"))
+    null_or_empty = F.when(F.isnotnull("text"), "")
+    rest = F.struct("*").withField("text", null_or_empty).alias("rest")
+    rows = docs.select("doc_id", or_empty("text").alias("text"), rest).where("doc_id IS NOT NULL")
+    kept = _in_groups(rows, keep, md5_bytes, only_kept=True)
+    text = F.when(F.isnotnull("rest.text"), F.col("text"))
+    return kept.select(F.col("rest").withField("text", text).alias("row")).select("row.*")
 
 
-def _groups_of_copies(
-    texts: DataFrame, keep: Keep, content_hash: Callable[[Column], Column]
+def _in_groups(
+    rows: DataFrame, keep: Keep, content_hash: Callable[[Column], Column], only_kept: bool = False
 ) -> DataFrame:
-    """`doc_id`, `keep_id` and `group_size` of the documents that share their hash with another.
+    """Add `keep_id` and `group_size`. The texts are shuffled once, by their hash.
 
-    Only their texts are grouped, and each task sends a text once however many copies it holds.
+    The rows of a crowded hash are aggregated where they are instead, and get the result by a
+    salted join. Either way, the whole text is part of the key within a hash.
     """
-    totals = [_CHOICES[keep]("doc_id").alias("keep_id"), F.count("*").alias("group_size")]
-    with scratch_tables(texts.sparkSession) as save:
-        hashes = save(texts.select("doc_id", content_hash(F.col("text")).alias("hash")))
-        shared = with_group_totals(hashes, ["hash"], totals, ["doc_id"], "group_size > 1")
-        suspects = texts.join(save(shared.select("doc_id", "hash")), "doc_id")
-        suspects = save(suspects.dropDuplicates(["doc_id"]))
-        compared = with_group_totals(suspects, ["hash", "text"], totals, ["doc_id"])
-        return checkpointed(compared.select("doc_id", "keep_id", "group_size"))
+    hashed, key = rows.withColumn("hash", content_hash(F.col("text"))), ["hash", "text"]
+    crowded = checkpointed(hashed.groupBy("hash").count().where(F.col("count") > CROWD))
+    keep_id, group = _CHOICES[keep]("doc_id"), Window.partitionBy(key)
+
+    few = hashed.join(crowded, "hash", "left_anti").repartition("hash")
+    size = F.size(F.collect_set("doc_id").over(group)).cast("bigint")
+    few = few.withColumns({"keep_id": keep_id.over(group), "group_size": size})
+
+    totals = [keep_id.alias("keep_id"), F.count_distinct("doc_id").alias("group_size")]
+    many = with_group_totals(hashed.join(crowded, "hash", "left_semi"), key, totals, ["doc_id"])
+    if only_kept:
+        few, many = (each.where("doc_id = keep_id").dropDuplicates(key) for each in (few, many))
+    return few.unionByName(many)

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from sensorlake.llm import exact_dedup
 from sensorlake.llm.exact_dedup import drop_exact_copies, mark_exact_copies, md5_bytes
 from tests.builders import frame
 from tests.compare import assert_same_rows
@@ -11,6 +12,11 @@ from tests.llm.corpus import DOCUMENT, documents, with_clashing_columns
 LONG = "long " * 400_000
 
 
+@pytest.fixture(autouse=True, params=[exact_dedup.CROWD, 1])
+def crowd(request, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "CROWD", request.param)
+
+
 @pytest.mark.parametrize("content_hash", [md5_bytes, lambda text: F.length(text) % 2])
 def test_only_identical_bytes_form_a_group(spark, content_hash):
     texts = ["a", "A", "a ", "a", None, "", "\xe9", "é", LONG + "x", LONG + "y", LONG + "x"]
