@@ -6,8 +6,8 @@ their docstrings say otherwise, all of them treat odd input alike:
 - A null text counts as empty, and no text is too long: each is processed whole.
 - An empty table gives an empty result with the usual columns.
 - Other columns are never read, so they may hold nulls and have any name.
-- A row without a `doc_id` can't be referred to, so operators that relate documents leave it out.
-- Rows that share a `doc_id` are taken to be repeats of one row, and never match each other.
+- Operators that relate documents need one row per `doc_id`. They leave out a row that has none, and
+  of rows that share one they take that with the greatest text. So a repeated row counts once.
 - Ties go to the smaller `doc_id`, so no result depends on the order or partitioning of the rows.
 
 Token ids travel as one binary value per text: little-endian unsigned 32-bit integers.

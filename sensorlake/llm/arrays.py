@@ -129,7 +129,8 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
 
 def slices(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Ragged:
     """A row for each slice of the values. Slices may overlap."""
-    return Ragged.from_lengths(values[ranges(starts, ends - starts)], ends - starts)
+    views = pa.LargeListViewArray.from_arrays(starts, ends - starts, pa.array(values))
+    return Ragged.from_lengths(views.flatten().to_numpy(), ends - starts)
 
 
 def group_bounds(*keys: np.ndarray) -> np.ndarray:

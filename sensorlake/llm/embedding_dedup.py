@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 
 from sensorlake.llm.arrays import Ragged, columns, scramble
 from sensorlake.llm.components import connected_components, smallest_linked, with_components
-from sensorlake.llm.frames import Save, bigints, checkpointed, scratch_tables, with_group_totals
+from sensorlake.llm.frames import (
+    Save,
+    bigints,
+    checkpointed,
+    one_row_each,
+    scratch_tables,
+    with_group_totals,
+)
 from sensorlake.operators.joins import join_on
 
 # Coordinates are whole multiples of 1 / _UNIT. Their sums are exact, so all tasks agree on them.
@@ -56,8 +63,8 @@ class EmbeddingDedup:
     """Links the vectors whose cosine, in double precision, is at least `min_cosine`.
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing.
-    Neither do vectors of different lengths. Rows without a `vec_id` are left out, a repeated row
-    counts and is returned once, and other columns are ignored.
+    Neither do vectors of different lengths. Of rows that share a `vec_id` the greatest vector
+    counts, rows without one are left out, and other columns are ignored.
 
     The range join of a block is spread over a grid on `grid_dims` of its coordinates. A cell with
     more than `shard_values` numbers is cut into shards, and each two of those meet in one task.
@@ -78,7 +85,7 @@ class EmbeddingDedup:
         The vector that is kept is the one with the least id of those that links connect.
         """
         rows = embeddings.select(F.col("vec_id").cast("bigint"), "embedding")
-        rows = rows.where("vec_id IS NOT NULL").dropDuplicates(["vec_id"])
+        rows = one_row_each(rows, "vec_id", "embedding")
         finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
         usable = rows.where(finite & F.exists("embedding", lambda value: value != 0))
         totals = [F.min("vec_id").alias("leader"), F.count("*").alias("copies")]
@@ -87,13 +94,13 @@ class EmbeddingDedup:
             found = save(self._neighbours(members.where("vec_id = leader").drop("leader"), save))
             labels = connected_components(found.select("root", "vec_id").toDF("left", "right"))
             degrees = found.groupBy(F.col("vec_id").alias("leader")).agg(F.sum("n").alias("n"))
-            linked = join_on(with_components(members, "leader", labels), degrees, ["leader"], "left")
+            labelled = with_components(members, "leader", labels)
+            linked = join_on(labelled, degrees, ["leader"], "left")
 
             n_links = F.expr("coalesce(n, 0) + coalesce(copies - 1, 0)").alias("n_links")
-            component = F.coalesce("component_id", "vec_id")
-            kept = (component == F.col("vec_id")).alias("kept")
-            every = rows.select("vec_id").join(linked, "vec_id", "left")
-            return checkpointed(every.select("vec_id", n_links, component.alias("component_id"), kept))
+            component = F.coalesce("component_id", "vec_id").alias("component_id")
+            every = rows.join(linked, "vec_id", "left").select("vec_id", n_links, component)
+            return checkpointed(every.withColumn("kept", F.col("component_id") == F.col("vec_id")))
 
     def _neighbours(self, vectors: DataFrame, save: Save) -> DataFrame:
         """Per tile and linked vector, its `n` links there and the `root` that they lead to."""
@@ -132,7 +139,7 @@ class EmbeddingDedup:
 
     def _links_within(self, tile: pa.RecordBatch) -> pa.Table:
         """Count the links that belong to a tile and connect their ends, without keeping them."""
-        dims, block, low, high = (tile[name][0].as_py() for name in ("dims", "block", "low", "high"))
+        dims, block, low, high = (key[0] for key in columns(tile, "dims", "block", "low", "high"))
         vec_id, copies, home, shard = columns(tile, "vec_id", "copies", "home", "shard")
         space, vectors = Subspaces(dims, self.block_dims, self.min_cosine), _matrix(tile)
         points, norms = space.rotate(vectors), np.linalg.norm(vectors, axis=1)

@@ -6,7 +6,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.llm.frames import checkpointed, or_empty, texts_of, with_group_totals
+from sensorlake.llm.frames import checkpointed, one_row_each, or_empty, texts_of, with_group_totals
 
 Keep = Literal["smallest", "largest"]
 
@@ -24,11 +24,11 @@ def md5_bytes(text: Column) -> Column:
 def mark_exact_copies(
     docs: DataFrame, keep: Keep = "smallest", content_hash: Callable[[Column], Column] = md5_bytes
 ) -> DataFrame:
-    """Each row's `doc_id` and `text` with `keep_id`, `group_size` and `kept`.
+    """Each document's `doc_id` and `text` with `keep_id`, `group_size` and `kept`.
 
     A group is the documents whose texts are equal byte for byte, and `keep` says which of their ids
-    stays. Null and empty texts form one group. A repeated row counts once and is returned as often
-    as it came. Rows without a `doc_id` are left out, and other columns are ignored.
+    stays. Null and empty texts form one group. Rows that share a `doc_id` are one document, rows
+    without one are left out, and other columns are ignored.
     """
     grouped = _in_groups(texts_of(docs), keep, content_hash)
     return grouped.selectExpr("doc_id", "text", "keep_id", "group_size", "doc_id = keep_id AS kept")
@@ -38,15 +38,13 @@ def drop_exact_copies(docs: DataFrame, keep: Keep = "smallest") -> DataFrame:
     """One row, with all its columns, for each different text. See `mark_exact_copies`."""
     null_or_empty = F.when(F.isnotnull("text"), "")
     rest = F.struct("*").withField("text", null_or_empty).alias("rest")
-    rows = docs.select("doc_id", or_empty("text").alias("text"), rest).where("doc_id IS NOT NULL")
-    kept = _in_groups(rows, keep, md5_bytes, only_kept=True)
+    rows = one_row_each(docs).select("doc_id", or_empty("text").alias("text"), rest)
+    kept = _in_groups(rows, keep, md5_bytes).where("doc_id = keep_id")
     text = F.when(F.isnotnull("rest.text"), F.col("text"))
     return kept.select(F.col("rest").withField("text", text).alias("row")).select("row.*")
 
 
-def _in_groups(
-    rows: DataFrame, keep: Keep, content_hash: Callable[[Column], Column], only_kept: bool = False
-) -> DataFrame:
+def _in_groups(rows: DataFrame, keep: Keep, content_hash: Callable[[Column], Column]) -> DataFrame:
     """Add `keep_id` and `group_size`. The texts are shuffled once, by their hash.
 
     The rows of a crowded hash are aggregated where they are instead, and get the result by a
@@ -54,14 +52,9 @@ def _in_groups(
     """
     hashed, key = rows.withColumn("hash", content_hash(F.col("text"))), ["hash", "text"]
     crowded = checkpointed(hashed.groupBy("hash").count().where(F.col("count") > CROWD))
-    keep_id, group = _CHOICES[keep]("doc_id"), Window.partitionBy(key)
-
-    few = hashed.join(crowded, "hash", "left_anti").repartition("hash")
-    size = F.size(F.collect_set("doc_id").over(group)).cast("bigint")
-    few = few.withColumns({"keep_id": keep_id.over(group), "group_size": size})
-
-    totals = [keep_id.alias("keep_id"), F.count_distinct("doc_id").alias("group_size")]
-    many = with_group_totals(hashed.join(crowded, "hash", "left_semi"), key, totals, ["doc_id"])
-    if only_kept:
-        few, many = (each.where("doc_id = keep_id").dropDuplicates(key) for each in (few, many))
-    return few.unionByName(many)
+    few, many = (hashed.join(crowded, "hash", how) for how in ("left_anti", "left_semi"))
+    totals = {"keep_id": _CHOICES[keep]("doc_id"), "group_size": F.count("*")}
+    over_group = {name: total.over(Window.partitionBy(key)) for name, total in totals.items()}
+    aggregates = [total.alias(name) for name, total in totals.items()]
+    few = few.repartition("hash").withColumns(over_group)
+    return few.unionByName(with_group_totals(many, key, aggregates, ["doc_id"]))

@@ -33,22 +33,24 @@ def readable(text: Column | str) -> Column:
     return F.make_valid_utf8(or_empty(text))
 
 
-def texts_of(docs: DataFrame) -> DataFrame:
-    """Just `doc_id` and `text`, neither of them null."""
-    texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
-    return texts.where(F.col("doc_id").isNotNull())
-
+def one_row_each(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
+    """One whole row for each key that is not null: of several, the one with the greatest content.
 
-def one_row_each(docs: DataFrame) -> DataFrame:
-    """One row for each `doc_id`. The shuffle that this takes also serves a join on that column."""
-    identified = docs.where(F.col("doc_id").isNotNull())
-    return identified.repartition("doc_id").dropDuplicates(["doc_id"])
+    This runs a job on the keys alone. Only if some repeat are any whole rows shuffled.
+    """
+    rows = rows.where(F.isnotnull(key))
+    repeated = rows.groupBy(key).count().where("count > 1")
+    if repeated.count() == 0:
+        return rows
+    whole = rows.select(key, F.struct("*").alias("row"))
+    greatest = F.max_by("row", F.struct(F.col("row")[content], F.col("row").cast("string")))
+    chosen = whole.join(repeated, key, "left_semi").groupBy(key).agg(greatest)
+    return checkpointed(whole.join(repeated, key, "left_anti").union(chosen).select("row.*"))
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """One row, with all its columns, of each document whose `doc_id` is not among the dropped."""
-    ids = dropped.select(F.col("doc_id").alias("dropped_id"))
-    return one_row_each(docs).join(ids, F.col("doc_id") == ids["dropped_id"], "left_anti")
+def texts_of(docs: DataFrame) -> DataFrame:
+    """Each document once, as just `doc_id` and `text`, neither of them null."""
+    return one_row_each(docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text")))
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

@@ -26,12 +26,13 @@ from sensorlake.llm.components import connected_components, with_components
 from sensorlake.llm.frames import (
     Save,
     checkpointed,
+    one_row_each,
     scratch_tables,
     texts_of,
     with_group_totals,
-    without,
 )
 from sensorlake.llm.words import Words, ascii_lower
+from sensorlake.operators.joins import join_on
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,8 @@ class JaccardJoin:
     """Links two documents if they share at least `percent` of all the shingles that either has.
 
     A null or blank text has no shingles and no links. A similarity of exactly `percent` links. Rows
-    without a `doc_id` are left out, a repeated row counts once, and other columns are ignored.
+    that share a `doc_id` are one document, those without one are left out, and other columns are
+    ignored.
     """
 
     shingle_words: int = 5
@@ -52,7 +54,7 @@ class JaccardJoin:
             raise ValueError(f"{self} needs a word, an order, and a percentage from 1 to 100")
 
     def components(self, docs: DataFrame) -> DataFrame:
-        """Each row's `doc_id`, `n_shingles`, and `component_id`: the least id that links reach.
+        """Each `doc_id` with its `n_shingles`, and `component_id`: the least id that links reach.
 
         Sets are first compared with one central set per prefix token. After that, only pairs that
         are not yet connected need comparing, so a large group of near copies takes linear work.
@@ -81,7 +83,9 @@ class JaccardJoin:
 
     def drop_near_copies(self, docs: DataFrame) -> DataFrame:
         """The row with the least `doc_id` of each component, with all its columns."""
-        return without(docs, self.components(docs).where("doc_id != component_id"))
+        docs = one_row_each(docs)
+        copies = self.components(docs).where("doc_id != component_id")
+        return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
 
     def _index(self, texts: DataFrame, save: Save) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The set of each document, the sets that may have a partner, and their prefix tokens."""
@@ -91,17 +95,20 @@ class JaccardJoin:
         set_id = F.when(F.col("n_shingles") > 0, F.col("set_id")).otherwise(F.col("doc_id"))
         members = save(signed.withColumn("set_id", set_id).drop("fingerprint", "prefix"))
 
-        tokens = signed.where("doc_id = set_id").select("doc_id", F.explode("prefix").alias("token"))
-        holders = tokens.groupBy("token").agg(least, F.max("doc_id").alias("doc_id"))
-        lonely = holders.where("doc_id = set_id").groupBy("doc_id").count()
-        screened = members.where("doc_id = set_id AND n_shingles > 0").join(lonely, "doc_id", "left")
-        hopeful = save(screened.where("coalesce(count, 0) <= may_be_lonely").select("doc_id"))
+        names_a_set = "doc_id = set_id AND n_shingles > 0"
+        tokens = signed.where(names_a_set).select("doc_id", F.explode("prefix").alias("token"))
+        holders = tokens.groupBy("token").agg(least, F.count("*").alias("sets"))
+        lonely = holders.where("sets = 1").groupBy("set_id").agg(F.count("*").alias("lonely"))
+        screened = members.where(names_a_set).join(lonely, "set_id", "left")
+        hopeful = save(screened.where("coalesce(lonely, 0) <= may_be_lonely").select("doc_id"))
 
-        sets = save(self._sets(texts.join(hopeful, "doc_id").dropDuplicates(["doc_id"])))
-        return members.select("doc_id", "set_id", "n_shingles"), sets, save(self._postings(sets))
+        sets = save(self._sets(texts.join(hopeful, "doc_id")))
+        n_slices = F.ceil(F.count("*") / self.sets_per_slice).alias("slices")
+        postings = with_group_totals(save(self._postings(sets)), ["token"], [n_slices], ["doc_id"])
+        return members.select("doc_id", "set_id", "n_shingles"), sets, save(postings)
 
     def _signatures(self, texts: DataFrame) -> DataFrame:
-        """Each set's fingerprint, its prefix in hash order, and how much of that may be unshared."""
+        """Each set's fingerprint, its prefix in hash order, and how much of it may be unshared."""
 
         def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in small_batches(batches):
@@ -154,17 +161,27 @@ class JaccardJoin:
         return ordered.where(in_prefix).select("token", "doc_id", "size", "remaining")
 
     def _pairs_with_centres(self, postings: DataFrame) -> DataFrame:
-        centre = _of_centre("size", "remaining").alias("other")
-        return self._plausible(with_group_totals(postings, ["token"], [centre], ["doc_id"]))
+        """Pair the sets of each token with its centre: the one with the fewest rarer shingles.
+
+        That one may lie outside a large group. So a frequent token's sets are also cut into slices
+        in two independent ways, and the centres of those connect the group.
+        """
+        ways = F.when(F.col("slices") > 1, F.lit([0, 1, 2])).otherwise(F.lit([0]))
+        part = F.sign("way") * F.pmod(F.xxhash64("doc_id", "way"), F.col("slices"))
+        sliced = postings.withColumn("way", F.explode(ways)).withColumn("slice", part.cast("int"))
+        rarer = (1 - F.col("remaining") / F.col("size")).alias("rarer")
+        centre = F.min(F.struct(rarer, "doc_id", "size", "remaining")).alias("other")
+        met = with_group_totals(sliced, ["token", "way", "slice"], [centre], ["doc_id"])
+        return self._plausible(met)
 
     def _pairs_across_components(self, postings: DataFrame) -> DataFrame:
-        """Pair the sets outside the component of a token's centre with those of other components.
+        """Pair the sets outside a token's largest component with those of its other components.
 
         The sets of a frequent token are cut into slices, each of which meets all the outsiders.
         """
-        slices_needed = F.ceil(F.count("*") / self.sets_per_slice).alias("slices")
-        totals = [_of_centre("component_id")["component_id"].alias("main"), slices_needed]
-        known = with_group_totals(postings, ["token"], totals, ["doc_id"])
+        largest = F.max(F.struct("count", "component_id"))["component_id"].alias("main")
+        mains = postings.groupBy("token", "component_id").count().groupBy("token").agg(largest)
+        known = join_on(postings, mains, ["token"])
         each_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
         outsiders = known.where("component_id != main").withColumn("slice", each_slice)
         partners = known.select(
@@ -187,9 +204,10 @@ class JaccardJoin:
     def _verified(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         """The links among the pairs. Whole sets are fetched only for pairs that pass all orders."""
         filtered = _with_both(pairs, sets, "must_share", *self._prefix_names)
+        needed = F.least("of_left.must_share", "of_right.must_share")
         for name in self._prefix_names:
             shared = F.size(F.array_intersect(f"of_left.{name}", f"of_right.{name}"))
-            filtered = filtered.where(shared >= F.least("of_left.must_share", "of_right.must_share"))
+            filtered = filtered.where(shared >= needed)
 
         both = "of_left.shingles", "of_right.shingles"
         sizes = F.size(both[0]).cast("bigint") + F.size(both[1])
@@ -229,12 +247,6 @@ class JaccardJoin:
         return [f"prefix_{order}" for order in range(self.hash_orders)]
 
 
-def _of_centre(*names: str) -> Column:
-    """An aggregate: the id and some columns of the set that has the fewest rarer shingles."""
-    rarer = (1 - F.col("remaining") / F.col("size")).alias("rarer")
-    return F.min(F.struct(rarer, "doc_id", *names))
-
-
 def _with_both(pairs: DataFrame, sets: DataFrame, *names: str) -> DataFrame:
     for side in ("left", "right"):
         facts = sets.select(F.col("doc_id").alias(side), F.struct(*names).alias(f"of_{side}"))

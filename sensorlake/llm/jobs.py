@@ -68,7 +68,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = table(spark, data_dir), _fold(of=4) == 2
     guess = LanguageModel.fit(docs.where(~held_out)).predict("text")
     guessed = docs.select("doc_id", held_out.alias("held_out"), guess.alias("guess"))
-    return guessed.select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score")
+    return guessed.selectExpr("doc_id", "held_out", "guess.lang AS lang_pred", "guess.score")
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:

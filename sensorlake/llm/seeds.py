@@ -69,8 +69,8 @@ def with_shared_seeds(
     chosen = save(texts.mapInArrow(choose, bigints(names)))
     count = F.count("*").alias("occurrences")
     shared = with_group_totals(chosen, ["seed"], [count], ["doc_id", "start"], "occurrences > 1")
-    seeds = F.collect_set(F.struct(*names[1:], "occurrences")).alias("seeds")
-    return texts.join(save(shared.groupBy("doc_id").agg(seeds)), "doc_id").dropDuplicates(["doc_id"])
+    seeds = F.collect_list(F.struct(*names[1:], "occurrences")).alias("seeds")
+    return texts.join(save(shared.groupBy("doc_id").agg(seeds)), "doc_id")
 
 
 def seeds_in(batch: pa.RecordBatch) -> Seeds:

@@ -24,7 +24,8 @@ links AS (
     HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))),
 reached AS (
     SELECT doc_id, doc_id AS other FROM documents
-    UNION SELECT reached.doc_id, links.other FROM reached JOIN links ON reached.other = links.doc_id)
+    UNION
+    SELECT reached.doc_id, links.other FROM reached JOIN links ON reached.other = links.doc_id)
 SELECT doc_id, len(shingles) AS n_shingles, component_id
 FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY 1) USING (doc_id)
 """
@@ -61,7 +62,8 @@ links AS MATERIALIZED (
     ON a.vec_id != b.vec_id AND list_cosine_similarity(a.vector, b.vector) >= 0.95),
 reached AS (
     SELECT vec_id, vec_id AS other FROM embeddings
-    UNION SELECT reached.vec_id, links.other FROM reached JOIN links ON reached.other = links.vec_id)
+    UNION
+    SELECT reached.vec_id, links.other FROM reached JOIN links ON reached.other = links.vec_id)
 SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id) AS n_links,
     min(other) AS component_id, vec_id = min(other) AS kept
 FROM reached GROUP BY vec_id

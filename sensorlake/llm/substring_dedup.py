@@ -30,6 +30,7 @@ from sensorlake.llm.arrays import (
 from sensorlake.llm.frames import (
     bigints,
     checkpointed,
+    one_row_each,
     or_empty,
     scratch_tables,
     texts_of,
@@ -37,7 +38,7 @@ from sensorlake.llm.frames import (
 )
 from sensorlake.llm.seeds import Seeds, seeds_in, with_shared_seeds
 from sensorlake.llm.spans import cut_out, editor, maximal_spans, total_length
-from sensorlake.llm.words import WHITE_SPACE, Words
+from sensorlake.llm.words import Words
 
 _MATCH = ["doc_id", "start", "end", "source_id", "source_start"]
 _WINDOW = ["seed", "window"]
@@ -49,7 +50,7 @@ class SubstringDedup:
 
     Earlier is in a smaller `doc_id`, or before in the same document, so the first occurrence stays.
     Words are compared unchanged, whatever white space parts them. A null text has no words. Rows
-    without a `doc_id` are left out, and the repeats of a row all get the result of that one row.
+    that share a `doc_id` are one document, and rows without one are left out.
 
     A seed's occurrences are extended in slices of about `crowd`. The windows that match nothing
     within their slice are then compared across slices, by a hash of all their words.
@@ -68,17 +69,12 @@ class SubstringDedup:
         A span has `start` and `end`, and as `source_id` and `source_start` an earlier place at
         which its opening words occur.
         """
-        with scratch_tables(docs.sparkSession) as save:
-            sizes = self.min_words, self._seed_words
-            seeded = with_shared_seeds(texts_of(docs), _word_hashes, *sizes, save)
-            extended = save(self._extended(self._contexts(seeded)))
-            within = extended.where("window IS NULL").select(_MATCH)
-            across = _matches_across_slices(extended.where("window IS NOT NULL"))
-            return checkpointed(maximal_spans(within.union(across)))
+        return self._repeats(texts_of(docs))
 
     def report(self, docs: DataFrame) -> DataFrame:
-        """Each row's `doc_id`, its remaining `text`, its former `n_words`, and `n_removed`."""
-        marked = texts_of(docs).join(self.repeats(docs), "doc_id", "left")
+        """Each document's `doc_id`, its remaining `text`, its former `n_words`, and `n_removed`."""
+        texts = texts_of(docs)
+        marked = texts.join(self._repeats(texts), "doc_id", "left")
         edited = marked.withColumn("edited", _without_spans(F.col("text"), F.col("spans")))
         return edited.select("doc_id", "edited.*", total_length("spans").alias("n_removed"))
 
@@ -88,9 +84,9 @@ class SubstringDedup:
         A span goes with the white space that follows it, and a row goes if all its words do. Any
         text without a repeat, null included, stays as it is.
         """
-        repeats = self.repeats(docs)
-        rows = docs.select("doc_id", F.struct("*").alias("row")).where("doc_id IS NOT NULL")
-        marked = rows.join(repeats, "doc_id", "left")
+        rows = one_row_each(docs).select("doc_id", F.struct("*").alias("row"))
+        texts = rows.select(F.col("doc_id").cast("bigint"), or_empty("row.text").alias("text"))
+        marked = rows.join(self._repeats(texts), "doc_id", "left")
         edit = evaluated_once(_without_spans(or_empty("row.text"), F.col("spans")))
         untouched = F.col("spans").isNull()
         staying = untouched | (total_length("spans") < F.col("edited.n_words"))
@@ -98,6 +94,14 @@ class SubstringDedup:
         kept = marked.withColumn("edited", edit).where(staying)
         return kept.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
+    def _repeats(self, texts: DataFrame) -> DataFrame:
+        with scratch_tables(texts.sparkSession) as save:
+            seeded = with_shared_seeds(texts, _word_hashes, self.min_words, self._seed_words, save)
+            extended = save(self._extended(self._contexts(seeded)))
+            within = extended.where("window IS NULL").select(_MATCH)
+            across = _matches_across_slices(extended.where("window IS NOT NULL"))
+            return checkpointed(maximal_spans(within.union(across)))
+
     @property
     def _seed_words(self) -> int:
         """Shorter seeds would be chosen more sparsely, but more often be shared by chance."""

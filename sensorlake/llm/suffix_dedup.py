@@ -58,9 +58,8 @@ class SuffixDedup:
     """Removes each byte of a string of `min_bytes` that also starts anywhere else.
 
     All occurrences go, the first included. They may overlap within one document, but never cross
-    from one to the next. Texts are read as UTF-8 bytes, and a null text has none. Rows without a
-    `doc_id` are left out, the repeats of a row all get the result of that one row, and other
-    columns are ignored.
+    from one to the next. Texts are read as UTF-8 bytes, and a null text has none. Rows that share
+    a `doc_id` are one document, rows without one are left out, and other columns are ignored.
 
     The first ranks come from comparing `initial_depth` bytes. Suffixes meet for that under a seed
     of those bytes. A seed with over `crowd` different surroundings is split by a hash of them all.
@@ -76,25 +75,15 @@ class SuffixDedup:
 
     def repeats(self, docs: DataFrame) -> DataFrame:
         """The maximal `spans` of each `doc_id` that has any, as a `start` and `end` in bytes."""
-        with scratch_tables(docs.sparkSession) as save:
-            stretches = self._stretches(texts_of(docs), save)
-            runs, depth = self._initial_ranks(stretches, save), self.initial_depth
-            while depth < self.min_bytes and not runs.isEmpty():
-                offset = min(depth, self.min_bytes - depth)
-                runs, depth = save(_reranked(save(_rank_pairs(runs, offset)))), depth + offset
-
-            start = F.col("start") + F.col("position") - F.col("stretch")
-            end = start + F.col("length") + self.min_bytes - 1
-            located = runs.join(stretches.drop("content"), "stretch")
-            covered = located.select("doc_id", start.alias("start"), end.alias("end"))
-            return checkpointed(maximal_spans(covered))
+        return self._repeats(texts_of(docs))
 
     def report(self, docs: DataFrame) -> DataFrame:
-        """Each row's `doc_id`, former `n_bytes`, `n_removed`, `n_spans`, and the bytes `kept`.
+        """Each `doc_id` with its former `n_bytes`, `n_removed`, `n_spans`, and the bytes `kept`.
 
         A span may begin or end inside a character, so what is kept need not be valid UTF-8.
         """
-        marked = texts_of(docs).join(self.repeats(docs), "doc_id", "left")
+        texts = texts_of(docs)
+        marked = texts.join(self._repeats(texts), "doc_id", "left")
         return marked.select(
             "doc_id",
             F.octet_length("text").cast("bigint").alias("n_bytes"),
@@ -103,6 +92,20 @@ class SuffixDedup:
             editor(_without_spans, "binary")(F.col("text"), F.col("spans")).alias("kept"),
         )
 
+    def _repeats(self, texts: DataFrame) -> DataFrame:
+        with scratch_tables(texts.sparkSession) as save:
+            stretches = self._stretches(texts, save)
+            runs, depth = self._initial_ranks(stretches, save), self.initial_depth
+            while depth < self.min_bytes and not runs.isEmpty():
+                offset = min(depth, self.min_bytes - depth)
+                runs, depth = save(_reranked(save(_rank_pairs(runs, offset)))), depth + offset
+
+            start = F.col("start") + F.col("position") - F.col("stretch")
+            end = start + F.col("length") + self.min_bytes - 1
+            located = runs.join(stretches.drop("content"), "stretch")
+            covered = located.select("doc_id", start.alias("start"), end.alias("end"))
+            return checkpointed(maximal_spans(covered))
+
     def _stretches(self, texts: DataFrame, save: Save) -> DataFrame:
         """The `content` of each part of a text that may hold a repeat, at position `stretch`."""
 
@@ -186,12 +189,13 @@ def _rank_pairs(runs: DataFrame, offset: int) -> DataFrame:
         for batch in whole_groups(batches, ["stretch"]):
             stretch, position, length, rank = columns(batch, *names[:4])
             unbroken = group_bounds(rank - position, position - offsets_of(length)[:-1])
-            stretch, starts, shift = (x[unbroken[:-1]] for x in (stretch, position, rank - position))
-            ends = (position + length)[unbroken[1:] - 1]
+            heads, tails = unbroken[:-1], unbroken[1:] - 1
+            stretch, shift = stretch[heads], (rank - position)[heads]
+            starts, ends = position[heads], (position + length)[tails]
 
             cuts = np.unique(np.concatenate([starts, ends, starts - offset, ends - offset]))
             first = cuts[:-1]
-            own, other = (np.searchsorted(starts, at, "right") - 1 for at in (first, first + offset))
+            own, other = np.searchsorted(starts, [first, first + offset], "right") - 1
             both = (own >= 0) & (first < ends[own]) & (first + offset < ends[other])
             gap = offset + shift[other] - shift[own]
             values = [stretch[own], first, np.diff(cuts), first + shift[own], gap]

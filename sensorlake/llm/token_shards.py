@@ -82,8 +82,8 @@ class Shard:
 def write_shards(docs: DataFrame, path: str, tokenizer: ByteBpe, end_id: int) -> None:
     """Tokenise documents, end each with `end_id`, and store them in a new folder.
 
-    A null or empty text is stored as the end id alone. A repeated row is stored as often as it
-    comes, a row without a `doc_id` is left out, and other columns are ignored. Files go through
+    A null or empty text is stored as the end id alone. Rows that share a `doc_id` are one
+    document, rows without one are left out, and other columns are ignored. Files go through
     Spark's own writer, so they can be on any storage, and a task that is run again counts once.
     """
 

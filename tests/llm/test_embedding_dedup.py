@@ -36,12 +36,13 @@ def test_clusters_around_the_threshold_give_the_links_of_all_pairs(spark, dims,
 
 def test_odd_vectors_link_with_nothing_and_scale_does_not_matter(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
-    alike = [(20, [3e300, 4e300]), (21, [3e-320, 4e-320]), (22, [3.0, 4.0]), (22, [3.0, 4.0])]
+    alike = [(20, [3e300, 4e300]), (21, [3e-320, 4e-320]), (22, [3.0, 4.0]), (22, [1.0, 9.0])] * 2
     rows = [*enumerate(odd), *alike, (None, [3.0, 4.0]), (23, [3.0, 4.0, 0.0]), (24, [-3.0, -4.0])]
     embeddings = with_clashing_columns(spark.createDataFrame(rows, EMBEDDING))
     assert_same_rows(
         EmbeddingDedup().mark_near_copies(embeddings),
-        [(n, 0, n, True) for n in (*range(12), 23, 24)] + [(n, 2, 20, n == 20) for n in (20, 21, 22)],
+        [(n, 0, n, True) for n in (*range(12), 23, 24)]
+        + [(n, 2, 20, n == 20) for n in (20, 21, 22)],
     )
 
 

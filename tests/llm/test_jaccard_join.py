@@ -31,7 +31,7 @@ def links_among(sets, percent):
 
 def drifting_copies(seed, count):
     """Each text is an earlier one with a word changed, added or dropped."""
-    rng, texts = random.Random(seed), [prose(n, length).split() for n, length in enumerate((30, 90))]
+    rng, texts = random.Random(seed), [prose(0, 30).split(), prose(1, 90).split()]
     while len(texts) < count:
         words = list(rng.choice(texts))
         at = rng.randrange(len(words))
@@ -77,6 +77,14 @@ def test_a_large_group_of_near_copies_is_verified_in_linear_work(spark, monkeypa
     assert_same_rows(JaccardJoin().components(docs).select("component_id").distinct(), [(0,)])
     assert sum(counts) < 2_000
 
+    # This text is the centre of both groups' only token, but too long to be similar to any member.
+    other_group = {n: f"{prose(1, 100)} guest{n}" for n in range(2_000, 3_500)}
+    stranger = {-1: f"{prose(0, 100)} {prose(1, 100)}"}
+    docs = docs.union(documents(spark, other_group | stranger))
+    found = JaccardJoin(shingle_words=1, sets_per_slice=50).components(docs)
+    assert_same_rows(found.groupBy("component_id").count(), [(-1, 1), (0, 1_000), (2_000, 1_500)])
+    assert sum(counts[2:]) < 5 * docs.count()
+
 
 def test_dropping_keeps_one_whole_row_of_each_group(spark):
     long = prose(0, 200_000)

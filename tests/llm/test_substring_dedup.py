@@ -38,8 +38,9 @@ def test_a_repeat_is_maximal_and_names_an_earlier_occurrence(spark, crowd):
 
 def test_removal_keeps_layout_columns_and_rows_without_repeats(spark):
     passage, long = prose(0, 50), prose(1, 300_000)
-    same = [(1, f" one\n\n{passage}"), (1, f" one\n\n{passage}"), (4, None), (5, " "), (6, long)]
+    same = [(1, f" one\n\n{passage}"), (4, None), (5, " "), (6, long)]
     rows = [*same, (2, f"two\t {passage}\n end "), (3, passage), (None, "x"), (7, f"{long} tail")]
+    rows += [same[0], (7, "another text under one id")]
     kept = [*same, (2, "two\t end "), (7, "tail")]
     docs, expected = (with_clashing_columns(frame(spark, each, DOCUMENT)) for each in (rows, kept))
     result = SubstringDedup().remove_repeats(docs)

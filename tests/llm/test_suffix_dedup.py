@@ -55,9 +55,10 @@ def test_matches_may_overlap_but_never_cross_documents(spark):
 def test_long_texts_nulls_repeated_rows_and_other_columns(spark):
     long, own = prose(0, 200_000), prose(1, 100)
     rows = [(1, f"<{long}"), (2, f"{long}>"), (3, own), (3, own), (None, own), (4, None)]
+    rows += [(2, "another text under one id")]
     size, untouched = len(long), (3, len(own), 0, 0, own.encode())
     assert_same_rows(
         SuffixDedup().report(with_clashing_columns(frame(spark, rows, DOCUMENT))),
         [(1, size + 1, size, 1, b"<"), (2, size + 1, size, 1, b">"), (4, 0, 0, 0, b"")]
-        + [untouched] * 2,
+        + [untouched],
     )
