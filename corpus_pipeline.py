@@ -2,8 +2,8 @@
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the one before it kept. The cheap
 filters come first, so that the joins see less. All stages but the last return the columns that they
-were given, whatever those are. A null text counts as empty. Exact deduplication leaves one of any
-repeated rows and drops those without a `doc_id`. An empty table passes through as one.
+were given, whatever those are. A null text counts as empty. Exact deduplication leaves one row for
+each `doc_id`, and drops those that have none. An empty table passes through as one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.llm import jobs
 from sensorlake.llm.exact_dedup import drop_exact_copies
-from sensorlake.llm.frames import checkpointed, scratch_tables
+from sensorlake.llm.frames import scratch_tables
 from sensorlake.llm.jaccard_join import JaccardJoin
 from sensorlake.llm.quality import QualityModel
 from sensorlake.llm.substring_dedup import SubstringDedup
@@ -62,4 +62,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with scratch_tables(spark) as save:
         for _, stage in cleaning:
             docs = save(stage(spark, docs, sf_dir))
-        return checkpointed(finish(spark, docs, sf_dir))
+        return finish(spark, docs, sf_dir)
