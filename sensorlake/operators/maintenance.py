@@ -83,12 +83,13 @@ def compact(
         return
     ends = layout["tasks"].to_numpy().cumsum()
     one_row_per_day = table.spark.createDataFrame(layout.append_column("end", [ends]))
+    columns = [quoted(name) for name in table.schema]
 
     def routed(rows: DataFrame) -> DataFrame:
         place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("place")
         placed = join_on(rows.select("*", place), one_row_per_day, ["day"])
         task = (F.col("end") - 1 - F.pmod("place", "tasks")).cast("int").alias("task")
-        return placed.select(*map(quoted, table.schema), task).repartitionById(int(ends[-1]), "task")
+        return placed.select(*columns, task).repartitionById(int(ends[-1]), "task")
 
     table.rewrite(routed, layout["day_text"].to_pylist())
 

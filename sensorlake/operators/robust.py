@@ -11,7 +11,7 @@ from sensorlake.operators.joins import join_on
 from sensorlake.operators.ordered import OrderedGroups
 from sensorlake.operators.ranks import median_share, with_median, with_ranks
 from sensorlake.operators.selection import with_finite_temperature
-from sensorlake.schema import bind, ddl
+from sensorlake.schema import bind
 from sensorlake.sources.scratch import materialize
 
 # The median absolute deviation of a standard normal distribution.
@@ -66,11 +66,11 @@ def clipped_means(readings: DataFrame, deviations: float = 3.0) -> DataFrame:
         F.min_by("temperature", F.abs("temperature")).alias("origin"),
     )
     mean, reach, finished = F.col("clipped_mean"), deviations * F.col("deviation"), []
-    narrowed = {"low": F.greatest("coldest", mean - reach), "high": F.least("warmest", mean + reach)}
+    low, high = F.greatest("coldest", mean - reach), F.least("warmest", mean + reach)
     drops_some = F.expr("coldest < warmest AND (low > coldest OR high < warmest)")
     while True:
         kept = join_on(counts, ranges, ["device_id"]).where("temperature BETWEEN low AND high")
-        state = materialize(_clipping_pass(kept).withColumns(narrowed))
+        state = materialize(_clipping_pass(kept).withColumns({"low": low, "high": high}))
         finished.append(bind(state.where(~drops_some), _CLIPPED_MEAN))
         ranges = state.where(drops_some).select(
             "device_id",

@@ -80,7 +80,8 @@ def sample_per_device(readings: DataFrame, size: int = 20, seed: int = 0) -> Dat
         before = F.sum(count).over(Window.partitionBy(*key).orderBy(order)) - count
         shifted = F.transform("places", lambda place: place - F.col("before"))
         own = F.filter(shifted, lambda place: (place >= 0) & (place < count))
-        return groups.withColumn("before", before).withColumn("places", own).where("size(places) > 0")
+        located = groups.withColumn("before", before).withColumn("places", own)
+        return located.where("size(places) > 0")
 
     ranges = materialize(hashed.groupBy("device_id", "range").count())
     devices = ranges.groupBy("device_id").agg(F.sum("count").alias("device_rows"))
@@ -110,7 +111,8 @@ def _places(size: int, seed: int) -> Column:
 
     def draw(chosen: Column, last: Column) -> Column:
         place = F.pmod(F.xxhash64("device_id", last, F.lit(seed)), last + 1)
-        return F.array_append(chosen, F.when(F.array_contains(chosen, place), last).otherwise(place))
+        is_taken = F.array_contains(chosen, place)
+        return F.array_append(chosen, F.when(is_taken, last).otherwise(place))
 
     rows = F.col("device_rows")
     lasts = F.sequence(F.greatest(rows - size, F.lit(0)), rows - 1)

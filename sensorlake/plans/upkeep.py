@@ -120,8 +120,8 @@ def evolve_schema_add_battery(
 def read_table_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the readings, append the log and deduplicate; then sum up each version per device.
 
-    Each version is saved as a backup, and read after the last change. This is how to reproduce an old
-    report, or to see what a job did.
+    Each version is saved as a backup, and read after the last change. This is how to reproduce an
+    old report, or to see what a job did.
     """
     table = Workspace(spark).table_holding(READINGS.read(spark, data_dir))
     backups = changes.Backups(table)

@@ -3,7 +3,6 @@
 import uuid
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sensorlake.operators.publishing import archived_lines
 from sensorlake.sources.files import Folder

@@ -131,7 +131,7 @@ class DayTable:
             source, target = f"{_staging_of(batch)}/{_name_of(day)}", self.folder_of(day)
             self._files.create(target)
             for name in self._files.names(source):
-                self._files.move(f"{source}/{name}", f"{target}/{batch.writer}_{batch.number}_{name}")
+                self._files.move(f"{source}/{name}", f"{target}/{_label_of(batch)}_{name}")
         self._tell_catalog(days)
 
     def append_stream(self, rows: DataFrame, checkpoint: Checkpoint) -> StreamingQuery:
@@ -151,7 +151,7 @@ class DayTable:
         days = {*days, *self._days_within(draft)}
         for day in days:
             if set(self._files.names(self.folder_of(day))) != read.get(day, set()):
-                raise UnsafeWriteError(f"{day} of {self.name} has rows that the rewrite didn't read")
+                raise UnsafeWriteError(f"{day} of {self.name} has rows that the rewrite missed")
         for day in days:
             name = _name_of(day)
             self._files.create(f"{draft}/{name}")
@@ -240,7 +240,11 @@ def appending_batch() -> Column:
 
 
 def _staging_of(batch: BatchId) -> str:
-    return f"_batches/{batch.writer}_{batch.number}"
+    return f"_batches/{_label_of(batch)}"
+
+
+def _label_of(batch: BatchId) -> str:
+    return f"{batch.writer}_{batch.number}"
 
 
 def _name_of(day: Day) -> str:

@@ -58,6 +58,7 @@ def latest_readings() -> Fold:
         SELECT device_id, latest.event_ts, latest.temperature, latest.humidity, latest.record_id,
             latest.log_offset
         FROM (
-            SELECT device_id, max((event_ts, log_offset, temperature, humidity, record_id)) AS latest
+            SELECT device_id,
+                max((event_ts, log_offset, temperature, humidity, record_id)) AS latest
             FROM {parts} GROUP BY device_id)"""
     return Fold(schema, None, lambda rows: rows.sparkSession.sql(newest, parts=rows), newest)

@@ -91,7 +91,7 @@ def start_debug_lines(readings: DataFrame, table: Table, checkpoint: Checkpoint)
 def start_debug_console(messages: DataFrame, checkpoint: Checkpoint) -> StreamingQuery:
     """Print all `debug_lines` of the messages, to watch a running ingest.
 
-    They are fetched one partition at a time, so a large batch needs no more memory than a small one.
+    They are fetched one partition at a time, so a large batch needs no more memory.
     """
 
     def show(lines: DataFrame, _: BatchId) -> None:

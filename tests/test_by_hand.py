@@ -122,11 +122,11 @@ def test_rejects_are_put_down_to_the_id_that_can_still_be_read(spark):
 
 
 def test_the_inventory_tells_new_active_and_gone(spark):
-    stored = frame(spark, [(name, START, 20.0, 50.0, 0) for name in ("old", "both", "both", None)])
-    logged = readings_of(log_of(spark, [payload_of(name, START) for name in ("both", "young")]))
+    stored = frame(spark, [(name, START, 20.0, 50.0, 0) for name in ("db", "both", "both", None)])
+    logged = readings_of(log_of(spark, [payload_of(name, START) for name in ("both", "log")]))
     assert_same_rows(
         fleet.inventory(stored, logged),
-        [("old", 1, 0, None, "gone"), ("both", 2, 1, START, "active"), ("young", 0, 1, START, "new")],
+        [("db", 1, 0, None, "gone"), ("both", 2, 1, START, "active"), ("log", 0, 1, START, "new")],
     )
 
 

@@ -182,8 +182,8 @@ def test_pairs_with_the_least_overlap_are_found_in_any_fleet(spark, devices):
         order = rng.permutation(112) if pair % 2 else np.arange(112)
         values[2 * pair, order[:20]] = values[2 * pair + 1, order[-20:]] = math.nan
     device, bucket = np.indices(values.shape).reshape(2, -1)
-    table = spark.createDataFrame(pa.table([device, bucket, values.ravel()], ["n", "bucket", "mean"]))
-    readings = table.selectExpr(
+    table = pa.table([device, bucket, values.ravel()], ["n", "bucket", "mean"])
+    readings = spark.createDataFrame(table).selectExpr(
         "format_string('%05d', n) AS device_id",
         "TIMESTAMP_NTZ '2025-03-01' + INTERVAL 3 HOURS * bucket AS event_ts",
         "mean AS temperature",

@@ -272,10 +272,12 @@ def test_lines_arrive_with_their_file_and_are_refused_where_order_matters(spark,
     lines = [(payload_of("a", at(), degrees).decode(),) for degrees in (31, 27, 32, 27)]
     topic.publish(frame(spark, lines, {"message": "string"}).coalesce(1))
     log, figures = topic.stream(spark), workspace.aggregate(metrics.ingest_metrics(), "m")
-    metrics.start_ingest_with_metrics(log, table, figures, workspace.checkpoint()).awaitTermination()
+    query = metrics.start_ingest_with_metrics(log, table, figures, workspace.checkpoint())
+    query.awaitTermination()
     assert_same_rows(figures.read().select("outcome", "messages"), [("accepted", 4)])
     with pytest.raises(StreamingQueryException, match="need a topic with offsets"):
-        workspace.checkpoint("heat").for_each_batch(log, heat_alarm(workspace).add).awaitTermination()
+        query = workspace.checkpoint("heat").for_each_batch(log, heat_alarm(workspace).add)
+        query.awaitTermination()
 
 
 def test_a_shuffled_backlog_comes_in_bounded_ordered_batches(spark, workspace, awkward_dir):

@@ -109,7 +109,7 @@ def test_a_backup_never_changes_and_can_be_restored(spark, workspace):
 
 
 @pytest.mark.parametrize("write, stored", [("append", [SUNDAY] * 3), ("overwrite", [SUNDAY])])
-def test_a_rewrite_that_another_job_overtook_fails_and_loses_nothing(spark, workspace, write, stored):
+def test_an_overtaken_rewrite_fails_and_loses_nothing(spark, workspace, write, stored):
     table = workspace.table_holding(frame(spark, [SUNDAY, SUNDAY]))
 
     def overtaken(rows):
