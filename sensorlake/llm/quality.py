@@ -20,7 +20,7 @@ CHUNK_BYTES = 1024
 _FRAME_BYTES = 9
 
 # Sizes are compared as if so much neutral text came on top, so that a few words prove little.
-_NEUTRAL_BYTES = 64
+_NEUTRAL_BYTES = 256
 
 _LEVEL = 3
 _RIDGE = 0.05
@@ -33,11 +33,15 @@ class Dictionaries:
     bad: bytes
     good: bytes
 
+    @classmethod
+    def of(cls, examples: DataFrame, size: int) -> Self:
+        """Build both from texts that have a `quality`."""
+        return cls(*(_dictionary(examples.where(F.col("quality") == n), size) for n in (0, 1)))
+
     def evidence(self, texts: pa.Array) -> np.ndarray:
-        """Two numbers per text: the normalised difference of its two sizes, and their log ratio.
+        """Two numbers per text: the normalised difference of its two sizes, and how it shrank.
 
-        The ratio to the original size tells a text that merely repeats itself, which neither
-        dictionary helps with.
+        The second tells a text that merely repeats itself, which neither dictionary helps with.
         """
         compressors = _compressor(self.bad), _compressor(self.good)
         data, sizes = Ragged.from_binary(texts), np.zeros((len(texts), 2))
@@ -55,9 +59,9 @@ class Dictionaries:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Dictionaries, and the logistic curve that turns their evidence into a probability."""
+    """Two halves' dictionaries, and the logistic curve that makes their evidence a probability."""
 
-    dictionaries: Dictionaries
+    halves: list[Dictionaries]
     weights: np.ndarray
     intercept: float
     share_good: float
@@ -73,9 +77,9 @@ class QualityModel:
         """Learn from `labels`: a `doc_id`, and a `quality` of 1 for good or 0 for bad.
 
         At most `rows_per_label` documents of each kind are used, chosen by a hash of their ids.
-        Half of them make the dictionaries, and the other half calibrate the score. Null labels,
-        labels without a text and repeated rows are ignored. With too few examples of either kind,
-        every text scores the share of good labels, or 1 if there are none.
+        Each half of them makes dictionaries, which are calibrated on the other half. Null labels,
+        labels without a text and repeated rows are ignored. Without examples of both kinds, every
+        text scores the share of good labels, or 1 if there are none.
         """
         texts = texts_of(docs)
         labelled = labels.select(F.col("doc_id").cast("bigint"), F.col("quality").cast("int"))
@@ -85,22 +89,22 @@ class QualityModel:
             counts = {0: 0, 1: 0} | dict(labelled.groupBy("quality").count().collect())
             chosen = texts.join(F.broadcast(_sample(labelled, rows_per_label)), "doc_id")
             examples = save(chosen.where("text != ''").distinct())
-            for_dictionaries = examples.where("NOT calibrates")
-            dictionaries = Dictionaries(
-                bad=_dictionary(for_dictionaries.where("quality = 0"), dictionary_bytes),
-                good=_dictionary(for_dictionaries.where("quality = 1"), dictionary_bytes),
-            )
-            evidence, qualities = _measure(examples.where("calibrates"), dictionaries)
+            halves = [
+                Dictionaries.of(examples.where(F.col("half") == half), dictionary_bytes)
+                for half in (0, 1)
+            ]
+            evidence, qualities = _measure(examples, halves)
         share_good = counts[1] / sum(counts.values()) if counts[0] else 1.0
-        return cls(dictionaries, *_calibrate(evidence, qualities, share_good), share_good)
+        return cls(halves, *_calibrate(evidence, qualities, share_good), share_good)
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a text is good. Null and empty texts get the share of good labels."""
+        """The probability that a text is good. If null or empty, the share of good labels."""
 
         @F.arrow_udf("double")
         def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
-                odds = self.dictionaries.evidence(texts) @ self.weights + self.intercept
+                evidence = np.mean([half.evidence(texts) for half in self.halves], axis=0)
+                odds = evidence @ self.weights + self.intercept
                 informative = (Ragged.from_binary(texts).lengths > 0) & self.weights.any()
                 yield pa.array(np.where(informative, _logistic(odds), self.share_good))
 
@@ -112,14 +116,14 @@ class QualityModel:
 
 
 def _sample(labelled: DataFrame, rows_per_label: int) -> DataFrame:
-    """A bounded number of each kind's labels, of which every second one `calibrates`."""
+    """A bounded number of each kind's labels, dealt in turn to `half` 0 and 1."""
     order = F.xxhash64("doc_id"), "doc_id"
     bad, good = (
         labelled.where(F.col("quality") == quality).orderBy(*order).limit(rows_per_label)
         for quality in (0, 1)
     )
     number = F.row_number().over(Window.partitionBy("quality").orderBy(*order))
-    return bad.union(good).withColumn("calibrates", number % 2 == 0)
+    return bad.union(good).withColumn("half", number % 2)
 
 
 def _dictionary(examples: DataFrame, size: int) -> bytes:
@@ -144,13 +148,15 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     )
 
 
-def _measure(examples: DataFrame, dictionaries: Dictionaries) -> tuple[np.ndarray, np.ndarray]:
-    """The evidence and the label of each example. The executors compress the texts."""
+def _measure(examples: DataFrame, halves: list[Dictionaries]) -> tuple[np.ndarray, np.ndarray]:
+    """Each example's evidence by the other half's dictionaries, and its label."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = [*dictionaries.evidence(batch["text"]).T, batch["quality"]]
-            yield pa.record_batch(values, ["difference", "ratio", "quality"])
+            for half, dictionaries in enumerate(halves):
+                unseen = batch.filter(batch["half"].to_numpy() != half)
+                values = [*dictionaries.evidence(unseen["text"]).T, unseen["quality"]]
+                yield pa.record_batch(values, ["difference", "ratio", "quality"])
 
     measured = examples.mapInArrow(measure, "difference double, ratio double, quality int")
     table = measured.toArrow().sort_by([(name, "ascending") for name in measured.columns])
