@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.arrays import Ragged, gram_hashes, small_batches
+from sensorlake.llm.arrays import Ragged, first_alike, gram_hashes, slices, small_batches
 from sensorlake.llm.frames import Save, bigints, with_group_totals
 
 _PLACE_BITS = np.uint64(0xFFFFFFFF)
@@ -47,33 +47,57 @@ def winnow(texts: Ragged, window: int, seed_length: int) -> Seeds:
     return Seeds(rows, starts, n_windows, places - firsts, hashes[places].view(np.int64))
 
 
-def with_shared_seeds(
+def shared_seeds(
     texts: DataFrame,
     symbols_of: Callable[[Ragged], Ragged],
     window: int,
     seed_length: int,
     save: Save,
-) -> DataFrame:
-    """Each text that has `seeds` which were also chosen elsewhere, and their `occurrences`.
+) -> tuple[DataFrame, DataFrame]:
+    """The `Seeds` of each `doc_id` whose windows may occur elsewhere, in two parts.
 
-    Every window that occurs twice in the corpus is among the windows of these seeds.
+    The second has those whose windows all equal the ones at an earlier `source_id` and
+    `source_start` of the same batch. They stay out of the shuffle, which tames frequent passages.
+    The first has all others, with their number of `occurrences` in that part.
     """
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
+            batch = batch.sort_by("doc_id")
             symbols = symbols_of(Ragged.from_binary(batch["text"]))
-            rows, *fields = winnow(symbols, window, seed_length)
-            yield pa.record_batch([batch["doc_id"].take(rows), *fields], names)
-
-    names = ["doc_id", *Seeds._fields[1:]]
+            seeds = winnow(symbols, window, seed_length)
+            doc_id = batch["doc_id"].to_numpy()[seeds.row]
+            first = _originals(symbols, seeds, window)
+            copies = np.bincount(first, minlength=len(first))
+            source = (pa.array(each[first], mask=copies > 0) for each in (doc_id, seeds.start))
+            yield pa.record_batch([doc_id, *seeds[1:], copies, *source], names)
+
+    own, source_names = ["doc_id", *Seeds._fields[1:]], ["source_id", "source_start"]
+    names = [*own, "copies", *source_names]
     chosen = save(texts.mapInArrow(choose, bigints(names)))
-    count = F.count("*").alias("occurrences")
-    shared = with_group_totals(chosen, ["seed"], [count], ["doc_id", "start"], "occurrences > 1")
-    seeds = F.collect_list(F.struct(*names[1:], "occurrences")).alias("seeds")
-    return texts.join(save(shared.groupBy("doc_id").agg(seeds)), "doc_id")
+    totals = [F.count("*").alias("occurrences"), F.sum("copies").alias("total")]
+    originals = chosen.where("copies > 0")
+    shared = with_group_totals(originals, ["seed"], totals, ["doc_id", "start"], "total > 1")
+    return shared.select(*own, "occurrences"), chosen.where("copies = 0").select(own + source_names)
+
+
+def with_seeds(texts: DataFrame, seeds: DataFrame, save: Save) -> DataFrame:
+    """Each text that has any of these `seeds`, with a list of them."""
+    listed = F.collect_list(F.struct(seeds.drop("doc_id").columns)).alias("seeds")
+    return texts.join(save(seeds.groupBy("doc_id").agg(listed)), "doc_id")
 
 
 def seeds_in(batch: pa.RecordBatch) -> Seeds:
-    """The seeds of a batch from `with_shared_seeds`."""
+    """The seeds of a batch from `with_seeds`."""
     fields = [Ragged.from_lists(batch["seeds"], name) for name in Seeds._fields[1:]]
     return Seeds(fields[0].owners, *(field.values for field in fields))
+
+
+def _originals(texts: Ragged, seeds: Seeds, window: int) -> np.ndarray:
+    """For each of the seeds, the first one that has just the same windows."""
+    first = first_alike(seeds.seed)
+    recurring = np.flatnonzero(np.bincount(first)[first] > 1)
+    starts = (texts.starts[seeds.row] + seeds.start)[recurring]
+    contexts = slices(texts.values, starts, starts + seeds.n_windows[recurring] + window - 1)
+    first[recurring] = recurring[first_alike(contexts.to_binary())]
+    return first

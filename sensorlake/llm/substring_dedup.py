@@ -36,7 +36,7 @@ from sensorlake.llm.frames import (
     texts_of,
     with_group_totals,
 )
-from sensorlake.llm.seeds import Seeds, seeds_in, with_shared_seeds
+from sensorlake.llm.seeds import Seeds, seeds_in, shared_seeds, with_seeds
 from sensorlake.llm.spans import cut_out, editor, maximal_spans, total_length
 from sensorlake.llm.words import Words
 
@@ -66,8 +66,8 @@ class SubstringDedup:
     def repeats(self, docs: DataFrame) -> DataFrame:
         """The maximal `spans` of each `doc_id` that has any, counted in words.
 
-        A span has `start` and `end`, and as `source_id` and `source_start` an earlier place at
-        which its opening words occur.
+        A span has `start` and `end`, and as `source_id` and `source_start` any one of the earlier
+        places at which its opening words occur.
         """
         return self._repeats(texts_of(docs))
 
@@ -96,11 +96,16 @@ class SubstringDedup:
 
     def _repeats(self, texts: DataFrame) -> DataFrame:
         with scratch_tables(texts.sparkSession) as save:
-            seeded = with_shared_seeds(texts, _word_hashes, self.min_words, self._seed_words, save)
-            extended = save(self._extended(self._contexts(seeded)))
-            within = extended.where("window IS NULL").select(_MATCH)
-            across = _matches_across_slices(extended.where("window IS NOT NULL"))
-            return checkpointed(maximal_spans(within.union(across)))
+            sizes = self.min_words, self._seed_words
+            seeds, copies = shared_seeds(texts, _word_hashes, *sizes, save)
+            extended = save(self._extended(self._contexts(with_seeds(texts, seeds, save))))
+            matches = [
+                copies.withColumn("end", F.col("start") + F.col("n_windows") + self.min_words - 1),
+                extended.where("window IS NULL"),
+                _matches_across_slices(extended.where("window IS NOT NULL")),
+            ]
+            united = reduce(DataFrame.union, (each.select(_MATCH) for each in matches))
+            return checkpointed(maximal_spans(united))
 
     @property
     def _seed_words(self) -> int:
@@ -182,7 +187,8 @@ def _matches_across_slices(windows: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "start")
     totals = [F.min(place).alias("source"), F.count("*").alias("slices")]
     sourced = with_group_totals(windows, _WINDOW, totals, ["doc_id", "start"], "slices > 1")
-    return sourced.where(place != F.col("source")).select("doc_id", "start", "end", "source.*")
+    later = sourced.where(place != F.col("source"))
+    return later.select("doc_id", "start", "end", "source.*").toDF(*_MATCH)
 
 
 def _word_hashes(texts: Ragged) -> Ragged:

@@ -41,7 +41,7 @@ from sensorlake.llm.frames import (
     scratch_tables,
     texts_of,
 )
-from sensorlake.llm.seeds import seeds_in, winnow, with_shared_seeds
+from sensorlake.llm.seeds import seeds_in, shared_seeds, winnow, with_seeds
 from sensorlake.llm.spans import cut_out, editor, maximal_spans, total_length
 
 # Each task numbers the bytes of its stretches within a range of positions of this size.
@@ -124,7 +124,9 @@ class SuffixDedup:
 
         numbers, sizes = ["doc_id", "start", "stretch"], (self.min_bytes, _seed_of(self.min_bytes))
         with scratch_tables(texts.sparkSession) as save_briefly:
-            seeded = with_shared_seeds(texts, lambda data: data, *sizes, save_briefly)
+            shared, copies = shared_seeds(texts, lambda data: data, *sizes, save_briefly)
+            every = shared.drop("occurrences").unionByName(copies.drop("source_id", "source_start"))
+            seeded = with_seeds(texts, every, save_briefly)
             return save(seeded.mapInArrow(cut, f"{bigints(numbers)}, content binary"))
 
     def _initial_ranks(self, stretches: DataFrame, save: Save) -> DataFrame:
