@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.functions.evaluation import evaluated_once
 from sensorlake.llm.arrays import (
     Ragged,
     columns,
@@ -165,16 +166,16 @@ class SuffixDedup:
         return runs.withColumns({"digest": F.xxhash64("content"), "salt": salt_of("stretch")})
 
     def _in_shards(self, different: DataFrame) -> DataFrame:
-        """A row for each `shard` that a run has suffixes in, with their `skips`; null for all."""
+        """A row for each `shard` that a run has suffixes in. `shards` lists that of each suffix."""
 
         def shard_of(skip: Column) -> Column:
             prefix = F.substring("content", skip + 1, self.initial_depth)
-            return F.pmod(F.xxhash64(prefix), F.col("shards"))
+            return F.pmod(F.xxhash64(prefix), F.col("shards")).cast("int")
 
         every = F.when(F.isnotnull("shards"), F.sequence(F.lit(0), F.col("length").cast("int") - 1))
-        shards = F.coalesce(F.array_distinct(F.transform(every, shard_of)), F.array(F.lit(0)))
-        skips = F.filter(every, lambda skip: shard_of(skip) == F.col("shard"))
-        return different.withColumn("shard", F.explode(shards)).withColumn("skips", skips)
+        by_suffix = different.withColumn("shards", evaluated_once(F.transform(every, shard_of)))
+        each_shard = F.explode(F.coalesce(F.array_distinct("shards"), F.array(F.lit(0))))
+        return by_suffix.withColumn("shard", each_shard)
 
 
 def _seed_of(window: int) -> int:
@@ -221,8 +222,7 @@ def _reranked(pairs: DataFrame) -> DataFrame:
         return (np.repeat(np.arange(len(sizes)), sizes) * _BLOCK + rank % _BLOCK)[run] + skip
 
     identity = ["rank", "gap", "length"]
-    whole = F.lit(None).cast("array<int>")
-    different = _different(pairs, *identity, "block").withColumn("skips", whole)
+    different = _different(pairs, *identity, "block")
     ranks = _ranks_within(different, ["block", "gap"], identity, numbered_pairs)
     return _with_new_ranks(pairs, ranks, identity)
 
@@ -241,18 +241,14 @@ def _ranks_within(
 ) -> DataFrame:
     """Rank each position by the first one with its key. Equal keys must be in the same family.
 
-    Where a run lists `skips`, only the positions that far into it belong to the family.
     A row of the result says that, after `skip` positions of a run, `run_length` of them are ranked
     from `new_rank` on. Positions with a unique key get no row.
     """
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, family, max_rows=2048):
-            first, copies, length = columns(batch, "first", "copies", "length")
-            listed = Ragged.from_lists(batch["skips"])
-            counts = np.where(listed.lengths, listed.lengths, length)
-            run, skip = np.repeat(np.arange(len(batch)), counts), ranges(0, counts)
-            skip[np.repeat(listed.lengths > 0, counts)] = listed.values
+            first, copies = columns(batch, "first", "copies")
+            run, skip = _own_positions(batch)
             position, earliest = first[run] + skip, first_alike(keys_of(batch, run, skip))
             repeated = np.bincount(earliest, copies[run])[earliest] > 1
             steps = np.arange(len(run))
@@ -267,6 +263,17 @@ def _ranks_within(
     return in_order.mapInArrow(rank, bigints([*identity, *_RANKS]))
 
 
+def _own_positions(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The row of each position and how far into it that lies, without those of other shards."""
+    length = batch["length"].to_numpy()
+    own = np.ones(length.sum(), bool)
+    if "shards" in batch.column_names:
+        shards = Ragged.from_lists(batch["shards"])
+        in_shard = shards.values == batch["shard"].to_numpy()[shards.owners]
+        own[np.repeat(shards.lengths > 0, length)] = in_shard
+    return np.repeat(np.arange(len(batch)), length)[own], ranges(0, length)[own]
+
+
 def _with_new_ranks(runs: DataFrame, ranks: DataFrame, identity: list[str]) -> DataFrame:
     ranked = runs.join(for_each_salt(ranks), [*identity, "salt"])
     moved = "position + skip AS position"
