@@ -1,6 +1,6 @@
 """NumPy building blocks for the work that a task does on one Arrow batch."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -13,6 +13,8 @@ TOKEN_ID = np.dtype("<u4")
 # Temporary arrays take some tens of bytes for each byte of text in a batch.
 BATCH_BYTES = 1 << 20
 
+_CACHED_VALUES = 15_000
+
 # The multipliers of the SplitMix64 generator.
 _GOLDEN, _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
@@ -173,12 +175,31 @@ def scramble(numbers: np.ndarray) -> np.ndarray:
 
 def gram_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash of each run of so many symbols, by the place at which it starts."""
-    hashes, covered = scramble(symbols.astype(np.uint64) + _GOLDEN), 1
-    while covered < length:
-        step = min(covered, length - covered)
-        hashes = scramble(hashes[:-step]) + hashes[step:] * np.uint64(2 * covered + 1)
-        covered += step
-    return hashes
+
+    def hashed(block: np.ndarray, _: int) -> np.ndarray:
+        return scramble(block.astype(np.uint64) + _GOLDEN)
+
+    return fold_windows(symbols, length, hashed, lambda left, right: scramble(left) + right)
+
+
+def fold_windows(
+    values: np.ndarray,
+    length: int,
+    prepare: Callable[[np.ndarray, int], np.ndarray],
+    combine: Callable[[np.ndarray, np.ndarray], np.ndarray],
+) -> np.ndarray:
+    """A 64-bit number for each run of so many values, combined from its halves, which may overlap.
+
+    The work goes in blocks that stay in the processor's cache. `prepare` turns a block, and the
+    place where it starts, into the numbers of its single values.
+    """
+    folded = np.empty(max(len(values) - length + 1, 0), np.uint64)
+    for at in range(0, len(folded), _CACHED_VALUES):
+        block, covered = prepare(values[at : at + _CACHED_VALUES + length - 1], at), 1
+        while step := min(covered, length - covered):
+            block, covered = combine(block[:-step], block[step:]), covered + step
+        folded[at : at + _CACHED_VALUES] = block
+    return folded
 
 
 def portions(texts: pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator[slice]:

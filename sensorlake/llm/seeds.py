@@ -8,7 +8,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.arrays import Ragged, first_alike, gram_hashes, slices, small_batches
+from sensorlake.llm.arrays import (
+    Ragged,
+    first_alike,
+    fold_windows,
+    gram_hashes,
+    slices,
+    small_batches,
+)
 from sensorlake.llm.frames import Save, bigints, with_group_totals
 
 _PLACE_BITS = np.uint64(0xFFFFFFFF)
@@ -29,10 +36,12 @@ class Seeds(NamedTuple):
 
 def winnow(texts: Ragged, window: int, seed_length: int) -> Seeds:
     """Let each window of the texts choose its seed with the least hash, the leftmost of equals."""
+
+    def with_places(block: np.ndarray, at: int) -> np.ndarray:
+        return (block & ~_PLACE_BITS) | np.arange(at, at + len(block), dtype=np.uint64)
+
     hashes = gram_hashes(texts.values, seed_length)
-    chosen, covered = (hashes & ~_PLACE_BITS) | np.arange(len(hashes), dtype=np.uint64), 1
-    while step := min(covered, window - seed_length + 1 - covered):
-        chosen, covered = np.minimum(chosen[:-step], chosen[step:]), covered + step
+    chosen = fold_windows(hashes, window - seed_length + 1, with_places, np.minimum)
 
     ends = texts.offsets[1:] - window + 1
     changes = np.zeros(len(texts.values) + 1, bool)
