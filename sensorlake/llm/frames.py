@@ -15,6 +15,13 @@ Save = Callable[[DataFrame], DataFrame]
 # One for each bit of a bigint. Adaptive execution splits a salt's share further if need be.
 SALTS = 64
 
+# These tables hold hashes and positions, and are read whole: dictionaries and statistics don't pay.
+_WRITTEN_FAST = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+}
 _DROP_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -111,7 +118,7 @@ def _save(rows: DataFrame, path: str) -> DataFrame:
     before = spark.conf.get(_DROP_FINISHED_SHUFFLES)
     spark.conf.set(_DROP_FINISHED_SHUFFLES, "true")
     try:
-        rows.write.parquet(path, compression="zstd")
+        rows.write.options(**_WRITTEN_FAST).parquet(path)
     finally:
         spark.conf.set(_DROP_FINISHED_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
