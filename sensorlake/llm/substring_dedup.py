@@ -78,11 +78,12 @@ class SubstringDedup:
         edited = marked.withColumn("edited", _without_spans(F.col("text"), F.col("spans")))
         return edited.select("doc_id", "edited.*", total_length("spans").alias("n_removed"))
 
-    def remove_repeats(self, docs: DataFrame) -> DataFrame:
+    def remove_repeats(self, docs: DataFrame, length_column: str = "n_chars") -> DataFrame:
         """The rows with all their columns, and with the repeats cut out of `text`.
 
         A span goes with the white space that follows it, and a row goes if all its words do. Any
-        text without a repeat, null included, stays as it is.
+        text without a repeat, null included, stays as it is. If the rows have the `length_column`,
+        it gets the new number of characters of each text that was cut.
         """
         rows = one_row_each(docs).select("doc_id", F.struct("*").alias("row"))
         texts = rows.select(F.col("doc_id").cast("bigint"), or_empty("row.text").alias("text"))
@@ -90,9 +91,13 @@ class SubstringDedup:
         edit = evaluated_once(_without_spans(or_empty("row.text"), F.col("spans")))
         untouched = F.col("spans").isNull()
         staying = untouched | (total_length("spans") < F.col("edited.n_words"))
-        text = F.when(untouched, F.col("row.text")).otherwise(F.col("edited.text"))
+        changed = F.col("row").withField("text", F.col("edited.text"))
+        if length_column in docs.columns:
+            length = F.length("edited.text").cast(docs.schema[length_column].dataType)
+            changed = changed.withField(length_column, length)
         kept = marked.withColumn("edited", edit).where(staying)
-        return kept.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+        row = F.when(untouched, F.col("row")).otherwise(changed)
+        return kept.withColumn("row", row).select("row.*")
 
     def _repeats(self, texts: DataFrame) -> DataFrame:
         with scratch_tables(texts.sparkSession) as save:
