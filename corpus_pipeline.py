@@ -7,7 +7,6 @@ each `doc_id`, and drops those that have none. An empty table passes through as
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sensorlake.llm import jobs
 from sensorlake.llm.exact_dedup import drop_exact_copies
@@ -34,11 +33,7 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages of fifty words that came before, and drop what then has no word left."""
-    trimmed = SubstringDedup(min_words=50).remove_repeats(docs)
-    if "n_chars" not in docs.columns:
-        return trimmed
-    n_chars = F.coalesce(F.length("text"), "n_chars").cast(docs.schema["n_chars"].dataType)
-    return trimmed.withColumn("n_chars", n_chars)
+    return SubstringDedup(min_words=50).remove_repeats(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
