@@ -13,7 +13,7 @@ DOCUMENT = {"doc_id": "bigint", "text": "string"}
 # Names that the operators use for columns of their own.
 CLASHING = (
     "ids hash salt count start end spans row edited keep_id kept component_id dropped_id score"
-    " quality length rank n_words leader copies part a.b"
+    " quality length rank n_words n_chars leader copies part a.b"
 ).split()
 
 ODD_TEXTS = [
