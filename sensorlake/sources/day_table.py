@@ -59,7 +59,7 @@ class DayTable:
         """Create the table unless it exists, with any days and added columns at its location."""
         self._namespace.create(self.spark)
         self._files.create()
-        for number in range(len(self._files.names("_columns"))):
+        for number in range(self._files.count("_columns")):
             name, data_type = self._files.read_text(_ADDED_COLUMN.format(number)).split("\n")
             self.schema[name] = data_type
         self.spark.sql(
@@ -79,9 +79,8 @@ class DayTable:
 
         No other day's files are opened, and later writes don't change the result.
         """
-        stored = self.days()
-        wanted = stored if days is None else set(stored) & {day and str(day) for day in days}
-        folders = [self._files.child(self.folder_of(day)) for day in wanted]
+        wanted = set(map(self.folder_of, self.days() if days is None else days))
+        folders = map(self._files.child, filter(self._files.exists, wanted))
         rows = self.spark.read.schema(ddl(self.schema)).parquet(*folders, recursiveFileLookup=True)
         return rows.select("*", self._day())
 
@@ -146,12 +145,12 @@ class DayTable:
         All new files are written before the first day is switched.
         """
         days = self.days() if days is None else [day and str(day) for day in days]
-        read = {day: set(self._files.names(self.folder_of(day))) for day in days}
+        read = {folder: self._files.count(folder) for folder in map(self.folder_of, days)}
         draft = self._draft(change(self.scan(days)))
         days = {*days, *self._days_within(draft)}
-        for day in days:
-            if set(self._files.names(self.folder_of(day))) != read.get(day, set()):
-                raise UnsafeWriteError(f"{day} of {self.name} has rows that the rewrite missed")
+        for folder in map(self.folder_of, days):
+            if self._files.count(folder) != read.get(folder, 0):
+                raise UnsafeWriteError(f"{folder} of {self.name} has rows that the rewrite missed")
         for day in days:
             name = _name_of(day)
             self._files.create(f"{draft}/{name}")
@@ -169,7 +168,7 @@ class DayTable:
             return
         if name not in self.read().columns:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({quoted(name)} {data_type})")
-        number = len(self._files.names("_columns"))
+        number = self._files.count("_columns")
         self._files.write_once(_ADDED_COLUMN.format(number), f"{name}\n{data_type}")
         self.schema[name] = data_type
 
@@ -200,7 +199,7 @@ class DayTable:
         for day, folder in folders.items() - self._in_catalog.items():
             partition = f"PARTITION (day = {sql_text(day) if day else 'NULL'})"
             location = f"LOCATION {sql_text(self._files.child(folder))}"
-            if not self._files.names(folder):
+            if not self._files.count(folder):
                 emptied.append(partition)
                 del folders[day]
                 continue

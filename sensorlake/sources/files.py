@@ -38,6 +38,12 @@ class Folder:
         entries = self._file_system.listStatus(self._path(subfolder))
         return [entries[index].getPath().getName() for index in range(len(entries))]
 
+    def count(self, subfolder: str = "") -> int:
+        """How many `names` a folder has, without fetching them."""
+        if not self.exists(subfolder):
+            return 0
+        return len(self._file_system.listStatus(self._path(subfolder)))
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._file_system.open(self._path(name))

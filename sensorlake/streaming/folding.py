@@ -35,7 +35,12 @@ class Fold:
 
 
 class Aggregate:
-    """The view `name` with a fold's current result, over the table `<name>_parts`."""
+    """The view `name` with a fold's current result, over the table `<name>_parts`.
+
+    A stream pauses to `compact` it after so many batches: hourly, at the usual pace.
+    """
+
+    compact_every = 720
 
     def __init__(self, spark: SparkSession, namespace: Namespace, name: str, fold: Fold):
         self.name = namespace.qualified(name)
@@ -47,6 +52,8 @@ class Aggregate:
     def add(self, rows: DataFrame, batch: BatchId) -> None:
         """Take in a batch of input, unless it has been taken in already."""
         self.parts.append(self.parts.clustered(self._fold.summarize(rows)), batch)
+        if (batch.number + 1) % self.compact_every == 0:
+            self.compact()
 
     def start(self, rows: DataFrame, checkpoint: Checkpoint) -> StreamingQuery:
         """Start taking in a stream."""

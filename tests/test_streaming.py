@@ -195,9 +195,10 @@ def test_a_running_average_survives_a_redone_batch(workspace, feed, monkeypatch)
     with die_after(monkeypatch, table.parts, "append"):
         run(on_time("a", 1, 20.0))
     assert_same_rows(table.read(), [("a", 1, 20.0)])
-    table.compact()
+    table.compact_every = 2
     run(on_time("a", 0, 30.0))
-    assert_same_rows(table.read(), [("a", 2, 25.0)])
+    for rows in (table.read(), table.parts.read()):
+        assert_same_rows(rows, [("a", 2, 25.0)])
 
 
 def test_a_late_reading_joins_two_sessions_across_midnight(workspace, feed):
