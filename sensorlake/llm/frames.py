@@ -35,6 +35,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def as_list(items: Column | str) -> Column:
+    """A list column with null read as empty. Arrow takes quadratic time for runs of null lists."""
+    return F.coalesce(items, F.array())
+
+
 def readable(text: Column | str) -> Column:
     """A text column that Python can decode: null is empty, and invalid bytes become U+FFFD."""
     return F.make_valid_utf8(or_empty(text))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.llm.arrays import Ragged, portions
+from sensorlake.llm.frames import as_list
 
 
 def maximal_spans(spans: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def editor(
                 bounds = (Ragged.from_lists(spans[rows], name) for name in ("start", "end"))
                 yield edit(Ragged.from_binary(texts[rows]), *bounds)
 
-    return edit_batches
+    return lambda text, spans: edit_batches(text, as_list(spans))
 
 
 def cut_out(texts: Ragged, starts: np.ndarray, ends: np.ndarray) -> Ragged:

@@ -34,6 +34,7 @@ from sensorlake.llm.arrays import (
 )
 from sensorlake.llm.frames import (
     Save,
+    as_list,
     bigints,
     checkpointed,
     for_each_salt,
@@ -175,7 +176,7 @@ class SuffixDedup:
         every = F.when(F.isnotnull("shards"), F.sequence(F.lit(0), F.col("length").cast("int") - 1))
         by_suffix = different.withColumn("shards", evaluated_once(F.transform(every, shard_of)))
         each_shard = F.explode(F.coalesce(F.array_distinct("shards"), F.array(F.lit(0))))
-        return by_suffix.withColumn("shard", each_shard)
+        return by_suffix.withColumn("shard", each_shard).withColumn("shards", as_list("shards"))
 
 
 def _seed_of(window: int) -> int:
