@@ -52,6 +52,8 @@ _POSITIONS_PER_TASK = 1 << 40
 # Pairs are sorted in blocks of so many first ranks, which bounds the different runs of a block.
 _BLOCK = 256
 
+# Two 64-bit hashes that together stand for the bytes of a run.
+_CONTENT = ["seed", "digest"]
 _RANKS = ["salts", "skip", "run_length", "new_rank"]
 
 
@@ -133,22 +135,23 @@ class SuffixDedup:
 
     def _initial_ranks(self, stretches: DataFrame, save: Save) -> DataFrame:
         """Rank suffixes by their first bytes, which travel as one `content` for a run of them."""
+        with scratch_tables(stretches.sparkSession) as save_briefly:
+            runs = save_briefly(self._seeded_runs(stretches))
+            return save(_with_new_ranks(runs, self._ranks_by_bytes(runs, save_briefly), _CONTENT))
 
+    def _ranks_by_bytes(self, runs: DataFrame, save: Save) -> DataFrame:
         def prefixes(batch: pa.RecordBatch, run: np.ndarray, skip: np.ndarray) -> pa.Array:
             contents = Ragged.from_binary(batch["content"])
             starts = contents.starts[run] + skip
             table = sliding_window_view(contents.values, self.initial_depth)[starts]
             return Ragged(table.ravel(), np.arange(len(table) + 1) * table.shape[1]).to_binary()
 
-        identity = ["seed", "digest"]
-        with scratch_tables(stretches.sparkSession) as save_briefly:
-            runs = save_briefly(self._seeded_runs(stretches))
-            different = save_briefly(_different(runs, *identity, "content", "length"))
+        with scratch_tables(runs.sparkSession) as save_briefly:
+            different = save_briefly(_different(runs, *_CONTENT, "content", "length"))
             shards = F.ceil(F.count("*") / self.crowd).alias("shards")
             crowded = save_briefly(different.groupBy("seed").agg(shards).where("shards > 1"))
             sharded = self._in_shards(different.join(crowded, "seed", "left"))
-            ranks = _ranks_within(sharded, ["seed", "shard"], identity, prefixes)
-            return save(_with_new_ranks(runs, save_briefly(ranks), identity))
+            return save(_ranks_within(sharded, ["seed", "shard"], _CONTENT, prefixes))
 
     def _seeded_runs(self, stretches: DataFrame) -> DataFrame:
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
