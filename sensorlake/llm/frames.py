@@ -65,6 +65,11 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return one_row_each(docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text")))
 
 
+def join_texts(texts: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join documents to at most one small row each. They stream past those, and are not sorted."""
+    return texts.join(facts.hint("shuffle_hash"), "doc_id", how)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute rows once into the cluster's shared folder, to last until the application ends."""
     folder = Folder(rows.sparkSession, new_shared_path(rows.sparkSession, "corpus"))

@@ -26,6 +26,7 @@ from sensorlake.llm.components import connected_components, with_components
 from sensorlake.llm.frames import (
     Save,
     checkpointed,
+    join_texts,
     one_row_each,
     scratch_tables,
     texts_of,
@@ -85,7 +86,8 @@ class JaccardJoin:
         """The row with the least `doc_id` of each component, with all its columns."""
         docs = one_row_each(docs)
         copies = self.components(docs).where("doc_id != component_id")
-        return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
+        rows = docs.select("doc_id", F.struct("*").alias("row"))
+        return join_texts(rows, copies, "left_anti").select("row.*")
 
     def _index(self, texts: DataFrame, save: Save) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The set of each document, the sets that may have a partner, and their prefix tokens."""
@@ -102,7 +104,7 @@ class JaccardJoin:
         screened = members.where(names_a_set).join(lonely, "set_id", "left")
         hopeful = save(screened.where("coalesce(lonely, 0) <= may_be_lonely").select("doc_id"))
 
-        sets = save(self._sets(texts.join(hopeful, "doc_id")))
+        sets = save(self._sets(join_texts(texts, hopeful)))
         n_slices = F.ceil(F.count("*") / self.sets_per_slice).alias("slices")
         postings = with_group_totals(save(self._postings(sets)), ["token"], [n_slices], ["doc_id"])
         return members.select("doc_id", "set_id", "n_shingles"), sets, save(postings)

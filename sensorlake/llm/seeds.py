@@ -16,7 +16,7 @@ from sensorlake.llm.arrays import (
     slices,
     small_batches,
 )
-from sensorlake.llm.frames import Save, bigints, with_group_totals
+from sensorlake.llm.frames import Save, bigints, join_texts, with_group_totals
 
 _PLACE_BITS = np.uint64(0xFFFFFFFF)
 
@@ -93,7 +93,7 @@ def shared_seeds(
 def with_seeds(texts: DataFrame, seeds: DataFrame, save: Save) -> DataFrame:
     """Each text that has any of these `seeds`, with a list of them."""
     listed = F.collect_list(F.struct(seeds.drop("doc_id").columns)).alias("seeds")
-    return texts.join(save(seeds.groupBy("doc_id").agg(listed)), "doc_id")
+    return join_texts(texts, save(seeds.groupBy("doc_id").agg(listed)))
 
 
 def seeds_in(batch: pa.RecordBatch) -> Seeds:

@@ -30,6 +30,7 @@ from sensorlake.llm.arrays import (
 from sensorlake.llm.frames import (
     bigints,
     checkpointed,
+    join_texts,
     one_row_each,
     or_empty,
     scratch_tables,
@@ -74,7 +75,7 @@ class SubstringDedup:
     def report(self, docs: DataFrame) -> DataFrame:
         """Each document's `doc_id`, its remaining `text`, its former `n_words`, and `n_removed`."""
         texts = texts_of(docs)
-        marked = texts.join(self._repeats(texts), "doc_id", "left")
+        marked = join_texts(texts, self._repeats(texts), "left")
         edited = marked.withColumn("edited", _without_spans(F.col("text"), F.col("spans")))
         return edited.select("doc_id", "edited.*", total_length("spans").alias("n_removed"))
 
@@ -87,7 +88,7 @@ class SubstringDedup:
         """
         rows = one_row_each(docs).select("doc_id", F.struct("*").alias("row"))
         texts = rows.select(F.col("doc_id").cast("bigint"), or_empty("row.text").alias("text"))
-        marked = rows.join(self._repeats(texts), "doc_id", "left")
+        marked = join_texts(rows, self._repeats(texts), "left")
         edit = evaluated_once(_without_spans(or_empty("row.text"), F.col("spans")))
         untouched = F.col("spans").isNull()
         staying = untouched | (total_length("spans") < F.col("edited.n_words"))

@@ -38,6 +38,7 @@ from sensorlake.llm.frames import (
     bigints,
     checkpointed,
     for_each_salt,
+    join_texts,
     salt_of,
     salts_used,
     scratch_tables,
@@ -87,7 +88,7 @@ class SuffixDedup:
         A span may begin or end inside a character, so what is kept need not be valid UTF-8.
         """
         texts = texts_of(docs)
-        marked = texts.join(self._repeats(texts), "doc_id", "left")
+        marked = join_texts(texts, self._repeats(texts), "left")
         return marked.select(
             "doc_id",
             F.octet_length("text").cast("bigint").alias("n_bytes"),
