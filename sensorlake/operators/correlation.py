@@ -8,6 +8,7 @@ are shuffled to find candidates, and each distinct candidate is then checked exa
 
 import math
 import random
+from collections.abc import Iterator
 from datetime import timedelta
 from functools import reduce
 from operator import add
@@ -35,6 +36,8 @@ SAMPLED_SKETCHES = 1_024
 _GAP_ALLOWANCE = 0.78
 # A block is two steps long, and so many steps fit into the least overlap of a pair.
 _STEPS_IN_OVERLAP = 4
+# Devices may have only slow changes in common, so there are also blocks of longer steps.
+_SCALES = 4
 _SKETCH_WORDS = 4
 _SKETCH_BITS = 64 * _SKETCH_WORDS
 # So many sketches can be compared for the cost of shuffling one.
@@ -160,31 +163,37 @@ def _centred_series(readings: DataFrame, bucket: timedelta, min_buckets: int) ->
 
 
 def _block_sketches(series: DataFrame, step: int) -> DataFrame:
-    """A `sketch` for each device and `block` in which it has at least a quarter of the buckets."""
-    steps = F.floor(F.col("buckets") / step)
-    blocks = (
-        series.select("device_id", F.inline(F.arrays_zip("buckets", "offsets")))
-        .withColumn("block", F.explode(F.array(steps - 1, steps)))
-        .groupBy("device_id", "block")
-        .agg(F.sort_array(F.collect_list(F.struct("buckets", "offsets"))).alias("part"))
-        .where(2 * F.size("part") >= step)
-    )
-    sketch = F.arrow_udf(_sketches, "array<bigint>")("part.buckets", "part.offsets")
-    return blocks.select("device_id", "block", sketch.alias("sketch"))
-
+    """For each device and `block`, a `sketch`: the centred values' sides of the hyperplanes.
 
-def _sketches(buckets: pa.Array, offsets: pa.Array) -> pa.Array:
-    """Each centred series' sides of the hyperplanes, as bits; null if the series is constant.
-
-    A bucket's number seeds its weights, so all tasks agree on them.
+    A bucket's number seeds its weights, so all tasks agree on them. The bits are rotated by the
+    block's name, so blocks that hold the same values still give different signatures.
     """
-    known, places = np.unique(buckets.flatten().to_numpy().astype(np.uint64), return_inverse=True)
-    weights = np.array([np.random.default_rng(seed).normal(size=_SKETCH_BITS) for seed in known])
-    cuts, sketches = np.cumsum(buckets.value_lengths())[:-1], []
-    for rows, values in zip(np.split(places, cuts), np.split(offsets.flatten().to_numpy(), cuts)):
-        sides = (values - values.mean()) @ weights[rows] > 0
-        sketches.append(np.packbits(sides).view(np.int64) if np.ptp(values) > 1e-9 else None)
-    return pa.array(sketches, pa.list_(pa.int64()))
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            known, rows = np.unique(batch["buckets"].flatten()), []
+            generators = map(np.random.default_rng, known.astype(np.uint64))
+            weights = np.array([each.normal(size=_SKETCH_BITS) for each in generators])
+            for device, buckets, offsets in zip(*(each.to_numpy(False) for each in batch.columns)):
+                own = weights[np.searchsorted(known, buckets)]
+                for block, part in _blocks(buckets, step):
+                    if np.ptp(values := offsets[part]) > 1e-9:
+                        sides = np.roll((values - values.mean()) @ own[part] > 0, block)
+                        rows.append((device, block, np.packbits(sides).view(np.int64)))
+            if rows:
+                yield pa.record_batch(list(zip(*rows)), ["device_id", "block", "sketch"])
+
+    return series.mapInArrow(sketch, "device_id string, block bigint, sketch array<bigint>")
+
+
+def _blocks(buckets: np.ndarray, step: int) -> Iterator[tuple[int, slice]]:
+    """The name and the share of each block that holds at least half a step of these buckets."""
+    for scale in range(_SCALES):
+        steps = buckets // (step * _STEPS_IN_OVERLAP**scale)
+        for first in np.union1d(steps - 1, steps).tolist():
+            start, end = np.searchsorted(steps, [first, first + 2])
+            if 2 * (end - start) >= step:
+                yield first * _SCALES + scale, slice(start, end)
 
 
 def _candidates(sketches: DataFrame, cosine: float) -> DataFrame:
@@ -192,7 +201,7 @@ def _candidates(sketches: DataFrame, cosine: float) -> DataFrame:
 
     A large crowd with one signature is cut into tiles, each of which meets the whole crowd.
     """
-    sketches, crowd = sketches.where("sketch IS NOT NULL"), ["signature"]
+    crowd = ["signature"]
     signatures = F.explode(_signatures(_hashing_for(sketches, cosine))).alias(*crowd)
     signed = sketches.select("device_id", "sketch", signatures)
     members = join_on(signed, signed.groupBy(crowd).count().where("count > 1"), crowd)
@@ -225,7 +234,7 @@ def _hashing_for(sketches: DataFrame, cosine: float) -> Hashing:
 
 
 def _signatures(hashing: Hashing) -> Column:
-    """The hashes of a block's number with fixed random choices of its sketch's bits."""
+    """The hashes of a block's name with fixed random choices of its sketch's bits."""
     rng, masks = random.Random(0), np.zeros((hashing.signatures, _SKETCH_BITS), bool)
     for mask in masks:
         mask[rng.sample(range(_SKETCH_BITS), hashing.bits)] = True

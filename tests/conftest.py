@@ -44,6 +44,8 @@ def tiny_slices(monkeypatch):
 @pytest.fixture(scope="session")
 def fleet_dir():
     """The generated datasets of about fifty devices."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

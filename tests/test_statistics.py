@@ -172,6 +172,25 @@ def test_correlated_pairs_among_twins_gaps_and_constant_devices(spark, monkeypat
     assert_finds_the_correlated_pairs(correlation.correlated_pairs(readings), readings)
 
 
+def readings_from(spark, values):
+    """A device for each row, and a reading every three hours."""
+    device, bucket = np.indices(values.shape).reshape(2, -1)
+    table = pa.table([device, bucket, values.ravel()], ["n", "bucket", "mean"])
+    return spark.createDataFrame(table).selectExpr(
+        "format_string('%05d', n) AS device_id",
+        "TIMESTAMP_NTZ '2025-03-01' + INTERVAL 3 HOURS * bucket AS event_ts",
+        "mean AS temperature",
+    )
+
+
+@pytest.mark.parametrize("buckets", [112, 1_500])
+def test_pairs_that_share_only_a_slow_change_are_found(spark, buckets):
+    rng = np.random.default_rng(0)
+    seasons = 6 * np.sin(np.linspace(0, 3, buckets) + rng.uniform(0, math.tau, (100, 1)))
+    readings = readings_from(spark, 25 + seasons + rng.normal(0, 0.6, seasons.shape))
+    assert_finds_the_correlated_pairs(correlation.correlated_pairs(readings), readings)
+
+
 @pytest.mark.parametrize("devices", [400, 12_000])
 def test_pairs_with_the_least_overlap_are_found_in_any_fleet(spark, devices):
     """200 pairs share 72 of 112 buckets. Half of them have their gaps in one piece."""
@@ -181,14 +200,7 @@ def test_pairs_with_the_least_overlap_are_found_in_any_fleet(spark, devices):
     for pair in range(200):
         order = rng.permutation(112) if pair % 2 else np.arange(112)
         values[2 * pair, order[:20]] = values[2 * pair + 1, order[-20:]] = math.nan
-    device, bucket = np.indices(values.shape).reshape(2, -1)
-    table = pa.table([device, bucket, values.ravel()], ["n", "bucket", "mean"])
-    readings = spark.createDataFrame(table).selectExpr(
-        "format_string('%05d', n) AS device_id",
-        "TIMESTAMP_NTZ '2025-03-01' + INTERVAL 3 HOURS * bucket AS event_ts",
-        "mean AS temperature",
-    )
-    found = correlation.correlated_pairs(readings).collect()
+    found = correlation.correlated_pairs(readings_from(spark, values)).collect()
     assert all(int(a) + 1 == int(b) and shared == 72 for a, b, shared, _ in found)
     kinds = Counter(int(row.device_a) // 2 % 2 for row in found)
     assert kinds[0] >= 90 and kinds[1] >= 90
