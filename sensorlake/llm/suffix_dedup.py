@@ -43,6 +43,7 @@ from sensorlake.llm.frames import (
     salts_used,
     scratch_tables,
     texts_of,
+    with_group_totals,
 )
 from sensorlake.llm.seeds import seeds_in, shared_seeds, winnow, with_seeds
 from sensorlake.llm.spans import cut_out, editor, maximal_spans, total_length
@@ -100,19 +101,23 @@ class SuffixDedup:
     def _repeats(self, texts: DataFrame) -> DataFrame:
         with scratch_tables(texts.sparkSession) as save:
             stretches = self._stretches(texts, save)
-            runs, depth = self._initial_ranks(stretches, save), self.initial_depth
+            different = stretches.where("stretch = first")
+            runs, depth = self._initial_ranks(different, save), self.initial_depth
             while depth < self.min_bytes and not runs.isEmpty():
                 offset = min(depth, self.min_bytes - depth)
                 runs, depth = save(_reranked(save(_rank_pairs(runs, offset)))), depth + offset
 
             start = F.col("start") + F.col("position") - F.col("stretch")
             end = start + F.col("length") + self.min_bytes - 1
-            located = runs.join(stretches.drop("content"), "stretch")
-            covered = located.select("doc_id", start.alias("start"), end.alias("end"))
-            return checkpointed(maximal_spans(covered))
+            covered = runs.join(different, "stretch").select("doc_id", start, end)
+            whole = stretches.where("copies > 1").select("doc_id", "start", "end")
+            return checkpointed(maximal_spans(whole.union(covered)))
 
     def _stretches(self, texts: DataFrame, save: Save) -> DataFrame:
-        """The `content` of each part of a text that may hold a repeat, at position `stretch`."""
+        """The `content` of each part of a text that may hold a repeat, at position `stretch`.
+
+        One that has several `copies` is a repeat as a whole, so only the `first` needs sorting.
+        """
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             position = TaskContext.get().partitionId() * _POSITIONS_PER_TASK
@@ -132,7 +137,11 @@ class SuffixDedup:
             shared, copies = shared_seeds(texts, lambda data: data, *sizes, save_briefly)
             every = shared.drop("occurrences").unionByName(copies.drop("source_id", "source_start"))
             seeded = with_seeds(texts, every, save_briefly)
-            return save(seeded.mapInArrow(cut, f"{bigints(numbers)}, content binary"))
+            found = seeded.mapInArrow(cut, f"{bigints(numbers)}, content binary")
+            end = F.col("start") + F.octet_length("content")
+            found = save_briefly(found.withColumns({"end": end, "digest": F.md5("content")}))
+            totals = [F.min("stretch").alias("first"), F.count("*").alias("copies")]
+            return save(with_group_totals(found, ["digest"], totals, ["stretch"]))
 
     def _initial_ranks(self, stretches: DataFrame, save: Save) -> DataFrame:
         """Rank suffixes by their first bytes, which travel as one `content` for a run of them."""
