@@ -47,7 +47,7 @@ def test_files_hold_all_documents_in_order(spark, tmp_path, tokenizer, library_i
     docs = with_clashing_columns(frame(spark, [*reversed(rows), (None, "nameless")], DOCUMENT))
     write_shards(docs, str(tmp_path), tokenizer, end_id=2)
 
-    stored = sorted((doc_id, [*library_ids(text), 2]) for doc_id, text in rows)
+    stored = sorted((doc_id, [*library_ids(text), 2]) for doc_id, text in set(rows))
     starts = accumulate((len(ids) for _, ids in stored), initial=0)
     assert_same_rows(
         read_shards(spark, str(tmp_path)),
