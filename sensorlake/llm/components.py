@@ -1,4 +1,4 @@
-"""Connected components of a graph of links, by contracting it in rounds."""
+"""Connected components of a graph of links, by contracting it step by step."""
 
 import math
 from collections.abc import Iterator
@@ -16,23 +16,23 @@ from sensorlake.operators.joins import join_on
 def connected_components(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
     """For each `node` of the links (`left`, `right`), the smallest one it reaches: `component`.
 
-    In a round, each task merges what its own links connect. A node that several tasks saw links
+    In a step, each task merges what its own links connect. A node that several tasks saw links
     their results, and those links are the next, smaller graph. Links are dealt out in a new random
     order of their ends every time, so long chains shrink geometrically and hubs span many tasks.
     """
     with scratch_tables(links.sparkSession) as save:
-        links, rounds = save(links.select("left", "right")), []
+        links, steps = save(links.select("left", "right")), []
         while (tasks := math.ceil(links.count() / links_per_task)) > 1:
-            ends = [F.xxhash64(end, F.lit(len(rounds))) for end in ("left", "right")]
+            ends = [F.xxhash64(end, F.lit(len(steps))) for end in ("left", "right")]
             dealt = links.repartitionByRange(tasks, F.least(*ends), F.greatest(*ends))
             smallest = F.min("component").over(Window.partitionBy("node"))
             merged = save(_merge_within_tasks(dealt).withColumn("parent", smallest))
-            rounds.append(merged.select("node", "parent").distinct())
+            steps.append(merged.select("node", "parent").distinct())
             between = merged.where("component != parent").select("parent", "component")
             links = save(between.toDF("left", "right").distinct())
 
         labels = _merge_within_tasks(links.coalesce(1))
-        for parents in reversed(rounds):
+        for parents in reversed(steps):
             known = join_on(parents, save(labels.toDF("parent", "component")), ["parent"], "left")
             labels = known.select("node", F.coalesce("component", "parent").alias("component"))
         return checkpointed(labels)

@@ -1,7 +1,7 @@
 """Remove every byte string of a given length that occurs twice, by prefix doubling.
 
 A suffix's rank at depth h names its first h bytes: it is the first position at which they occur.
-A round sorts the pairs (rank at p, rank at p + h), which gives the ranks at depth 2h, and discards
+A step sorts the pairs (rank at p, rank at p + h), which gives the ranks at depth 2h, and discards
 the positions that have become unique. Those that are left at the threshold are the repeats.
 
 Two things keep this from costing a row per byte. Only the stretches around shared seeds take part,
