@@ -15,6 +15,9 @@ Save = Callable[[DataFrame], DataFrame]
 # One for each bit of a bigint. Adaptive execution splits a salt's share further if need be.
 SALTS = 64
 
+# No more keys than this count as crowded, so their list is a few megabytes at any size of input.
+MAX_CROWDS = 1 << 18
+
 # These tables hold hashes and positions, and are read whole: dictionaries and statistics don't pay.
 _WRITTEN_FAST = {
     "compression": "zstd",
@@ -122,6 +125,43 @@ def with_group_totals(
     return salted.join(for_each_salt(groups), [*keys, "salt"]).drop("salt")
 
 
+def crowded_keys(rows: DataFrame, key: str, crowd: int = 256, copies: str = "1") -> DataFrame:
+    """The values of `key` that have over a share of the rows, and how many `shares` they fill.
+
+    A share is `crowd` rows, or one in `MAX_CROWDS` of all rows if that is more. So fewer than
+    `MAX_CROWDS` keys exceed it, and the result may always be broadcast. Each row counts as often
+    as the expression `copies` says.
+    """
+    size = F.sum(F.expr(copies))
+    share = max(crowd, (rows.agg(size).first()[0] or 0) // MAX_CROWDS)
+    return rows.groupBy(key).agg(F.ceil(size / share).alias("shares")).where("shares > 1")
+
+
+def join_spread(
+    rows: DataFrame,
+    facts: DataFrame,
+    key: str,
+    identity: Sequence[str],
+    how: str = "inner",
+    crowded: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or any left join that deals a crowded key's rows out by their `identity` columns.
+
+    Each share gets a copy of the key's facts. Adaptive execution is no substitute: it goes by bytes
+    read, so it overlooks narrow rows that get wide facts, and it cannot split chained joins.
+    `rows` should be stored ones, unless their `crowded_keys` are given.
+    """
+    crowded = F.broadcast(crowded_keys(rows, key) if crowded is None else crowded)
+    shares = F.coalesce("shares", F.lit(1))
+
+    def with_share(side: DataFrame, share: Column) -> DataFrame:
+        return side.join(crowded, key, "left").withColumn("share", share).drop("shares")
+
+    dealt = with_share(rows, F.pmod(F.xxhash64(*identity), shares))
+    copies = with_share(facts, F.explode(F.sequence(F.lit(0), shares - 1)))
+    return dealt.join(copies, [key, "share"], how).drop("share")
+
+
 def _save(rows: DataFrame, path: str) -> DataFrame:
     """Write rows and read them back. Their shuffle files are then of no use, and go at once."""
     spark = rows.sparkSession

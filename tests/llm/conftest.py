@@ -1,4 +1,4 @@
-"""The tokenizer of the corpus jobs, and the library that it must agree with."""
+"""The tokenizer of the corpus jobs, the library that it must agree with, and a second session."""
 
 import pytest
 from tokenizers import Tokenizer
@@ -16,3 +16,12 @@ def tokenizer(spark):
 def library_ids():
     library = Tokenizer.from_file(jobs.vocabulary(jobs.BYTE_BPE_FILE))
     return lambda text: library.encode(text or "", add_special_tokens=False).ids
+
+
+@pytest.fixture(scope="session")
+def unaided(spark):
+    """A session in which Spark neither broadcasts nor splits partitions of its own accord."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session

@@ -7,8 +7,9 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from sensorlake.llm import frames
 from sensorlake.llm.components import connected_components
-from sensorlake.llm.frames import scratch_tables, with_group_totals
+from sensorlake.llm.frames import crowded_keys, join_spread, scratch_tables, with_group_totals
 from tests.builders import frame
 from tests.compare import assert_same_rows
 from tests.llm.corpus import components_of
@@ -16,14 +17,35 @@ from tests.llm.corpus import components_of
 LINK = {"left": "bigint", "right": "bigint"}
 
 
-def test_a_group_with_a_third_of_the_rows_is_spread_over_the_tasks(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", False)
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    rows = session.range(30_000).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
-    totals = with_group_totals(rows, ["key"], [F.count("*").alias("size")], ["id"])
+@pytest.fixture
+def skewed(unaided):
+    return unaided.range(30_000).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
+
+
+def largest_task(rows):
+    return max(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
+def test_a_group_with_a_third_of_the_rows_is_spread_over_the_tasks(skewed):
+    totals = with_group_totals(skewed, ["key"], [F.count("*").alias("size")], ["id"])
     assert_same_rows(totals.groupBy("size").count(), [(1, 20_000), (10_000, 10_000)])
-    assert max(size for _, size in totals.groupBy(F.spark_partition_id()).count().collect()) < 6_000
+    assert largest_task(totals) < 6_000
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_spread_join_equals_a_plain_one_without_its_large_task(unaided, skewed, how):
+    facts = unaided.range(-1, 100).selectExpr("id AS key", "2 * id AS fact")
+    joined = join_spread(skewed, facts, "key", ["id"], how)
+    assert_same_rows(joined, skewed.join(facts, "key", how).collect())
+    assert largest_task(joined) < 6_000
+
+
+def test_the_crowded_keys_stay_few_however_many_groups_are_large(skewed, monkeypatch):
+    rows = skewed.selectExpr("key % 50 AS key")
+    assert crowded_keys(rows, "key").count() == 51
+    monkeypatch.setattr(frames, "MAX_CROWDS", 10)
+    assert_same_rows(crowded_keys(rows, "key"), [(-1, 4)])
+    assert_same_rows(crowded_keys(rows.groupBy("key").count(), "key", copies="count"), [(-1, 4)])
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_go_even_after_a_failure(spark):
