@@ -6,11 +6,18 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.llm.frames import checkpointed, one_row_each, or_empty, texts_of, with_group_totals
+from sensorlake.llm.frames import (
+    checkpointed,
+    crowded_keys,
+    one_row_each,
+    or_empty,
+    texts_of,
+    with_group_totals,
+)
 
 Keep = Literal["smallest", "largest"]
 
-# A hash with more rows than this is never gathered in one task.
+# A hash with up to so many rows is always gathered in one task. See `crowded_keys`.
 CROWD = 256
 
 _CHOICES = {"smallest": F.min, "largest": F.max}
@@ -48,10 +55,11 @@ def _in_groups(rows: DataFrame, keep: Keep, content_hash: Callable[[Column], Col
     """Add `keep_id` and `group_size`. The texts are shuffled once, by their hash.
 
     The rows of a crowded hash are aggregated where they are instead, and get the result by a
-    salted join. Either way, the whole text is part of the key within a hash.
+    salted join. Either way, the whole text is part of the key within a hash. The crowded hashes
+    are bounded in number and broadcast, as a shuffle to tell them apart would gather their rows.
     """
     hashed, key = rows.withColumn("hash", content_hash(F.col("text"))), ["hash", "text"]
-    crowded = checkpointed(hashed.groupBy("hash").count().where(F.col("count") > CROWD))
+    crowded = F.broadcast(checkpointed(crowded_keys(hashed, "hash", CROWD)))
     few, many = (hashed.join(crowded, "hash", how) for how in ("left_anti", "left_semi"))
     totals = {"keep_id": _CHOICES[keep]("doc_id"), "group_size": F.count("*")}
     over_group = {name: total.over(Window.partitionBy(key)) for name, total in totals.items()}

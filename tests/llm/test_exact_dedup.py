@@ -40,3 +40,9 @@ def test_dropping_leaves_one_whole_row_of_each_text(spark):
     kept = drop_exact_copies(with_clashing_columns(docs))
     assert kept.dtypes == with_clashing_columns(docs).dtypes
     assert_same_rows(kept, with_clashing_columns(expected).collect())
+
+
+def test_crowded_hashes_are_set_apart_before_any_shuffle_of_texts(unaided, capsys):
+    mark_exact_copies(documents(unaided, ["copy"] * 300 + ["single"])).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if ", Left" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
