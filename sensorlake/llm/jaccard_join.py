@@ -26,6 +26,8 @@ from sensorlake.llm.components import connected_components, with_components
 from sensorlake.llm.frames import (
     Save,
     checkpointed,
+    crowded_keys,
+    join_spread,
     join_texts,
     one_row_each,
     scratch_tables,
@@ -33,7 +35,6 @@ from sensorlake.llm.frames import (
     with_group_totals,
 )
 from sensorlake.llm.words import Words, ascii_lower
-from sensorlake.operators.joins import join_on
 
 
 @dataclass(frozen=True)
@@ -62,14 +63,16 @@ class JaccardJoin:
         """
         with scratch_tables(docs.sparkSession) as save:
             members, sets, postings = self._index(texts_of(docs), save)
-            links = save(self._verified(self._pairs_with_centres(postings), sets))
+            links = save(self._verified(save(self._pairs_with_centres(postings)), sets))
             labels = connected_components(links)
             grouped = save(with_components(postings, "doc_id", labels))
-            bridges = save(self._verified(self._pairs_across_components(grouped), sets))
-            if not bridges.isEmpty():
+            pairs = save(self._pairs_across_components(grouped))
+            if not (pairs.isEmpty() or (bridges := save(self._verified(pairs, sets))).isEmpty()):
                 labels = connected_components(links.union(bridges))
-            labelled = with_components(members, "set_id", labels)
-            return checkpointed(labelled.select("doc_id", "n_shingles", "component_id"))
+            of_sets = labels.withColumnRenamed("node", "set_id")
+            labelled = join_spread(members, of_sets, "set_id", ["doc_id"], "left")
+            component_id = F.coalesce("component", "set_id").alias("component_id")
+            return checkpointed(labelled.select("doc_id", "n_shingles", component_id))
 
     def links(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Every link between different sets, and the `set_id` and `n_shingles` of each `doc_id`.
@@ -79,7 +82,7 @@ class JaccardJoin:
         with scratch_tables(docs.sparkSession) as save:
             members, sets, postings = self._index(texts_of(docs), save)
             apart = postings.withColumn("component_id", F.col("doc_id"))
-            links = self._verified(self._pairs_across_components(apart), sets)
+            links = self._verified(save(self._pairs_across_components(apart)), sets)
             return checkpointed(links), checkpointed(members)
 
     def drop_near_copies(self, docs: DataFrame) -> DataFrame:
@@ -183,7 +186,7 @@ class JaccardJoin:
         """
         largest = F.max(F.struct("count", "component_id"))["component_id"].alias("main")
         mains = postings.groupBy("token", "component_id").count().groupBy("token").agg(largest)
-        known = join_on(postings, mains, ["token"])
+        known = join_spread(postings, mains, "token", ["doc_id"])
         each_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
         outsiders = known.where("component_id != main").withColumn("slice", each_slice)
         partners = known.select(
@@ -204,8 +207,12 @@ class JaccardJoin:
         return pairs.where("left != right").distinct()
 
     def _verified(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        """The links among the pairs. Whole sets are fetched only for pairs that pass all orders."""
-        filtered = _with_both(pairs, sets, "must_share", *self._prefix_names)
+        """The links among stored pairs. Whole sets are fetched only if a pair passes all orders.
+
+        One set may be paired with a whole large group. Its pairs are dealt out over many tasks.
+        """
+        busy = crowded_keys(pairs.select(F.explode(F.array("left", "right")).alias("end")), "end")
+        filtered = _with_both(pairs, sets, busy, "must_share", *self._prefix_names)
         needed = F.least("of_left.must_share", "of_right.must_share")
         for name in self._prefix_names:
             shared = F.size(F.array_intersect(f"of_left.{name}", f"of_right.{name}"))
@@ -214,7 +221,7 @@ class JaccardJoin:
         both = "of_left.shingles", "of_right.shingles"
         sizes = F.size(both[0]).cast("bigint") + F.size(both[1])
         overlap = evaluated_once(F.size(F.array_intersect(*both)).cast("bigint")).alias("overlap")
-        compared = _with_both(filtered.select("left", "right"), sets, "shingles")
+        compared = _with_both(filtered.select("left", "right"), sets, busy, "shingles")
         measured = compared.withColumn("sizes", sizes).select("left", "right", "sizes", overlap)
         links = measured.where(self._similar(F.col("overlap"), F.col("sizes")))
         return links.selectExpr("left", "right", "overlap / (sizes - overlap) AS similarity")
@@ -249,10 +256,11 @@ class JaccardJoin:
         return [f"prefix_{order}" for order in range(self.hash_orders)]
 
 
-def _with_both(pairs: DataFrame, sets: DataFrame, *names: str) -> DataFrame:
+def _with_both(pairs: DataFrame, sets: DataFrame, busy: DataFrame, *names: str) -> DataFrame:
     for side in ("left", "right"):
         facts = sets.select(F.col("doc_id").alias(side), F.struct(*names).alias(f"of_{side}"))
-        pairs = pairs.join(facts, side)
+        crowded = busy.withColumnRenamed("end", side)
+        pairs = join_spread(pairs, facts, side, ["left", "right"], crowded=crowded)
     return pairs
 
 
