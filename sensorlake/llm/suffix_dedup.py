@@ -16,10 +16,9 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.evaluation import evaluated_once
 from sensorlake.llm.arrays import (
     Ragged,
     columns,
@@ -34,10 +33,11 @@ from sensorlake.llm.arrays import (
 )
 from sensorlake.llm.frames import (
     Save,
-    as_list,
     bigints,
     checkpointed,
+    crowded_keys,
     for_each_salt,
+    join_spread,
     join_texts,
     salt_of,
     salts_used,
@@ -68,7 +68,8 @@ class SuffixDedup:
     a `doc_id` are one document, rows without one are left out, and other columns are ignored.
 
     The first ranks come from comparing `initial_depth` bytes. Suffixes meet for that under a seed
-    of those bytes. A seed with over `crowd` different surroundings is split by a hash of them all.
+    of those bytes. If a seed has over `crowd` different surroundings, as at the edge of a common
+    passage, its suffixes are aggregated one by one instead, and no task sees them all.
     """
 
     min_bytes: int = 200
@@ -158,10 +159,26 @@ class SuffixDedup:
 
         with scratch_tables(runs.sparkSession) as save_briefly:
             different = save_briefly(_different(runs, *_CONTENT, "content", "length"))
-            shards = F.ceil(F.count("*") / self.crowd).alias("shards")
-            crowded = save_briefly(different.groupBy("seed").agg(shards).where("shards > 1"))
-            sharded = self._in_shards(different.join(crowded, "seed", "left"))
-            return save(_ranks_within(sharded, ["seed", "shard"], _CONTENT, prefixes))
+            sizes = different.groupBy("seed").count()
+            crowded = save_briefly(sizes.where(F.col("count") > self.crowd))
+            largest = crowded_keys(crowded, "seed", copies="count")
+            few, many = (
+                join_spread(different, crowded, "seed", ["digest"], how, largest)
+                for how in ("left_anti", "left_semi")
+            )
+            ranks = _ranks_within(few, ["seed"], _CONTENT, prefixes)
+            if not crowded.isEmpty():
+                ranks = ranks.unionByName(self._ranks_one_by_one(save_briefly(many)))
+            return save(ranks)
+
+    def _ranks_one_by_one(self, different: DataFrame) -> DataFrame:
+        """Like `_ranks_within`, with a row per suffix, so that equal ones combine in each task."""
+        skips = F.explode(F.sequence(F.lit(0), F.col("length") - 1))
+        prefix = F.substring("content", F.col("skip").cast("int") + 1, self.initial_depth)
+        suffixes = different.withColumn("skip", skips).withColumn("prefix", prefix)
+        totals = [F.expr("min(first + skip) AS new_rank"), F.sum("copies").alias("total")]
+        ranked = with_group_totals(suffixes, ["prefix"], totals, ["digest"], "total > 1")
+        return ranked.withColumn("run_length", F.lit(1)).select(*_CONTENT, *_RANKS)
 
     def _seeded_runs(self, stretches: DataFrame) -> DataFrame:
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,18 +196,6 @@ class SuffixDedup:
         runs = stretches.mapInArrow(cut, f"{bigints(numbers)}, content binary")
         return runs.withColumns({"digest": F.xxhash64("content"), "salt": salt_of("stretch")})
 
-    def _in_shards(self, different: DataFrame) -> DataFrame:
-        """A row for each `shard` that a run has suffixes in. `shards` lists that of each suffix."""
-
-        def shard_of(skip: Column) -> Column:
-            prefix = F.substring("content", skip + 1, self.initial_depth)
-            return F.pmod(F.xxhash64(prefix), F.col("shards")).cast("int")
-
-        every = F.when(F.isnotnull("shards"), F.sequence(F.lit(0), F.col("length").cast("int") - 1))
-        by_suffix = different.withColumn("shards", evaluated_once(F.transform(every, shard_of)))
-        each_shard = F.explode(F.coalesce(F.array_distinct("shards"), F.array(F.lit(0))))
-        return by_suffix.withColumn("shard", each_shard).withColumn("shards", as_list("shards"))
-
 
 def _seed_of(window: int) -> int:
     return -(-window // 4)
@@ -261,8 +266,8 @@ def _ranks_within(
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, family, max_rows=2048):
-            first, copies = columns(batch, "first", "copies")
-            run, skip = _own_positions(batch)
+            first, copies, length = columns(batch, "first", "copies", "length")
+            run, skip = np.repeat(np.arange(len(batch)), length), ranges(0, length)
             position, earliest = first[run] + skip, first_alike(keys_of(batch, run, skip))
             repeated = np.bincount(earliest, copies[run])[earliest] > 1
             steps = np.arange(len(run))
@@ -277,17 +282,6 @@ def _ranks_within(
     return in_order.mapInArrow(rank, bigints([*identity, *_RANKS]))
 
 
-def _own_positions(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The row of each position and how far into it that lies, without those of other shards."""
-    length = batch["length"].to_numpy()
-    own = np.ones(length.sum(), bool)
-    if "shards" in batch.column_names:
-        shards = Ragged.from_lists(batch["shards"])
-        in_shard = shards.values == batch["shard"].to_numpy()[shards.owners]
-        own[np.repeat(shards.lengths > 0, length)] = in_shard
-    return np.repeat(np.arange(len(batch)), length)[own], ranges(0, length)[own]
-
-
 def _with_new_ranks(runs: DataFrame, ranks: DataFrame, identity: list[str]) -> DataFrame:
     ranked = runs.join(for_each_salt(ranks), [*identity, "salt"])
     moved = "position + skip AS position"

@@ -6,7 +6,7 @@ from itertools import compress
 
 import pytest
 
-from sensorlake.llm import jobs
+from sensorlake.llm import jobs, suffix_dedup
 from sensorlake.llm.suffix_dedup import SuffixDedup
 from tests.builders import frame
 from tests.compare import assert_same_rows
@@ -62,3 +62,17 @@ def test_long_texts_nulls_repeated_rows_and_other_columns(spark):
         [(1, size + 1, size, 1, b"<"), (2, size + 1, size, 1, b">"), (4, 0, 0, 0, b"")]
         + [untouched],
     )
+
+
+def test_the_edges_of_a_common_passage_are_not_ranked_in_one_task(spark, monkeypatch):
+    rank, largest = suffix_dedup._ranks_within, []
+
+    def measure_and_rank(different, family, *others):
+        largest.append(different.groupBy(*family).count().agg({"count": "max"}).first()[0])
+        return rank(different, family, *others)
+
+    monkeypatch.setattr(suffix_dedup, "_ranks_within", measure_and_rank)
+    texts = {n: f"{prose(2 * n, 20)} {prose(-1, 40)} {prose(2 * n + 1, 20)}" for n in range(1, 600)}
+    report = SuffixDedup(crowd=100).report(documents(spark, texts))
+    assert_same_rows(report, report_by_brute_force(texts, 200))
+    assert max(largest) <= 100
