@@ -23,11 +23,11 @@ from sensorlake.llm.frames import (
     Save,
     bigints,
     checkpointed,
+    join_spread,
     one_row_each,
     scratch_tables,
     with_group_totals,
 )
-from sensorlake.operators.joins import join_on
 
 # Coordinates are whole multiples of 1 / _UNIT. Their sums are exact, so all tasks agree on them.
 _UNIT = float(1 << 20)
@@ -94,11 +94,11 @@ class EmbeddingDedup:
             found = save(self._neighbours(members.where("vec_id = leader").drop("leader"), save))
             labels = connected_components(found.select("root", "vec_id").toDF("left", "right"))
             degrees = found.groupBy(F.col("vec_id").alias("leader")).agg(F.sum("n").alias("n"))
-            labelled = with_components(members, "leader", labels)
-            linked = join_on(labelled, degrees, ["leader"], "left")
+            leaders = with_components(degrees, "leader", labels)
+            linked = join_spread(members, leaders, "leader", ["vec_id"], "left")
 
             n_links = F.expr("coalesce(n, 0) + coalesce(copies - 1, 0)").alias("n_links")
-            component = F.coalesce("component_id", "vec_id").alias("component_id")
+            component = F.coalesce("component_id", "leader", "vec_id").alias("component_id")
             every = rows.join(linked, "vec_id", "left").select("vec_id", n_links, component)
             return checkpointed(every.withColumn("kept", F.col("component_id") == F.col("vec_id")))
 
