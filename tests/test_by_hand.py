@@ -13,6 +13,7 @@ from sensorlake.operators import (
     quality,
     robust,
     series,
+    summaries,
 )
 from sensorlake.operators.parsing import readings_of
 from sensorlake.schema import MESSAGE
@@ -140,3 +141,82 @@ def test_copies_are_no_conflict_but_other_measures_are(spark):
     readings = temperatures(spark, (0, 20.0), (0, 20.0), (1, 20.0), (1, 21.5), (1, math.inf))
     conflicts = quality.conflicting_readings(readings)
     assert_same_rows(conflicts, [("a", at(minutes=1), 0, 3, 3, 1.5, 0.0)])
+
+
+def test_traffic_counts_null_payloads_and_a_full_hour_opens_the_next(spark):
+    log = arrivals(spark, (START, b"abc"), (at(hours=1), None), (at(seconds=3599), b""))
+    assert_same_rows(
+        audit.traffic_by_hour(log), [(START, 2, 0, 3, 0, 2), (at(hours=1), 1, 1, 0, 1, 1)]
+    )
+
+
+def test_drift_counts_only_the_last_of_two_fields_with_one_name(spark):
+    log = log_of(spark, [b'{"x": 1, "x": "1"}', b'{"humidity": null, "x": ""}', b'{"cut": 1'])
+    assert_same_rows(
+        audit.schema_drift(log).drop("log_day"),
+        [("x", "string", 2, 0, False), ("humidity", "null", 1, 1, True)],
+    )
+
+
+def test_a_measured_zero_is_not_coerced_but_a_word_is(spark):
+    log = log_of(spark, [payload(temperature=sent) for sent in ("0", '"30"', '"warm"', "null")])
+    assert_same_rows(audit.coercion_impact(log), [("sensor_1", 4, 2, 7.5, 15.0)])
+
+
+def test_a_lag_of_zero_is_not_ahead_and_the_median_is_the_lower_one(spark):
+    log = arrivals(spark, *((START, payload_of("a", at(seconds=-lag))) for lag in (-1, 0, 2, 60)))
+    assert_same_rows(delays.lag_by_hour(log), [(START, 4, 1, 0, MINUTE, MINUTE)])
+
+
+def test_a_tie_is_in_order_and_exactly_an_hour_is_not_over_one(spark):
+    log = log_of(spark, [payload_of("a", at(minutes=time)) for time in (61, 61, 1, 0, 62)])
+    assert_same_rows(delays.disorder_by_device(log), [("a", 5, 2, 1, 61 * MINUTE)])
+
+
+def test_the_profile_takes_both_zeros_for_one_default_value(spark):
+    readings = temperatures(spark, *enumerate([0.0, -0.0, None, math.nan, math.nan, -math.inf]))
+    profile = quality.profile_columns(readings).where("column_name = 'temperature'")
+    assert_same_rows(profile, [("temperature", 6, 1, 3, 2, 3)])
+
+
+def test_the_ends_of_a_range_are_valid_and_a_line_break_spoils_an_id(spark):
+    rows = [("sensor_1", START, 15.0, 80.0, 0), ("sensor_1\n", START, 35.01, 40.0, 1)]
+    judged = quality.with_failed_rules(frame(spark, [*rows, ("sensor_2", None, 35.0, None, -1)]))
+    assert_same_rows(
+        judged.select("record_id", "failed"),
+        [(0, ""), (1, "device_id,temperature"), (-1, "event_ts,humidity,record_id")],
+    )
+
+
+def test_a_chart_keeps_the_earliest_of_equal_extremes(spark):
+    readings = temperatures(spark, (0, 20.0), (1, 30.0), (2, 20.0), (359, 30.0), (360, 25.0))
+    ends, extremes = (START, 20.0, at(minutes=359), 30.0), (START, 20.0, at(minutes=1), 30.0)
+    assert_same_rows(
+        series.downsample(readings).drop("device_id"),
+        [(START, *ends, *extremes), (at(hours=6), *(at(hours=6), 25.0) * 4)],
+    )
+
+
+def test_the_plain_mean_counts_repeats_and_zeros_but_not_nulls(spark):
+    readings = temperatures(spark, (0, 30.0), (0, 30.0), (1, 0.0), (2, None))
+    assert_same_rows(summaries.average_by_device(readings), [("a", 4, 20.0)])
+
+
+def test_totals_weigh_each_day_by_its_finite_temperatures(spark):
+    readings = temperatures(spark, (-1, 30.0), (-1, math.nan), (0, 20.0), (1, 22.0))
+    total = summaries.daily_rollup(readings).where("grain = 'all'")
+    assert_same_rows(total, [("all", None, None, 4, 24.0, 20.0, 30.0, 50.0)])
+
+
+def test_equal_peaks_are_placed_by_time_and_then_by_id(spark):
+    peaks = [("a", 2, 30.0), ("c", 1, 30.0), ("b", 1, 30.0), ("d", 0, math.inf)]
+    readings = frame(spark, [(name, at(hours=time), value, 50.0, 0) for name, time, value in peaks])
+    hottest = summaries.hottest_devices_per_day(readings, places=2)
+    assert_same_rows(hottest.select("place", "device_id"), [(1, "b"), (2, "c")])
+
+
+def test_the_histogram_gathers_all_beyond_a_range_in_one_bin(spark):
+    readings = temperatures(spark, *enumerate([-999.0, 14.99, 15.0, 35.0, 1e300, math.nan]))
+    assert_same_rows(
+        summaries.climate_histogram(readings), [(-1, 2, 2, 0.4), (0, 2, 1, 0.2), (20, 2, 2, 0.4)]
+    )
