@@ -1,10 +1,15 @@
-"""A join for keys that may be hot."""
+"""A join for keys that may be hot, and a filter that keeps hopeless rows out of its shuffle."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A Bloom filter has at most so many 64-bit words, and a key sets so many bits in one of them.
+FILTER_WORDS = 1 << 21
+_BITS_PER_KEY = 4
+
 
 def join_on(
     rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -19,3 +24,21 @@ def join_on(
     renamed = {key: f"{key}_of_fact" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(facts.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def may_match(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], words: int = FILTER_WORDS
+) -> DataFrame:
+    """All rows whose keys the facts have, and few others, without a shuffle of the rows.
+
+    The facts become a Bloom filter with a row for each word in use. That is never over `words`
+    rows, so it can be broadcast however many facts there are. With ten keys to a word, about one
+    in fifteen of the other rows passes. Keys must have the same types on both sides.
+    """
+    hashed, one = F.xxhash64(*keys), F.lit(1).cast("bigint")
+    places = (F.pmod(F.shiftright(hashed, 58 - 6 * n), F.lit(64)) for n in range(_BITS_PER_KEY))
+    single_bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
+    word, bits = F.pmod(hashed, F.lit(words)), reduce(Column.bitwiseOR, single_bits)
+    bloom = facts.groupBy(word.alias("bloom_word")).agg(F.bit_or(bits).alias("bloom_bits"))
+    all_set = (word == F.col("bloom_word")) & (bits.bitwiseAND(F.col("bloom_bits")) == bits)
+    return rows.join(F.broadcast(bloom), all_set, "left_semi")

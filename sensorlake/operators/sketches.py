@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.clock import event_day
 from sensorlake.functions.measures import is_finite
-from sensorlake.operators.joins import join_on
+from sensorlake.operators.joins import join_on, may_match
 from sensorlake.schema import IDENTITY, READING
 from sensorlake.sources.scratch import materialize
 
@@ -67,7 +67,8 @@ def sample_per_device(readings: DataFrame, size: int = 20, seed: int = 0) -> Dat
 
     A device's rows are thought of as sorted by a hash of their values, and `size` of those places
     are drawn, so every copy of a row has the same chance. Counts per range of hashes tell where the
-    places lie. Only the rows of those few ranges are then grouped and put in order.
+    places lie. A Bloom filter of those few ranges then drops the other rows where they are read,
+    and only the rest are shuffled and put in order.
     """
     values = F.struct(*READING)
     hashed = readings.select("device_id", values.alias("row"))
@@ -88,13 +89,14 @@ def sample_per_device(readings: DataFrame, size: int = 20, seed: int = 0) -> Dat
     drawn = join_on(ranges, devices.withColumn("places", _places(size, seed)), ["device_id"])
     wanted = materialize(holding_places(drawn, ["device_id"], "range").drop("count"))
     any_copy = F.first(F.struct("row", "device_rows", "places")).alias("any")
+    in_range = ["device_id", "range"]
     copies = (
-        join_on(hashed, wanted, ["device_id", "range"])
-        .groupBy("device_id", "range", "hash")
+        join_on(may_match(hashed, wanted, in_range), wanted, in_range)
+        .groupBy(*in_range, "hash")
         .agg(F.count("*").alias("count"), any_copy)
         .select("*", "any.*")
     )
-    chosen = holding_places(copies, ["device_id", "range"], "hash")
+    chosen = holding_places(copies, in_range, "hash")
     return chosen.withColumn("place", F.explode("places")).select("row.*", "device_rows")
 
 

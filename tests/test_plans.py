@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlake.operators import audit, parsing, quality, selection, series, slicing, smoothing
-from sensorlake.operators.joins import join_on
+from sensorlake.operators.joins import join_on, may_match
 from sensorlake.operators.ordered import SLICE, OrderedGroups
+from sensorlake.operators.sketches import sample_per_device
 from sensorlake.plans import jobs, messages, reports
 from sensorlake.sources.datasets import READINGS
 from sensorlake.sources.scratch import materialize
@@ -165,3 +166,20 @@ def test_spark_can_split_a_hot_key_in_a_join_with_aggregated_facts(spark, config
     joined = join_on(readings, readings.groupBy("device_id").count(), ["device_id"])
     assert len(joined.collect()) == readings.count()
     assert "skew=true" in plan_of(joined)
+
+
+@pytest.mark.parametrize("words, most_passing", [(1, 50_000), (100, 6_000), (10_000, 1_010)])
+def test_a_bloom_filter_of_any_size_keeps_every_match(spark, words, most_passing):
+    rows = spark.range(50_000).selectExpr("nullif(string(id % 3), '0') AS device_id", "id")
+    passing = may_match(rows, rows.where("id < 1000"), ["device_id", "id"], words)
+    assert passing.where("id < 1000").count() == 1_000
+    assert passing.count() <= most_passing
+
+
+def test_a_sample_drops_rows_at_the_scan_though_its_join_is_shuffled(spark, configure, plan_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    readings = readings_with_a_flood(spark, "id").withColumn("humidity", F.lit(50.0))
+    sample = sample_per_device(readings)
+    above_scan = plan_of(sample).split("Range (")[0]
+    assert above_scan.rindex("Exchange") < above_scan.rindex("BroadcastHashJoin")
+    assert sample.count() == 201 * 20
