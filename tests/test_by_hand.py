@@ -10,13 +10,17 @@ from sensorlake.operators import (
     delays,
     fleet,
     moisture,
+    publishing,
     quality,
     robust,
     series,
     summaries,
+    trends,
 )
 from sensorlake.operators.parsing import readings_of
-from sensorlake.schema import MESSAGE
+from sensorlake.schema import MESSAGE, SAMPLE
+from sensorlake.sources.checkpoints import BatchId
+from sensorlake.streaming import alerts, devices, windows
 from tests.builders import START, at, frame, log_of, payload, payload_of
 from tests.compare import assert_same_rows
 
@@ -33,6 +37,14 @@ def arrivals(spark, *messages):
     return frame(spark, [(n, *message) for n, message in enumerate(messages)], MESSAGE)
 
 
+def folded(workspace, fold, *batches):
+    """What a streaming aggregate shows after these batches."""
+    aggregate = workspace.aggregate(fold, "figures")
+    for number, rows in enumerate(batches):
+        aggregate.add(rows, BatchId("writer", number))
+    return aggregate.read()
+
+
 def test_a_rolling_hour_includes_both_ends_and_all_ties(spark):
     readings = temperatures(spark, (0, 30.0), (60, 20.0), (60, 22.0), (61, 24.0), (61, math.nan))
     assert_same_rows(
@@ -220,3 +232,66 @@ def test_the_histogram_gathers_all_beyond_a_range_in_one_bin(spark):
     assert_same_rows(
         summaries.climate_histogram(readings), [(-1, 2, 2, 0.4), (0, 2, 1, 0.2), (20, 2, 2, 0.4)]
     )
+
+
+def test_a_counter_restarts_from_the_highest_of_a_tie_and_never_within_one(spark):
+    counters = [(0, 9), (0, 5), (1, 9), (2, None), (3, 8), (3, 8), (4, 100)]
+    readings = frame(spark, [("a", at(minutes=time), 20.0, 50.0, n) for time, n in counters])
+    restarts = quality.counter_restarts(readings)
+    assert_same_rows(restarts, [("a", at(minutes=3), 8, at(minutes=1), 9)])
+
+
+def test_a_stuck_run_needs_five_times_and_outlasts_a_lost_measure(spark):
+    four_times = [(time, 19.0) for time in (0, 1, 2, 3, 3)]
+    five_times = [(time, 21.0) for time in (4, 5, 7, 8, 900)]
+    readings = temperatures(spark, *four_times, *five_times, (6, math.nan), (7, 20.0))
+    assert_same_rows(quality.stuck_runs(readings), [("a", at(minutes=4), at(hours=15), 21.0, 5)])
+
+
+def test_reconciling_counts_copies_and_ignores_measures(spark):
+    log = log_of(spark, [payload_of("a", START, record_id=n) for n in range(4)] * 2)
+    stored = frame(spark, [("a", START, -1.0, None, n) for n in (1, 2, 2, 3, 3, 3, 4, None)])
+    assert_same_rows(
+        audit.reconcile(log, stored).drop("device_id", "event_ts"),
+        [(0, 2, 0, "missing"), (1, 2, 1, "fewer"), (2, 2, 2, "equal"), (3, 2, 3, "more")],
+    )
+
+
+def test_drift_is_the_middle_slope_between_days_of_ten_readings(spark):
+    """Days 0, 1 and 4 give the slopes 1, 2.5 and 3. Day 2 has one reading too few."""
+    days = [(0, 20.0), (1, 21.0), (4, 30.0)] * 10 + [(2, 35.0)] * 9 + [(2, 35.01)]
+    readings = temperatures(spark, *((1440 * day, value) for day, value in days))
+    assert_same_rows(trends.device_drift(readings), [("a", 3, 2.5)])
+
+
+def test_a_run_numbers_its_sent_samples_across_sensors_by_time_and_then_id(spark):
+    taken = [(5, 1, 1, 0, 20.004), (4, 1, 2, 0, 20.006), (1, 1, 1, 2, 21.0), (9, 2, 3, 9, 22.0)]
+    taken += [(2, 1, 1, 1, math.inf)]
+    rows = [(*ids, at(minutes=time), value, 50.0) for *ids, time, value in taken]
+    assert_same_rows(
+        publishing.shape_samples(frame(spark, rows, SAMPLE)).select("temperature", "record_id"),
+        [(20.01, 0), (20.0, 1), (21.0, 2), (22.0, 0)],
+    )
+
+
+def test_a_reading_on_the_hour_opens_a_sliding_window_and_misses_the_one_it_ends(spark, workspace):
+    batches = temperatures(spark, (60, 30.0)), temperatures(spark, (0, 20.0), (59, 22.0))
+    figures = folded(workspace, windows.sliding_windows(), *batches)
+    expected = {-2: (2, 21.0), -1: (3, 24.0), 0: (3, 24.0), 1: (1, 30.0)}
+    assert_same_rows(
+        figures.select("window_start", "readings", "avg_temperature"),
+        [(at(hours=hour), *values) for hour, values in expected.items()],
+    )
+
+
+def test_the_latest_reading_goes_by_its_time_and_only_then_by_the_log(spark, workspace):
+    sent = [(at(hours=1), 29.0), (at(hours=1), 22.0), (at(), 23.0)]
+    batches = (readings_of(log_of(spark, [payload_of("a", *x)], n)) for n, x in enumerate(sent))
+    latest = folded(workspace, devices.latest_readings(), *batches)
+    assert_same_rows(latest.select("temperature", "log_offset"), [(22.0, 1)])
+
+
+def test_a_baseline_needs_thirty_plausible_temperatures_that_differ(spark):
+    history = {"a": [15.0, 35.0] * 15, "few": [15.0] * 28 + [35.0, 35.01], "flat": [21.3] * 30}
+    rows = [(name, START, value, 50.0, 0) for name, values in history.items() for value in values]
+    assert_same_rows(alerts.baselines(frame(spark, rows)), [("a", 25.0, math.sqrt(3000 / 29))])
