@@ -28,7 +28,8 @@ def deduplicate_table(spark: SparkSession, data_dir: str, store: str | None = No
 def apply_corrections(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Store the readings, and apply the feed of upserts and deletes to them.
 
-    Readers see all of the changes or none, and applying the feed again changes nothing.
+    All days are written before the first is switched, and readers see all of a day's changes or
+    none. Applying the feed again completes a broken run, and otherwise changes nothing.
     """
     table = Workspace(spark, store).table_holding(READINGS.read(spark, data_dir))
     maintenance.apply_corrections(table, CORRECTIONS.read(spark, data_dir))
