@@ -6,9 +6,13 @@ were given, whatever those are. A null text counts as empty. Exact deduplication
 each `doc_id`, and drops those that have none. An empty table passes through as one.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.llm import jobs
+from sensorlake.llm import jobs, stages
 from sensorlake.llm.exact_dedup import drop_exact_copies
 from sensorlake.llm.frames import scratch_tables
 from sensorlake.llm.jaccard_join import JaccardJoin
@@ -51,10 +55,30 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each one's result is written as Parquet and read again."""
+    """Apply all stages to `documents`. Each one's result is written as Parquet and read again.
+
+    A result is removed as soon as the next one is complete, so at most two take up space.
+    """
     *cleaning, (_, finish) = STAGES
     docs = jobs.table(spark, sf_dir)
-    with scratch_tables(spark) as save:
+    with ExitStack() as latest:
         for _, stage in cleaning:
-            docs = save(stage(spark, docs, sf_dir))
+            with latest.pop_all():
+                save = latest.enter_context(scratch_tables(spark))
+                docs = save(stage(spark, docs, sf_dir))
         return finish(spark, docs, sf_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Store the result of every stage, resuming an earlier run, and print what each one left."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("store", help="the folder that gets a Parquet dataset for each stage")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    *cleaned, _ = stages.run_stored(spark, STAGES, options.data_dir, options.store).items()
+    stages.funnel(dict(cleaned)).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
