@@ -7,14 +7,13 @@ A pair belongs to the first block that proposes it, and is verified there on the
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
-from itertools import pairwise, product
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm.arrays import Ragged, columns, scramble
@@ -28,6 +27,7 @@ from sensorlake.llm.frames import (
     scratch_tables,
     with_group_totals,
 )
+from sensorlake.llm.grids import Grid
 
 # Coordinates are whole multiples of 1 / _UNIT. Their sums are exact, so all tasks agree on them.
 _UNIT = float(1 << 20)
@@ -35,6 +35,11 @@ _UNIT = float(1 << 20)
 # A task compares strips of so many vectors with their neighbours, and verifies so many numbers.
 _STRIP_ROWS, _VERIFIED_VALUES = 64, 1 << 20
 
+# Grids are cut at the quantiles of so many vectors, and a task finds the cells of so many at once.
+_QUANTILE_ROWS, _PLACED_ROWS = 2048, 1024
+
+_CELL = ["cell", "dims", "block"]
+
 
 class Subspaces:
     """A fixed rotation of a space, its `blocks` of coordinates, and their squared `budgets`."""
@@ -66,18 +71,19 @@ class EmbeddingDedup:
     Neither do vectors of different lengths. Of rows that share a `vec_id` the greatest vector
     counts, rows without one are left out, and other columns are ignored.
 
-    The range join of a block is spread over a grid on `grid_dims` of its coordinates. A cell with
-    more than `shard_values` numbers is cut into shards, and each two of those meet in one task.
+    The range join of a block is spread over a grid of `min_cells` or more: as many as leave a cell
+    about `shard_values` numbers. So the larger the table, the smaller the share of it that a vector
+    meets. A cell that gets more is cut into shards, and each two of those meet in one task.
     """
 
     min_cosine: float = 0.95
     block_dims: int = 8
-    grid_dims: int = 3
+    min_cells: int = 8
     shard_values: int = 1 << 20
 
     def __post_init__(self):
-        if not -1 <= self.min_cosine <= 1 or min(self.block_dims, self.grid_dims) < 1:
-            raise ValueError(f"{self} needs a cosine from -1 to 1, and at least one dimension")
+        if not -1 <= self.min_cosine <= 1 or min(self.block_dims, self.shard_values) < 1:
+            raise ValueError(f"{self} needs a cosine from -1 to 1, and room in blocks and shards")
 
     def mark_near_copies(self, embeddings: DataFrame) -> DataFrame:
         """Per `vec_id` with an `embedding`: its `n_links`, `component_id`, and whether it's `kept`.
@@ -104,39 +110,63 @@ class EmbeddingDedup:
 
     def _neighbours(self, vectors: DataFrame, save: Save) -> DataFrame:
         """Per tile and linked vector, its `n` links there and the `root` that they lead to."""
-        shards = F.ceil(F.count("*") * F.col("dims") / self.shard_values).alias("shards")
-        cell = ["cell", "dims", "block"]
-        entries = with_group_totals(save(self._cells(vectors)), cell, [shards], ["vec_id"])
-        entries = entries.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.col("shards")))
-        entries = entries.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-        tile = {"low": F.least("shard", "other"), "high": F.greatest("shard", "other")}
-        tiles = entries.withColumns(tile).drop("shards", "other").join(vectors, "vec_id")
+        tiles = self._tiles(save(self._cells(vectors))).join(vectors, "vec_id")
 
         def join_tile(rows: pa.Table) -> pa.Table:
             return self._links_within(rows.combine_chunks().to_batches()[0])
 
-        return tiles.groupBy(*cell, *tile).applyInArrow(join_tile, bigints(["vec_id", "n", "root"]))
+        by_tile = tiles.groupBy(*_CELL, "low", "high")
+        return by_tile.applyInArrow(join_tile, bigints(["vec_id", "n", "root"]))
+
+    def _grids(self, vectors: DataFrame) -> dict[tuple[int, int], Grid]:
+        """A grid per length and block. A length too rare to be sampled is left as one cell."""
+        shuffled = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").select("embedding")
+        sample, total, grids = shuffled.limit(_QUANTILE_ROWS).toArrow(), vectors.count(), {}
+        for dims, alike in _by_length(sample.combine_chunks().to_batches()):
+            space = Subspaces(dims, self.block_dims, self.min_cosine)
+            points, values = space.rotate(_matrix(alike)), dims * total * len(alike) / len(sample)
+            cells = max(self.min_cells, values / self.shard_values)
+            for block, axes in enumerate(space.blocks):
+                grids[dims, block] = Grid.fit(points[:, axes], cells)
+        return grids
 
     def _cells(self, vectors: DataFrame) -> DataFrame:
         """For each vector and block, the cell that is its `home` and those that it visits."""
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                lengths = batch["embedding"].value_lengths().to_numpy()
-                for dims in np.unique(lengths).tolist():
-                    alike = batch.filter(lengths == dims)
-                    space = Subspaces(dims, self.block_dims, self.min_cosine)
-                    points = space.rotate(_matrix(alike))
+            for dims, alike in _by_length(batches):
+                space = Subspaces(dims, self.block_dims, self.min_cosine)
+                for some in pa.table(alike).to_batches(_PLACED_ROWS):
+                    points = space.rotate(_matrix(some))
                     for block, (axes, budget) in enumerate(zip(space.blocks, space.budgets)):
-                        on_grid = points[:, axes][:, : self.grid_dims]
-                        for rows, cells, home in _cells_in_reach(on_grid, budget):
-                            same = [np.full(len(rows), value) for value in (dims, block, home)]
-                            values = [alike["vec_id"].take(rows), cells, *same]
-                            yield pa.record_batch(values, [*numbers, "home"])
+                        grid = grids.get((dims, block), Grid(cuts=[]))
+                        rows, cells, home = grid.place(points[:, axes], budget)
+                        same = [np.full(len(rows), value) for value in (dims, block)]
+                        values = [some["vec_id"].take(rows), cells, *same, home]
+                        yield pa.record_batch(values, [*numbers, "home"])
 
-        numbers = ["vec_id", "cell", "dims", "block"]
+        grids, numbers = self._grids(vectors), ["vec_id", *_CELL]
         return vectors.mapInArrow(place, f"{bigints(numbers)}, home boolean")
 
+    def _tiles(self, entries: DataFrame) -> DataFrame:
+        """Give each entry a `shard`, and copy it to the tiles (`low`, `high`) that need it.
+
+        A cell's residents lie in its first shards, and its visitors have only those to meet.
+        """
+
+        def shards_for(rows: Column) -> Column:
+            return F.ceil(rows * F.col("dims") / self.shard_values)
+
+        home, inhabited, every = F.col("home"), F.col("inhabited"), F.col("shards")
+        sizes = {"inhabited": F.count_if(home), "shards": F.count("*")}
+        totals = [shards_for(rows).alias(name) for name, rows in sizes.items()]
+        sized = with_group_totals(entries, _CELL, totals, ["vec_id"], inhabited > 0)
+        shard = F.pmod(F.xxhash64("vec_id"), F.when(home, inhabited).otherwise(every))
+        other = F.explode(F.sequence(F.lit(0), F.when(home, every).otherwise(inhabited) - 1))
+        met = sized.select("vec_id", *_CELL, home, shard.alias("shard"), other.alias("other"))
+        tile = {"low": F.least("shard", "other"), "high": F.greatest("shard", "other")}
+        return met.withColumns(tile).drop("other")
+
     def _links_within(self, tile: pa.RecordBatch) -> pa.Table:
         """Count the links that belong to a tile and connect their ends, without keeping them."""
         dims, block, low, high = (key[0] for key in columns(tile, "dims", "block", "low", "high"))
@@ -167,27 +197,11 @@ def _matrix(batch: pa.RecordBatch) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
-def _cells_in_reach(
-    points: np.ndarray, budget: float
-) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
-    """Rows, a cell for each, and whether it is their own. Two close points meet in one's own cell.
-
-    Of two cells, the one that lies further out, and so has fewer points, visits the other.
-    """
-    side = 2 * math.ceil(math.sqrt(budget)) + 2
-    own, inside = np.divmod(points.astype(np.int64), side)
-    towards, distance = np.where(2 * inside < side, -1, 1), np.minimum(inside, side - inside)
-    own_name = _cell_names(own)
-    for moved in map(np.array, product((0, 1), repeat=points.shape[1])):
-        cells = own + towards * moved
-        names, inwards = _cell_names(cells), (abs(2 * own + 1) - abs(2 * cells + 1)).sum(axis=1)
-        visits = (inwards > 0) | ((inwards == 0) & (names <= own_name))
-        rows = np.flatnonzero(visits & (np.square(distance * moved).sum(axis=1) <= budget))
-        yield rows, names[rows], not moved.any()
-
-
-def _cell_names(cells: np.ndarray) -> np.ndarray:
-    return reduce(lambda name, axis: scramble(name) + axis, cells.T.view(np.uint64)).view(np.int64)
+def _by_length(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Each length of a batch's vectors, with the rows that have it."""
+    for batch in batches:
+        lengths = batch["embedding"].value_lengths().to_numpy()
+        yield from ((dims, batch.filter(lengths == dims)) for dims in np.unique(lengths).tolist())
 
 
 def _range_join(points: np.ndarray, home: np.ndarray, budget: float) -> Iterator[np.ndarray]:

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from sensorlake.llm import embedding_dedup
 from sensorlake.llm.embedding_dedup import EmbeddingDedup
 from tests.compare import assert_same_rows
 from tests.llm.corpus import components_of, with_clashing_columns
@@ -17,7 +18,8 @@ EMBEDDING = "vec_id bigint, embedding array<double>"
     [
         (64, EmbeddingDedup()),
         (20, EmbeddingDedup(0.9, block_dims=3, shard_values=20 * 60)),
-        (3, EmbeddingDedup(0.999, grid_dims=2)),
+        (16, EmbeddingDedup(min_cells=40, shard_values=16 * 50)),
+        (3, EmbeddingDedup(0.999, min_cells=500)),
     ],
 )
 def test_clusters_around_the_threshold_give_the_links_of_all_pairs(spark, dims, dedup):
@@ -50,3 +52,10 @@ def test_a_cosine_of_exactly_the_threshold_links(spark):
     rows = [(0, [1.0, 0.0]), (1, [3.0, 4.0]), (2, [3.0, -4.000001])]
     marked = EmbeddingDedup(0.6).mark_near_copies(spark.createDataFrame(rows, EMBEDDING))
     assert_same_rows(marked, [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)])
+
+
+def test_vectors_of_a_length_that_has_no_grid_are_linked_too(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_QUANTILE_ROWS", 1)
+    vectors = [[3.0, 4.0], [3.0, 4.1], [1.0, 2.0, 2.0], [1.0, 2.0, 2.1]]
+    marked = EmbeddingDedup().mark_near_copies(spark.createDataFrame(enumerate(vectors), EMBEDDING))
+    assert_same_rows(marked, [(0, 1, 0, True), (1, 1, 0, False), (2, 1, 2, True), (3, 1, 2, False)])
