@@ -12,6 +12,7 @@ from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from sensorlake.llm import jobs, statements
+from sensorlake.llm.__main__ import main
 from sensorlake.llm.arrays import TOKEN_ID
 from sensorlake.llm.frames import checkpointed
 from tests.builders import frame
@@ -73,6 +74,15 @@ def test_empty_tables_give_no_rows(on_empty_tables, name):
     assert on_empty_tables[name].result() == []
 
 
+def test_the_command_line_lists_every_job_and_writes_a_result(spark, fleet_dir, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["--help"])
+    assert {*STATEMENTS, *OTHER_JOBS} <= set(capsys.readouterr().out.split())
+    main(["exact_copy_groups", fleet_dir, str(tmp_path / "groups")])
+    expected = jobs.exact_copy_groups(spark, fleet_dir).collect()
+    assert_same_rows(spark.read.parquet(str(tmp_path / "groups")), expected)
+
+
 def test_packed_pieces_hold_the_ids_of_the_library(spark, fleet_dir, texts, library_ids):
     ids = {doc_id: [*library_ids(text), 0] for doc_id, text in texts.items()}
     pieces, total = jobs.packed_pieces(spark, fleet_dir).collect(), sum(map(len, ids.values()))
