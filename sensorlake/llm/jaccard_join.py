@@ -182,18 +182,32 @@ class JaccardJoin:
     def _pairs_across_components(self, postings: DataFrame) -> DataFrame:
         """Pair the sets outside a token's largest component with those of its other components.
 
-        The sets of a frequent token are cut into slices, each of which meets all the outsiders.
+        The smaller set of a link has their first token `early`: with enough left to be similar
+        to a set of its own size. So two that have it late never meet, and one that is too large
+        even for the token's smallest set meets none. That spares the many texts that fill in one
+        template but differ too much. The others are cut into slices, with the early ones below 0.
         """
-        largest = F.max(F.struct("count", "component_id"))["component_id"].alias("main")
-        mains = postings.groupBy("token", "component_id").count().groupBy("token").agg(largest)
-        known = join_spread(postings, mains, "token", ["doc_id"])
-        each_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-        outsiders = known.where("component_id != main").withColumn("slice", each_slice)
-        partners = known.select(
-            "token",
-            F.pmod(F.xxhash64("doc_id"), F.col("slices")).alias("slice"),
-            F.struct("doc_id", "size", "remaining", "component_id").alias("other"),
+        size, remaining = F.col("size"), F.col("remaining")
+        early = self._similar(remaining, 2 * size)
+        parts = postings.groupBy("token", "component_id").agg(
+            F.count("*").alias("sets"), F.count_if(early).alias("early"), F.min(size).alias("size")
+        )
+        tokens = parts.groupBy("token").agg(
+            F.count("*").alias("components"),
+            F.max(F.struct("sets", "component_id"))["component_id"].alias("main"),
+            F.ceil(F.sum("early") / self.sets_per_slice).alias("early_slices"),
+            F.min(size).alias("smallest"),
         )
+        unsettled = tokens.where("components > 1 AND early_slices > 0")
+        known = join_spread(postings, unsettled, "token", ["doc_id"])
+        known = known.where(self._similar(remaining, size + F.col("smallest")))
+
+        lowest, end, hashed = -F.col("early_slices"), F.col("slices"), F.xxhash64("doc_id")
+        each_slice = F.explode(F.sequence(lowest, F.when(early, end).otherwise(0) - 1))
+        own_slice = F.when(early, lowest + F.pmod(hashed, -lowest)).otherwise(F.pmod(hashed, end))
+        outsiders = known.where("component_id != main").withColumn("slice", each_slice)
+        other = F.struct("doc_id", "size", "remaining", "component_id").alias("other")
+        partners = known.select("token", own_slice.alias("slice"), other)
         met = outsiders.join(partners, ["token", "slice"])
         once = "other.component_id = main OR other.component_id < component_id"
         return self._plausible(met.where(once))

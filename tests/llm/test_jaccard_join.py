@@ -94,3 +94,24 @@ def test_dropping_keeps_one_whole_row_of_each_group(spark):
     result = JaccardJoin().drop_near_copies(docs)
     assert result.dtypes == docs.dtypes
     assert_same_rows(result, expected.collect())
+
+
+def test_fillings_of_a_template_that_differ_too_much_never_meet(spark, monkeypatch):
+    """A template has 85 words, so two fillings link if they add at most 21 words between them."""
+    plausible, meetings = JaccardJoin._plausible, []
+
+    def count_and_filter(join, met):
+        meetings.append(met.count())
+        return plausible(join, met)
+
+    def fillings(kind, ids, added):
+        template = [f"{kind}{n}" for n in range(85)]
+        return {own: " ".join(template + [f"{own}.{n}" for n in range(added)]) for own in ids}
+
+    monkeypatch.setattr(JaccardJoin, "_plausible", count_and_filter)
+    apart = fillings("form", range(1_000), 11) | fillings("letter", range(1_000, 2_000), 20)
+    linked = fillings("letter", range(2_000, 3_000), 2) | fillings("letter", [3_000], 19)
+    found = JaccardJoin(shingle_words=1).components(documents(spark, apart | linked))
+    expected = [(n, n) for n in apart] + [(n, 2_000) for n in linked]
+    assert_same_rows(found.select("doc_id", "component_id"), expected)
+    assert sum(meetings) < 4 * len(expected)
