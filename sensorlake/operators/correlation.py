@@ -1,45 +1,43 @@
-"""Find the devices whose temperatures move together, without comparing each with every other.
+"""Find the devices whose temperatures move together, without a row for each pair that might.
 
-Correlation is the cosine between centred series, so random hyperplanes (SimHash) tend to give
-correlated devices the same signature. Series are signed in aligned blocks of time, so two devices
-meet in the blocks that they share, however little of their histories that is. Only ids and sketches
-are shuffled to find candidates, and each distinct candidate is then checked exactly.
+Sensors share the daily cycle, so a fixed share of all pairs looks alike to any hash that allows for
+gaps. Such candidates are too many to store. Instead each series is stored once, in a shard of
+bounded size. Shards with enough time in common meet in a task, where matrix products rule out the
+pairs that fall short and the others are measured exactly. Only qualifying pairs leave the task.
 """
 
 import math
-import random
 from collections.abc import Iterator
 from datetime import timedelta
-from functools import reduce
-from operator import add
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from numpy.typing import ArrayLike
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.clock import EPOCH, HOUR, period_start, periods_between, wall_clock
-from sensorlake.functions.evaluation import evaluated_once
 from sensorlake.operators.joins import join_on
 from sensorlake.operators.selection import with_plausible_temperature
 from sensorlake.sources.scratch import materialize
 
+# So many series are screened against a shard at once.
 DEVICES_PER_TILE = 256
-# The chance of missing a pair that only just qualifies. Closer pairs are missed less often.
+# A shard has about so many tiles, or about so many bucket means if its series are long.
+TILES_PER_SHARD = 8
+MEANS_PER_SHARD = 1 << 18
+# No matrix has more columns, however wrong clocks scatter the buckets.
+BUCKETS_PER_PRODUCT = 1_024
+# For `choose_hashing`: the chance of missing a pair that only just qualifies.
 MISS_RATE = 0.01
-# This many sketches are collected, to see how alike the fleet is. They affect only the cost.
-SAMPLED_SKETCHES = 1_024
 
-# Gaps within a block shrink a pair's cosine. The hashing allows for its being this much smaller.
-_GAP_ALLOWANCE = 0.78
-# A block is two steps long, and so many steps fit into the least overlap of a pair.
+# Series share a shard only if their middle buckets lie in the same stretch of this length.
+_BUCKETS_PER_ERA = 256
+# A constant series keeps a trace of spread from rounding, which must not correlate.
+_LEAST_SPREAD = 1e-18
+# A hashed pair has a chance to meet in so many blocks of time.
 _STEPS_IN_OVERLAP = 4
-# Devices may have only slow changes in common, so there are also blocks of longer steps.
-_SCALES = 4
-_SKETCH_WORDS = 4
-_SKETCH_BITS = 64 * _SKETCH_WORDS
 # So many sketches can be compared for the cost of shuffling one.
 _COMPARISONS_PER_ROW = 32
 
@@ -59,21 +57,35 @@ def correlated_pairs(
 ) -> DataFrame:
     """Pairs of devices whose bucket means have a high Pearson correlation where both have one.
 
-    Every reported pair qualifies and has exact figures. A few are missed (`MISS_RATE`), and more
-    only if, within the time that they share, one lacks over a third of the other's buckets.
+    Every qualifying pair is reported, with exact figures. Disk and shuffles grow in proportion to
+    the readings; the arithmetic grows with the square of the devices that run at the same time.
     """
+    tile = DEVICES_PER_TILE
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, second, same in zip(*batch.columns):
+                a, b = first.values, second.values
+                for places in _candidates(a, b, same.as_py(), tile, min_correlation, min_shared):
+                    yield from _qualifying(a, b, places, min_correlation, min_shared)
+
     series = materialize(_centred_series(readings, bucket, min_shared))
-    sketches = materialize(_block_sketches(series, max(2, min_shared // _STEPS_IN_OVERLAP)))
-    pairs = _candidates(sketches, min_correlation * _GAP_ALLOWANCE)
-    for side in "ab":
-        own = series.toDF(f"device_{side}", f"buckets_{side}", f"offsets_{side}")
-        pairs = pairs.join(own, f"device_{side}")
-    measure = F.arrow_udf(_correlations, "shared_buckets bigint, correlation double")
-    figures = evaluated_once(measure("buckets_a", "offsets_a", "buckets_b", "offsets_b"))
+    shards = materialize(_shards(series))
+    # This join reads the stored shards again for each task, and so writes no copies of them.
+    meetings = shards.alias("a").join(
+        shards.hint("shuffle_replicate_nl").alias("b"),
+        (F.col("a.shard") <= F.col("b.shard"))
+        & (F.size(F.array_intersect("a.buckets", "b.buckets")) >= min_shared),
+    )
     return (
-        pairs.withColumn("figures", figures)
-        .select("device_a", "device_b", "figures.*")
-        .where((F.col("shared_buckets") >= min_shared) & (F.col("correlation") >= min_correlation))
+        meetings.selectExpr("a.series AS first", "b.series AS second", "a.shard = b.shard AS same")
+        .mapInArrow(compare, "one string, other string, shared_buckets bigint, correlation double")
+        .select(
+            F.least("one", "other").alias("device_a"),
+            F.greatest("one", "other").alias("device_b"),
+            "shared_buckets",
+            "correlation",
+        )
     )
 
 
@@ -162,89 +174,85 @@ def _centred_series(readings: DataFrame, bucket: timedelta, min_buckets: int) ->
     )
 
 
-def _block_sketches(series: DataFrame, step: int) -> DataFrame:
-    """For each device and `block`, a `sketch`: the centred values' sides of the hyperplanes.
-
-    A bucket's number seeds its weights, so all tasks agree on them. The bits are rotated by the
-    block's name, so blocks that hold the same values still give different signatures.
-    """
-
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            known, rows = np.unique(batch["buckets"].flatten()), []
-            generators = map(np.random.default_rng, known.astype(np.uint64))
-            weights = np.array([each.normal(size=_SKETCH_BITS) for each in generators])
-            for device, buckets, offsets in zip(*(each.to_numpy(False) for each in batch.columns)):
-                own = weights[np.searchsorted(known, buckets)]
-                for block, part in _blocks(buckets, step):
-                    if np.ptp(values := offsets[part]) > 1e-9:
-                        sides = np.roll((values - values.mean()) @ own[part] > 0, block)
-                        rows.append((device, block, np.packbits(sides).view(np.int64)))
-            if rows:
-                yield pa.record_batch(list(zip(*rows)), ["device_id", "block", "sketch"])
-
-    return series.mapInArrow(sketch, "device_id string, block bigint, sketch array<bigint>")
-
-
-def _blocks(buckets: np.ndarray, step: int) -> Iterator[tuple[int, slice]]:
-    """The name and the share of each block that holds at least half a step of these buckets."""
-    for scale in range(_SCALES):
-        steps = buckets // (step * _STEPS_IN_OVERLAP**scale)
-        for first in np.union1d(steps - 1, steps).tolist():
-            start, end = np.searchsorted(steps, [first, first + 2])
-            if 2 * (end - start) >= step:
-                yield first * _SCALES + scale, slice(start, end)
-
-
-def _candidates(sketches: DataFrame, cosine: float) -> DataFrame:
-    """The distinct pairs that share a signature in a block where their whole sketches are close.
-
-    A large crowd with one signature is cut into tiles, each of which meets the whole crowd.
-    """
-    crowd = ["signature"]
-    signatures = F.explode(_signatures(_hashing_for(sketches, cosine))).alias(*crowd)
-    signed = sketches.select("device_id", "sketch", signatures)
-    members = join_on(signed, signed.groupBy(crowd).count().where("count > 1"), crowd)
-    tiles = F.ceil(F.col("count") / DEVICES_PER_TILE)
-    own_tile = F.pmod(F.xxhash64("device_id"), tiles)
-    each_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
-    first, second = (
-        members.withColumn("tile", tile).alias(side)
-        for side, tile in (("a", own_tile), ("b", each_tile))
+def _shards(series: DataFrame) -> DataFrame:
+    """A row for each `shard` of the series that vary: its `series`, and the `buckets` of any."""
+    middle = F.get("buckets", F.expr("int(size(buckets) / 2)"))
+    spread = F.aggregate("offsets", F.lit(0.0), lambda total, offset: total + offset * offset)
+    dated = series.where(spread >= _LEAST_SPREAD).withColumn(
+        "era", F.floor(middle / _BUCKETS_PER_ERA)
+    )
+    needed = F.greatest(
+        F.count("*") / (DEVICES_PER_TILE * TILES_PER_SHARD),
+        F.sum(F.size("buckets")) / MEANS_PER_SHARD,
     )
-    words = (F.expr(f"bit_count(a.sketch[{n}] ^ b.sketch[{n}])") for n in range(_SKETCH_WORDS))
-    expected = _SKETCH_BITS * math.acos(cosine) / math.pi
+    eras = dated.groupBy("era").agg(F.ceil(needed).alias("shards"))
+    number = F.pmod(F.xxhash64("device_id"), F.col("shards"))
     return (
-        first.join(second, [*crowd, "tile"])
-        .where(F.col("a.device_id") < F.col("b.device_id"))
-        .where(reduce(add, words) <= expected + 1.5 * math.sqrt(expected))
-        .selectExpr("a.device_id AS device_a", "b.device_id AS device_b")
-        .distinct()
+        dated.join(F.broadcast(eras), "era")
+        .groupBy(F.struct("era", number.alias("number")).alias("shard"))
+        .agg(F.collect_list(F.struct(*series.columns)).alias("series"))
+        .withColumn("buckets", F.array_distinct(F.flatten("series.buckets")))
     )
 
 
-def _hashing_for(sketches: DataFrame, cosine: float) -> Hashing:
-    sample = sketches.orderBy(F.xxhash64("device_id", "block")).take(SAMPLED_SKETCHES)
-    words = np.array([row.sketch for row in sample], np.int64).reshape(-1, _SKETCH_WORDS)
-    sides, blocks = np.unpackbits(words.view(np.uint8), axis=1) - 0.5, [row.block for row in sample]
-    agreement = (sides @ sides.T)[np.triu(np.equal.outer(blocks, blocks), k=1)]
-    cosines = np.sin(2 * math.pi * agreement / _SKETCH_BITS) if len(agreement) else 0.0
-    devices = sketches.groupBy("block").count().agg(F.zeroifnull(F.max("count"))).first()[0]
-    return choose_hashing(devices, cosine, cosines)
+def _candidates(
+    a: pa.Array, b: pa.Array, same: bool, tile: int, min_correlation: float, min_shared: int
+) -> Iterator[np.ndarray]:
+    """Per tile of one shard, the places in both shards of the pairs that may qualify.
 
-
-def _signatures(hashing: Hashing) -> Column:
-    """The hashes of a block's name with fixed random choices of its sketch's bits."""
-    rng, masks = random.Random(0), np.zeros((hashing.signatures, _SKETCH_BITS), bool)
-    for mask in masks:
-        mask[rng.sample(range(_SKETCH_BITS), hashing.bits)] = True
-    as_text = str(np.packbits(masks, axis=1).view(np.int64).tolist())
-
-    def signature(mask: Column) -> Column:
-        chosen = (mask[n].bitwiseAND(F.col("sketch")[n]) for n in range(_SKETCH_WORDS))
-        return F.xxhash64("block", mask, *chosen)
-
-    return F.transform(F.from_json(F.lit(as_text), "array<array<bigint>>"), signature)
+    The sums are of single precision, and each gets the benefit of its worst rounding error.
+    """
+    buckets = (each.field("buckets").flatten().unique() for each in (a, b))
+    common = np.intersect1d(*buckets, assume_unique=True)
+    sums = np.zeros((6, len(a), len(b)), np.float32)
+    for stretch in np.array_split(common, len(common) // BUCKETS_PER_PRODUCT + 1):
+        (x, has_x), (y, has_y) = _unit_rows(a, stretch), _unit_rows(b, stretch)
+        factors = [(has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y)]
+        for total, (left, right) in zip(sums, factors):
+            total += left @ right.T
+    for start in range(0, len(a), tile):
+        part = sums[:, start : start + tile]
+        close = (part[0] >= min_shared) & _may_reach(min_correlation, part)
+        in_a, in_b = np.divmod(np.flatnonzero(close) + start * len(b), len(b))
+        yield np.array([in_a, in_b])[:, (in_a < in_b) | (not same)]
+
+
+def _unit_rows(series: pa.Array, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """In these buckets, each series scaled to a whole length of 1, and where it has a value."""
+    rows = np.repeat(np.arange(len(series)), series.field("buckets").value_lengths())
+    own, offsets = (series.field(name).flatten().to_numpy() for name in ("buckets", "offsets"))
+    scaled = offsets / np.sqrt(np.bincount(rows, offsets * offsets))[rows]
+    wanted = np.isin(own, buckets)
+    cells = rows[wanted], np.searchsorted(buckets, own[wanted])
+    values, present = np.zeros((2, len(series), len(buckets)), np.float32)
+    values[cells], present[cells] = scaled[wanted], 1
+    return values, present
+
+
+def _may_reach(correlation: float, sums: np.ndarray) -> np.ndarray:
+    """Whether series of length 1 with these sums over their shared buckets may correlate so."""
+    shared, x, y, xx, yy, xy = sums
+    error = 4 * (float(shared.max()) + 2) * float(np.finfo(np.float32).eps)
+    share = 1 / np.maximum(shared, 1)
+    mean_x, margin = x * share, math.copysign(error, correlation)
+    spread_x = np.maximum(xx - x * mean_x - margin, 0)
+    spread_y = np.maximum(yy - y * y * share - margin, 0)
+    return xy - y * mean_x + error >= correlation * np.sqrt(spread_x * spread_y)
+
+
+def _qualifying(
+    a: pa.Array, b: pa.Array, places: np.ndarray, min_correlation: float, min_shared: int
+) -> Iterator[pa.RecordBatch]:
+    """The pairs at these places of two shards that qualify, measured a shard's worth at a time."""
+    longest = max(np.max(each.field("buckets").value_lengths()) for each in (a, b))
+    step = math.ceil(MEANS_PER_SHARD / longest)
+    for start in range(0, places.shape[1], step):
+        in_a, in_b = places[:, start : start + step]
+        (one, *first), (other, *second) = a.take(in_a).flatten(), b.take(in_b).flatten()
+        shared, correlation = _correlations(*first, *second).flatten()
+        enough = (np.array(shared) >= min_shared) & (np.array(correlation) >= min_correlation)
+        names = ["one", "other", "shared_buckets", "correlation"]
+        yield pa.record_batch([one, other, shared, correlation], names).filter(enough)
 
 
 def _correlations(
@@ -265,8 +273,7 @@ def _correlations(
     x, y = offsets_a.flatten().to_numpy()[in_a], offsets_b.flatten().to_numpy()[in_b]
     x, y = x - total(x)[pair] / shared[pair], y - total(y)[pair] / shared[pair]
     spreads = np.array([total(x * x), total(y * y)])
-    # A constant series keeps a trace of spread from rounding, which must not correlate.
-    constant = spreads.min(axis=0) < 1e-18
+    constant = spreads.min(axis=0) < _LEAST_SPREAD
     correlation = total(x * y) / np.sqrt(np.where(constant, 1.0, spreads.prod(axis=0)))
     values = [shared, pa.array(np.minimum(correlation, 1.0), mask=constant)]
     return pa.StructArray.from_arrays(values, ["shared_buckets", "correlation"])
