@@ -83,3 +83,19 @@ def test_no_pair_is_lost_between_shards_whatever_the_gaps(spark, monkeypatch):
     values[58:] = 21.3
     readings = readings_from(spark, values)
     assert_all_pairs(correlation.correlated_pairs(readings), readings)
+
+
+def test_gaps_in_a_fleet_that_looks_alike_are_filled_with_little_disk(
+    spark, alike_dir, bytes_per_reading
+):
+    estimates = reports.fill_gaps_from_peers(spark, alike_dir)
+    found = estimates.collect()
+    assert bytes_per_reading() < MOST_BYTES_PER_READING
+    known = {row[:2]: row.temperature for row in READINGS.read(spark, alike_dir).collect()}
+    pause = sorted({time for _, time in known})[40:48]
+    expected = [
+        (f"{device + 1:05}", time, f"{device:05}", known[f"{device:05}", time] + 1, silent_for)
+        for device in range(0, DEVICES, 2)
+        for silent_for, time in enumerate(pause, 1)
+    ]
+    assert_same_rows(found, expected)
