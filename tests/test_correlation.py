@@ -99,3 +99,9 @@ def test_gaps_in_a_fleet_that_looks_alike_are_filled_with_little_disk(
         for silent_for, time in enumerate(pause, 1)
     ]
     assert_same_rows(found, expected)
+
+
+def test_a_fleet_that_looks_alike_is_grouped_with_little_disk(spark, alike_dir, bytes_per_reading):
+    found = reports.sensor_groups(spark, alike_dir).collect()
+    assert bytes_per_reading() < MOST_BYTES_PER_READING
+    assert_same_rows(found, [(f"{n:05}", f"{n - n % 2:05}", 2) for n in range(DEVICES)])
