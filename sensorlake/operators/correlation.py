@@ -17,10 +17,18 @@ from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.functions.clock import EPOCH, HOUR, period_start, periods_between, wall_clock
+from sensorlake.functions.clock import (
+    EPOCH,
+    HOUR,
+    interval,
+    period_start,
+    periods_between,
+    wall_clock,
+)
 from sensorlake.operators.joins import join_on
 from sensorlake.operators.selection import with_plausible_temperature
-from sensorlake.sources.scratch import materialize
+from sensorlake.operators.thinning import thinned
+from sensorlake.sources.scratch import materialize_and_free
 
 # So many series are screened against a shard at once.
 DEVICES_PER_TILE = 256
@@ -49,8 +57,34 @@ class Hashing(NamedTuple):
     signatures: int
 
 
+class BucketSeries(NamedTuple):
+    """Stored `rows`, one per device: its numbered `buckets`, their `means` and its mean `level`."""
+
+    rows: DataFrame
+    bucket: timedelta
+
+
+def bucket_series(readings: DataFrame | BucketSeries, bucket: timedelta = 3 * HOUR) -> BucketSeries:
+    """Aggregate readings once. The operators below take the result in place of the readings."""
+    if isinstance(readings, BucketSeries):
+        if readings.bucket != bucket:
+            raise ValueError(f"the series have buckets of {readings.bucket}, not of {bucket}")
+        return readings
+    number = periods_between(wall_clock(EPOCH), F.col("bucket_start"), bucket)
+    rows = (
+        _bucket_means(readings, bucket)
+        .groupBy("device_id")
+        .agg(
+            F.sort_array(F.collect_list(F.struct(number.alias("bucket"), "mean"))).alias("series"),
+            F.avg("mean").alias("level"),
+        )
+        .selectExpr("device_id", "series.bucket AS buckets", "series.mean AS means", "level")
+    )
+    return BucketSeries(materialize_and_free(rows), bucket)
+
+
 def correlated_pairs(
-    readings: DataFrame,
+    readings: DataFrame | BucketSeries,
     min_correlation: float = 0.95,
     min_shared: int = 72,
     bucket: timedelta = 3 * HOUR,
@@ -69,8 +103,8 @@ def correlated_pairs(
                 for places in _candidates(a, b, same.as_py(), tile, min_correlation, min_shared):
                     yield from _qualifying(a, b, places, min_correlation, min_shared)
 
-    series = materialize(_centred_series(readings, bucket, min_shared))
-    shards = materialize(_shards(series))
+    series = _centred_series(bucket_series(readings, bucket).rows, min_shared)
+    shards = materialize_and_free(_shards(series))
     # This join reads the stored shards again for each task, and so writes no copies of them.
     meetings = shards.alias("a").join(
         shards.hint("shuffle_replicate_nl").alias("b"),
@@ -90,7 +124,7 @@ def correlated_pairs(
 
 
 def stand_in_estimates(
-    readings: DataFrame, pairs: DataFrame, bucket: timedelta = 3 * HOUR
+    readings: DataFrame | BucketSeries, pairs: DataFrame, bucket: timedelta = 3 * HOUR
 ) -> DataFrame:
     """An `estimate` of each bucket mean that a device lacks and its closest partner has.
 
@@ -99,30 +133,34 @@ def stand_in_estimates(
     `silent_for` counts the buckets since the device's last own one, so that a reader can tell a
     pause from a device that was retired.
     """
-    both_ways = F.array(
-        F.struct(F.col("device_a").alias("device_id"), F.col("device_b").alias("stand_in")),
-        F.struct(F.col("device_b").alias("device_id"), F.col("device_a").alias("stand_in")),
+    series = bucket_series(readings, bucket).rows.select("device_id", "buckets", "means")
+    theirs = series.toDF("stand_in", "their_buckets", "their_means")
+    own_points = "zip_with(buckets, means, (n, mean) -> (n, mean, double(null) AS other))"
+    their_points = (
+        "zip_with(their_buckets, their_means, (n, other) -> (n, double(null) AS mean, other))"
     )
-    partners = (
-        pairs.select(F.inline(both_ways), "correlation")
-        .groupBy("device_id")
-        .agg(F.max(F.struct("correlation", "stand_in")).stand_in.alias("stand_in"))
+    # Series travel whole. The last join deals them out by device, so their rows need no shuffle.
+    side_by_side = (
+        join_on(_closest_partners(pairs), theirs, ["stand_in"])
+        .join(series, "device_id")
+        .where(F.array_max(F.array_except("their_buckets", "buckets")) > F.array_min("buckets"))
+        .selectExpr("device_id", "stand_in", f"inline(concat({own_points}, {their_points}))")
+        .groupBy("device_id", "stand_in", "n")
+        .agg(F.max("mean").alias("mean"), F.max("other").alias("their_mean"))
+        .where("their_mean IS NOT NULL")
     )
-    means = materialize(_bucket_means(readings, bucket))
-    theirs = means.withColumnsRenamed({"device_id": "stand_in", "mean": "their_mean"})
     device = Window.partitionBy("device_id")
     slope = F.regr_slope("mean", "their_mean").over(device)
     intercept = F.regr_intercept("mean", "their_mean").over(device)
-    start = F.col("bucket_start")
-    last_own = F.max(F.when(F.isnotnull("mean"), start)).over(device.orderBy(start))
-    return (
-        join_on(partners, theirs, ["stand_in"])
-        .join(means, ["device_id", "bucket_start"], "left")
-        .withColumn("estimate", intercept + slope * F.col("their_mean"))
-        .withColumn("silent_for", periods_between(last_own, start, bucket))
-        .where(F.col("silent_for") > 0)
-        .select("device_id", "bucket_start", "stand_in", "estimate", "silent_for")
-    )
+    number = F.col("n")
+    last_own = F.max(F.when(F.isnotnull("mean"), number)).over(device.orderBy(number))
+    return side_by_side.select(
+        "device_id",
+        (wall_clock(EPOCH) + number * interval(bucket)).alias("bucket_start"),
+        "stand_in",
+        (intercept + slope * F.col("their_mean")).alias("estimate"),
+        (number - last_own).alias("silent_for"),
+    ).where("silent_for > 0")
 
 
 def choose_hashing(devices: int, cosine: float, usual_cosines: ArrayLike = 0.0) -> Hashing:
@@ -155,22 +193,33 @@ def _bucket_means(readings: DataFrame, bucket: timedelta) -> DataFrame:
     )
 
 
-def _centred_series(readings: DataFrame, bucket: timedelta, min_buckets: int) -> DataFrame:
+def _centred_series(series: DataFrame, min_buckets: int) -> DataFrame:
     """Per device with enough data, its bucket numbers and its means less their own mean."""
-    number = periods_between(wall_clock(EPOCH), F.col("bucket_start"), bucket)
+    offsets = F.transform("means", lambda mean: mean - F.col("level"))
+    return series.where(F.size("buckets") >= min_buckets).select(
+        "device_id", "buckets", offsets.alias("offsets")
+    )
+
+
+def _closest_partners(pairs: DataFrame) -> DataFrame:
+    """Each device's `stand_in`: its partner with the highest correlation, and then the last id.
+
+    Spark sorts all rows to find the greatest struct, so each task first drops its beaten pairs.
+    """
+
+    def unbeaten(offers: pa.Table) -> pa.Table:
+        ranked = offers.sort_by([("correlation", "descending"), ("stand_in", "descending")])
+        devices = ranked["device_id"].combine_chunks().dictionary_encode("encode").indices
+        return ranked.take(np.unique(devices, return_index=True)[1])
+
+    both_ways = F.array(
+        F.struct(F.col("device_a").alias("device_id"), F.col("device_b").alias("stand_in")),
+        F.struct(F.col("device_b").alias("device_id"), F.col("device_a").alias("stand_in")),
+    )
     return (
-        _bucket_means(readings, bucket)
+        thinned(pairs.select(F.inline(both_ways), "correlation"), unbeaten)
         .groupBy("device_id")
-        .agg(
-            F.sort_array(F.collect_list(F.struct(number.alias("bucket"), "mean"))).alias("series"),
-            F.avg("mean").alias("level"),
-        )
-        .where(F.size("series") >= min_buckets)
-        .select(
-            "device_id",
-            F.col("series.bucket").alias("buckets"),
-            F.transform("series.mean", lambda mean: mean - F.col("level")).alias("offsets"),
-        )
+        .agg(F.max(F.struct("correlation", "stand_in")).stand_in.alias("stand_in"))
     )
 
 

@@ -183,8 +183,8 @@ def fill_gaps_from_peers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Interpolation can't bridge a pause of a day, but a neighbour saw the same weather.
     """
-    readings = READINGS.read(spark, data_dir)
-    return correlation.stand_in_estimates(readings, correlation.correlated_pairs(readings))
+    means = correlation.bucket_series(READINGS.read(spark, data_dir))
+    return correlation.stand_in_estimates(means, correlation.correlated_pairs(means))
 
 
 def sensor_groups(spark: SparkSession, data_dir: str) -> DataFrame:

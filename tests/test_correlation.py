@@ -1,18 +1,24 @@
 """Correlated devices where most of the fleet looks alike: whole results, and little on disk."""
 
+from itertools import combinations
 from pathlib import Path
+from time import monotonic, sleep
 
 import numpy as np
 import pytest
 
+from sensorlake.functions.clock import HOUR
 from sensorlake.operators import correlation
 from sensorlake.plans import reports
+from sensorlake.sources import scratch
 from sensorlake.sources.datasets import READINGS
+from tests.builders import at, frame
 from tests.compare import assert_same_rows
 from tests.test_statistics import correlated_in_pandas, readings_from
 
 DEVICES, BUCKETS = 600, 112
 MOST_BYTES_PER_READING = 200
+PAIR = {"device_a": "string", "device_b": "string", "correlation": "double"}
 
 
 @pytest.fixture(scope="module")
@@ -32,8 +38,8 @@ def alike_dir(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def bytes_per_reading(spark):
-    """What the test has shuffled so far, with joins planned as for large tables."""
+def bytes_left_per_reading(spark):
+    """What is on disk of the test's shuffles, with joins planned as for large tables."""
     folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
 
     def files():
@@ -45,6 +51,13 @@ def bytes_per_reading(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def bytes_per_reading(bytes_left_per_reading, monkeypatch):
+    """What the test has shuffled so far. Finished shuffles stay, so that they count too."""
+    monkeypatch.setattr(correlation, "materialize_and_free", scratch.materialize)
+    return bytes_left_per_reading
+
+
 def size_of(file):
     """Spark may clean up a finished shuffle at any moment."""
     try:
@@ -101,6 +114,52 @@ def test_gaps_in_a_fleet_that_looks_alike_are_filled_with_little_disk(
     assert_same_rows(found, expected)
 
 
+def test_filling_gaps_shuffles_little_more_than_finding_pairs(spark, alike_dir, bytes_per_reading):
+    estimates = reports.fill_gaps_from_peers(spark, alike_dir)
+    assert len(estimates.collect()) == 8 * DEVICES // 2
+    assert bytes_per_reading() < 55
+
+
+def test_shuffles_are_freed_before_gaps_are_filled(spark, alike_dir, bytes_left_per_reading):
+    estimates = reports.fill_gaps_from_peers(spark, alike_dir)
+    deadline = monotonic() + 5
+    while bytes_left_per_reading() and monotonic() < deadline:
+        sleep(0.1)
+    assert bytes_left_per_reading() == 0
+    assert spark.conf.get(scratch.FREE_SHUFFLES_SETTING) == "false"
+    assert estimates.count() == 8 * DEVICES // 2
+
+
+@pytest.mark.parametrize("rows_held", [16, 1_000, 100_000])
+def test_the_closest_of_many_partners_stands_in(spark, monkeypatch, rows_held):
+    """Made up for the test: all devices pair up, with many ties, and each misses another hour."""
+    monkeypatch.setattr("sensorlake.operators.thinning.ROWS_HELD", rows_held)
+    rng = np.random.default_rng(2)
+    names = ["", "é", "\uff5a", "\U0001f321", *(f"d{n}" for n in range(146))]
+    pairs = [(*pair, int(rng.integers(95, 100)) / 100) for pair in combinations(names, 2)]
+    weather = {at(days=-30_000, hours=n): rng.uniform(18, 28) for n in range(2 * len(names))}
+    missed = dict(zip(names, list(weather)[1::2]))
+    rows = [
+        (name, time, value + len(name), None, None)
+        for name in names
+        for time, value in weather.items()
+        if time != missed[name]
+    ]
+    offers = [(figure, b, a) for a, b, figure in pairs] + [(figure, a, b) for a, b, figure in pairs]
+    closest = {device: partner for _, partner, device in sorted(offers)}
+    in_one_task = frame(spark, pairs, PAIR).coalesce(1)
+    assert_same_rows(
+        correlation.stand_in_estimates(frame(spark, rows), in_one_task, HOUR),
+        [(a, time, closest[a], weather[time] + len(a), 1) for a, time in missed.items()],
+    )
+
+
+def test_series_with_other_buckets_are_refused(spark):
+    hourly = correlation.bucket_series(frame(spark, []), HOUR)
+    with pytest.raises(ValueError, match="buckets of 1:00:00"):
+        correlation.correlated_pairs(hourly)
+
+
 def test_a_fleet_that_looks_alike_is_grouped_with_little_disk(spark, alike_dir, bytes_per_reading):
     found = reports.sensor_groups(spark, alike_dir).collect()
     assert bytes_per_reading() < MOST_BYTES_PER_READING
