@@ -2,12 +2,16 @@
 
 from itertools import count
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.operators.joins import join_on
-from sensorlake.sources.scratch import materialize
+from sensorlake.operators.thinning import thinned
+from sensorlake.sources.scratch import materialize, materialize_and_free
 
 
 def inventory(stored: DataFrame, logged: DataFrame) -> DataFrame:
@@ -68,19 +72,22 @@ def connected_groups(pairs: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In every step each device
     merges into the neighbour that drew the lowest hash. That shrinks any graph by a constant
     factor, so even a long chain takes few steps, and no task ever holds a group.
+
+    The pairs of a site grow with the square of its devices, so they are never stored. Each task
+    first replaces its own by one link per device, which connect the same groups.
     """
     forwards = pairs.selectExpr("device_a AS one", "device_b AS other")
     both_ways = "inline(array(struct(one, other), struct(other AS one, one AS other)))"
-    links = materialize(forwards.selectExpr(both_ways))
+    links = materialize_and_free(thinned(forwards, _as_stars).selectExpr(both_ways))
     members = links.selectExpr("one AS device_id", "one AS label").distinct()
     for step in count():
         if links.isEmpty():
             break
         lowest = F.min(F.least(_drawn("one", step), _drawn("other", step)))
-        merges = materialize(links.groupBy("one").agg(lowest.device.alias("into")))
-        members = materialize(_merged(members, "label", merges))
+        merges = materialize_and_free(links.groupBy("one").agg(lowest.device.alias("into")))
+        members = materialize_and_free(_merged(members, "label", merges))
         merged = _merged(_merged(links, "one", merges), "other", merges)
-        links = materialize(merged.where("one != other").distinct())
+        links = materialize_and_free(merged.where("one != other").distinct())
 
     groups = members.groupBy("label").agg(
         F.min("device_id").alias("group_id"), F.count("*").alias("group_size")
@@ -88,8 +95,24 @@ def connected_groups(pairs: DataFrame) -> DataFrame:
     return join_on(members, groups, ["label"]).drop("label")
 
 
+def _as_stars(links: pa.Table) -> pa.Table:
+    """A link from each device to the first one that these links lead it to, which may be itself."""
+    devices = pa.chunked_array([*links["one"].chunks, *links["other"].chunks]).unique().sort()
+    ends = np.array([pc.index_in(end, devices).to_numpy() for end in links.columns])
+    first = np.arange(len(devices))
+    while ends.size:
+        np.minimum.at(first, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(further := first[first], first):
+            first = further
+        ends = first[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return pa.table([devices, devices.take(first)], schema=links.schema)
+
+
 def _drawn(device: str, step: int) -> Column:
-    return F.struct(F.xxhash64(device, F.lit(step)).alias("draw"), F.col(device).alias("device"))
+    """The first step goes by id alone, which merges each star into its centre at once."""
+    draw = F.xxhash64(device, F.lit(step)) if step else F.lit(0)
+    return F.struct(draw.alias("draw"), F.col(device).alias("device"))
 
 
 def _merged(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:

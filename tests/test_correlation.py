@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from sensorlake.functions.clock import HOUR
-from sensorlake.operators import correlation
+from sensorlake.operators import correlation, fleet
 from sensorlake.plans import reports
 from sensorlake.sources import scratch
 from sensorlake.sources.datasets import READINGS
@@ -54,7 +54,8 @@ def bytes_left_per_reading(spark):
 @pytest.fixture
 def bytes_per_reading(bytes_left_per_reading, monkeypatch):
     """What the test has shuffled so far. Finished shuffles stay, so that they count too."""
-    monkeypatch.setattr(correlation, "materialize_and_free", scratch.materialize)
+    for module in (correlation, fleet):
+        monkeypatch.setattr(module, "materialize_and_free", scratch.materialize)
     return bytes_left_per_reading
 
 

@@ -1,14 +1,20 @@
 """Groups of devices, against merging sets in plain Python, and the dew point against a table."""
 
 import random
+from itertools import combinations
+from pathlib import Path
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from sensorlake.operators import fleet, moisture
 from sensorlake.plans import reports
+from sensorlake.sources.scratch import shared_folder
 from tests.builders import frame
 from tests.compare import assert_same_rows
+from tests.test_statistics import readings_from
 
 PAIR = {"device_a": "string", "device_b": "string"}
 
@@ -36,6 +42,31 @@ def test_the_fleet_is_grouped_by_its_correlated_pairs(spark, fleet_dir):
     assert_same_rows(reports.sensor_groups(spark, fleet_dir), groups_in_python(pairs))
 
 
+def test_the_pairs_of_large_sites_are_not_stored(spark, tmp_path):
+    """Made up for the test: two sites of 300 devices, which form 89,700 pairs."""
+    rng = np.random.default_rng(0)
+    values = np.repeat(rng.uniform(18, 30, (2, 80)), 300, axis=0) + rng.normal(0, 0.1, (600, 80))
+    readings_from(spark, values).write.parquet(str(tmp_path / "sensor_readings.parquet"))
+    folder = Path(shared_folder(spark))
+    earlier = set(folder.glob("*/*.parquet"))
+    found = reports.sensor_groups(spark, str(tmp_path)).collect()
+    stored = set(folder.glob("*/*.parquet")) - earlier
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in stored) < 20 * len(values)
+    assert_same_rows(found, [(f"{n:05}", f"{n - n % 300:05}", 300) for n in range(600)])
+
+
+@pytest.mark.parametrize("rows_held", [16, 5_000])
+def test_no_link_is_lost_between_the_portions_of_a_task(spark, monkeypatch, rows_held):
+    monkeypatch.setattr("sensorlake.operators.thinning.ROWS_HELD", rows_held)
+    sites = [[f"{site}{n}" for n in range(130)] for site in "abé"]
+    pairs = [pair for site in sites for pair in combinations(site, 2)]
+    pairs += [(f"chain{n}", f"chain{n + 1}") for n in range(30)]
+    pairs += [("a7", "chain0"), ("chain30", "é99"), ("alone", "alone")]
+    random.Random(0).shuffle(pairs)
+    in_one_task = frame(spark, pairs, PAIR).coalesce(1)
+    assert_same_rows(fleet.connected_groups(in_one_task), groups_in_python(pairs))
+
+
 def test_dew_points_match_tabulated_values(spark):
     tabulated = {(20.0, 50.0): 9.3, (30.0, 80.0): 26.2, (15.0, 100.0): 15.0}
     columns = [moisture.dew_point(*map(F.lit, air)) for air in tabulated]
