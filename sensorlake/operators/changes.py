@@ -1,13 +1,19 @@
 """Compare two states of a table, and keep numbered copies to look at or go back to."""
 
-from pyspark.sql import DataFrame
+from collections import defaultdict
+from collections.abc import Collection
+from itertools import chain
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.schema import quoted
-from sensorlake.sources.day_table import Day, DayTable, days_holding, files_of
+from sensorlake.sources.day_table import Day, DayTable, days_holding, files_of, source_file
 from sensorlake.sources.files import Folder
 
 _COPIED_FILES = "{}/_copied/files"
+_APPENDED_ROWS = "{}/appended"
+_BASE = "{}/_base/version"
 
 
 def changes_between(earlier: DataFrame, later: DataFrame) -> DataFrame:
@@ -31,7 +37,7 @@ def changes_between(earlier: DataFrame, later: DataFrame) -> DataFrame:
 
 
 class Backups:
-    """Whole copies of a table, numbered from 1, in a folder next to it.
+    """Copies of a table, numbered from 1, in a folder next to it.
 
     Make one before a risky change, or to keep a report reproducible. A table format keeps versions
     without copying, so there use its own `VERSION AS OF` and rollback procedure instead.
@@ -41,21 +47,44 @@ class Backups:
         self._table = table
         self._folder = Folder(table.spark, f"{table.location}_backups")
 
-    def save(self) -> int:
-        """Copy the table as it is now, and return the copy's number."""
+    def save(self, base: int | None = None) -> int:
+        """Copy the table as it is now, and return the copy's number.
+
+        A copy is whole, unless it is given an earlier one as its `base` and the table was only
+        appended to since. Then just the appended rows are copied, and reading it needs the base.
+        """
         version = max(map(int, filter(str.isdigit, self._folder.names())), default=0) + 1
         # A scan's files are fixed, and the catalog also has the columns that other jobs added.
         scan = self._table.scan(schema=dict(self._table.read().dtypes))
-        scan.drop("day").write.parquet(self._folder.child(str(version)))
-        self._folder.write_once(_COPIED_FILES.format(version), "\n".join(sorted(files_of(scan))))
+        files, copied = files_of(scan), self._files_copied_by(base) if base else None
+        if copied and copied <= files and self._is_complete(base):
+            appended = scan.where(source_file().isin(files - copied))
+            appended.drop("day").write.parquet(self._folder.child(_APPENDED_ROWS.format(version)))
+            self._folder.write_once(_BASE.format(version), str(base))
+        else:
+            scan.drop("day").write.parquet(self._folder.child(str(version)))
+        self._folder.write_once(_COPIED_FILES.format(version), "\n".join(sorted(files)))
         return version
 
-    def read(self, version: int) -> DataFrame:
-        """The rows of a copy. Columns that were added since are null."""
-        if not self._folder.exists(f"{version}/_SUCCESS"):
+    def read(self, version: int, with_base: bool = True) -> DataFrame:
+        """The rows of a copy. Columns that were added since are null.
+
+        A job that reads the copy's base anyway can leave that out here; see `copies_holding`.
+        """
+        if not self._is_complete(version):
             raise ValueError(f"{self._table.name} has no complete backup {version}")
+        parts = self._parts_of(version)
+        folders = parts.values() if with_base else [parts[version]]
         reader = self._table.spark.read.schema(self._table.read().schema)
-        return reader.parquet(self._folder.child(str(version)))
+        return reader.parquet(*map(self._folder.child, folders))
+
+    def copies_holding(self, stored_by: Column, versions: Collection[int]) -> Column:
+        """Which of these copies hold the rows that a copy stored: it, and those based on it."""
+        holders = defaultdict(list)
+        for version in versions:
+            for part in self._parts_of(version):
+                holders[part].append(version)
+        return F.create_map(*map(F.lit, chain.from_iterable(holders.items())))[stored_by]
 
     def restore(self, version: int) -> DataFrame:
         """Go back to a copy, rewriting only the days that differ from it.
@@ -76,6 +105,18 @@ class Backups:
             F.count_if(~F.col("before")).alias("rows_after"),
         )
 
+    def _parts_of(self, version: int) -> dict[int, str]:
+        """A copy and its bases, down to a whole copy, each with the folder of what it stored."""
+        parts = {}
+        while self._folder.exists(_BASE.format(version)):
+            parts[version] = _APPENDED_ROWS.format(version)
+            version = int(self._folder.read_text(_BASE.format(version)))
+        return parts | {version: str(version)}
+
+    def _is_complete(self, version: int) -> bool:
+        folders = self._parts_of(version).values()
+        return all(self._folder.exists(f"{folder}/_SUCCESS") for folder in folders)
+
     def _days_written_since(self, version: int, scan: DataFrame) -> tuple[set[Day], set[Day]]:
         """The days that have only gained files since a copy, and those that may have lost some."""
         copied, current = self._files_copied_by(version), files_of(scan)

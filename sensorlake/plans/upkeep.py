@@ -121,23 +121,37 @@ def evolve_schema_add_battery(
 def read_table_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the readings, append the log and deduplicate; then sum up each version per device.
 
-    Each version is saved as a backup, and read after the last change. This is how to reproduce an
-    old report, or to see what a job did.
+    Each version is saved as a backup on top of the one before, and read after the last change.
+    This is how to reproduce an old report, or to see what a job did.
     """
     table = Workspace(spark).table_holding(READINGS.read(spark, data_dir))
     backups = changes.Backups(table)
     stored = backups.save()
     table.append(parsing.readings_of(MESSAGES.read(spark, data_dir)))
-    appended = backups.save()
+    appended = backups.save(base=stored)
     maintenance.deduplicate(table)
-    versions = [
-        backups.read(version).withColumn("table_version", F.lit(version))
-        for version in (stored, appended, backups.save())
+    versions = stored, appended, backups.save(base=appended)
+
+    # Rows that several versions share are summed up once, and their totals count for each.
+    parts = [
+        backups.read(version, with_base=False).withColumn("stored_by", F.lit(version))
+        for version in versions
     ]
+    totals = (
+        reduce(DataFrame.unionByName, parts)
+        .groupBy("stored_by", "device_id")
+        .agg(
+            F.count("*").alias("readings"),
+            F.count(finite("temperature")).alias("temperatures"),
+            F.sum(finite("temperature")).alias("temperature_sum"),
+        )
+    )
+    holders = backups.copies_holding(F.col("stored_by"), versions)
+    mean = F.try_divide(F.sum("temperature_sum"), F.sum("temperatures"))
     return (
-        reduce(DataFrame.unionByName, versions)
+        totals.withColumn("table_version", F.explode(holders))
         .groupBy("table_version", "device_id")
-        .agg(F.count("*").alias("readings"), F.avg(finite("temperature")).alias("avg_temperature"))
+        .agg(F.sum("readings").alias("readings"), mean.alias("avg_temperature"))
     )
 
 

@@ -240,6 +240,11 @@ def days_holding(files: Collection[str]) -> set[str | None]:
     return {_day_named(file.split("/")[0]) for file in files}
 
 
+def source_file() -> Column:
+    """For a row of a `scan`, its file as `files_of` names it. A filter on it skips whole files."""
+    return F.substring_index("_metadata.file_path", "/", -3)
+
+
 def source_folder() -> Column:
     """For a row of a `scan`, what `folder_of` gave for its day."""
     return F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2)

@@ -168,6 +168,21 @@ def test_a_backup_holds_a_column_that_another_job_added(spark, workspace):
     assert_same_rows(Backups(table).read(Backups(table).save()), [(*OLD, None), (*NEW, 9.0)])
 
 
+def test_versions_store_and_scan_the_rows_before_an_append_once(spark, tmp_path, capsys):
+    messages = [(0, START, payload_of("a", at(), 26.0)), (1, START, None)]
+    datasets = {READINGS.name: [OLD, OLD, UNDATED, UNDATED], MESSAGES.name: messages}
+    versions = upkeep.read_table_versions(spark, write_datasets(tmp_path, datasets))
+    of_device = [(1, "a", 2, 20.0), (2, "a", 3, 22.0), (3, "a", 2, 23.0)]
+    of_null = [(1, None, 2, None), (2, None, 2, None), (3, None, 1, None)]
+    assert_same_rows(versions, of_device + of_null)
+
+    stored, appended, deduplicated = 4, 1, 3
+    assert spark.read.parquet(*versions.inputFiles()).count() == stored + appended + deduplicated
+    versions.explain()
+    executed, _ = capsys.readouterr().out.split("== Initial Plan ==")
+    assert executed.count("FileScan") == executed.count("(1 paths)") == 3
+
+
 def test_expiry_counts_each_row_once_through_failures_and_late_rows(spark, workspace, monkeypatch):
     table = workspace.table_holding(frame(spark, [OLD, NEW, UNDATED]))
     summaries = workspace.day_table("summaries", maintenance.DAILY_SUMMARY, "event_day")

@@ -6,6 +6,7 @@ from datetime import date
 from os.path import relpath
 from pathlib import Path
 from shutil import copyfile
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -108,6 +109,46 @@ def test_a_backup_never_changes_and_can_be_restored(spark, workspace):
         backups.read(8)
 
 
+def test_a_backup_on_a_base_gives_all_rows_and_can_be_restored(spark, workspace, tmp_path):
+    namespace = replace(workspace.namespace, location=str(tmp_path / "it's here"))
+    table = DayTable(spark, namespace, "readings").create()
+    backups, contents = Backups(table), {Backups(table).save(): []}
+    for number, rows in enumerate([[SUNDAY, UNDATED], [SUNDAY, MONDAY], [], [UNDATED]], 1):
+        table.append(frame(spark, rows), BatchId("caf\xe9 50%", number))
+        contents[backups.save(base=number)] = contents[number] + rows
+    table.overwrite(frame(spark, [MONDAY]))
+    contents[backups.save(base=5)] = [MONDAY]
+
+    for version, rows in contents.items():
+        assert_same_rows(backups.read(version), rows)
+        backups.restore(version)
+        assert_same_rows(table.read(), rows)
+
+
+def test_only_a_backup_on_a_base_needs_an_earlier_one(spark, workspace):
+    table = workspace.table_holding(frame(spark, [SUNDAY]))
+    backups = Backups(table)
+    first = backups.save()
+    table.append(frame(spark, [MONDAY]))
+    based, whole = backups.save(base=first), backups.save()
+    Path(f"{table.location}_backups/{first}/_SUCCESS").unlink()
+    with pytest.raises(ValueError, match="no complete backup 2"):
+        backups.read(based)
+    for version in (whole, backups.save(base=based)):
+        assert_same_rows(backups.read(version), [SUNDAY, MONDAY])
+
+
+def test_a_backup_that_died_before_naming_its_base_is_refused(spark, workspace, monkeypatch):
+    table = workspace.table_holding(frame(spark, [SUNDAY]))
+    first = Backups(table).save()
+    table.append(frame(spark, [MONDAY]))
+    monkeypatch.setattr(Folder, "write_once", Mock(side_effect=ConnectionError))
+    with pytest.raises(ConnectionError):
+        Backups(table).save(base=first)
+    with pytest.raises(ValueError, match="no complete backup 2"):
+        Backups(table).read(2)
+
+
 @pytest.mark.parametrize("write, stored", [("append", [SUNDAY] * 3), ("overwrite", [SUNDAY])])
 def test_an_overtaken_rewrite_fails_and_loses_nothing(spark, workspace, write, stored):
     table = workspace.table_holding(frame(spark, [SUNDAY, SUNDAY]))
